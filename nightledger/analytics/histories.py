@@ -68,12 +68,7 @@ def repair(history: DataFrame, entity: Entity) -> DataFrame:
     return (
         with_offsets(changes, order, {"until": ("since", 1)}, size.versions)
         .where("state IS NOT NULL")
-        .select(
-            F.col("key").alias(entity.key),
-            "state.*",
-            F.col("since").alias("valid_from"),
-            F.when(until <= open_end(), until).alias("valid_until"),
-        )
+        .select("state.*", F.col("since").alias("valid_from"), F.when(until <= open_end(), until).alias("valid_until"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.text import card_number
 from nightledger.operators import graph
 from nightledger.operators.blacklist import with_blacklisted
-from nightledger.runtime import materialize
+from nightledger.runtime import materialize, materialize_counted
 
 RISK_DAMPING = 0.85
 RISK_ITERATIONS = 20
@@ -61,18 +61,17 @@ def risk_spread(facts: DataFrame) -> DataFrame:
         .groupBy("card", "terminal")
         .agg(F.expr("bool_or(fraud_label <=> 1) AS confirmed"))
     )
-    nodes = materialize(
+    nodes, node_count = materialize_counted(
         uses.unpivot("confirmed", ["card", "terminal"], "kind", "node_id")
         .groupBy("kind", "node_id")
         .agg(F.expr("count(*) AS degree"), F.expr("kind = 'card' AND bool_or(confirmed) AS is_source"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    cards = nodes.where("kind = 'card'").selectExpr("node_id AS card", "node AS left", "degree AS left_degree")
-    terminals = nodes.where("kind = 'terminal'").selectExpr("node_id AS terminal", "node AS right", "degree AS right_degree")
+    cards = nodes.where("kind = 'card'").selectExpr("node_id AS card", "node AS near", "degree AS near_degree")
+    terminals = nodes.where("kind = 'terminal'").selectExpr("node_id AS terminal", "node AS far", "degree AS far_degree")
     edges = materialize(uses.join(cards, "card").join(terminals, "terminal").drop(*uses.columns))
 
     sources = nodes.where("is_source")
     base = sources.select("node", F.lit(1 / max(sources.count(), 1)).alias("base"))
-    card_scores, terminal_scores = graph.spread_over_two_sides(edges, base, RISK_DAMPING, RISK_ITERATIONS)
-    scored = nodes.join(card_scores.union(terminal_scores), "node", "left")
-    return scored.selectExpr("kind", "node_id", "coalesce(score, 0D) AS score")
+    scores = graph.spread_over_two_sides(edges, base, node_count, RISK_DAMPING, RISK_ITERATIONS)
+    return nodes.join(scores, "node", "left").selectExpr("kind", "node_id", "coalesce(score, 0D) AS score")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 AMOUNT_PATTERN = r"\A-?\d{1,10}(,\d{1,2})?\z"
 
+# The full name of an unknown client: three empty parts with their two spaces.
+NO_NAME = "  "
+
 
 def parse_time(text: Column) -> Column:
     """The time that ``text`` spells, if it is a real moment."""
@@ -19,17 +22,11 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(AMOUNT_PATTERN), with_point.try_cast("decimal(12,2)"))
 
 
-def blank_as_null(text: Column) -> Column:
-    """Null in place of empty text."""
-    return F.when(text != "", text)
-
-
 def card_number() -> Column:
     """A row's ``card_num`` without the spaces that pad it; null if nothing is left."""
-    return blank_as_null(F.trim("card_num"))
+    return F.expr("nullif(trim(card_num), '')")
 
 
 def full_name() -> Column:
     """A client's last name, first name and patronymic. A missing part is empty but keeps its space."""
-    parts = [F.coalesce(name, F.lit("")) for name in ("last_name", "first_name", "patronymic")]
-    return F.concat_ws(" ", *parts)
+    return F.expr("concat_ws(' ', coalesce(last_name, ''), coalesce(first_name, ''), coalesce(patronymic, ''))")

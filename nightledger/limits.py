@@ -6,7 +6,6 @@ Each is a session setting. They choose between plans only: no result depends on
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -23,12 +22,7 @@ class Limit:
 
 # The most rows of one key that a window may send to one task.
 TASK_ROWS = Limit("spark.nightledger.taskRows", 500_000)
-# The most rows of a table whose lookups are broadcast.
+# The most rows of a lookup table that are broadcast.
 BROADCAST_ROWS = Limit("spark.nightledger.broadcastRows", 500_000)
 # The most versions of one key that are flattened together.
 KEY_VERSIONS = Limit("spark.nightledger.keyVersions", 128)
-
-
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast if the measured ``row_count`` allows it. Otherwise the join shuffles."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS.of(rows) else rows

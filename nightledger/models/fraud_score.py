@@ -42,32 +42,32 @@ def train_and_score(batch: Batch, resolved: DataFrame, first_scored_day: date, r
 
 
 def with_signals(resolved: DataFrame, row_count: int) -> DataFrame:
-    """Each transaction with the ``signals`` that it, its documents and its neighbours give."""
-    numbers = F.array([F.coalesce(signal.cast("double"), F.lit(0.0)) for signal in _signals()])
+    """Each transaction with the signals that it, its documents and its neighbours give, 0 where unknown."""
+    signals = [F.coalesce(signal.cast("float"), F.lit(0)).alias(name) for name, signal in _signals().items()]
     return rules.with_neighbours(resolved, _OFFSETS, row_count).select(
-        "tran_id", "trans_date", "amt", "client_id", "terminal_city", "fraud_label", numbers.alias("signals")
+        "tran_id", "trans_date", "amt", "client_id", "terminal_city", "fraud_label", *signals
     )
 
 
-def _signals() -> list[Column]:
+def _signals() -> dict[str, Column]:
     now = F.col("trans_date")
-    return [
-        F.expr("ln(1 + abs(amt))"),
-        F.expr("hour(trans_date) NOT BETWEEN 6 AND 22"),
-        F.expr("oper_type = 'WITHDRAW'"),
-        F.expr("oper_type = 'DEPOSIT'"),
-        F.expr("oper_result = 'REJECT'"),
-        F.expr("prev_oper_result = 'REJECT'"),
-        F.expr("prev_city != terminal_city"),
-        F.isnull("client_id"),
-        F.col("blacklisted"),
-        rules.passport_expired(now),
-        rules.contract_hit(now),
-        rules.city_hop_hit(),
-        rules.amount_probe_hit(),
-        _haste("trans_date - prev_date"),
-        _haste("next_trans_date - trans_date"),
-    ]
+    return {
+        "size": F.expr("ln(1 + abs(double(amt)))"),
+        "at_night": F.expr("hour(trans_date) NOT BETWEEN 6 AND 22"),
+        "withdrawal": F.expr("oper_type = 'WITHDRAW'"),
+        "deposit": F.expr("oper_type = 'DEPOSIT'"),
+        "rejected": F.expr("oper_result = 'REJECT'"),
+        "after_reject": F.expr("prev_oper_result = 'REJECT'"),
+        "after_other_city": F.expr("prev_city != terminal_city"),
+        "no_client": F.isnull("client_id"),
+        "blacklisted": F.col("blacklisted"),
+        "passport_expired": rules.passport_expired(now),
+        "no_contract": rules.contract_hit(now),
+        "city_hop": rules.city_hop_hit(),
+        "amount_probe": rules.amount_probe_hit(),
+        "haste_before": _haste("trans_date - prev_date"),
+        "haste_after": _haste("next_trans_date - trans_date"),
+    }
 
 
 def _haste(gap: str) -> Column:
@@ -77,7 +77,7 @@ def _haste(gap: str) -> Column:
 
 def with_features(described: DataFrame, known_habits: DataFrame) -> DataFrame:
     """Add the model's input: the signals, and how far the transaction is from its client's habits."""
-    features = array_to_vector(F.concat("signals", F.array(*habits.SURPRISES)))
+    features = array_to_vector(F.array(*_signals(), *habits.SURPRISES))
     return habits.with_surprise(described, known_habits).withColumn("features", features)
 
 
@@ -85,8 +85,11 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression. One neutral example of each verdict smooths it where verdicts are scarce."""
     no_signal = array_to_vector(F.array_repeat(F.lit(0.0), len(_signals()) + len(habits.SURPRISES)))
     neutral = labelled.sparkSession.range(2, numPartitions=1).select("id", no_signal)
-    examples = materialize(labelled.select("fraud_label", "features").union(neutral))
-    return LogisticRegression(labelCol="fraud_label", regParam=1e-3, maxIter=50, tol=1e-4).fit(examples)
+    examples = labelled.select("fraud_label", "features").union(neutral).persist()
+    try:
+        return LogisticRegression(labelCol="fraud_label", regParam=1e-3, maxIter=50, tol=1e-4).fit(examples)
+    finally:
+        examples.unpersist()
 
 
 def score(featured: DataFrame, model: LogisticRegressionModel) -> DataFrame:

@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from nightledger.functions.text import full_name
 from nightledger.functions.times import moment
 from nightledger.operators import rules
-from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.resolve import Resolver
-from nightledger.operators.transactions import distinct_transactions
+from nightledger.operators.skew import Profile
+from nightledger.operators.transactions import distinct_transactions, profile_of
 
-# The columns of a resolved transaction that the rules and the report use.
-RULE_INPUTS = (
-    *("tran_id", "trans_date", "amt", "oper_result", "terminal_city", "valid_to", "client_id"),
-    *("last_name", "first_name", "patronymic", "passport_num", "passport_valid_to", "phone"),
-)
+# All that needs to be remembered of a transaction that hits a rule; the rest can be looked up again.
+HIT_COLUMNS = ("tran_id", "trans_date", "card_num", "rule")
 
 
 def classify(resolved: DataFrame, business_date: date, row_count: int) -> DataFrame:
@@ -29,27 +26,23 @@ def classify(resolved: DataFrame, business_date: date, row_count: int) -> DataFr
     return neighboured.withColumn("rule", F.coalesce("rule", rules.sequence_rule())).drop(*rules.NEIGHBOURS)
 
 
-def classify_facts(facts: DataFrame, resolver: Resolver, business_date: date) -> DataFrame:
-    """The distinct transactions of a fact table, resolved and classified."""
-    return classify(resolver.resolve(distinct_transactions(facts)), business_date, facts.count())
+def fraud_events(facts: DataFrame, resolver: Resolver, business_date: date) -> DataFrame:
+    """The report on a fact table: one row for each distinct transaction that hits a rule.
 
+    Names, passport and phone make up most of a row, and few transactions are reported. So for a large table
+    they don't travel through the shuffle by client, but are looked up again for the hits.
+    """
+    profile = profile_of(facts)
+    classified = classify(resolver.resolve(distinct_transactions(facts), profile), business_date, profile.row_count)
+    return describe_hits(classified, resolver, profile) if profile.is_large else _events(classified)
 
-def to_events(classified: DataFrame) -> DataFrame:
-    """The report's rows: one for each transaction with a rule."""
-    return (
-        classified.where("rule IS NOT NULL")
-        .withColumn("fio", full_name())
-        .select("tran_id", "client_id", "rule", *rules.report_fields())
-    )
 
+def describe_hits(classified: DataFrame, resolver: Resolver, profile: Profile) -> DataFrame:
+    """The report's rows for the transactions with a rule, of which only the ``HIT_COLUMNS`` are needed."""
+    hits = classified.where("rule IS NOT NULL").select(*HIT_COLUMNS)
+    return _events(resolver.resolve(hits, profile, with_terminal=False))
 
-def events_near(
-    changed: DataFrame, spans: ChangedSpans, stored: DataFrame, business_date: date, row_count: int
-) -> DataFrame:
-    """The events among the ``changed`` resolved transactions and the ``stored`` ones that their spans affect.
 
-    ``stored`` includes the changed rows. Those without a client affect nobody, and need no context.
-    """
-    in_sequence = spans.affected(classify(spans.context(stored), business_date, row_count))
-    alone = changed.where("client_id IS NULL").withColumn("rule", rules.document_rule(moment(business_date)))
-    return to_events(in_sequence).union(to_events(alone))
+def _events(classified: DataFrame) -> DataFrame:
+    hits = classified.where("rule IS NOT NULL").withColumn("fio", full_name())
+    return hits.select("tran_id", "client_id", "rule", *rules.report_fields())

@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins and aggregates.
 
-Every iteration is written to the shared folder, so plans stay short and a lost executor costs one iteration.
+Iterations are written to the shared folder, so plans stay short and a lost executor costs only the last few.
 A node's neighbours are only ever reduced by aggregates, never gathered, so hubs need no special care.
 """
 
@@ -9,8 +9,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.operators.skew import Lookup, Profile
 from nightledger.runtime import materialize, materialize_counted, union_all
 
+# PageRank goes to the far side and back this often within one plan, which shuffles the edges only once.
+TRIPS_PER_PLAN = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that the two columns of ``edges`` link to another. Labels are arbitrary.
@@ -58,34 +62,36 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def spread_over_two_sides(
-    edges: DataFrame, base: DataFrame, damping: float, iterations: int
-) -> tuple[DataFrame, DataFrame]:
-    """Personalised PageRank on a bipartite graph: the ``node`` and ``score`` of the left and of the right side.
+    edges: DataFrame, base: DataFrame, node_count: int, damping: float, iterations: int
+) -> DataFrame:
+    """Personalised PageRank on a bipartite graph: the ``score`` of each ``node`` that the sources reach.
 
-    ``edges`` has ``left``, ``right``, ``left_degree`` and ``right_degree``; ``base`` has the ``node`` and
-    ``base`` of the sources, all on the left. Nodes that nothing reaches are left out.
+    The stored ``edges`` have ``near``, ``far``, ``near_degree`` and ``far_degree``; ``base`` has the ``node``
+    and ``base`` of the sources, which are all on the near side.
 
     Scores change sides in every iteration. So the scores of two consecutive iterations, ``now`` and ``next``,
     travel together, and each join uses the edges in one direction only.
     """
+    profile = Profile(edges, spread_by=("near", "far"))
     restart = base.selectExpr("node", *[f"base * {1 - damping}D AS {name}" for name in ("now", "next")])
     start = ("0D AS now", "base AS next") if iterations % 2 else ("base AS now", f"base * {1 - damping}D AS next")
 
     def sent(scores: DataFrame, sender: str, receiver: str) -> DataFrame:
         shares = [f"{damping}D * {name} / {sender}_degree AS {name}" for name in ("now", "next")]
-        return edges.join(scores, F.col(sender) == F.col("node")).selectExpr(f"`{receiver}` AS node", *shares)
+        reached = profile.join(edges, sender, Lookup(scores, "node", node_count), "inner")
+        return reached.selectExpr(f"{receiver} AS node", *shares)
 
     def summed(shares: DataFrame) -> DataFrame:
-        return shares.groupBy("node").agg(F.sum("now").alias("now"), F.sum("next").alias("next"))
-
-    left = base.selectExpr("node", *start)
-    right = left.limit(0)
-    for steps_left in range((iterations + 1) // 2, 0, -1):
-        right = summed(sent(left, "left", "right"))
-        if steps_left % 3 == 1:
-            right = materialize(right)
-        left = summed(sent(right, "right", "left").union(restart))
-    return left.selectExpr("node", "now AS score"), right.selectExpr("node", "next AS score")
+        return shares.groupBy("node").agg(F.expr("sum(now) AS now"), F.expr("sum(next) AS next"))
+
+    near = base.selectExpr("node", *start)
+    far = near.limit(0)
+    for trips_left in range((iterations + 1) // 2, 0, -1):
+        far = summed(sent(near, "near", "far"))
+        if trips_left % TRIPS_PER_PLAN == 1:
+            far = materialize(far)
+        near = summed(sent(far, "far", "near").union(restart))
+    return near.selectExpr("node", "now AS score").union(far.selectExpr("node", "next"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Windows per key that stay parallel when one key holds much of the data.
 
 A plain window sends all rows of a key to one task, and a settlement card alone can hold a third of all
-transactions. Here a hash sample shows which keys are large and where to cut them into slices of about equal
-size. Cuts follow the whole sort order, so even a burst at one moment is split. Small keys stay whole, and the
+transactions. Here a hash sample shows which keys are hot and where to cut them into slices of about equal
+size. Cuts follow the whole sort order, so even a burst at one moment is split. Other keys stay whole, and the
 results are exactly those of the plain window.
 """
 
@@ -11,15 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from nightledger.limits import TASK_ROWS
+from nightledger.operators.skew import SAMPLES_PER_SLICE, slice_size
 
 Offsets = Mapping[str, tuple[str, int]]
 
-MIN_SLICES = 128
-MAX_SLICES = 50_000
-SAMPLES_PER_SLICE = 64
-
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -89,65 +86,56 @@ def with_greatest_before(rows: DataFrame, order: KeyOrder, name: str, value: Col
     )
 
 
-def slice_size(rows: DataFrame, row_count: int) -> int | None:
-    """The number of rows from which a key counts as large; None if even all rows together fit one task."""
-    limit = TASK_ROWS.of(rows)
-    if row_count <= limit:
-        return None
-    return max(min(limit, row_count // MIN_SLICES), row_count // MAX_SLICES, 1)
-
-
-def hash_sample(rows: DataFrame, columns: tuple[str, ...], size: int) -> tuple[DataFrame, int]:
-    """A repeatable sample of ``rows``, and how many of its rows stand for a slice of ``size``."""
-    step = max(size // SAMPLES_PER_SLICE, 1)
-    return rows.where(F.xxhash64(*columns) % step == 0), size // step
-
-
 def _sliced(rows: DataFrame, order: KeyOrder, reach: int, row_count: int) -> DataFrame | None:
     """Give each row its ``_slice``; None if no key needs a cut.
 
-    A row near a cut also goes to the slice across it, as context only: there its ``_own`` is false.
+    A row between the marks of a cut also goes to the slice across it, as context only: there ``_own`` is false.
     """
     size = slice_size(rows, row_count)
-    passed = _marks_passed(rows, order, reach, size) if size else None
-    if passed is None:
+    hot_keys, marks = _choose_marks(rows, order, reach, size) if size else ([], [])
+    if not marks:
         return None
+    placed = rows.withColumn("_position", F.when(F.hash(*order.keys).isin(hot_keys), order.position()))
     return (
-        rows.withColumn("_passed", passed)
+        _with_marks_passed(placed, marks)
         .selectExpr("*", "explode(sequence(_passed div 3, (_passed + 2) div 3)) AS _slice")
-        .selectExpr("* EXCEPT (_passed)", "_slice = (_passed + 1) div 3 AS _own")
+        .selectExpr("* EXCEPT (_position, _passed)", "_slice = (_passed + 1) div 3 AS _own")
     )
 
 
-def _marks_passed(rows: DataFrame, order: KeyOrder, reach: int, size: int) -> Column | None:
-    """Choose the cuts, and return how many marks lie at or before a row; None if no key needs a cut.
+def _choose_marks(rows: DataFrame, order: KeyOrder, reach: int, size: int) -> tuple[list[int], list[str]]:
+    """The hashes of the keys with more than ``size`` rows, and the sorted marks of their cuts as JSON.
 
     Each cut has three marks: the sampled row ``reach`` places before it, the cut itself, and the sampled row
     ``reach`` places after it. Sampled rows are real rows, so the stretch between two marks is sure to hold
-    the ``reach`` nearest neighbours of the rows across the cut. The marks, for about ``MAX_SLICES`` cuts at
-    most, become a literal of the plan.
+    the ``reach`` nearest neighbours of the rows across the cut. The number of slices is limited, and with it
+    the size of the sample and the number of marks.
     """
-    sample, per_slice = hash_sample(rows, order.sample_by, size)
-    key_hash, position = F.hash(*order.keys), order.position()
+    step = max(size // SAMPLES_PER_SLICE, 1)
     in_key = Window.partitionBy(*order.keys).orderBy("position")
     marks = F.array(F.lag("position", reach).over(in_key), "position", F.lead("position", reach).over(in_key))
-    cuts = (
-        sample.select(*order.keys, position.alias("position"))
+    all_marks = F.sort_array(F.flatten(F.collect_list("marks")))
+    return (
+        rows.where(F.xxhash64(*order.sample_by) % step == 0)
+        .select(*order.keys, order.position().alias("position"))
         .distinct()
-        .select(key_hash.alias("key_hash"), marks.alias("marks"), F.row_number().over(in_key).alias("place"))
-        .where(f"place % {max(per_slice, 2 * reach + 1)} = 0 AND marks[2] IS NOT NULL")
-        .agg(F.collect_set("key_hash").alias("large_keys"), F.flatten(F.collect_list("marks")).alias("marks"))
+        .select(*order.keys, marks.alias("marks"), F.row_number().over(in_key).alias("place"))
+        .where(f"place % {max(size // step, 2 * reach + 1)} = 0 AND marks[2] IS NOT NULL")
+        .agg(F.collect_set(F.hash(*order.keys)), F.transform(all_marks, lambda mark: F.to_json(mark, _EXACT_JSON)))
+        .first()
     )
-    large_keys, mark_count, text = cuts.select(
-        "large_keys", F.size("marks"), F.to_json(F.sort_array("marks"), _EXACT_JSON)
-    ).first()
-    if not large_keys:
-        return None
 
-    all_marks = F.from_json(F.lit(text), cuts.schema["marks"].dataType, _EXACT_JSON)
-    binary_search = F.aggregate(
-        F.lit([1 << bit for bit in reversed(range(mark_count.bit_length()))]),
-        F.lit(0),
-        lambda at, step: F.when(F.try_element_at(all_marks, at + step) <= position, at + step).otherwise(at),
-    )
-    return F.when(key_hash.isin(large_keys), binary_search).otherwise(0)
+
+def _with_marks_passed(placed: DataFrame, marks: list[str]) -> DataFrame:
+    """Count the marks at or before each row's ``_position`` as ``_passed``; 0 without a position.
+
+    This is a binary search with one projection per step, which Spark compiles, unlike a loop over an array.
+    """
+    mark_list = ArrayType(placed.schema["_position"].dataType)
+    rows = placed.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(len(marks).bit_length())):
+        step = 1 << bit
+        pivots = F.from_json(F.lit(f"[{','.join(marks[step - 1 :: 2 * step])}]"), mark_list, _EXACT_JSON)
+        is_past = F.get(pivots, "_passed") <= F.col("_position")
+        rows = rows.withColumn("_passed", F.when(is_past, F.expr("2 * _passed + 1")).otherwise(F.expr("2 * _passed")))
+    return rows

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from nightledger.functions.text import card_number
 from nightledger.functions.times import microseconds
 from nightledger.functions.versions import covered_until, covers_something, is_present
-from nightledger.limits import KEY_VERSIONS, broadcast_if_small
+from nightledger.limits import KEY_VERSIONS
 from nightledger.model import CARDS, Entity
+from nightledger.operators.skew import Lookup, Profile
 from nightledger.runtime import materialize, union_all
 
 _ENDS_OF_TIME = "array(TIMESTAMP_NTZ '-99999-01-01', TIMESTAMP_NTZ '99999-01-01')"
@@ -33,17 +34,17 @@ class HistorySize:
     longest: int = 0
 
 
-def covering_versions(history: DataFrame, entity: Entity, *extra: str) -> DataFrame:
+def covering_versions(history: DataFrame, entity: Entity) -> DataFrame:
     """The versions that can be in force, as ``key`` and a ``version`` struct that sorts by precedence.
 
-    The struct holds ``since``, ``until``, the attributes and any ``extra`` columns.
+    The struct holds ``since``, ``until``, the key under its own name, and the attributes.
     """
     key = card_number() if entity is CARDS else F.col(entity.key)
-    fields = ", ".join((*entity.attributes, *extra))
+    fields = ", ".join(("effective_from_dt AS since", "until", f"key AS {entity.key}", *entity.attributes))
     return (
         history.where(is_present() & covers_something())
         .withColumns({"key": key, "until": covered_until()})
-        .selectExpr("key", f"struct(effective_from_dt AS since, until, {fields}) AS version")
+        .selectExpr("key", f"struct({fields}) AS version")
         .where("key IS NOT NULL")
     )
 
@@ -63,22 +64,24 @@ def measure_histories(versions: Mapping[Entity, DataFrame]) -> dict[Entity, Hist
 
 
 def periods(versions: DataFrame, name: str, all_time: bool = False) -> DataFrame:
-    """Flatten each key into periods: ``key``, ``since``, ``until`` and, as ``name``, the version in force.
+    """Flatten each key into periods: ``_key``, ``_since``, ``_until`` and, as ``name``, the version in force.
 
     The version is null in a gap. With ``all_time``, the times before the first version and after the last are
-    gaps too. No key may have more versions than ``KEY_VERSIONS``.
+    gaps too; without it, there are fewer than two periods per version. No key may have more versions than
+    ``KEY_VERSIONS``.
     """
     bounds = "concat(held.since, held.until" + (f", {_ENDS_OF_TIME})" if all_time else ")")
     return (
-        versions.groupBy("key")
+        versions.repartition("key")
+        .groupBy("key")
         .agg(F.expr("collect_list(version) AS held"))
         .selectExpr("*", f"sort_array(array_distinct({bounds})) AS turns")
-        .selectExpr("*", "posexplode(slice(turns, 1, size(turns) - 1)) AS (turn, since)")
+        .selectExpr("*", "posexplode(slice(turns, 1, size(turns) - 1)) AS (turn, _since)")
         .selectExpr(
-            "key",
-            "since",
-            "turns[turn + 1] AS until",
-            f"array_max(filter(held, v -> v.since <= since AND since < v.until)) AS {name}",
+            "key AS _key",
+            "_since",
+            "turns[turn + 1] AS _until",
+            f"array_max(filter(held, v -> v.since <= _since AND _since < v.until)) AS {name}",
         )
     )
 
@@ -88,44 +91,45 @@ def follow(source: DataFrame, link: str, target: DataFrame) -> DataFrame:
 
     The ``target`` periods must span all time, so that no part of a source period is lost.
     """
-    overlaps = F.expr(f"{link} = _key AND _since < until AND since < _until")
+    linked = target.withColumnsRenamed({"_key": "_linked", "_since": "_from", "_until": "_to"})
     return (
-        source.join(_set_apart(target), overlaps, "left")
-        .withColumns({"since": F.greatest("since", "_since"), "until": F.least("until", "_until")})
-        .drop("_key", "_since", "_until")
+        source.join(linked, F.expr(f"{link} = _linked AND _from < _until AND _since < _to"), "left")
+        .withColumns({"_since": F.greatest("_since", "_from"), "_until": F.least("_until", "_to")})
+        .drop("_linked", "_from", "_to")
     )
 
 
-def join_periods(rows: DataFrame, key: str, at: str, known: DataFrame) -> DataFrame:
-    """Add to each row the versions of the one ``known`` period of its ``key`` that holds the moment ``at``."""
-    holds = F.expr(f"{key} = _key AND _since <= {at} AND {at} < _until")
-    return rows.join(_set_apart(known), holds, "left").drop("_key", "_since", "_until")
+def join_periods(rows: DataFrame, key: str, known: Lookup, profile: Profile) -> DataFrame:
+    """Add to each row the versions of the one ``known`` period of its ``key`` that holds its ``trans_date``."""
+    joined = profile.join(rows, key, known, also="_since <= trans_date AND trans_date < _until")
+    return joined.drop("_key", "_since", "_until")
 
 
 def with_version(
-    rows: DataFrame, key: str, at: str, versions: DataFrame, name: str, size: HistorySize
+    rows: DataFrame, key: str, versions: DataFrame, name: str, size: HistorySize, profile: Profile
 ) -> DataFrame:
-    """Add the version of ``key`` in force at the moment ``at`` as the struct ``name``, null if there is none."""
+    """Add the version of ``key`` in force at ``trans_date`` as the struct ``name``, null if there is none."""
     short, long = _by_length(versions, size)
-    known = broadcast_if_small(periods(short, name), size.versions)
-    if long is None:
-        return join_periods(rows, key, at, known)
+    known = Lookup(periods(short, name), "_key", 2 * size.versions)
+    if long is None and known.is_small:
+        return join_periods(rows, key, known, profile)
 
-    rows = materialize(rows)
-    asked = rows.selectExpr(f"{key} AS key", f"{at} AS at").join(long.select("key").distinct(), "key", "left_semi")
-    answers = _search_tree(long, asked).toDF("_key", "_at", "_found")
+    rows = materialize(rows.withColumn("key", F.col(key)))
+    joined = join_periods(rows, "key", known, profile.moved_to(rows))
+    if long is None:
+        return joined.drop("key")
+    asked = rows.selectExpr("key", "trans_date AS at").join(long.select("key").distinct(), "key", "left_semi")
     return (
-        join_periods(rows, key, at, known)
-        .join(answers, F.expr(f"{key} = _key AND {at} = _at"), "left")
+        joined.join(_search_tree(long, asked).toDF("key", "trans_date", "_found"), ["key", "trans_date"], "left")
         .withColumn(name, F.coalesce(name, "_found"))
-        .drop("_key", "_at", "_found")
+        .drop("key", "_found")
     )
 
 
 def turns(versions: DataFrame, size: HistorySize) -> DataFrame:
     """Each moment ``since`` which a ``key`` may have another version in force, with that ``version`` or null."""
     short, long = _by_length(versions, size)
-    flattened = periods(short, "version", all_time=True).drop("until")
+    flattened = periods(short, "version", all_time=True).selectExpr("_key AS key", "_since AS since", "version")
     if long is None:
         return flattened
     asked = long.selectExpr("key", "explode(array(version.since, version.until)) AS at").distinct()
@@ -141,10 +145,6 @@ def _by_length(versions: DataFrame, size: HistorySize) -> tuple[DataFrame, DataF
     return versions.join(long_keys, "key", "left_anti"), versions.join(long_keys, "key", "left_semi")
 
 
-def _set_apart(known: DataFrame) -> DataFrame:
-    return known.withColumnsRenamed({"key": "_key", "since": "_since", "until": "_until"})
-
-
 def _search_tree(versions: DataFrame, asked: DataFrame) -> DataFrame:
     """The version in force for each asked ``key`` and moment ``at``, by equi-joins and aggregates alone.
 

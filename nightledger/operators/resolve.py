@@ -1,33 +1,28 @@
 """Resolving transactions: attaching the terminal, card, account and client as they were at the time."""
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from nightledger.functions.text import card_number
-from nightledger.limits import BROADCAST_ROWS, KEY_VERSIONS
+from nightledger.limits import KEY_VERSIONS
 from nightledger.model import ACCOUNTS, CARDS, CLIENTS, TERMINALS, Entity
 from nightledger.operators import point_in_time
 from nightledger.operators.blacklist import with_blacklisted
-from nightledger.runtime import materialize
+from nightledger.operators.skew import Lookup, Profile
+from nightledger.runtime import run_together
 
 # Where each entity's key comes from, in the order of lookup. A version is a struct named after its entity.
 _LINKS = {TERMINALS: "terminal", CARDS: "card_number", ACCOUNTS: "cards.account_num", CLIENTS: "accounts.client"}
+_CHAINS = ((TERMINALS,), (CARDS, ACCOUNTS, CLIENTS))
 
 # The columns that each history adds. All are null, the key too, if no version is in force.
 _COLUMNS = {
-    TERMINALS: (
-        "if(terminals.since IS NULL, NULL, terminal) AS terminal_id",
-        "terminals.terminal_type",
-        "terminals.terminal_city",
-    ),
+    TERMINALS: ("terminals.terminal_id", "terminals.terminal_type", "terminals.terminal_city"),
     CARDS: ("cards.since AS card_since",),
-    ACCOUNTS: ("if(accounts.since IS NULL, NULL, cards.account_num) AS account_num", "accounts.valid_to"),
-    CLIENTS: (
-        "if(clients.since IS NULL, NULL, accounts.client) AS client_id",
-        *(f"clients.{name}" for name in CLIENTS.attributes),
-    ),
+    ACCOUNTS: ("accounts.account_num", "accounts.valid_to"),
+    CLIENTS: tuple(f"clients.{name}" for name in CLIENTS.columns),
 }
 
 
@@ -37,48 +32,59 @@ class Resolver:
     Give it only the histories that are needed; accounts need cards, and clients need accounts. With the
     entries of a ``blacklist``, resolved rows also say whether the client's passport is ``blacklisted``.
 
-    The histories are measured once. Small ones are broadcast. Large ones are chained from card to client
-    among themselves, so that the transactions are shuffled once for all three.
+    For many transactions, or for ``repeated_use``, cards, accounts and clients are chained among themselves
+    and stored, so that the transactions take part in one join for all three. Otherwise, and if some key's
+    history is too long to flatten, the histories are looked up one after the other.
     """
 
-    def __init__(self, histories: Mapping[Entity, DataFrame], blacklist: DataFrame | None = None):
+    def __init__(
+        self, histories: Mapping[Entity, DataFrame], blacklist: DataFrame | None = None, repeated_use: bool = False
+    ):
         self._versions = {
             entity: point_in_time.covering_versions(histories[entity], entity)
             for entity in _LINKS
             if entity in histories
         }
-        self._columns = [column for entity in self._versions for column in _COLUMNS[entity]]
         self._sizes = point_in_time.measure_histories(self._versions)
-        self._holder_chain = [entity for entity in self._versions if entity is not TERMINALS]
-        if blacklist is not None:
-            flagged = with_blacklisted(histories[CLIENTS], blacklist)
-            self._versions[CLIENTS] = point_in_time.covering_versions(flagged, CLIENTS, "blacklisted")
-            self._columns.append("clients.blacklisted IS TRUE AS blacklisted")
-
-    def resolve(self, transactions: DataFrame) -> DataFrame:
-        """``transactions`` with their ``card_number`` and the columns of the versions in force."""
+        self._blacklist = blacklist
+        self._repeated_use = repeated_use
+
+    def resolve(self, transactions: DataFrame, profile: Profile, with_terminal: bool = True) -> DataFrame:
+        """``transactions`` with their ``card_number`` and the columns of the versions in force.
+
+        ``profile`` is that of the stored table from which they come.
+        """
         rows = transactions.withColumn("card_number", card_number())
-        chained = self._holder_chain if self._chaining_pays(rows) else []
-        for entity, versions in self._versions.items():
-            if entity not in chained:
-                rows = point_in_time.with_version(
-                    rows, _LINKS[entity], "trans_date", versions, entity.name, self._sizes[entity]
-                )
-        if chained:
-            rows = point_in_time.join_periods(rows, _LINKS[CARDS], "trans_date", self._holder_periods)
-        return rows.selectExpr(*transactions.columns, "card_number", *self._columns)
-
-    def _chaining_pays(self, rows: DataFrame) -> bool:
-        sizes = [self._sizes[entity] for entity in self._holder_chain]
-        largest = max((size.versions for size in sizes), default=0)
-        longest = max((size.longest for size in sizes), default=0)
-        return largest > BROADCAST_ROWS.of(rows) and longest <= KEY_VERSIONS.of(rows)
+        wanted = [entity for entity in self._versions if with_terminal or entity is not TERMINALS]
+        can_flatten = max(size.longest for size in self._sizes.values()) <= KEY_VERSIONS.of(rows)
+        if can_flatten and (self._repeated_use or profile.is_large):
+            for entity, known in self._stored_periods.items():
+                if entity in wanted:
+                    rows = point_in_time.join_periods(rows, _LINKS[entity], known, profile)
+            return rows if self._blacklist is None else rows.fillna(False, "blacklisted")
+
+        for entity in wanted:
+            versions, size = self._versions[entity], self._sizes[entity]
+            rows = point_in_time.with_version(rows, _LINKS[entity], versions, entity.name, size, profile)
+        return self._unpacked(rows, wanted)
 
     @cached_property
-    def _holder_periods(self) -> DataFrame:
-        """Per card number, the periods in which its card, account and client versions all stay the same."""
-        known = point_in_time.periods(self._versions[CARDS], CARDS.name)
-        for entity in self._holder_chain[1:]:
+    def _stored_periods(self) -> dict[Entity, Lookup]:
+        """The periods of the terminals and of the card holders, by the first entity of their chain."""
+        chains = [[entity for entity in chain if entity in self._versions] for chain in _CHAINS]
+        stores = {chain[0]: partial(self._store_chain, chain) for chain in chains if chain}
+        spark = next(iter(self._versions.values())).sparkSession
+        return dict(zip(stores, run_together(spark, *stores.values()), strict=True))
+
+    def _store_chain(self, chain: list[Entity]) -> Lookup:
+        """Per key of the first entity, the periods in which all versions along the ``chain`` stay the same."""
+        known = point_in_time.periods(self._versions[chain[0]], chain[0].name)
+        for entity in chain[1:]:
             target = point_in_time.periods(self._versions[entity], entity.name, all_time=True)
             known = point_in_time.follow(known, _LINKS[entity], target)
-        return materialize(known)
+        return Lookup.stored(self._unpacked(known, chain), "_key")
+
+    def _unpacked(self, rows: DataFrame, entities: list[Entity]) -> DataFrame:
+        columns = [column for entity in entities for column in _COLUMNS[entity]]
+        flat = rows.selectExpr("*", *columns).drop(*[entity.name for entity in entities])
+        return flat if self._blacklist is None or CLIENTS not in entities else with_blacklisted(flat, self._blacklist)

@@ -24,6 +24,9 @@ EVENT_TYPES = {
     AMOUNT_PROBE_RULE: "Попытка подборка суммы",
 }
 
+# The columns of a resolved transaction that the rules use, besides ``blacklisted``.
+INPUTS = ("tran_id", "trans_date", "amt", "oper_result", "terminal_city", "valid_to", "client_id", "passport_valid_to")
+
 # What the sequence rules need from the next and the two previous transactions: source column and distance.
 NEXT = {
     "next_tran_id": ("tran_id", 1),

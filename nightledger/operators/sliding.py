@@ -1,4 +1,4 @@
-"""Sliding time windows per key, in linear time and without sending a large key to one task."""
+"""Sliding time windows per key, in linear time and without sending a hot key to one task."""
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import microseconds
-from nightledger.operators.ordered import hash_sample, slice_size
+from nightledger.limits import TASK_ROWS
+from nightledger.operators.skew import Profile
 from nightledger.runtime import materialize
 
 Measure = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -37,20 +38,20 @@ def measure_over_time(
     that the measure tells apart, none of them null. The measure may look ``span`` back and ahead, and at the
     nearest earlier and later moment.
 
-    Small keys are measured as they are. A large key is first summed up per moment, which leaves at most one
+    Ordinary keys are measured as they are. A hot key is first summed up per moment, which leaves at most one
     row per second and kind however many transactions it has. These are measured in blocks of ``span``, each
     beside the nearest blocks that aren't empty, and joined back.
     """
     rows = transactions.withColumn("tick", microseconds(F.col("trans_date")))
-    large_keys = _large_keys(rows, key, row_count)
-    if not large_keys:
+    if row_count <= TASK_ROWS.of(rows):
         return measure(rows, [key]).drop("tick", *sums)
 
-    is_large = F.col(key).isin(large_keys)
-    large = materialize(rows.where(is_large))
+    rows = materialize(rows)
+    is_hot = F.col(key).isin(list(Profile(rows, ["tran_id"]).hot_keys(key)))
     grain = [name for name in rows.columns if name not in ("tran_id", *sums)]
     moments = (
-        large.groupBy(*grain)
+        rows.where(is_hot)
+        .groupBy(*grain)
         .agg(*[F.sum(name).alias(name) for name in sums])
         .withColumn("_block", F.expr(f"tick div {ticks(span)}"))
     )
@@ -59,14 +60,5 @@ def measure_over_time(
     framed = moments.join(blocks, [key, "_block"]).withColumn("_frame", F.explode("_frame"))
     measured = measure(framed, [key, "_frame"]).where("_frame = _block").drop("_frame", "_block", *sums)
 
-    small = measure(rows.where(~is_large), [key])
-    return small.unionByName(large.join(measured, grain)).drop("tick", *sums)
-
-
-def _large_keys(rows: DataFrame, key: str, row_count: int) -> list[str]:
-    """The keys that fill a slice. There are no more of them than slices, which are limited in number."""
-    size = slice_size(rows, row_count)
-    if size is None:
-        return []
-    sample, per_slice = hash_sample(rows, ("tran_id",), size)
-    return sample.groupBy(key).count().where(F.col("count") >= per_slice).agg(F.collect_list(key)).first()[0]
+    ordinary = measure(rows.where(~is_hot), [key])
+    return ordinary.unionByName(rows.where(is_hot).join(measured, grain)).drop("tick", *sums)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.text import parse_amount, parse_time
+from nightledger.functions.text import card_number, parse_amount, parse_time
 from nightledger.model import TRANSACTION_COLUMNS
+from nightledger.operators.skew import Lookup, Profile
 
 # Time order: by time, then by the other columns as they stand in the table; ascending, nulls last.
 TIME_ORDER = ("trans_date", "tran_id", "amt", "card_num", "oper_type", "oper_result", "terminal")
@@ -30,32 +31,45 @@ def reject_transactions(landed: DataFrame, need_id: bool = False) -> DataFrame:
     return landed.select("file_name", *TRANSACTION_COLUMNS, reason.alias("reason")).where("reason IS NOT NULL")
 
 
+def profile_of(stored: DataFrame) -> Profile:
+    """The size of stored transactions, and which ``card_number`` and ``terminal`` values are hot among them."""
+    return Profile(stored.withColumn("card_number", card_number()), spread_by=("tran_id", "trans_date"))
+
+
 def distinct_transactions(transactions: DataFrame) -> DataFrame:
     """The first row in time order of each ``tran_id``; rows without one are left out.
 
     Spark applies the rank filter before the shuffle too, so an id with very many copies costs one row per task.
+    The id's hash leads the sort, because Spark sorts fastest by a key's first eight bytes, which ids share.
     """
     order = [name for name in (*TIME_ORDER, "fraud_label") if name != "tran_id" and name in transactions.columns]
-    copies = Window.partitionBy("tran_id").orderBy(*map(F.asc_nulls_last, order))
+    copies = Window.partitionBy("_hash", "tran_id").orderBy(*map(F.asc_nulls_last, order))
     return (
         transactions.where("tran_id IS NOT NULL")
+        .withColumn("_hash", F.hash("tran_id"))
         .withColumn("_copy", F.row_number().over(copies))
         .where("_copy = 1")
-        .drop("_copy")
+        .drop("_hash", "_copy")
     )
 
 
 def unstored_transactions(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """What a merge by id inserts: the first row of each new ``tran_id``, dated by the oldest file that has it."""
-    values = [name for name in TIME_ORDER if name != "tran_id"]
-    in_order = F.struct(*[field for name in values for field in (F.isnull(name), name)], "file_name")
-    return (
-        parsed.where("tran_id IS NOT NULL")
-        .groupBy("tran_id")
-        .agg(F.min(in_order).alias("first"), F.min("batch_dt").alias("batch_dt"))
-        .select("tran_id", *[f"first.{name}" for name in values], "first.file_name", "batch_dt")
-        .join(stored.select("tran_id").distinct(), "tran_id", "left_anti")
-    )
+    ids = parsed.groupBy("tran_id").agg(F.min("batch_dt").alias("batch_dt"))
+    offered = Lookup.stored(ids, "tran_id")
+    new_ids = offered.rows.join(with_ids(stored, offered).select("tran_id").distinct(), "tran_id", "left_anti")
+    return distinct_transactions(parsed).drop("batch_dt").join(new_ids, "tran_id")
+
+
+def with_ids(stored: DataFrame, ids: Lookup) -> DataFrame:
+    """At least the ``stored`` rows that have one of the ``ids``, null included, without a shuffle.
+
+    Few ids are broadcast and sieve the rows at the scan. With too many for that, all rows are returned.
+    """
+    if not ids.is_small:
+        return stored
+    wanted = F.broadcast(ids.rows.selectExpr(f"{ids.key} AS _wanted"))
+    return stored.join(wanted, F.expr("tran_id <=> _wanted"), "left_semi")
 
 
 def unseen_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ def run_catch_up(warehouse: Warehouse, zone: LandingZone, bank: Bank) -> DataFra
 
     def report() -> DataFrame:
         resolver = Resolver(loads.histories(batch), passports)
-        classified = events.classify_facts(batch.read(TRANSACTIONS_TABLE), resolver, business_date)
-        reported = loads.append_new_events(batch, events.to_events(classified), business_date)
+        found = events.fraud_events(batch.read(TRANSACTIONS_TABLE), resolver, business_date)
+        reported = loads.append_new_events(batch, found, business_date)
         loads.export_report(batch, EVENTS_TABLE)
         return reported
 

@@ -1,7 +1,8 @@
 """The corrected report night by night: each event is appended once, on the first night that shows it.
 
-Only the first night classifies all facts. Their resolved form is kept by day, and later nights look again
-only at the new transactions, their neighbours, and those whose documents have lapsed since the night before.
+Transactions are resolved once, when they arrive, and kept in that form. The document rules are checked on all
+of them each night, since a passport can expire or be blocked later. The sequence rules, which need a shuffle
+and a sort, run on all of them only on the first night, and afterwards only near the new ones.
 """
 
 from datetime import date
@@ -11,17 +12,16 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.times import moment
 from nightledger.model import TRANSACTIONS_TABLE
-from nightledger.operators import events
+from nightledger.operators import events, rules
 from nightledger.operators.blacklist import with_blacklisted
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.resolve import Resolver
-from nightledger.operators.transactions import distinct_transactions
+from nightledger.operators.transactions import distinct_transactions, profile_of
 from nightledger.plans import loads
-from nightledger.runtime import materialize
-from nightledger.sources.warehouse import Batch, Warehouse
+from nightledger.runtime import union_all
+from nightledger.sources.warehouse import Warehouse
 
-RESOLVED_TABLE = "incremental_resolved"
-LAST_NIGHT_NOTE = "incremental_last_night"
+RESOLVED_TABLE = "resolved_transactions"
 
 
 def report_night(
@@ -29,43 +29,33 @@ def report_night(
 ) -> DataFrame:
     """Merge a night's ``landed`` transactions into the facts, and append and return the events that are new.
 
-    Of the ``blacklist``, the entries from files dated up to ``night`` count. A transaction keeps the versions
-    that ``resolver`` gave it when it arrived, and a reported event is never changed or withdrawn. Repeating
-    a night appends nothing.
+    Of the ``blacklist``, the entries from files dated up to ``night`` count. A reported event is never changed
+    or withdrawn, and repeating a night appends nothing. This job must be the only one that adds facts.
     """
-    batch = warehouse.begin()
-    inserted = loads.merge_transactions(batch, landed)
-    entries = blacklist.where(F.col("batch_dt") <= night)
-    last_night = batch.notes.get(LAST_NIGHT_NOTE)
-    if last_night is None:
-        resolved = _keep_resolved(batch, resolver, distinct_transactions(batch.read(TRANSACTIONS_TABLE)))
-        found = events.to_events(events.classify(with_blacklisted(resolved, entries), night, resolved.count()))
-    else:
-        lapsed = _lapsed(batch.read(RESOLVED_TABLE), entries, date.fromisoformat(last_night), night)
-        changed = materialize(_keep_resolved(batch, resolver, inserted).unionByName(lapsed))
-        stored = batch.read(RESOLVED_TABLE)
-        found = events.events_near(
-            with_blacklisted(changed, entries),
-            ChangedSpans(changed),
-            with_blacklisted(stored, entries),
-            night,
-            stored.count(),
-        )
-    reported = loads.append_new_events(batch, found, night)
-    batch.notes[LAST_NIGHT_NOTE] = night.isoformat()
-    batch.commit()
-    return reported
-
-
-def _keep_resolved(batch: Batch, resolver: Resolver, transactions: DataFrame) -> DataFrame:
-    return batch.append(RESOLVED_TABLE, resolver.resolve(transactions).select(*events.RULE_INPUTS))
-
-
-def _lapsed(resolved: DataFrame, entries: DataFrame, last_night: date, night: date) -> DataFrame:
-    """The transactions whose passport or contract ran out, or whose passport was first listed, since last night."""
-    first_listed = entries.groupBy("passport_num").agg(F.min("batch_dt").alias("batch_dt"))
-    flagged = with_blacklisted(resolved, first_listed.where(F.col("batch_dt") > last_night))
-    passport_ran_out, contract_ran_out = (
-        F.col(end).between(moment(last_night), moment(night)) for end in ("passport_valid_to", "valid_to")
-    )
-    return flagged.where(F.col("blacklisted") | passport_ran_out | contract_ran_out).drop("blacklisted")
+    with warehouse.begin() as batch:
+        is_first_night = not batch.has(RESOLVED_TABLE)
+        inserted = loads.merge_transactions(batch, landed)
+        arrived = batch.read(TRANSACTIONS_TABLE) if is_first_night else inserted
+        profile = profile_of(arrived)
+        resolved = resolver.resolve(distinct_transactions(arrived) if is_first_night else arrived, profile)
+        new = batch.append(RESOLVED_TABLE, resolved.select(*rules.INPUTS, "card_num", "passport_num"))
+
+        known = batch.read(RESOLVED_TABLE)
+        screened = with_blacklisted(known, blacklist.where(F.col("batch_dt") <= night))
+        by_documents = screened.withColumn("rule", rules.document_rule(moment(night)))
+        by_sequence = _neighboured(known, None if is_first_night else new).withColumn("rule", rules.sequence_rule())
+        hits = _first_rules(by_documents, by_sequence)
+        return loads.append_new_events(batch, events.describe_hits(hits, resolver, profile), night)
+
+
+def _neighboured(known: DataFrame, new: DataFrame | None) -> DataFrame:
+    """The ``known`` transactions with their neighbours: all of them, or only those that ``new`` ones affect."""
+    if new is None:
+        return rules.with_neighbours(known, rules.NEIGHBOURS, known.count())
+    spans = ChangedSpans(new)
+    return spans.affected(rules.with_neighbours(spans.context(known), rules.NEIGHBOURS, known.count()))
+
+
+def _first_rules(*classified: DataFrame) -> DataFrame:
+    hits = union_all(rows.select(*events.HIT_COLUMNS) for rows in classified).where("rule IS NOT NULL")
+    return hits.groupBy("tran_id", "trans_date", "card_num").agg(F.min("rule").alias("rule"))

@@ -1,6 +1,6 @@
 """The steps that the jobs are made of. Each reads and writes the tables of one uncommitted warehouse batch."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -111,11 +111,14 @@ def load_history(batch: Batch, bank: Bank, entity: Entity, business_date: date)
 
 def load_terminals(batch: Batch, landed: DataFrame, nights: Sequence[date]) -> DataFrame:
     """Run the classic load of the terminal lists of ``nights``, one after the other, and return the history."""
-    listings = _stage_terminal_lists(batch, landed, nights)
-    history = batch.read(TERMINALS.history_table)
-    for night in nights:
-        history = batch.replace(TERMINALS.history_table, classic_history.load_terminal_list(history, listings, night))
-    return history
+
+    def load(listings: DataFrame) -> None:
+        history = batch.read(TERMINALS.history_table)
+        for night in nights:
+            history = batch.replace(TERMINALS.history_table, classic_history.load_terminal_list(history, listings, night))
+
+    _take_terminal_lists(batch, landed, nights, load)
+    return batch.read(TERMINALS.history_table)
 
 
 def advance_marks(batch: Batch) -> DataFrame:
@@ -133,10 +136,12 @@ def sync_history(batch: Batch, bank: Bank, entity: Entity, business_date: date)
 
 def sync_terminals(batch: Batch, landed: DataFrame, nights: Sequence[date]) -> DataFrame:
     """Run the corrected load of the terminal lists of ``nights``. Returns the change times, for ``move_marks``."""
-    listings = _stage_terminal_lists(batch, landed, nights)
-    history = batch.read(TERMINALS.history_table)
-    batch.replace(TERMINALS.history_table, history_sync.sync_terminal_lists(history, listings, nights))
-    return listings.selectExpr("CAST(file_dt AS timestamp_ntz)")
+
+    def load(listings: DataFrame) -> None:
+        history = batch.read(TERMINALS.history_table)
+        batch.replace(TERMINALS.history_table, history_sync.sync_terminal_lists(history, listings, nights))
+
+    return _take_terminal_lists(batch, landed, nights, load).selectExpr("CAST(file_dt AS timestamp_ntz)")
 
 
 def move_marks(batch: Batch, change_times: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -185,11 +190,15 @@ def _stage_bank_table(batch: Batch, bank: Bank, entity: Entity) -> list[DataFram
     )
 
 
-def _stage_terminal_lists(batch: Batch, landed: DataFrame, nights: Sequence[date]) -> DataFrame:
+def _take_terminal_lists(
+    batch: Batch, landed: DataFrame, nights: Sequence[date], load: Callable[[DataFrame], None]
+) -> DataFrame:
+    """Stage the lists of ``nights``, ``load`` them, quarantine what can't be loaded, and return the listings."""
     taken = landed.where(F.col("file_dt").isin(list(nights)))
     listings = batch.replace("stg_terminals", terminal_lists.listings(taken))
     run_together(
         batch.spark,
+        lambda: load(listings),
         lambda: quarantine(batch, TERMINALS.name, terminal_lists.reject_terminals(taken, listings)),
         lambda: stage_keys(batch, listings.where(F.col("file_dt").isin(list(nights[-1:]))), TERMINALS),
     )

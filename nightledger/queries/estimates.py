@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.analytics import sketches
 from nightledger.model import CLIENTS, TERMINALS
 from nightledger.models import fraud_score, habits, segments
-from nightledger.operators.transactions import distinct_transactions, parse_transactions, unstored_transactions
+from nightledger.operators.transactions import distinct_transactions, parse_transactions, profile_of, unstored_transactions
 from nightledger.queries.snapshot import HOLDERS, Snapshot
+from nightledger.runtime import materialize, run_together
 from nightledger.sources.landing import TRANSACTION_FEED
 
 
 def approx_active_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of the cards per city and day, and estimate from these the daily and weekly active cards."""
     snapshot = Snapshot(spark, folder)
-    located = snapshot.resolver([TERMINALS]).resolve(snapshot.facts)
+    located = snapshot.resolver([TERMINALS]).resolve(snapshot.facts, snapshot.profile)
     return sketches.active_cards(snapshot.store("daily_card_sketches", sketches.daily_card_sketches(located)))
 
 
@@ -41,7 +42,7 @@ def fraud_score_model(spark: SparkSession, folder: str, first_scored_day: date =
     snapshot = Snapshot(spark, folder)
     resolved = snapshot.resolved(blacklist=True)
     with snapshot.empty_warehouse().begin() as batch:
-        return fraud_score.train_and_score(batch, resolved, first_scored_day, snapshot.facts.count())
+        return fraud_score.train_and_score(batch, resolved, first_scored_day, snapshot.profile.row_count)
 
 
 def client_segments(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
@@ -54,7 +55,8 @@ def client_segments(spark: SparkSession, folder: str, count: int = 5) -> DataFra
 def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn each client's habits from the stored transactions, and score how unusual each newly landed one is."""
     snapshot = Snapshot(spark, folder)
-    resolver = snapshot.resolver()
-    known = snapshot.store("client_habits", habits.learn(resolver.resolve(distinct_transactions(snapshot.facts))))
-    new = unstored_transactions(parse_transactions(snapshot.landed(TRANSACTION_FEED)), snapshot.facts)
-    return habits.anomaly_scores(resolver.resolve(new), known)
+    resolver, landed = snapshot.resolver(repeated_use=True), snapshot.landed(TRANSACTION_FEED)
+    past = resolver.resolve(distinct_transactions(snapshot.facts), snapshot.profile)
+    new = resolver.resolve(unstored_transactions(parse_transactions(landed), snapshot.facts), profile_of(landed))
+    known, new = run_together(spark, lambda: snapshot.store("client_habits", habits.learn(past)), lambda: materialize(new))
+    return habits.anomaly_scores(new, known)

@@ -34,13 +34,13 @@ def fraud_cases(spark: SparkSession, folder: str, business_date: date = LAST_LOA
 def amount_probe_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Whole amount-probing attacks of any length, also those that never succeed."""
     snapshot = Snapshot(spark, folder)
-    return patterns.probe_chains(snapshot.resolved(HOLDERS), snapshot.facts.count())
+    return patterns.probe_chains(snapshot.resolved(HOLDERS), snapshot.profile.row_count)
 
 
 def cities_within_hour(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions that any other of the same client follows in another city within the hour."""
     snapshot = Snapshot(spark, folder)
-    return patterns.cities_within_hour(snapshot.resolved(), snapshot.facts.count())
+    return patterns.cities_within_hour(snapshot.resolved(), snapshot.profile.row_count)
 
 
 def city_hop_routes(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from nightledger.operators import events, rules
 from nightledger.operators.blacklist import parse_blacklist
 from nightledger.operators.ordered import Offsets
 from nightledger.operators.resolve import Resolver
-from nightledger.operators.transactions import distinct_transactions
+from nightledger.operators.skew import Profile
+from nightledger.operators.transactions import distinct_transactions, profile_of
 from nightledger.runtime import run_together, scratch_folder
 from nightledger.sources.bank import BankFolder
 from nightledger.sources.landing import BLACKLIST_FEED, Feed, LandingZone
@@ -40,6 +41,10 @@ class Snapshot:
     def facts(self) -> DataFrame:
         return self.table(TRANSACTIONS_TABLE)
 
+    @cached_property
+    def profile(self) -> Profile:
+        return profile_of(self.facts)
+
     def histories(self, entities: Iterable[Entity] = ENTITIES) -> dict[Entity, DataFrame]:
         return {entity: self.table(entity.history_table) for entity in entities}
 
@@ -56,20 +61,20 @@ class Snapshot:
         """The well-formed entries of all landed blacklist files."""
         return parse_blacklist(self.landed(BLACKLIST_FEED))
 
-    def resolver(self, entities: Iterable[Entity] = ENTITIES, blacklist: bool = False) -> Resolver:
-        return Resolver(self.histories(entities), self.blacklist if blacklist else None)
+    def resolver(self, entities: Iterable[Entity] = ENTITIES, blacklist: bool = False, repeated_use: bool = False) -> Resolver:
+        return Resolver(self.histories(entities), self.blacklist if blacklist else None, repeated_use)
 
     def resolved(self, entities: Iterable[Entity] = ENTITIES, blacklist: bool = False) -> DataFrame:
         """The distinct stored transactions with the versions of ``entities`` that were in force."""
-        return self.resolver(entities, blacklist).resolve(distinct_transactions(self.facts))
+        return self.resolver(entities, blacklist).resolve(distinct_transactions(self.facts), self.profile)
 
     def neighboured(self, offsets: Offsets, entities: Iterable[Entity] = ENTITIES, blacklist: bool = False) -> DataFrame:
         """The same, with values from each client's nearby transactions."""
-        return rules.with_neighbours(self.resolved(entities, blacklist), offsets, self.facts.count())
+        return rules.with_neighbours(self.resolved(entities, blacklist), offsets, self.profile.row_count)
 
     def classified(self, business_date: date) -> DataFrame:
         """The distinct stored transactions, each with the rule that the corrected report gives it, or null."""
-        return events.classify_facts(self.facts, self.resolver(blacklist=True), business_date)
+        return events.classify(self.resolved(blacklist=True), business_date, self.profile.row_count)
 
     def empty_warehouse(self) -> Warehouse:
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))

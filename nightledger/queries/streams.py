@@ -49,7 +49,7 @@ def stream_terminal_history(spark: SparkSession, folder: str, waves: int = WAVES
 def stream_document_alerts(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """The passport and contract alerts on transactions as they land."""
     snapshot = Snapshot(spark, folder)
-    warehouse, resolver = snapshot.empty_warehouse(), snapshot.resolver(HOLDERS, blacklist=True)
+    warehouse, resolver = snapshot.empty_warehouse(), snapshot.resolver(HOLDERS, blacklist=True, repeated_use=True)
     for zone in _landing(snapshot, waves, _CAPTURED):
         raised = alerts.document_alerts(zone.stream(_CAPTURED), warehouse, resolver)
     return raised
@@ -58,7 +58,7 @@ def stream_document_alerts(spark: SparkSession, folder: str, waves: int = WAVES)
 def stream_city_hops(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """The city hops on the stream, also those whose two transactions arrive in different batches."""
     snapshot = Snapshot(spark, folder)
-    warehouse, resolver = snapshot.empty_warehouse(), snapshot.resolver()
+    warehouse, resolver = snapshot.empty_warehouse(), snapshot.resolver(repeated_use=True)
     for zone in _landing(snapshot, waves, _CAPTURED):
         hops = alerts.city_hops(zone.stream(_CAPTURED), warehouse, resolver)
     return hops
@@ -67,7 +67,7 @@ def stream_city_hops(spark: SparkSession, folder: str, waves: int = WAVES) -> Da
 def stream_amount_probes(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """The amount probes on the stream, also those whose three tries arrive in different batches."""
     snapshot = Snapshot(spark, folder)
-    warehouse, resolver = snapshot.empty_warehouse(), snapshot.resolver(HOLDERS)
+    warehouse, resolver = snapshot.empty_warehouse(), snapshot.resolver(HOLDERS, repeated_use=True)
     for zone in _landing(snapshot, waves, _CAPTURED):
         probes = alerts.amount_probes(zone.stream(_CAPTURED), warehouse, resolver)
     return probes
@@ -85,7 +85,7 @@ def stream_reject_windows(spark: SparkSession, folder: str, waves: int = WAVES)
 def stream_blacklist_matches(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """The matches between the transaction stream and the blacklist stream, whichever side arrives first."""
     snapshot = Snapshot(spark, folder)
-    warehouse, resolver = snapshot.empty_warehouse(), snapshot.resolver(HOLDERS)
+    warehouse, resolver = snapshot.empty_warehouse(), snapshot.resolver(HOLDERS, repeated_use=True)
     for zone in _landing(snapshot, waves, _CAPTURED, BLACKLIST_FEED):
         matches = alerts.blacklist_matches(zone.stream(_CAPTURED), zone.stream(BLACKLIST_FEED), warehouse, resolver)
     return matches
@@ -94,7 +94,7 @@ def stream_blacklist_matches(spark: SparkSession, folder: str, waves: int = WAVE
 def stream_fraud_report(spark: SparkSession, folder: str, waves: int = WAVES, business_date: date = TODAY) -> DataFrame:
     """The corrected report on the stored and the landed transactions, kept current batch by batch."""
     snapshot = Snapshot(spark, folder)
-    warehouse, resolver = snapshot.warehouse(), snapshot.resolver(blacklist=True)
+    warehouse, resolver = snapshot.warehouse(), snapshot.resolver(blacklist=True, repeated_use=True)
     for zone in _landing(snapshot, waves, _CAPTURED):
         report = live_report.keep_report_current(zone.stream(_CAPTURED), warehouse, resolver, business_date)
     return report

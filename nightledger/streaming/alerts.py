@@ -12,7 +12,7 @@ from nightledger.operators.blacklist import parse_blacklist
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.ordered import KeyOrder, Offsets, with_offsets
 from nightledger.operators.resolve import Resolver
-from nightledger.operators.transactions import TIME_ORDER, parse_transactions
+from nightledger.operators.transactions import TIME_ORDER, parse_transactions, profile_of
 from nightledger.runtime import materialize, run_together
 from nightledger.sources.warehouse import Batch, Days, Warehouse
 from nightledger.streaming.runner import run_available
@@ -37,7 +37,7 @@ def document_alerts(landed: DataFrame, warehouse: Warehouse, resolver: Resolver)
     """Alert on each row of a dated file whose passport or contract is invalid on the file's date."""
 
     def step(batch: Batch, rows: DataFrame) -> None:
-        resolved = resolver.resolve(parse_transactions(rows).where("batch_dt IS NOT NULL"))
+        resolved = resolver.resolve(parse_transactions(rows).where("batch_dt IS NOT NULL"), profile_of(rows))
         alerts = (
             resolved.withColumn("rule", rules.document_rule(F.col("batch_dt").cast("timestamp_ntz")))
             .where("rule IS NOT NULL")
@@ -106,7 +106,7 @@ def blacklist_matches(landed: DataFrame, blacklist: DataFrame, warehouse: Wareho
     """
 
     def step(batch: Batch, rows: DataFrame) -> None:
-        resolved = resolver.resolve(parse_transactions(rows.where("tran_id IS NOT NULL")))
+        resolved = resolver.resolve(parse_transactions(rows.where("tran_id IS NOT NULL")), profile_of(rows))
         uses = resolved.where("passport_num IS NOT NULL").select("tran_id", "trans_date", "client_id", "passport_num")
         entries = parse_blacklist(rows.where("passport IS NOT NULL")).select("passport_num", "entry_dt")
         old_uses, old_entries = batch.read("passport_uses", _USES), batch.read("passport_entries", entries.schema)
@@ -137,7 +137,8 @@ def _watch_sequences(
     columns = list(dict.fromkeys([*TRANSACTION_COLUMNS, "client_id", *(source for source, _ in offsets.values())]))
 
     def step(batch: Batch, rows: DataFrame) -> None:
-        new = materialize(resolver.resolve(parse_transactions(rows)).where("client_id IS NOT NULL").select(*columns))
+        resolved = resolver.resolve(parse_transactions(rows), profile_of(rows))
+        new = materialize(resolved.where("client_id IS NOT NULL").select(*columns))
         spans = ChangedSpans(new)
         days = spans.days()
         seen = batch.read(f"{table}_seen", new.schema, days).union(new)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.model import TERMINALS, TRANSACTION_COLUMNS, TRANSACTIONS_TABLE
-from nightledger.operators.transactions import parse_transactions, unseen_rows
+from nightledger.operators.skew import Lookup
+from nightledger.operators.transactions import parse_transactions, unseen_rows, with_ids
 from nightledger.plans import loads
 from nightledger.sources.landing import TRANSACTION_FEED, LandingZone, file_dates
 from nightledger.sources.warehouse import Batch, Warehouse
@@ -37,16 +38,22 @@ def drop_resent(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
     schema = warehouse.read(TRANSACTIONS_TABLE).select(*TRANSACTION_COLUMNS).schema
 
     def step(batch: Batch, rows: DataFrame) -> None:
-        parsed = parse_transactions(rows)
-        earliest, latest = parsed.agg(F.min("trans_date").cast("string"), F.max("trans_date").cast("string")).first()
-        time = F.col("trans_date")
+        ids = Lookup.stored(rows.select("tran_id").distinct(), "tran_id")
         stored = batch.read(TRANSACTIONS_TABLE, schema).union(batch.read(UNSEEN_TABLE, schema))
-        batch.append(UNSEEN_TABLE, unseen_rows(parsed, stored.where(time.isNull() | time.between(earliest, latest))))
+        parsed = parse_transactions(rows)
+        batch.append(UNSEEN_TABLE, unseen_rows(parsed, with_ids(_within_times_of(parsed, stored), ids)))
 
     run_available(landed, warehouse, "drop_resent", step)
     return warehouse.read(UNSEEN_TABLE, schema)
 
 
+def _within_times_of(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows that could equal a parsed one by their time. Parquet skips the files of all other days."""
+    time = F.col("trans_date")
+    ends = parsed.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    return stored.where(time.isNull() | time.between(*[F.lit(end).cast("timestamp_ntz") for end in ends]))
+
+
 def sync_terminals(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply a stream of whole terminal lists, which come oldest first, and return the history.
 

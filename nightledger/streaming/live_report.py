@@ -10,11 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightledger.functions.times import moment
 from nightledger.model import TRANSACTION_COLUMNS, TRANSACTIONS_TABLE
-from nightledger.operators import events
+from nightledger.operators import events, rules
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.resolve import Resolver
-from nightledger.operators.transactions import TIME_ORDER, distinct_transactions
+from nightledger.operators.transactions import TIME_ORDER, distinct_transactions, profile_of
 from nightledger.plans import loads
 from nightledger.runtime import materialize, run_together
 from nightledger.sources.warehouse import Batch, Days, Warehouse
@@ -24,54 +25,46 @@ REPORT_TABLE = "live_report"
 RESOLVED_TABLE = "live_report_resolved"
 DISPLACED_TABLE = "live_report_displaced"
 
-_KEPT = tuple(dict.fromkeys([*TRANSACTION_COLUMNS, *events.RULE_INPUTS, "blacklisted"]))
+_KEPT = tuple(dict.fromkeys([*TRANSACTION_COLUMNS, *rules.INPUTS, "blacklisted"]))
 
 
 def keep_report_current(landed: DataFrame, warehouse: Warehouse, resolver: Resolver, business_date: date) -> DataFrame:
     """Append what is new in the stream to the facts, bring the report up to date, and return it.
 
-    The first run reports on the stored facts. Later runs must use the same histories, blacklist and date.
+    The report starts from all stored facts. Later runs must use the same histories, blacklist and date.
     """
-    batch = warehouse.begin()
-    if not batch.has(REPORT_TABLE):
-        _report_on_stored_facts(batch, resolver, business_date)
-        batch.commit()
 
     def step(batch: Batch, rows: DataFrame) -> None:
-        arrivals = _resolved(loads.append_transactions(batch, rows), resolver, batch)
-        _apply(batch, materialize(_contest(batch, arrivals, rows)), business_date)
+        appended = loads.append_transactions(batch, rows)
+        if batch.has(REPORT_TABLE):
+            _update_report(batch, materialize(_changes(batch, appended, resolver)), resolver, business_date)
+        else:
+            _start_report(batch, resolver, business_date)
 
     run_available(landed, warehouse, REPORT_TABLE, step)
+    if not warehouse.begin().has(REPORT_TABLE):
+        with warehouse.begin() as batch:
+            _start_report(batch, resolver, business_date)
     return warehouse.read(REPORT_TABLE)
 
 
-def _resolved(transactions: DataFrame, resolver: Resolver, batch: Batch) -> DataFrame:
-    """The first row of each id, resolved. An id and the number of its ``arrival`` identify the stored row."""
-    return resolver.resolve(distinct_transactions(transactions)).selectExpr(*_KEPT, f"{batch.number} AS arrival")
-
-
-def _standing(batch: Batch, days: Days | None = None) -> DataFrame:
-    """The stored rows that still count for their id."""
-    displaced = batch.read(DISPLACED_TABLE, "tran_id string, arrival int")
-    return batch.read(RESOLVED_TABLE, days=days).join(displaced, ["tran_id", "arrival"], "left_anti")
-
-
-def _report_on_stored_facts(batch: Batch, resolver: Resolver, business_date: date) -> None:
-    batch.write_by_day(RESOLVED_TABLE, _resolved(batch.read(TRANSACTIONS_TABLE), resolver, batch), "trans_date")
+def _start_report(batch: Batch, resolver: Resolver, business_date: date) -> None:
+    batch.write_by_day(RESOLVED_TABLE, _resolved(batch, batch.read(TRANSACTIONS_TABLE), resolver), "trans_date")
     resolved = batch.read(RESOLVED_TABLE)
-    found = events.to_events(events.classify(resolved, business_date, resolved.count()))
-    batch.write_by_day(REPORT_TABLE, found, "event_dt")
+    profile = profile_of(resolved)
+    classified = events.classify(resolved, business_date, profile.row_count)
+    batch.write_by_day(REPORT_TABLE, events.describe_hits(classified, resolver, profile), "event_dt")
 
 
-def _contest(batch: Batch, arrivals: DataFrame, ids: DataFrame) -> DataFrame:
-    """The changes: arrivals that now count for their id, with ``wins`` true, and the rows that they displace."""
-    rivals = _standing(batch).join(ids.select("tran_id").distinct(), "tran_id", "left_semi")
+def _changes(batch: Batch, appended: DataFrame, resolver: Resolver) -> DataFrame:
+    """The appended rows that now count for their id, with ``wins`` true, and the rows that they displace."""
+    rivals = _standing(batch).join(appended.select("tran_id").distinct(), "tran_id", "left_semi")
     pair = Window.partitionBy("tran_id").orderBy(*map(F.asc_nulls_last, TIME_ORDER), "arrival")
-    ranked = arrivals.unionByName(rivals).withColumn("wins", F.row_number().over(pair) == 1)
-    return ranked.where(F.col("wins") == (F.col("arrival") == batch.number))
+    contest = _resolved(batch, appended, resolver).unionByName(rivals)
+    return contest.withColumn("wins", F.row_number().over(pair) == 1).where(f"wins = (arrival = {batch.number})")
 
 
-def _apply(batch: Batch, changes: DataFrame, business_date: date) -> None:
+def _update_report(batch: Batch, changes: DataFrame, resolver: Resolver, business_date: date) -> None:
     added, spans = changes.where("wins").drop("wins"), ChangedSpans(changes)
     days, *_ = run_together(
         batch.spark,
@@ -79,7 +72,21 @@ def _apply(batch: Batch, changes: DataFrame, business_date: date) -> None:
         lambda: batch.write_by_day(RESOLVED_TABLE, added, "trans_date"),
         lambda: batch.append(DISPLACED_TABLE, changes.where("NOT wins").select("tran_id", "arrival")),
     )
-    row_count = batch.read(RESOLVED_TABLE, days=days).count()
-    fresh = events.events_near(added, spans, _standing(batch, days), business_date, row_count)
+    profile = profile_of(batch.read(RESOLVED_TABLE, days=days))
+    in_context = events.classify(spans.context(_standing(batch, days)), business_date, profile.row_count)
+    without_client = added.where("client_id IS NULL").withColumn("rule", rules.document_rule(moment(business_date)))
+    fresh = events.describe_hits(spans.affected(in_context).unionByName(without_client), resolver, profile)
     kept = spans.unaffected(batch.read(REPORT_TABLE, days=days), "event_dt").join(changes, "tran_id", "left_anti")
-    batch.write_by_day(REPORT_TABLE, kept.unionByName(fresh), "event_dt", replacing=days)
+    batch.write_by_day(REPORT_TABLE, kept.union(fresh), "event_dt", replacing=days)
+
+
+def _resolved(batch: Batch, stored: DataFrame, resolver: Resolver) -> DataFrame:
+    """The first row of each id, resolved. The id and the number of its ``arrival`` identify it from then on."""
+    resolved = resolver.resolve(distinct_transactions(stored), profile_of(stored))
+    return resolved.selectExpr(*_KEPT, f"{batch.number} AS arrival")
+
+
+def _standing(batch: Batch, days: Days | None = None) -> DataFrame:
+    """The resolved rows that still count for their id."""
+    displaced = batch.read(DISPLACED_TABLE, "tran_id string, arrival int")
+    return batch.read(RESOLVED_TABLE, days=days).join(displaced, ["tran_id", "arrival"], "left_anti")

@@ -45,5 +45,5 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     surplus, missing = found - wanted, wanted - found
     assert not surplus and not missing, f"surplus: {surplus.most_common(3)}, missing: {missing.most_common(3)}"
     for place in doubles:
-        values = [{exact(row): row[place] for row in rows} for rows in (actual, expected)]
+        values = [{exact(row): row[place] for row in rows if row[place] is not None} for rows in (actual, expected)]
         assert values[0] == pytest.approx(values[1], rel=1e-9, abs=1e-15)
