@@ -22,12 +22,10 @@ def daily_turnover(resolved: DataFrame) -> DataFrame:
     )
 
 
-def blacklist_exposure(resolved: DataFrame, blacklist: DataFrame) -> DataFrame:
+def blacklist_exposure(resolved: DataFrame) -> DataFrame:
     """Per blacklisted passport, what was spent under it before and after it was first blocked."""
-    listed = blacklist.groupBy("passport_num").agg(F.min("entry_dt").alias("listed_at"))
     return (
         resolved.where("oper_result = 'SUCCESS' AND blacklisted")
-        .join(listed, "passport_num")
         .selectExpr("*", "(trans_date < listed_at) IS TRUE AS earlier")
         .groupBy("passport_num", "listed_at")
         .agg(

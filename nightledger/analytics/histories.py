@@ -13,7 +13,7 @@ from nightledger.model import ACCOUNTS, CARDS, CLIENTS, Entity
 from nightledger.operators import point_in_time
 from nightledger.operators.blacklist import with_blacklisted
 from nightledger.operators.ordered import KeyOrder, with_greatest_before, with_offsets
-from nightledger.runtime import union_all
+from nightledger.runtime import one_row, union_all
 
 _DAYS_PER_WORD = 60
 
@@ -136,7 +136,7 @@ def daily_keys_in_force(histories: Mapping[Entity, DataFrame], first_day: date,
             .groupBy("key", "word")
             .agg(F.expr(f"bit_or({bits_before('until')} - {bits_before('since')}) AS bits"))
         )
-        never_present = history.sparkSession.range(1, numPartitions=1).selectExpr(words, "0L")
+        never_present = one_row(history.sparkSession).selectExpr(words, "0L")
         return keys.drop("key").union(never_present).withColumn("entity", F.lit(entity.name))
 
     return (
@@ -154,6 +154,26 @@ def daily_keys_in_force(histories: Mapping[Entity, DataFrame], first_day: date,
     )
 
 
+def compare_loads(classic: DataFrame, corrected: DataFrame, source: DataFrame, entity: Entity) -> DataFrame:
+    """Count the keys by whether their ``source`` holds them and by what each of the two loads has left of them.
+
+    A key is 'live' with a live version, else 'deleted' with an open tombstone, else 'closed' with any version,
+    else 'absent'.
+    """
+    rank = F.when(is_live(), 3).when(is_open(), 2).otherwise(1)
+    states = F.lit(["absent", "closed", "deleted", "live"])
+    return (
+        source.selectExpr(entity.key, "true AS in_source", "0 AS classic", "0 AS corrected")
+        .union(classic.select(entity.key, F.lit(False), rank, F.lit(0)))
+        .union(corrected.select(entity.key, F.lit(False), F.lit(0), rank))
+        .dropna(subset=entity.key)
+        .groupBy(entity.key)
+        .agg(F.max("in_source").alias("in_source"), *[F.get(states, F.max(load)).alias(load) for load in ("classic", "corrected")])
+        .groupBy(F.lit(entity.name).alias("entity"), "in_source", "classic", "corrected")
+        .agg(F.count("*").alias("key_count"))
+    )
+
+
 def shared_passports(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The passports that several clients have held at any time. One blacklist entry hits them all."""
     shared = (
@@ -166,4 +186,4 @@ def shared_passports(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
         )
         .where("clients > 1")
     )
-    return with_blacklisted(shared, blacklist)
+    return with_blacklisted(shared, blacklist).drop("listed_at")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.text import card_number
 from nightledger.operators import graph
 from nightledger.operators.blacklist import with_blacklisted
+from nightledger.operators.skew import Lookup, Profile
 from nightledger.runtime import materialize, materialize_counted
 
 RISK_DAMPING = 0.85
@@ -14,21 +15,23 @@ RISK_ITERATIONS = 20
 
 def linked_groups(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Each client with the group that shared passports and phones tie them into, directly or through others."""
-    stars = _shared(_contacts(clients)).select("node", "first_member")
+    stars = graph.shared_hubs(_contacts(clients)).select("node", "first_member")
     components = graph.connected_components(stars).toDF("client_id", "component")
-    members = materialize(
+    members = Profile.stored(
         with_blacklisted(clients, blacklist)
         .groupBy("client_id")
         .agg(F.bool_or("blacklisted").alias("blacklisted"))
         .join(components, "client_id", "left")
-        .withColumn("component", F.coalesce("component", "client_id"))
+        .withColumn("component", F.coalesce("component", "client_id")),
+        spread_by=["client_id"],
     )
-    groups = members.groupBy("component").agg(
+    groups = members.table.groupBy(F.col("component").alias("_component")).agg(
         F.min("client_id").alias("group_id"),
         F.count("*").alias("group_size"),
         F.count_if("blacklisted").alias("blacklisted_members"),
     )
-    return members.join(groups, "component").select("client_id", "group_id", "group_size", "blacklisted_members")
+    grouped = members.join(members.table, "component", Lookup(groups, "_component", members.row_count))
+    return grouped.select("client_id", "group_id", "group_size", "blacklisted_members")
 
 
 def blacklist_distance(clients: DataFrame, accounts: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def blacklist_distance(clients: DataFrame, accounts: DataFrame, blacklist: DataF
     owners = accounts.selectExpr("client AS node", "'account:' || account_num AS hub").join(
         clients.selectExpr("client_id AS node").distinct(), "node", "left_semi"
     )
-    memberships = materialize(_shared(_contacts(clients).union(owners)).select("node", "hub"))
+    memberships = _contacts(clients).union(owners)
     sources = with_blacklisted(clients, blacklist).where("blacklisted").select("client_id")
     return graph.nearest_sources(memberships, sources).toDF("client_id", "hops", "nearest_source")
 
@@ -46,32 +49,58 @@ def _contacts(clients: DataFrame) -> DataFrame:
     return clients.selectExpr("client_id AS node", hubs).where("hub IS NOT NULL")
 
 
-def _shared(memberships: DataFrame) -> DataFrame:
-    """The memberships of the hubs that have more than one member, each with the hub's ``first_member``."""
-    unique = memberships.distinct()
-    hubs = unique.groupBy("hub").agg(F.min("node").alias("first_member"), F.count("*").alias("members"))
-    return unique.join(hubs.where("members > 1"), "hub")
-
-
 def risk_spread(facts: DataFrame) -> DataFrame:
     """Score each card and terminal by how near it is, through shared use, to the cards with confirmed fraud."""
-    uses = materialize(
+    uses = Profile.stored(
         facts.select(card_number().alias("card"), "terminal", "fraud_label")
         .dropna(subset=["card", "terminal"])
         .groupBy("card", "terminal")
-        .agg(F.expr("bool_or(fraud_label <=> 1) AS confirmed"))
+        .agg(F.expr("bool_or(fraud_label <=> 1) AS confirmed")),
+        spread_by=["card", "terminal"],
     )
     nodes, node_count = materialize_counted(
-        uses.unpivot("confirmed", ["card", "terminal"], "kind", "node_id")
+        uses.table.unpivot("confirmed", ["card", "terminal"], "kind", "node_id")
         .groupBy("kind", "node_id")
         .agg(F.expr("count(*) AS degree"), F.expr("kind = 'card' AND bool_or(confirmed) AS is_source"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    cards = nodes.where("kind = 'card'").selectExpr("node_id AS card", "node AS near", "degree AS near_degree")
-    terminals = nodes.where("kind = 'terminal'").selectExpr("node_id AS terminal", "node AS far", "degree AS far_degree")
-    edges = materialize(uses.join(cards, "card").join(terminals, "terminal").drop(*uses.columns))
+    cards = nodes.where("kind = 'card'").selectExpr("node_id AS _card", "node AS near", "degree AS near_degree")
+    terminals = nodes.where("kind = 'terminal'").selectExpr("node_id AS _terminal", "node AS far", "degree AS far_degree")
+    with_card = uses.join(uses.table, "card", Lookup(cards, "_card", node_count))
+    edges = uses.join(with_card, "terminal", Lookup(terminals, "_terminal", node_count)).select(
+        "near", "far", "near_degree", "far_degree"
+    )
 
     sources = nodes.where("is_source")
     base = sources.select("node", F.lit(1 / max(sources.count(), 1)).alias("base"))
     scores = graph.spread_over_two_sides(edges, base, node_count, RISK_DAMPING, RISK_ITERATIONS)
     return nodes.join(scores, "node", "left").selectExpr("kind", "node_id", "coalesce(score, 0D) AS score")
+
+
+def compromised_terminals(transactions: DataFrame, days: int) -> DataFrame:
+    """Per terminal, how many of its cards had their first confirmed fraud within ``days`` after using it.
+
+    A terminal that copies cards shows many more of them than its share. ``z_score`` is that excess in standard
+    deviations, had its cards been drawn at random. Use on the day of the fraud doesn't count.
+    """
+    visits = Profile.stored(
+        transactions.select(card_number().alias("card"), "terminal", F.to_date("trans_date").alias("day"), "fraud_label")
+        .dropna(subset=["card", "terminal", "day"])
+        .groupBy("card", "terminal", "day")
+        .agg(F.expr("bool_or(fraud_label = 1) AS confirmed")),
+        spread_by=["terminal", "day"],
+    )
+    victims = visits.table.where("confirmed").groupBy(F.col("card").alias("victim")).agg(F.min("day").alias("defrauded"))
+    terminals = materialize(
+        visits.join(visits.table, "card", Lookup.stored(victims, "victim"))
+        .groupBy("terminal", "card")
+        .agg(F.bool_or(F.datediff("defrauded", "day").between(1, days)).alias("followed"))
+        .groupBy("terminal")
+        .agg(F.count("*").alias("cards"), F.count_if("followed").alias("defrauded_cards"))
+    )
+    rate = terminals.selectExpr("sum(defrauded_cards) / sum(cards)").scalar()
+    return terminals.withColumn("rate", rate).selectExpr(
+        "* EXCEPT (rate)",
+        "cards * rate AS expected_cards",
+        "try_divide(defrauded_cards - cards * rate, sqrt(cards * rate * (1 - rate))) AS z_score",
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.amounts import total
 from nightledger.functions.times import moment
 from nightledger.operators import rules
+from nightledger.runtime import one_row
 
 # Each rule's name in the backtest, and the flag that says whether it holds.
 FLAGS = {"passport": "passport_hit", "contract": "contract_hit", "city_hop": "city_hit", "amount_probe": "probe_hit"}
@@ -66,7 +67,7 @@ def threshold_sweep(neighboured: DataFrame, limits_in_minutes: Sequence[int]) ->
         .groupBy("rule", "limit_minutes")
         .agg(F.count("*").alias("hits"), F.count_distinct("client_id").alias("clients"))
     )
-    grid = neighboured.sparkSession.range(1, numPartitions=1).select(timed_rules.alias("rule"))
+    grid = one_row(neighboured.sparkSession).select(timed_rules.alias("rule"))
     return grid.withColumn("limit_minutes", limits).join(counted, ["rule", "limit_minutes"], "left").fillna(0)
 
 

@@ -4,6 +4,7 @@ Spark's ``unix_timestamp``, ``date_trunc`` and ``date_format`` pass through the
 the times around a clock change. These expressions don't: a day always has 24 hours.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -30,9 +31,10 @@ def microseconds(time: Column) -> Column:
     return ((time - moment(_ORIGIN)).cast("decimal(20,6)") * 1_000_000).cast("bigint")
 
 
-def block_number(time: Column, width: timedelta) -> Column:
-    """The number of the block that holds ``time``, when all time is cut into blocks of ``width``."""
-    return F.floor(seconds_between(moment(_ORIGIN), time) / width.total_seconds())
+def next_among(days: Sequence[date], day: Column) -> Column:
+    """The one of the sorted ``days`` that follows ``day``, which is one of them. Null is followed by the first."""
+    calendar = F.lit(list(days)).cast("array<date>")
+    return F.get(calendar, F.coalesce(F.array_position(calendar, day).cast("int"), F.lit(0)))
 
 
 def time_text(time: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Limit:
-    """A number of rows, with the session setting that overrides it."""
+    """A size, with the session setting that overrides it."""
 
     setting: str
     default: int
@@ -26,3 +26,6 @@ TASK_ROWS = Limit("spark.nightledger.taskRows", 500_000)
 BROADCAST_ROWS = Limit("spark.nightledger.broadcastRows", 500_000)
 # The most versions of one key that are flattened together.
 KEY_VERSIONS = Limit("spark.nightledger.keyVersions", 128)
+# The hops that a graph search takes one job at a time before it splits what is left into components.
+SEARCH_HOPS = Limit("spark.nightledger.searchHops", 16)
+

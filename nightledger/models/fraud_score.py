@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.times import DAY, moment
 from nightledger.models import habits
 from nightledger.operators import rules
-from nightledger.runtime import materialize
+from nightledger.operators.skew import Profile
 from nightledger.sources.warehouse import Batch
 
 MODEL_NOTE = "fraud_score_model"
@@ -29,14 +29,14 @@ def train_and_score(batch: Batch, resolved: DataFrame, first_scored_day: date, r
     The model, the habits that it measures against, the scores and their quality on the held-out labels are
     written to ``batch``. The scores come from the model as stored.
     """
-    described = materialize(with_signals(resolved.where("trans_date IS NOT NULL"), row_count))
+    described = Profile.stored(with_signals(resolved.where("trans_date IS NOT NULL"), row_count), ["tran_id"])
     is_past = F.col("trans_date") < moment(first_scored_day)
-    known_habits = batch.replace(HABITS_TABLE, habits.learn(described.where(is_past)))
+    known = habits.Habits(batch.replace(HABITS_TABLE, habits.learn(described.table.where(is_past))))
+    featured = known.with_surprise(described.table, described).withColumn("features", array_to_vector(F.array(_features())))
 
     folder = batch.notes[MODEL_NOTE] = batch.new_folder(MODEL_NOTE)
-    train(with_features(described.where(is_past).where("fraud_label IN (0, 1)"), known_habits)).save(folder)
-    model = LogisticRegressionModel.load(folder)
-    scores = batch.replace(SCORES_TABLE, score(with_features(described.where(~is_past), known_habits), model))
+    train(featured.where(is_past).where("fraud_label IN (0, 1)")).save(folder)
+    scores = batch.replace(SCORES_TABLE, score(featured.where(~is_past), LogisticRegressionModel.load(folder)))
     batch.append(QUALITY_TABLE, quality(scores).withColumn("model", F.lit(folder)))
     return scores.drop("fraud_label")
 
@@ -75,15 +75,14 @@ def _haste(gap: str) -> Column:
     return F.expr(f"greatest(ln({DAY.total_seconds()} / (1 + bigint({gap}))), 0)")
 
 
-def with_features(described: DataFrame, known_habits: DataFrame) -> DataFrame:
-    """Add the model's input: the signals, and how far the transaction is from its client's habits."""
-    features = array_to_vector(F.array(*_signals(), *habits.SURPRISES))
-    return habits.with_surprise(described, known_habits).withColumn("features", features)
+def _features() -> list[str]:
+    """The model's input: the signals, and how far the transaction is from its client's habits."""
+    return [*_signals(), *habits.SURPRISES, "experience"]
 
 
 def train(labelled: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression. One neutral example of each verdict smooths it where verdicts are scarce."""
-    no_signal = array_to_vector(F.array_repeat(F.lit(0.0), len(_signals()) + len(habits.SURPRISES)))
+    no_signal = array_to_vector(F.array_repeat(F.lit(0.0), len(_features())))
     neutral = labelled.sparkSession.range(2, numPartitions=1).select("id", no_signal)
     examples = labelled.select("fraud_label", "features").union(neutral).persist()
     try:

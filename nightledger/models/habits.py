@@ -7,6 +7,8 @@ transactions, or none, is measured against everybody.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.operators.skew import Lookup, Profile
+
 # The whole bank's habits weigh as much as this many of a client's own transactions.
 PRIOR_WEIGHT = 5
 # The day is cut into bands of this many hours.
@@ -34,39 +36,62 @@ def learn(resolved: DataFrame) -> DataFrame:
     )
 
 
-def with_surprise(resolved: DataFrame, habits: DataFrame) -> DataFrame:
-    """Add the ``SURPRISES``: negative log-likelihoods, 0 for what is certain or unknown."""
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _SUMS]
-    bank = habits.agg(*sums).first()
-    bank_mean, bank_squares = (bank[name] / max(bank["sized"], 1) for name in ("size_sum", "size_squares"))
-    bank_bands = F.lit([(bank[f"band_{band}"] + 1) / (bank["uses"] + len(_BANDS)) for band in _BANDS])
-    bank_city = (F.coalesce("bank_visits", F.lit(0)) + 1) / (bank["uses"] + 1)
-
-    mean = _blend(F.col("size_sum"), "sized", F.lit(bank_mean))
-    variance = F.greatest(_blend(F.col("size_squares"), "sized", F.lit(bank_squares)) - mean**2, F.lit(MIN_VARIANCE))
-    amount = (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((F.expr(_SIZE) - mean) ** 2 / variance / DEGREES_OF_FREEDOM)
-    in_band = F.get(F.array(*[f"band_{band}" for band in _BANDS]), F.expr(_BAND))
-    hour = -F.ln(_blend(in_band, "uses", F.get(bank_bands, F.expr(_BAND))))
-    city = F.when(F.isnotnull("terminal_city"), -F.ln(_blend(F.col("visits"), "uses", bank_city)))
-
-    visits = habits.groupBy("client_id", "terminal_city").agg(F.sum("uses").alias("visits"))
-    surprises = zip(SURPRISES, (amount, hour, city), strict=True)
-    return (
-        resolved.join(habits.groupBy("client_id").agg(*sums), "client_id", "left")
-        .join(habits.groupBy("terminal_city").agg(F.sum("uses").alias("bank_visits")), "terminal_city", "left")
-        .join(visits, ["client_id", "terminal_city"], "left")
-        .select(*resolved.columns, *[F.greatest(value, F.lit(0.0)).alias(name) for name, value in surprises])
-    )
+class Habits:
+    """What ``learn`` found, from its stored ``table``."""
 
+    def __init__(self, table: DataFrame):
+        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _SUMS]
+        sizes = (F.count("*").alias("pairs"), F.count_distinct("terminal_city").alias("cities"))
+        self._bank = table.agg(*sums, *sizes).first()
+        pairs, cities = self._bank["pairs"], self._bank["cities"] + 1
 
-def anomaly_scores(resolved: DataFrame, habits: DataFrame) -> DataFrame:
-    """Each transaction's ``score``, the sum of its surprises, with the ``main_reason`` for it."""
-    reasons = ", ".join(f"struct({name} AS size, '{name.split('_')[0]}' AS reason)" for name in SURPRISES)
-    return with_surprise(resolved, habits).selectExpr(
-        *("tran_id", "client_id", "trans_date", "amt", "terminal_city AS city", *SURPRISES),
-        f"{' + '.join(SURPRISES)} AS score",
-        f"greatest({reasons}).reason AS main_reason",
-    )
+        clients = table.groupBy(F.expr("client_id AS _client")).agg(*sums)
+        visits = table.groupBy(F.expr("client_id AS _visitor"), F.expr("terminal_city AS _visited"))
+        all_visits = table.groupBy(F.expr("terminal_city AS _city"))
+        self._clients = Lookup(clients, "_client", pairs)
+        self._visits = Lookup(visits.agg(F.sum("uses").alias("visits")), "_visitor", pairs)
+        self._cities = Lookup(all_visits.agg(F.sum("uses").alias("bank_visits")), "_city", cities)
+
+    def with_surprise(self, resolved: DataFrame, profile: Profile) -> DataFrame:
+        """Add the ``SURPRISES``, and the logarithm of the length of the client's record as ``experience``.
+
+        A surprise is a negative log-likelihood, and 0 where the amount, time or city is unknown.
+        """
+        rows = profile.join(resolved, "terminal_city", self._cities)
+        rows = profile.join(rows, "client_id", self._clients)
+        rows = profile.join(rows, "client_id", self._visits, also=F.expr("terminal_city = _visited"))
+        surprises = zip(SURPRISES, (self._amount(), self._hour(), self._city()), strict=True)
+        return rows.select(
+            *resolved.columns,
+            *[F.greatest(value, F.lit(0.0)).alias(name) for name, value in surprises],
+            F.expr("ln(1 + coalesce(uses, 0)) AS experience"),
+        )
+
+    def anomaly_scores(self, resolved: DataFrame, profile: Profile) -> DataFrame:
+        """Each transaction's ``score``, the sum of its surprises, with the ``main_reason`` for it."""
+        reasons = ", ".join(f"struct({name} AS size, '{name.split('_')[0]}' AS reason)" for name in SURPRISES)
+        return self.with_surprise(resolved, profile).selectExpr(
+            *("tran_id", "client_id", "trans_date", "amt", "terminal_city AS city", *SURPRISES),
+            f"{' + '.join(SURPRISES)} AS score",
+            f"greatest({reasons}).reason AS main_reason",
+        )
+
+    def _amount(self) -> Column:
+        mean, squares = (
+            _blend(F.col(name), "sized", F.lit(self._bank[name] / max(self._bank["sized"], 1)))
+            for name in ("size_sum", "size_squares")
+        )
+        deviation = (F.expr(_SIZE) - mean) ** 2 / F.greatest(squares - mean**2, F.lit(MIN_VARIANCE))
+        return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(deviation / DEGREES_OF_FREEDOM)
+
+    def _hour(self) -> Column:
+        shares = [(self._bank[f"band_{band}"] + 1) / (self._bank["uses"] + len(_BANDS)) for band in _BANDS]
+        in_band = F.get(F.array(*[f"band_{band}" for band in _BANDS]), F.expr(_BAND))
+        return -F.ln(_blend(in_band, "uses", F.get(F.lit(shares), F.expr(_BAND))))
+
+    def _city(self) -> Column:
+        share = (F.coalesce("bank_visits", F.lit(0)) + 1) / (self._bank["uses"] + 1)
+        return F.when(F.isnotnull("terminal_city"), -F.ln(_blend(F.col("visits"), "uses", share)))
 
 
 def _blend(own_sum: Column, own_count: str, bank_mean: Column) -> Column:

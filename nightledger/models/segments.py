@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import total
-from nightledger.runtime import materialize_counted
+from nightledger.runtime import materialize_counted, one_row
 from nightledger.sources.warehouse import Batch
 
 SCALING_TABLE = "segment_scaling"
@@ -45,7 +45,7 @@ def segment_clients(batch: Batch, resolved: DataFrame, segments: int) -> DataFra
     points = with_points(clients, batch.replace(SCALING_TABLE, learn_scaling(clients)))
     model = _cluster(points, segments)
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
-    batch.replace(CENTRES_TABLE, batch.spark.range(1, numPartitions=1).select(F.posexplode(centres).alias("segment", "centre")))
+    batch.replace(CENTRES_TABLE, one_row(batch.spark).select(F.posexplode(centres).alias("segment", "centre")))
     return model.transform(points).drop("point")
 
 

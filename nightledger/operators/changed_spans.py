@@ -2,16 +2,17 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.rules import AMOUNT_PROBE_LIMIT, CITY_HOP_LIMIT
+from nightledger.operators.skew import Lookup, Profile
 
 REACH = max(CITY_HOP_LIMIT, AMOUNT_PROBE_LIMIT)
 
 
 class ChangedSpans:
-    """Per client and day, the span of time in which transactions were added or withdrawn.
+    """Per client and day, the span of time in which the stored rows ``changed`` were added or withdrawn.
 
     The rules look no further than ``REACH``. So only a client's transactions within that distance of a span
     are affected, and those within twice that distance are all the context needed to classify them again.
@@ -20,26 +21,30 @@ class ChangedSpans:
     def __init__(self, changed: DataFrame):
         time = F.col("trans_date")
         near_days = F.sequence(F.to_date(time - 2 * REACH), F.to_date(time + 2 * REACH))
-        self._by_day = changed.select(F.col("client_id").alias("_client"), time, F.explode_outer(near_days).alias("_day"))
-        self._spans = self._by_day.groupBy("_client", "_day").agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
+        spans = (
+            changed.select(F.col("client_id").alias("_client"), time, F.explode_outer(near_days).alias("_day"))
+            .groupBy("_client", "_day")
+            .agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
+        )
+        self._spans = Lookup.stored(spans, "_client")
+        self._profile = Profile(changed, spread_by=["tran_id"])
 
     def days(self) -> list[date | None]:
-        """The calendar days that hold any changed, affected or context row; None stands for rows without a time."""
-        return [day for (day,) in self._by_day.select("_day").distinct().collect()]
+        """The calendar days that hold any changed, affected or context row; None for rows without a time."""
+        return [day for (day,) in self._spans.rows.select("_day").distinct().collect()]
 
     def context(self, rows: DataFrame) -> DataFrame:
         """The rows to run the rules on."""
-        return rows.join(self._spans, _near("trans_date", 2 * REACH), "left_semi")
+        return self._near(rows, "trans_date", 2 * REACH, "left_semi")
 
     def affected(self, rows: DataFrame, time: str = "trans_date") -> DataFrame:
         """The rows whose outcome the change may have altered."""
-        return rows.join(self._spans, _near(time, REACH), "left_semi")
+        return self._near(rows, time, REACH, "left_semi")
 
     def unaffected(self, rows: DataFrame, time: str = "trans_date") -> DataFrame:
         """All other rows, including those without a client."""
-        return rows.join(self._spans, _near(time, REACH), "left_anti")
+        return self._near(rows, time, REACH, "left_anti")
 
-
-def _near(time: str, margin: timedelta) -> Column:
-    same_day = F.expr(f"client_id = _client AND to_date({time}) = _day")
-    return same_day & F.col(time).between(F.col("_from") - margin, F.col("_to") + margin)
+    def _near(self, rows: DataFrame, time: str, margin: timedelta, how: str) -> DataFrame:
+        within = F.col(time).between(F.col("_from") - margin, F.col("_to") + margin)
+        return self._profile.join(rows, "client_id", self._spans, how, (F.to_date(time) == F.col("_day")) & within)

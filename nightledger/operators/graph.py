@@ -1,14 +1,16 @@
 """Graph algorithms as repeated joins and aggregates.
 
 Iterations are written to the shared folder, so plans stay short and a lost executor costs only the last few.
-A node's neighbours are only ever reduced by aggregates, never gathered, so hubs need no special care.
+A node's neighbours are reduced by aggregates and never paired up, and the joins on a hub are salted.
 """
 
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.limits import SEARCH_HOPS, TASK_ROWS
 from nightledger.operators.skew import Lookup, Profile
 from nightledger.runtime import materialize, materialize_counted, union_all
 
@@ -16,49 +18,113 @@ from nightledger.runtime import materialize, materialize_counted, union_all
 TRIPS_PER_PLAN = 4
 
 
+def shared_hubs(memberships: DataFrame) -> DataFrame:
+    """The different ``node`` and ``hub`` pairs whose hub has several members, with its ``first_member``."""
+    unique = Profile.stored(memberships.distinct(), spread_by=["node"])
+    hubs = (
+        unique.table.groupBy(F.col("hub").alias("_hub"))
+        .agg(F.min("node").alias("first_member"), F.count("*").alias("members"))
+        .where("members > 1")
+    )
+    shared = unique.join(unique.table, "hub", Lookup(hubs, "_hub", unique.row_count // 2), "inner")
+    return shared.select("node", "hub", "first_member")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node`` that the two columns of ``edges`` link to another. Labels are arbitrary.
+    """Each ``node`` that the two columns of ``edges`` link to another, and some node of its ``component``.
 
     Each iteration merges every node into the node of lowest hash within two steps, so even a long chain takes
     only logarithmically many (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
     Contractions", 2018). Finished components drop out.
     """
-    links, remaining = materialize_counted(_both_ways(edges))
+    both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
+    links = Profile.stored(edges.toDF("a", "b").where("a != b").selectExpr(both_ways), ["node", "other"])
     merges = []
-    while remaining:
-        lowest = links.selectExpr("node", f"struct(xxhash64(other, {len(merges)}) AS draw, other AS node) AS leader")
-        own = links.selectExpr("node", f"struct(xxhash64(node, {len(merges)}) AS draw, node) AS leader")
-        one_step = lowest.union(own).groupBy("node").agg(F.min("leader").alias("leader"))
-        offered = links.join(one_step.toDF("other", "leader"), "other").select("node", "leader")
-        merged = materialize(offered.union(one_step).groupBy("node").agg(F.min("leader").node.alias("component")))
+    while links.row_count:
+        merged = materialize(_leaders(links, seed=len(merges)))
         merges.append(merged)
-        contracted = links.join(merged.toDF("node", "a"), "node").join(merged.toDF("other", "b"), "other")
-        links, remaining = materialize_counted(contracted.where("a != b").selectExpr("a AS node", "b AS other").distinct())
+        renamed = _with_value(_with_value(links.table, links, "node", merged, "a"), links, "other", merged, "b")
+        contracted = renamed.where("a != b").selectExpr("a AS node", "b AS other").distinct()
+        links = Profile.stored(contracted, ["node", "other"])
 
-    components = links.toDF("node", "component")
+    components = links.table.toDF("node", "component")
     for merged in reversed(merges):
-        later = components.toDF("component", "later")
-        components = merged.join(later, "component", "left").selectExpr("node", "coalesce(later, component) AS component")
+        followed = merged.join(components.toDF("leader", "later"), "leader", "left")
+        components = followed.selectExpr("node", "coalesce(later, leader) AS component")
     return components
 
 
+def _leaders(links: Profile, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: the node of lowest hash within two steps."""
+    own, other = (f"struct(xxhash64({end}, {seed}) AS draw, {end} AS node)" for end in ("node", "other"))
+    one_step = links.table.groupBy("node").agg(F.expr(f"min(least({own}, {other})) AS best"))
+    offered = _with_value(links.table, links, "other", one_step, "best")
+    return offered.groupBy("node").agg(F.expr("min(best).node AS leader"))
+
+
+def _with_value(rows: DataFrame, links: Profile, end: str, values: DataFrame, name: str) -> DataFrame:
+    """Add to links the value that a table of nodes and values has for one of their ends."""
+    return links.join(rows, end, Lookup(values.toDF("_node", name), "_node", links.row_count), "inner").drop("_node")
+
+
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """The ``hops`` from each reachable ``node`` to the ``sources``, and the smallest ``source`` at that distance.
+    """The ``hops`` from each reachable ``node`` to the ``sources``, and the smallest ``source`` that near.
 
     Two nodes are one hop apart if ``memberships`` puts them into the same ``hub``. The search goes outwards
-    one hop at a time, through the hubs, so their members are never paired up.
+    one hop per job, which soon exhausts a dense network. What is left after ``SEARCH_HOPS`` hops are long,
+    thin parts; each one that fits a task is finished there, and the search goes on only in the others.
     """
-    levels = [materialize(sources.toDF("node").distinct().selectExpr("node", "0 AS hops", "node AS source"))]
+    members = Profile.stored(shared_hubs(memberships).select("node", "hub"), spread_by=["node", "hub"])
+    start = sources.toDF("node").distinct().selectExpr("node", "0 AS hops", "node AS source")
+    frontier, size = materialize_counted(start)
+    levels, finished = [frontier], []
     for hops in count(1):
-        hubs = memberships.join(levels[-1], "node").groupBy("hub").agg(F.min("source").alias("source"))
-        reached = memberships.join(hubs, "hub").join(union_all(levels[-2:]).select("node"), "node", "left_anti")
-        level, size = materialize_counted(
-            reached.groupBy("node").agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
-        )
+        if size and hops == SEARCH_HOPS.of(frontier) + 1:
+            beyond, unfinished = _finish_small_parts(members.table, levels)
+            finished.append(beyond)
+            frontier, size = materialize_counted(unfinished)
         if not size:
             break
-        levels.append(level)
-    return union_all(levels)
+        frontier, size = materialize_counted(_next_level(members, frontier, size, union_all(levels[-2:])))
+        levels.append(frontier)
+    return union_all(levels + finished)
+
+
+def _next_level(members: Profile, frontier: DataFrame, size: int, recent: DataFrame) -> DataFrame:
+    """The frontier's neighbours. Any that were reached before are in the two ``recent`` levels."""
+    best = (F.min("hops").alias("hops"), F.min("source").alias("source"))
+    entered = members.join(members.table, "node", Lookup(frontier.withColumnRenamed("node", "_node"), "_node", size), "inner")
+    hubs = entered.groupBy(F.col("hub").alias("_hub")).agg(*best)
+    reached = members.join(members.table, "hub", Lookup(hubs, "_hub", members.row_count), "inner")
+    new = reached.groupBy("node").agg(*best).join(recent.select("node"), "node", "left_anti")
+    return new.withColumn("hops", F.col("hops") + 1)
+
+
+def _finish_small_parts(memberships: DataFrame, levels: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """All nodes beyond the frontier in the components that fit a task, and the frontier in the others."""
+    ahead = materialize(shared_hubs(memberships.join(union_all(levels).subtract(levels[-1]), "node", "left_anti")))
+    components = connected_components(ahead.select("node", "first_member"))
+    parts = materialize(ahead.join(components, "node").join(levels[-1], "node", "left"))
+    sizes = parts.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("entries"))
+    small = sizes.where(f"entries > 0 AND size <= {TASK_ROWS.of(parts)}")
+
+    def search(part: pd.DataFrame) -> pd.DataFrame:
+        hubs_of, members_of = (part.groupby(by)[of].agg(list).to_dict() for by, of in (("node", "hub"), ("hub", "node")))
+        entries = part.dropna(subset="source")
+        level, hops = dict(zip(entries["node"], entries["source"], strict=True)), int(entries["hops"].iloc[0])
+        seen, found = set(level), []
+        while level:
+            nearest_first, level, hops = sorted(level.items(), key=lambda item: item[1]), {}, hops + 1
+            for node, source in nearest_first:
+                new = {member for hub in hubs_of[node] for member in members_of.pop(hub, ())} - seen
+                seen |= new
+                level |= dict.fromkeys(new, source)
+            found += [(node, hops, source) for node, source in level.items()]
+        return pd.DataFrame(found, columns=["node", "hops", "source"])
+
+    beyond = parts.join(small, "component", "left_semi").groupBy("component").applyInPandas(search, levels[-1].schema)
+    unfinished = parts.where("source IS NOT NULL").join(small, "component", "left_anti")
+    return beyond, unfinished.select("node", "hops", "source").distinct()
 
 
 def spread_over_two_sides(
@@ -66,19 +132,19 @@ def spread_over_two_sides(
 ) -> DataFrame:
     """Personalised PageRank on a bipartite graph: the ``score`` of each ``node`` that the sources reach.
 
-    The stored ``edges`` have ``near``, ``far``, ``near_degree`` and ``far_degree``; ``base`` has the ``node``
-    and ``base`` of the sources, which are all on the near side.
+    ``edges`` has ``near``, ``far``, ``near_degree`` and ``far_degree``; ``base`` has the ``node`` and ``base``
+    of the sources, which are all on the near side.
 
     Scores change sides in every iteration. So the scores of two consecutive iterations, ``now`` and ``next``,
     travel together, and each join uses the edges in one direction only.
     """
-    profile = Profile(edges, spread_by=("near", "far"))
+    links = Profile.stored(edges, spread_by=["near", "far"])
     restart = base.selectExpr("node", *[f"base * {1 - damping}D AS {name}" for name in ("now", "next")])
     start = ("0D AS now", "base AS next") if iterations % 2 else ("base AS now", f"base * {1 - damping}D AS next")
 
     def sent(scores: DataFrame, sender: str, receiver: str) -> DataFrame:
         shares = [f"{damping}D * {name} / {sender}_degree AS {name}" for name in ("now", "next")]
-        reached = profile.join(edges, sender, Lookup(scores, "node", node_count), "inner")
+        reached = links.join(links.table, sender, Lookup(scores, "node", node_count), "inner")
         return reached.selectExpr(f"{receiver} AS node", *shares)
 
     def summed(shares: DataFrame) -> DataFrame:
@@ -92,8 +158,3 @@ def spread_over_two_sides(
             far = materialize(far)
         near = summed(sent(far, "far", "near").union(restart))
     return near.selectExpr("node", "now AS score").union(far.selectExpr("node", "next"))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    pairs = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
-    return edges.toDF("a", "b").where("a != b").selectExpr(pairs)

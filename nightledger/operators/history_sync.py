@@ -38,6 +38,15 @@ def sync_increment(
     return _retire(old, entity).unionByName(_as_live(new, "change_dt").select(*entity.history_columns))
 
 
+def unrecorded_rows(history: DataFrame, source: DataFrame, entity: Entity, business_date: date) -> DataFrame:
+    """An increment by comparison and not by mark: the ``source`` rows of keys that no live version agrees with.
+
+    Their stamps are what hid them, so their ``change_dt`` is the business date.
+    """
+    agreed = source.select(*entity.columns).intersect(history.where(is_live()).select(*entity.columns))
+    return source.join(agreed, entity.key, "left_anti").withColumn("change_dt", moment(business_date))
+
+
 def sync_terminal_lists(history: DataFrame, listings: DataFrame, nights: Sequence[date]) -> DataFrame:
     """The terminal history after the full lists of ``nights``, as if they were applied one by one.
 

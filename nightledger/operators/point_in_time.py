@@ -20,6 +20,7 @@ from nightledger.functions.versions import covered_until, covers_something, is_p
 from nightledger.limits import KEY_VERSIONS
 from nightledger.model import CARDS, Entity
 from nightledger.operators.skew import Lookup, Profile
+from nightledger.operators.transactions import profile_of
 from nightledger.runtime import materialize, union_all
 
 _ENDS_OF_TIME = "array(TIMESTAMP_NTZ '-99999-01-01', TIMESTAMP_NTZ '99999-01-01')"
@@ -101,7 +102,7 @@ def follow(source: DataFrame, link: str, target: DataFrame) -> DataFrame:
 
 def join_periods(rows: DataFrame, key: str, known: Lookup, profile: Profile) -> DataFrame:
     """Add to each row the versions of the one ``known`` period of its ``key`` that holds its ``trans_date``."""
-    joined = profile.join(rows, key, known, also="_since <= trans_date AND trans_date < _until")
+    joined = profile.join(rows, key, known, also=F.expr("_since <= trans_date AND trans_date < _until"))
     return joined.drop("_key", "_since", "_until")
 
 
@@ -115,7 +116,7 @@ def with_version(
         return join_periods(rows, key, known, profile)
 
     rows = materialize(rows.withColumn("key", F.col(key)))
-    joined = join_periods(rows, "key", known, profile.moved_to(rows))
+    joined = join_periods(rows, "key", known, profile_of(rows))
     if long is None:
         return joined.drop("key")
     asked = rows.selectExpr("key", "trans_date AS at").join(long.select("key").distinct(), "key", "left_semi")

@@ -30,7 +30,8 @@ class Resolver:
     """Looks transactions up in the given histories, never losing or multiplying one.
 
     Give it only the histories that are needed; accounts need cards, and clients need accounts. With the
-    entries of a ``blacklist``, resolved rows also say whether the client's passport is ``blacklisted``.
+    entries of a ``blacklist``, resolved rows also say whether the client's passport is ``blacklisted``, and
+    when it was first ``listed_at``.
 
     For many transactions, or for ``repeated_use``, cards, accounts and clients are chained among themselves
     and stored, so that the transactions take part in one join for all three. Otherwise, and if some key's

@@ -56,44 +56,51 @@ class Profile:
     """
 
     def __init__(self, table: DataFrame, spread_by: Sequence[str]):
-        self._table = table
+        self.table = table
         self._spread_by = spread_by
         self._hot_keys: dict[str, dict[Any, int]] = {}
 
-    def moved_to(self, table: DataFrame) -> "Profile":
-        """The profile of another stored table with the same ``spread_by`` columns."""
-        return Profile(table, self._spread_by)
+    @classmethod
+    def stored(cls, rows: DataFrame, spread_by: Sequence[str]) -> "Profile":
+        """Compute ``rows`` once, as the ``table`` of a profile."""
+        table, row_count = materialize_counted(rows)
+        profile = cls(table, spread_by)
+        profile.row_count = row_count
+        return profile
 
     @cached_property
     def row_count(self) -> int:
-        return self._table.count()
+        return self.table.count()
 
     @property
     def is_large(self) -> bool:
         """Whether one key could hold more rows than a task should get."""
-        return self.row_count > TASK_ROWS.of(self._table)
+        return self.row_count > TASK_ROWS.of(self.table)
 
     def hot_keys(self, key: str) -> dict[Any, int]:
         """The values of ``key`` that fill more than one slice, hottest first, each with its number of slices.
 
         They come from a sample, and can't be more than the slices, of which there are ``MAX_SLICES`` at most.
         """
-        size = slice_size(self._table, self.row_count)
+        size = slice_size(self.table, self.row_count)
         if size and key not in self._hot_keys:
             per_slice = min(size, SAMPLES_PER_SLICE)
-            counts = self._table.select(key).sample(per_slice / size, seed=0).dropna().groupBy(key).count()
+            counts = self.table.select(key).sample(per_slice / size, seed=0).dropna().groupBy(key).count()
             hot = sorted(counts.where(F.col("count") > per_slice).collect(), key=lambda row: -row["count"])
             self._hot_keys[key] = {value: math.ceil(count / per_slice) for value, count in hot}
         return self._hot_keys.get(key, {})
 
-    def join(self, rows: DataFrame, key: str, lookup: Lookup, how: str = "left", also: str = "true") -> DataFrame:
+    def join(
+        self, rows: DataFrame, key: str, lookup: Lookup, how: str = "left", also: Column | None = None
+    ) -> DataFrame:
         """Join ``rows`` to ``lookup`` where the keys are equal and the condition ``also`` holds.
 
         A small lookup is broadcast. Otherwise a hot key's rows are spread over its slices by a hash of the
         profile's ``spread_by`` columns, and only that key's lookup rows are repeated for each. Null keys match
         nothing, so they are spread freely.
         """
-        matches = F.expr(f"{key} = {lookup.key} AND {also}")
+        equal_keys = F.expr(f"{key} = {lookup.key}")
+        matches = equal_keys if also is None else equal_keys & also
         if lookup.is_small:
             return rows.join(F.broadcast(lookup.rows), matches, how)
 

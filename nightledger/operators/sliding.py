@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from nightledger.functions.times import microseconds
 from nightledger.limits import TASK_ROWS
 from nightledger.operators.skew import Profile
-from nightledger.runtime import materialize
 
 Measure = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -46,8 +45,8 @@ def measure_over_time(
     if row_count <= TASK_ROWS.of(rows):
         return measure(rows, [key]).drop("tick", *sums)
 
-    rows = materialize(rows)
-    is_hot = F.col(key).isin(list(Profile(rows, ["tran_id"]).hot_keys(key)))
+    profile = Profile.stored(rows, spread_by=["tran_id"])
+    rows, is_hot = profile.table, F.col(key).isin(list(profile.hot_keys(key)))
     grain = [name for name in rows.columns if name not in ("tran_id", *sums)]
     moments = (
         rows.where(is_hot)

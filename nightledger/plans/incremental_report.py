@@ -36,24 +36,26 @@ def report_night(
         is_first_night = not batch.has(RESOLVED_TABLE)
         inserted = loads.merge_transactions(batch, landed)
         arrived = batch.read(TRANSACTIONS_TABLE) if is_first_night else inserted
-        profile = profile_of(arrived)
-        resolved = resolver.resolve(distinct_transactions(arrived) if is_first_night else arrived, profile)
+        resolved = resolver.resolve(distinct_transactions(arrived) if is_first_night else arrived, profile_of(arrived))
         new = batch.append(RESOLVED_TABLE, resolved.select(*rules.INPUTS, "card_num", "passport_num"))
 
         known = batch.read(RESOLVED_TABLE)
-        screened = with_blacklisted(known, blacklist.where(F.col("batch_dt") <= night))
-        by_documents = screened.withColumn("rule", rules.document_rule(moment(night)))
-        by_sequence = _neighboured(known, None if is_first_night else new).withColumn("rule", rules.sequence_rule())
-        hits = _first_rules(by_documents, by_sequence)
+        profile = profile_of(known)
+        screened = with_blacklisted(known, blacklist.where(F.col("batch_dt") <= night), profile)
+        neighboured = _neighboured(known, None if is_first_night else new, profile.row_count)
+        hits = _first_rules(
+            screened.withColumn("rule", rules.document_rule(moment(night))),
+            neighboured.withColumn("rule", rules.sequence_rule()),
+        )
         return loads.append_new_events(batch, events.describe_hits(hits, resolver, profile), night)
 
 
-def _neighboured(known: DataFrame, new: DataFrame | None) -> DataFrame:
+def _neighboured(known: DataFrame, new: DataFrame | None, row_count: int) -> DataFrame:
     """The ``known`` transactions with their neighbours: all of them, or only those that ``new`` ones affect."""
     if new is None:
-        return rules.with_neighbours(known, rules.NEIGHBOURS, known.count())
+        return rules.with_neighbours(known, rules.NEIGHBOURS, row_count)
     spans = ChangedSpans(new)
-    return spans.affected(rules.with_neighbours(spans.context(known), rules.NEIGHBOURS, known.count()))
+    return spans.affected(rules.with_neighbours(spans.context(known), rules.NEIGHBOURS, row_count))
 
 
 def _first_rules(*classified: DataFrame) -> DataFrame:

@@ -134,6 +134,14 @@ def sync_history(batch: Batch, bank: Bank, entity: Entity, business_date: date)
     return increment.dropna(subset=entity.key).select("change_dt")
 
 
+def resync_history(batch: Batch, bank: Bank, entity: Entity, business_date: date) -> DataFrame:
+    """Compare a whole bank table with its history, load what the marks have missed, and return the history."""
+    history, source = batch.read(entity.history_table), increments.conform(bank.read(batch.spark, entity), entity)
+    whole = batch.replace(f"stg_{entity.name}_whole", source)
+    missed = history_sync.unrecorded_rows(history, whole, entity, business_date)
+    return batch.replace(entity.history_table, history_sync.sync_increment(history, missed, whole, entity, business_date))
+
+
 def sync_terminals(batch: Batch, landed: DataFrame, nights: Sequence[date]) -> DataFrame:
     """Run the corrected load of the terminal lists of ``nights``. Returns the change times, for ``move_marks``."""
 

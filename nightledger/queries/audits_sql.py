@@ -1,8 +1,20 @@
 """What the checks and the readings of the histories return, in DuckDB SQL."""
 
-from nightledger.model import ACCOUNTS, BANK_ENTITIES, CARDS, CLIENTS, ENTITIES, Entity
-from nightledger.queries.common_sql import HISTORIES, LANDED, OPEN, SEVEN, STORED, TIME_ORDER, card, in_force, money
-from nightledger.queries.loading_sql import SOURCES
+from nightledger.model import ACCOUNTS, BANK_ENTITIES, CARDS, CLIENTS, ENTITIES, TERMINALS, Entity
+from nightledger.queries.common_sql import (
+    AS_OF,
+    HISTORIES,
+    LANDED,
+    OPEN,
+    SEVEN,
+    STORED,
+    TIME_ORDER,
+    business,
+    card,
+    in_force,
+    money,
+)
+from nightledger.queries.loading_sql import SOURCES, classic_load, corrected_load
 
 _LIVE = f"effective_to_dt = {OPEN} AND dlt_flg = 'N'"
 _UNTIL = "effective_to_dt + INTERVAL 1 DAY"
@@ -55,6 +67,39 @@ known(link, missing_key) AS (
     UNION ALL SELECT 'card_account', account_num FROM accounts UNION ALL SELECT 'account_client', client_id FROM clients)
 SELECT link, missing_key, count(*) AS row_count FROM referring ANTI JOIN known USING (link, missing_key) GROUP BY ALL"""
 
+
+def _unversioned_use(entity: Entity, key: str, found: str) -> str:
+    versions = f"FROM {entity.name} WHERE {_key(entity)} = t.{key} AND dlt_flg = 'N' AND effective_from_dt < {_UNTIL}"
+    return f"""
+    SELECT '{entity.name}' AS entity, {key} AS entity_key, trans_date, amt, oper_result,
+        EXISTS ({versions} AND effective_from_dt <= trans_date) AS earlier,
+        EXISTS ({versions} AND effective_from_dt > trans_date) AS later
+    FROM with_card t WHERE {found} IS NULL"""
+
+
+USE_OUTSIDE_VALIDITY = f"""
+WITH {STORED}, {AS_OF}
+SELECT entity, entity_key,
+    CASE WHEN NOT earlier THEN 'before_opening' WHEN NOT later THEN 'after_closing' ELSE 'in_gap' END AS period,
+    count(*) AS transactions, {money("sum(amt) FILTER (oper_result = 'SUCCESS')")} AS success_amt,
+    min(trans_date) AS first_use, max(trans_date) AS last_use
+FROM ({_unversioned_use(CARDS, "card_number", "card_since")}
+    UNION ALL {_unversioned_use(TERMINALS, "terminal", "terminal_id")})
+WHERE earlier OR later GROUP BY ALL"""
+
+BLACKLIST_DAILY_CHANGES = f"""
+WITH {LANDED},
+nights AS (SELECT DISTINCT file_dt, dense_rank() OVER (ORDER BY file_dt) AS night FROM raw_blacklist WHERE file_dt IS NOT NULL),
+listed AS (
+    SELECT night, passport_num, min(entry_dt) AS entered FROM entries JOIN nights USING (file_dt)
+    WHERE passport_num IS NOT NULL GROUP BY ALL)
+SELECT file_dt, coalesce(a.passport_num, b.passport_num) AS passport_num,
+    if(a.night IS NULL, 'added', 'dropped') AS change_type, coalesce(a.entered, b.entered) AS entry_dt,
+    CAST(file_dt - CAST(b.entered AS DATE) AS INT) AS delay_days
+FROM listed a FULL JOIN listed b ON b.passport_num = a.passport_num AND b.night = a.night + 1
+JOIN nights ON nights.night = coalesce(b.night, a.night + 1)
+WHERE nights.night > 1 AND (a.night IS NULL OR b.night IS NULL)"""
+
 REPEATED_TRANSACTIONS = f"""
 WITH {LANDED}
 SELECT tran_id, count(*) FILTER (stored) AS stored_rows, count(*) FILTER (NOT stored) AS landed_rows,
@@ -92,6 +137,25 @@ HISTORY_AUDIT = f"""
 FROM ({" UNION ALL ".join(map(_audit, ENTITIES))})
 WHERE open_versions != 1 OR greatest(repeats, empty_versions, overlap_count, gap_count) > 0"""
 
+
+def _load_comparison(entity: Entity) -> str:
+    def states(load: str, name: str) -> str:
+        return f"""(
+    WITH {load} SELECT {entity.key},
+        CASE WHEN bool_or({_LIVE}) THEN 'live' WHEN bool_or(effective_to_dt = {OPEN}) THEN 'deleted' ELSE 'closed' END AS {name}
+    FROM {entity.name} GROUP BY ALL)"""
+
+    return f"""
+SELECT '{entity.name}' AS entity, held IS NOT NULL AS in_source, coalesce(one, 'absent') AS classic,
+    coalesce(other, 'absent') AS corrected, count(*) AS key_count
+FROM (SELECT DISTINCT {entity.key}, true AS held FROM {entity.name}_source WHERE {entity.key} IS NOT NULL)
+FULL JOIN {states(classic_load(entity), "one")} USING ({entity.key})
+FULL JOIN {states(corrected_load(entity), "other")} USING ({entity.key}) GROUP BY ALL"""
+
+
+HISTORY_LOAD_COMPARISON = f"""
+WITH {SOURCES}, {business("2024-03-02")} FROM ({" UNION ALL ".join(map(_load_comparison, BANK_ENTITIES))})"""
+
 REPAIR_CLIENT_HISTORY = f"""
 WITH {HISTORIES},
 moments AS (SELECT client_id, effective_from_dt AS since FROM clients UNION SELECT client_id, {_UNTIL} FROM clients),

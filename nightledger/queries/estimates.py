@@ -59,4 +59,4 @@ def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     past = resolver.resolve(distinct_transactions(snapshot.facts), snapshot.profile)
     new = resolver.resolve(unstored_transactions(parse_transactions(landed), snapshot.facts), profile_of(landed))
     known, new = run_together(spark, lambda: snapshot.store("client_habits", habits.learn(past)), lambda: materialize(new))
-    return habits.anomaly_scores(new, known)
+    return habits.Habits(known).anomaly_scores(new, profile_of(new))

@@ -62,8 +62,7 @@ def daily_turnover(spark: SparkSession, folder: str) -> DataFrame:
 
 def blacklist_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """What was spent under each blacklisted passport before and after it was blocked."""
-    snapshot = Snapshot(spark, folder)
-    return business.blacklist_exposure(snapshot.resolved(HOLDERS, blacklist=True), snapshot.blacklist)
+    return business.blacklist_exposure(Snapshot(spark, folder).resolved(HOLDERS, blacklist=True))
 
 
 def expiry_outlook(spark: SparkSession, folder: str, business_date: date = TODAY, days: int = 30) -> DataFrame:
@@ -89,3 +88,8 @@ def blacklist_distance(spark: SparkSession, folder: str) -> DataFrame:
 def terminal_risk_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Suspicion spread from the cards with confirmed fraud over all cards and terminals."""
     return networks.risk_spread(Snapshot(spark, folder).facts)
+
+
+def compromised_terminals(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """For each terminal, whether unusually many cards were defrauded soon after using it."""
+    return networks.compromised_terminals(Snapshot(spark, folder).facts, days)

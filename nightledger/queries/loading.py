@@ -122,6 +122,14 @@ def sync_cards_history(spark: SparkSession, folder: str, business_date: date = T
     return _sync_history(Snapshot(spark, folder), CARDS, business_date)
 
 
+def resync_clients_history(spark: SparkSession, folder: str, business_date: date = TODAY) -> DataFrame:
+    """The client history after the corrected load and a full comparison, which adds the changes without a stamp."""
+    snapshot = Snapshot(spark, folder)
+    with snapshot.warehouse().begin() as batch:
+        loads.move_marks(batch, {CLIENTS: loads.sync_history(batch, snapshot.bank, CLIENTS, business_date)})
+        return with_end_day(loads.resync_history(batch, snapshot.bank, CLIENTS, business_date))
+
+
 def sync_terminals_history(spark: SparkSession, folder: str) -> DataFrame:
     """The terminal history after the corrected load of all dated lists, each compared with the present version."""
     snapshot = Snapshot(spark, folder)

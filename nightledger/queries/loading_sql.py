@@ -136,6 +136,20 @@ SYNC_ACCOUNTS_HISTORY = _history(corrected_load(ACCOUNTS), "accounts")
 SYNC_CARDS_HISTORY = _history(corrected_load(CARDS), "cards")
 SYNC_TERMINALS_HISTORY = _history(CORRECTED_TERMINALS, "terminals")
 
+_CLIENT_COLUMNS = ", ".join(CLIENTS.columns)
+RESYNC_CLIENTS_HISTORY = _history(
+    f"""{corrected_load(CLIENTS)}, synced AS (FROM clients),
+resynced AS (
+    WITH dim_clients_hist AS (FROM synced),
+    clients_staged AS (
+        SELECT *, {_TODAY} AS change_dt FROM (
+            SELECT {_CLIENT_COLUMNS} FROM bank_clients
+            EXCEPT SELECT {_CLIENT_COLUMNS} FROM synced WHERE {_IS_OPEN} AND dlt_flg = 'N')),
+    {corrected_load(CLIENTS)}
+    FROM clients)""",
+    "resynced",
+)
+
 _STARTS = " UNION ALL ".join(
     f"SELECT '{entity.name}' AS entity, max(coalesce(effective_from_dt, effective_to_dt)) AS latest FROM {entity.name}"
     for entity in ENTITIES

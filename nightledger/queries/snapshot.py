@@ -13,6 +13,7 @@ from nightledger.operators.ordered import Offsets
 from nightledger.operators.resolve import Resolver
 from nightledger.operators.skew import Profile
 from nightledger.operators.transactions import distinct_transactions, profile_of
+from nightledger.plans.setup import create_warehouse
 from nightledger.runtime import run_together, scratch_folder
 from nightledger.sources.bank import BankFolder
 from nightledger.sources.landing import BLACKLIST_FEED, Feed, LandingZone
@@ -81,11 +82,8 @@ class Snapshot:
 
     def warehouse(self) -> Warehouse:
         """A new warehouse that holds the snapshot's histories, facts and marks. Nothing is copied."""
-        warehouse = self.empty_warehouse()
-        with warehouse.begin() as batch:
-            for table in (*(entity.history_table for entity in ENTITIES), TRANSACTIONS_TABLE, MARKS_TABLE):
-                batch.attach(table, self._path(table))
-        return warehouse
+        tables = (*(entity.history_table for entity in ENTITIES), TRANSACTIONS_TABLE, MARKS_TABLE)
+        return create_warehouse(self.empty_warehouse(), {table: self._path(table) for table in tables})
 
     def landing_zone(self, *feeds: Feed) -> LandingZone:
         """A new landing zone in which all files of ``feeds`` have landed."""

@@ -75,6 +75,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select constants from."""
+    return spark.sql("SELECT 1").select()
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), tables)

@@ -20,6 +20,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that it means the same from any working directory."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toString()
+
+
 class Files:
     """The file system that holds ``folder``. Nothing here deletes or overwrites."""
 

@@ -9,7 +9,7 @@ as a folder of that name with many parts in it, which counts as one file everywh
 
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from fnmatch import fnmatchcase
 from itertools import count
@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.model import TERMINALS, TRANSACTION_COLUMNS
-from nightledger.runtime import empty_table
+from nightledger.runtime import empty_table, materialize
 from nightledger.sources.files import Files, literal_path
+from nightledger.sources.workbook import read_workbooks
 
 NAME_TAG = "file_name="
 ARCHIVE_SUFFIX = ".backup"
@@ -45,10 +46,11 @@ class Feed:
     columns: tuple[str, ...]
     header: tuple[str, ...]
     encoding: str
+    suffix: str = "csv"
 
     @property
     def pattern(self) -> str:
-        return f"{self.prefix}*.csv"
+        return f"{self.prefix}*.{self.suffix}"
 
     @property
     def schema(self) -> str:
@@ -60,7 +62,7 @@ class Feed:
 
     @property
     def _dated_name(self) -> str:
-        return rf"{self.prefix}_(\d\d)(\d\d)(?!0000)(\d{{4}})\.csv"
+        return rf"{self.prefix}_(\d\d)(\d\d)(?!0000)(\d{{4}})\.{self.suffix}"
 
     def name_for(self, day: date) -> str:
         return f"{self.prefix}_{day.day:02}{day.month:02}{day.year:04}.csv"
@@ -106,16 +108,22 @@ class LandedFile:
 
 
 class LandingZone:
-    """A folder in which files land, and the folder on the same file system that consumed ones are moved to."""
+    """A folder in which files land, and the folder on the same file system that consumed ones are moved to.
 
-    def __init__(self, spark: SparkSession, folder: str, archive_folder: str):
+    With ``workbooks``, terminal lists and blacklists come as ``.xlsx`` files instead of their text exports.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, archive_folder: str, workbooks: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.archive_folder = archive_folder.rstrip("/")
+        self._workbook_feeds = (TERMINAL_FEED, BLACKLIST_FEED) if workbooks else ()
         self._files = Files(spark, folder)
 
     def files(self, feed: Feed) -> list[LandedFile]:
         """The feed's landed files, oldest first by calendar, and those without a date last."""
+        if feed in self._workbook_feeds:
+            feed = replace(feed, suffix="xlsx")
         found = [
             (entry.name, entry.name, entry.modified)
             for entry in self._files.entries(self.folder)
@@ -139,10 +147,13 @@ class LandingZone:
         if not chosen:
             return feed.normalize(empty_table(self.spark, f"{feed.schema}, file_name string"))
         paths = [literal_path(f"{self.folder}/{file.place}") for file in chosen]
+        if feed in self._workbook_feeds:
+            cells = read_workbooks(self.spark, paths, feed.kind, feed.columns, times=["entry_dt"])
+            return replace(feed, suffix="xlsx").normalize(materialize(cells))
         return _named(self.spark.read.schema(feed.schema).options(**feed.options).csv(paths), feed)
 
     def stream(self, feed: Feed) -> DataFrame:
-        """The same rows as a stream. No file is skipped for being old."""
+        """The same rows of text files as a stream. No file is skipped for being old."""
         reader = self.spark.readStream.schema(feed.schema).options(
             **feed.options, recursiveFileLookup="true", maxFileAge="36500d"
         )

@@ -6,6 +6,7 @@ and a run that stops early leaves nothing that they can see. Folders are never c
 """
 
 import json
+import re
 import uuid
 from collections.abc import Collection
 from datetime import date
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from nightledger.model import SCHEMAS
 from nightledger.runtime import empty_table, write_table
-from nightledger.sources.files import Files
+from nightledger.sources.files import Files, absolute_path
 
 Days = Collection[date | None]
 
@@ -31,7 +32,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = absolute_path(spark, root)
         self.files = Files(spark, root)
 
     def begin(self) -> "Batch":
@@ -49,6 +50,20 @@ class Warehouse:
         """The notes of the latest commit."""
         return self.begin().notes
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of finished or abandoned batches that the latest commit doesn't use.
+
+        They can be expired once no reader of an older commit is left. Those of a running batch aren't listed.
+        """
+        latest = self.begin()
+        written = [
+            f"{self.root}/{table}/{name}"
+            for table in self.files.names(self.root)
+            for name in self.files.names(f"{self.root}/{table}")
+            if (match := re.fullmatch(r"(\d+)-[0-9a-f]{32}", name)) and int(match[1]) < latest.number
+        ]
+        return sorted(set(written) - latest.folders_in_use())
+
     def commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}"
 
@@ -79,6 +94,11 @@ class Batch:
     def has(self, table: str) -> bool:
         return table in self._folders
 
+    def folders_in_use(self) -> set[str]:
+        """The folders that hold part of a table, or that a note names."""
+        of_tables = {folder.split("/day=")[0] for folders in self._folders.values() for folder in folders}
+        return of_tables | {note for note in self.notes.values() if isinstance(note, str)}
+
     def read(self, table: str, schema: StructType | str | None = None, days: Days | None = None) -> DataFrame:
         """A table, or only some ``days`` of one that is stored by day.
 
@@ -90,7 +110,7 @@ class Batch:
 
     def attach(self, table: str, folder: str) -> None:
         """Add existing Parquet data to a table of the data model, where it lies and without copying it."""
-        self._folders.setdefault(table, []).append(folder)
+        self._folders.setdefault(table, []).append(absolute_path(self.spark, folder))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as stored."""
