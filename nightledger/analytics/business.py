@@ -14,7 +14,8 @@ from nightledger.model import ACCOUNTS, CARDS, CLIENTS, Entity
 
 def daily_turnover(resolved: DataFrame) -> DataFrame:
     """Transactions, rejects, turnover and cards per day, city, terminal type and type of operation."""
-    return resolved.groupBy(F.to_date("trans_date").alias("trans_day"), "terminal_city", "terminal_type", "oper_type").agg(
+    day = F.to_date("trans_date").alias("trans_day")
+    return resolved.groupBy(day, "terminal_city", "terminal_type", "oper_type").agg(
         F.expr("count(*) AS transactions"),
         F.expr("count_if(oper_result = 'REJECT') AS rejects"),
         total(F.expr("if(oper_result = 'SUCCESS', amt, NULL)")).alias("success_amt"),
@@ -51,8 +52,9 @@ def expiry_outlook(
     )
     contracts = (
         bank[ACCOUNTS]
-        .selectExpr("'contract' AS kind", "account AS entity_key", "client AS client_id", "valid_to AS expires_at", "account")
+        .selectExpr("'contract' AS kind", "account AS entity_key", "client AS client_id", "valid_to AS expires_at")
         .where(ends_soon)
+        .withColumn("account", F.col("entity_key"))
     )
     cards = bank[CARDS].select("account", card_number().alias("card_number"))
     uses = transactions.groupBy(card_number().alias("card_number")).count()

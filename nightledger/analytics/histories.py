@@ -63,7 +63,8 @@ def repair(history: DataFrame, entity: Entity) -> DataFrame:
     size = point_in_time.measure_histories({entity: versions})[entity]
     order = KeyOrder(("key",), ("since",), sample_by=("key", "since"))
     states = point_in_time.turns(versions, size).withColumn("state", F.col("version").dropFields("since", "until"))
-    changes = with_offsets(states, order, {"before": ("state", -1)}, size.versions).where("state IS DISTINCT FROM before")
+    compared = with_offsets(states, order, {"before": ("state", -1)}, size.versions)
+    changes = compared.where("state IS DISTINCT FROM before")
     until = F.col("until")
     return (
         with_offsets(changes, order, {"until": ("since", 1)}, size.versions)
@@ -93,7 +94,7 @@ def change_log(history: DataFrame, entity: Entity) -> DataFrame:
     return (
         with_offsets(versions, order, {"before": ("version", -1)}, history.count())
         .where("before IS NOT NULL")
-        .select(F.col("key").alias(entity.key), F.col("version.since").alias("changed_at"), F.inline(F.array(comparisons)))
+        .select(f"version.{entity.key}", F.expr("version.since AS changed_at"), F.inline(F.array(comparisons)))
         .where("differs")
         .drop("differs")
     )
@@ -110,8 +111,8 @@ def card_holders(histories: Mapping[Entity, DataFrame], at: datetime) -> DataFra
         .join(accounts.toDF("account_num", "account"), F.expr("card.account_num = account_num"), "left")
         .join(clients.toDF("client_id", "client"), F.expr("account.client = client_id"), "left")
         .selectExpr(
-            *("card_number", "card.since AS card_since", "account_num", "account.valid_to"),
-            *("client_id", "client.last_name", "client.passport_num", "client.phone"),
+            "card_number", "card.since AS card_since", "account_num", "account.valid_to",
+            "client_id", "client.last_name", "client.passport_num", "client.phone",
         )
     )
 
@@ -168,7 +169,11 @@ def compare_loads(classic: DataFrame, corrected: DataFrame, source: DataFrame, e
         .union(corrected.select(entity.key, F.lit(False), F.lit(0), rank))
         .dropna(subset=entity.key)
         .groupBy(entity.key)
-        .agg(F.max("in_source").alias("in_source"), *[F.get(states, F.max(load)).alias(load) for load in ("classic", "corrected")])
+        .agg(
+            F.max("in_source").alias("in_source"),
+            F.get(states, F.max("classic")).alias("classic"),
+            F.get(states, F.max("corrected")).alias("corrected"),
+        )
         .groupBy(F.lit(entity.name).alias("entity"), "in_source", "classic", "corrected")
         .agg(F.count("*").alias("key_count"))
     )

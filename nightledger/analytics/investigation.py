@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import total
+from nightledger.functions.times import DAY
 from nightledger.operators import rules
 from nightledger.runtime import materialize
 
@@ -31,7 +32,11 @@ def top_clients(classified: DataFrame, places: int) -> DataFrame:
     return (
         classified.where("rule IS NOT NULL AND client_id IS NOT NULL")
         .groupBy("rule", "client_id")
-        .agg(F.count("*").alias("event_count"), total("amt").alias("total_amt"), F.max("trans_date").alias("last_event_dt"))
+        .agg(
+            F.count("*").alias("event_count"),
+            total("amt").alias("total_amt"),
+            F.max("trans_date").alias("last_event_dt"),
+        )
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("rule", "place", "client_id", "event_count", "total_amt", "last_event_dt")
@@ -75,7 +80,7 @@ def cases(classified: DataFrame) -> DataFrame:
     rules_hit = F.filter(F.lit(list(rules.EVENT_TYPES)), lambda rule: F.getbit("rule_bits", rule) == 1)
     return (
         days.withColumn("pause", F.col("opened_at") - F.lag("closed_at").over(in_time))
-        .withColumn("case_no", F.count_if(F.expr("pause IS NULL OR pause >= INTERVAL 24 HOURS")).over(in_time).cast("int"))
+        .withColumn("case_no", F.count_if(F.isnull("pause") | (F.col("pause") >= DAY)).over(in_time).cast("int"))
         .groupBy("client_id", "case_no")
         .agg(
             F.expr("min(opened_at) AS opened_at"),

@@ -7,7 +7,7 @@ from nightledger.functions.text import card_number
 from nightledger.operators import graph
 from nightledger.operators.blacklist import with_blacklisted
 from nightledger.operators.skew import Lookup, Profile
-from nightledger.runtime import materialize, materialize_counted
+from nightledger.runtime import materialize
 
 RISK_DAMPING = 0.85
 RISK_ITERATIONS = 20
@@ -58,14 +58,17 @@ def risk_spread(facts: DataFrame) -> DataFrame:
         .agg(F.expr("bool_or(fraud_label <=> 1) AS confirmed")),
         spread_by=["card", "terminal"],
     )
-    nodes, node_count = materialize_counted(
+    nodes = materialize(
         uses.table.unpivot("confirmed", ["card", "terminal"], "kind", "node_id")
         .groupBy("kind", "node_id")
         .agg(F.expr("count(*) AS degree"), F.expr("kind = 'card' AND bool_or(confirmed) AS is_source"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    cards = nodes.where("kind = 'card'").selectExpr("node_id AS _card", "node AS near", "degree AS near_degree")
-    terminals = nodes.where("kind = 'terminal'").selectExpr("node_id AS _terminal", "node AS far", "degree AS far_degree")
+    node_count = nodes.count()
+    cards, terminals = (
+        nodes.where(F.col("kind") == kind).select("node_id", "node", "degree").toDF(f"_{kind}", side, f"{side}_degree")
+        for kind, side in (("card", "near"), ("terminal", "far"))
+    )
     with_card = uses.join(uses.table, "card", Lookup(cards, "_card", node_count))
     edges = uses.join(with_card, "terminal", Lookup(terminals, "_terminal", node_count)).select(
         "near", "far", "near_degree", "far_degree"
@@ -77,20 +80,20 @@ def risk_spread(facts: DataFrame) -> DataFrame:
     return nodes.join(scores, "node", "left").selectExpr("kind", "node_id", "coalesce(score, 0D) AS score")
 
 
-def compromised_terminals(transactions: DataFrame, days: int) -> DataFrame:
+def compromised_terminals(facts: DataFrame, days: int) -> DataFrame:
     """Per terminal, how many of its cards had their first confirmed fraud within ``days`` after using it.
 
     A terminal that copies cards shows many more of them than its share. ``z_score`` is that excess in standard
     deviations, had its cards been drawn at random. Use on the day of the fraud doesn't count.
     """
     visits = Profile.stored(
-        transactions.select(card_number().alias("card"), "terminal", F.to_date("trans_date").alias("day"), "fraud_label")
+        facts.select(card_number().alias("card"), "terminal", F.to_date("trans_date").alias("day"), "fraud_label")
         .dropna(subset=["card", "terminal", "day"])
         .groupBy("card", "terminal", "day")
         .agg(F.expr("bool_or(fraud_label = 1) AS confirmed")),
         spread_by=["terminal", "day"],
     )
-    victims = visits.table.where("confirmed").groupBy(F.col("card").alias("victim")).agg(F.min("day").alias("defrauded"))
+    victims = visits.table.where("confirmed").groupBy(F.expr("card AS victim")).agg(F.expr("min(day) AS defrauded"))
     terminals = materialize(
         visits.join(visits.table, "card", Lookup.stored(victims, "victim"))
         .groupBy("terminal", "card")

@@ -32,9 +32,9 @@ def probe_chains(resolved: DataFrame, row_count: int) -> DataFrame:
         .agg(F.max("this").alias("last"), F.count("*").alias("tries"))
         .where("tries >= 3")
         .selectExpr(
-            *("first.tran_id AS first_tran_id", "last.tran_id AS last_tran_id", "client_id"),
-            *("first.trans_date AS started_at", "last.trans_date AS ended_at", "tries"),
-            *("first.amt AS first_amt", "last.amt AS last_amt", "last.oper_result = 'SUCCESS' AS succeeded"),
+            "first.tran_id AS first_tran_id", "last.tran_id AS last_tran_id", "client_id",
+            "first.trans_date AS started_at", "last.trans_date AS ended_at", "tries",
+            "first.amt AS first_amt", "last.amt AS last_amt", "last.oper_result = 'SUCCESS' AS succeeded",
         )
     )
 
@@ -105,7 +105,8 @@ def card_velocity(transactions: DataFrame, row_count: int) -> DataFrame:
     uses = (
         transactions.withColumn("card_number", card_number())
         .where("card_number IS NOT NULL AND trans_date IS NOT NULL")
-        .selectExpr("tran_id", "card_number", "trans_date", "1L AS tries", "if(oper_result = 'REJECT', 1L, 0L) AS rejects", "amt")
+        .withColumns({"tries": F.expr("1L"), "rejects": F.expr("if(oper_result = 'REJECT', 1L, 0L)")})
+        .select("tran_id", "card_number", "trans_date", "tries", "rejects", "amt")
     )
     return measure_over_time(uses, "card_number", ["tries", "rejects", "amt"], DAY, _with_pace, row_count)
 

@@ -55,21 +55,25 @@ def amount_quantiles(facts: DataFrame) -> DataFrame:
             F.percentile_approx("amt", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("p"),
             F.max("amt").alias("max_amt"),
         )
-        .selectExpr("oper_type", "oper_result", "row_count", "min_amt", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99", "max_amt")
+        .selectExpr("* EXCEPT (p, max_amt)", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99", "max_amt")
     )
 
 
 def heavy_hitters(facts: DataFrame, share: float) -> DataFrame:
-    """The cards and terminals that are estimated to carry at least ``share`` of the rows that name one."""
+    """The cards and terminals that are estimated to carry at least ``share`` of the rows that name one.
+
+    No more than ``1 / share`` values can, so asking the sketch for twice as many leaves none out.
+    """
     return (
         facts.select(card_number().alias("card"), "terminal", (F.spark_partition_id() % MERGE_GROUPS).alias("part"))
         .unpivot("part", ["card", "terminal"], "kind", "value")
         .where("value IS NOT NULL")
         .groupBy("kind", "part")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {TRACKED_ITEMS}) AS sketch"), F.expr("count(*) AS total_rows"))
+        .agg(F.expr(f"approx_top_k_accumulate(value, {TRACKED_ITEMS}) AS sketch"), F.expr("count(*) AS size"))
         .groupBy("kind")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"), F.expr("sum(total_rows) AS total_rows"))
-        .selectExpr("kind", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (entity_key, est_rows)", "total_rows")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"), F.expr("sum(size) AS total_rows"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"))
+        .selectExpr("kind", "inline(top) AS (entity_key, est_rows)", "total_rows")
         .where(F.col("est_rows") >= F.col("total_rows") * share)
     )
 
@@ -82,7 +86,7 @@ def blacklist_filter(blacklist: DataFrame) -> DataFrame:
     passports = blacklist.where("passport_num IS NOT NULL")
     listed = passports.agg(F.approx_count_distinct("passport_num")).first()[0]
     words = max(listed // PASSPORTS_PER_WORD, MIN_WORDS)
-    return passports.groupBy(_word(words)).agg(F.bit_or(_bits()).alias("bits"), F.lit(words).cast("bigint").alias("words"))
+    return passports.groupBy(_word(words)).agg(F.bit_or(_bits()).alias("bits"), F.expr(f"{words}L AS words"))
 
 
 def prescreen(clients: DataFrame, bloom_filter: DataFrame) -> DataFrame:

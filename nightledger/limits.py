@@ -28,4 +28,3 @@ BROADCAST_ROWS = Limit("spark.nightledger.broadcastRows", 500_000)
 KEY_VERSIONS = Limit("spark.nightledger.keyVersions", 128)
 # The hops that a graph search takes one job at a time before it splits what is left into components.
 SEARCH_HOPS = Limit("spark.nightledger.searchHops", 16)
-

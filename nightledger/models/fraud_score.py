@@ -32,7 +32,8 @@ def train_and_score(batch: Batch, resolved: DataFrame, first_scored_day: date, r
     described = Profile.stored(with_signals(resolved.where("trans_date IS NOT NULL"), row_count), ["tran_id"])
     is_past = F.col("trans_date") < moment(first_scored_day)
     known = habits.Habits(batch.replace(HABITS_TABLE, habits.learn(described.table.where(is_past))))
-    featured = known.with_surprise(described.table, described).withColumn("features", array_to_vector(F.array(_features())))
+    vector = array_to_vector(F.array(_features()))
+    featured = known.with_surprise(described.table, described).withColumn("features", vector)
 
     folder = batch.notes[MODEL_NOTE] = batch.new_folder(MODEL_NOTE)
     train(featured.where(is_past).where("fraud_label IN (0, 1)")).save(folder)

@@ -71,7 +71,7 @@ class Habits:
         """Each transaction's ``score``, the sum of its surprises, with the ``main_reason`` for it."""
         reasons = ", ".join(f"struct({name} AS size, '{name.split('_')[0]}' AS reason)" for name in SURPRISES)
         return self.with_surprise(resolved, profile).selectExpr(
-            *("tran_id", "client_id", "trans_date", "amt", "terminal_city AS city", *SURPRISES),
+            "tran_id", "client_id", "trans_date", "amt", "terminal_city AS city", *SURPRISES,
             f"{' + '.join(SURPRISES)} AS score",
             f"greatest({reasons}).reason AS main_reason",
         )

@@ -2,11 +2,11 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import total
-from nightledger.runtime import materialize_counted, one_row
+from nightledger.runtime import materialize, one_row
 from nightledger.sources.warehouse import Batch
 
 SCALING_TABLE = "segment_scaling"
@@ -38,8 +38,8 @@ def profiles(resolved: DataFrame) -> DataFrame:
 
 def segment_clients(batch: Batch, resolved: DataFrame, segments: int) -> DataFrame:
     """The profiles with their ``segment`` by k-means. The scaling and the centres are written to ``batch``."""
-    clients, client_count = materialize_counted(profiles(resolved))
-    if not client_count:
+    clients = materialize(profiles(resolved))
+    if clients.isEmpty():
         return clients.withColumn("segment", F.lit(0))
 
     points = with_points(clients, batch.replace(SCALING_TABLE, learn_scaling(clients)))
@@ -51,12 +51,12 @@ def segment_clients(batch: Batch, resolved: DataFrame, segments: int) -> DataFra
 
 def learn_scaling(clients: DataFrame) -> DataFrame:
     """One row with the ``mean`` and ``spread`` of each coordinate. A constant one has no spread."""
-    return clients.selectExpr(
-        *(
-            f"struct(avg({value}) AS mean, if(min({value}) < max({value}), stddev_pop({value}), NULL) AS spread) AS {name}"
-            for name, value in COORDINATES.items()
-        )
-    )
+
+    def scale(value: Column) -> Column:
+        spread = F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+        return F.struct(F.avg(value).alias("mean"), spread.alias("spread"))
+
+    return clients.select(*[scale(F.expr(value)).alias(name) for name, value in COORDINATES.items()])
 
 
 def with_points(clients: DataFrame, scaling: DataFrame) -> DataFrame:
@@ -70,10 +70,13 @@ def with_points(clients: DataFrame, scaling: DataFrame) -> DataFrame:
 
 
 def _cluster(points: DataFrame, segments: int) -> KMeansModel:
-    """K-means can end with an empty cluster. It then starts again, unless there are too few different points."""
+    """K-means can end with an empty cluster. It then starts again, unless there are too few different points.
+
+    With too few, Spark's block solver fails, while the row solver returns fewer centres.
+    """
+    kmeans = KMeans(featuresCol="point", predictionCol="segment", k=segments, maxIter=200, tol=5e-3, solver="row")
     for seed in range(MAX_STARTS):
-        kmeans = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=200, tol=5e-3)
-        model = kmeans.setInitSteps(2 + seed).fit(points)
+        model = kmeans.setSeed(seed).setInitSteps(2 + seed).fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == segments or used == points.select("point").distinct().count():
             break

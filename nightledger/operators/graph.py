@@ -4,15 +4,13 @@ Iterations are written to the shared folder, so plans stay short and a lost exec
 A node's neighbours are reduced by aggregates and never paired up, and the joins on a hub are salted.
 """
 
-from itertools import count
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.limits import SEARCH_HOPS, TASK_ROWS
 from nightledger.operators.skew import Lookup, Profile
-from nightledger.runtime import materialize, materialize_counted, union_all
+from nightledger.runtime import materialize, union_all
 
 # PageRank goes to the far side and back this often within one plan, which shuffles the edges only once.
 TRIPS_PER_PLAN = 4
@@ -75,56 +73,51 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     thin parts; each one that fits a task is finished there, and the search goes on only in the others.
     """
     members = Profile.stored(shared_hubs(memberships).select("node", "hub"), spread_by=["node", "hub"])
-    start = sources.toDF("node").distinct().selectExpr("node", "0 AS hops", "node AS source")
-    frontier, size = materialize_counted(start)
+    frontier = materialize(sources.toDF("node").distinct().selectExpr("node", "0 AS hops", "node AS source"))
     levels, finished = [frontier], []
-    for hops in count(1):
-        if size and hops == SEARCH_HOPS.of(frontier) + 1:
-            beyond, unfinished = _finish_small_parts(members.table, levels)
+    while size := frontier.count():
+        if len(levels) > SEARCH_HOPS.of(frontier) and not finished:
+            beyond, frontier = _finish_small_parts(members.table, union_all(levels), frontier)
             finished.append(beyond)
-            frontier, size = materialize_counted(unfinished)
-        if not size:
-            break
-        frontier, size = materialize_counted(_next_level(members, frontier, size, union_all(levels[-2:])))
-        levels.append(frontier)
+        else:
+            frontier = materialize(_next_level(members, frontier, size, recent=union_all(levels[-2:])))
+            levels.append(frontier)
     return union_all(levels + finished)
 
 
 def _next_level(members: Profile, frontier: DataFrame, size: int, recent: DataFrame) -> DataFrame:
     """The frontier's neighbours. Any that were reached before are in the two ``recent`` levels."""
     best = (F.min("hops").alias("hops"), F.min("source").alias("source"))
-    entered = members.join(members.table, "node", Lookup(frontier.withColumnRenamed("node", "_node"), "_node", size), "inner")
-    hubs = entered.groupBy(F.col("hub").alias("_hub")).agg(*best)
+    nodes = Lookup(frontier.withColumnRenamed("node", "_node"), "_node", size)
+    hubs = members.join(members.table, "node", nodes, "inner").groupBy(F.col("hub").alias("_hub")).agg(*best)
     reached = members.join(members.table, "hub", Lookup(hubs, "_hub", members.row_count), "inner")
     new = reached.groupBy("node").agg(*best).join(recent.select("node"), "node", "left_anti")
     return new.withColumn("hops", F.col("hops") + 1)
 
 
-def _finish_small_parts(memberships: DataFrame, levels: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+def _finish_small_parts(memberships: DataFrame, seen: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All nodes beyond the frontier in the components that fit a task, and the frontier in the others."""
-    ahead = materialize(shared_hubs(memberships.join(union_all(levels).subtract(levels[-1]), "node", "left_anti")))
+
+    def search(part: pd.DataFrame) -> pd.DataFrame:
+        hubs_of = part.groupby("node")["hub"].agg(list).to_dict()
+        members_of = part.groupby("hub")["node"].agg(list).to_dict()
+        entries = part.dropna(subset="source").drop_duplicates("node").sort_values("source")
+        queue = list(zip(entries["node"], entries["hops"].astype(int), entries["source"], strict=True))
+        reached = set(entries["node"])
+        for node, hops, source in queue:
+            new = {member for hub in hubs_of[node] for member in members_of.pop(hub, ())} - reached
+            reached |= new
+            queue += [(member, hops + 1, source) for member in new]
+        return pd.DataFrame(queue[len(entries) :], columns=["node", "hops", "source"])
+
+    ahead = materialize(shared_hubs(memberships.join(seen.subtract(frontier), "node", "left_anti")))
     components = connected_components(ahead.select("node", "first_member"))
-    parts = materialize(ahead.join(components, "node").join(levels[-1], "node", "left"))
+    parts = materialize(ahead.join(components, "node").join(frontier, "node", "left"))
     sizes = parts.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("entries"))
     small = sizes.where(f"entries > 0 AND size <= {TASK_ROWS.of(parts)}")
-
-    def search(part: pd.DataFrame) -> pd.DataFrame:
-        hubs_of, members_of = (part.groupby(by)[of].agg(list).to_dict() for by, of in (("node", "hub"), ("hub", "node")))
-        entries = part.dropna(subset="source")
-        level, hops = dict(zip(entries["node"], entries["source"], strict=True)), int(entries["hops"].iloc[0])
-        seen, found = set(level), []
-        while level:
-            nearest_first, level, hops = sorted(level.items(), key=lambda item: item[1]), {}, hops + 1
-            for node, source in nearest_first:
-                new = {member for hub in hubs_of[node] for member in members_of.pop(hub, ())} - seen
-                seen |= new
-                level |= dict.fromkeys(new, source)
-            found += [(node, hops, source) for node, source in level.items()]
-        return pd.DataFrame(found, columns=["node", "hops", "source"])
-
-    beyond = parts.join(small, "component", "left_semi").groupBy("component").applyInPandas(search, levels[-1].schema)
+    beyond = parts.join(small, "component", "left_semi").groupBy("component").applyInPandas(search, frontier.schema)
     unfinished = parts.where("source IS NOT NULL").join(small, "component", "left_anti")
-    return beyond, unfinished.select("node", "hops", "source").distinct()
+    return beyond, materialize(unfinished.select(*frontier.columns).distinct())
 
 
 def spread_over_two_sides(

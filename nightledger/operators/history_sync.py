@@ -24,7 +24,6 @@ def sync_increment(
     New versions start at their change time. Of several staged rows of one key, the latest counts.
     """
     changes = increment.select(entity.key, F.struct("change_dt", *entity.attributes).alias("change")).dropna()
-    latest = F.max("change").alias("change")
     fates = (
         source_keys.select(entity.key)
         .unionByName(changes, allowMissingColumns=True)
@@ -34,7 +33,7 @@ def sync_increment(
     old = history.join(fates, entity.key, "left").withColumn(
         "gone_at", F.when(F.isnull("in_source"), moment(business_date))
     )
-    new = changes.groupBy(entity.key).agg(latest).select(entity.key, "change.*")
+    new = changes.groupBy(entity.key).agg(F.max("change").alias("change")).select(entity.key, "change.*")
     return _retire(old, entity).unionByName(_as_live(new, "change_dt").select(*entity.history_columns))
 
 
@@ -99,9 +98,10 @@ def _retire(versions: DataFrame, entity: Entity) -> DataFrame:
     start, end, flag = F.col("effective_from_dt"), F.col("effective_to_dt"), F.col("dlt_flg")
     gone_at, replaced_at = F.col("gone_at"), F.col("replaced_at")
     last_day = F.coalesce(replaced_at - DAY, open_end())
+    buried = F.array(bounds(start, gone_at, flag), bounds(gone_at, last_day, DELETED))
     outcome = (
         F.when(~is_open(), F.array(bounds(start, end, flag)))
-        .when(is_live() & gone_at.isNotNull(), F.array(bounds(start, gone_at, flag), bounds(gone_at, last_day, DELETED)))
+        .when(is_live() & gone_at.isNotNull(), buried)
         .when(start >= replaced_at, F.array())
         .otherwise(F.array(bounds(start, last_day, flag)))
     )

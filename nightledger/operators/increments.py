@@ -69,5 +69,8 @@ def marks_from_changes(marks: DataFrame, change_times: Mapping[Entity, DataFrame
 
 
 def _with_latest(marks: DataFrame, times: Mapping[Entity, DataFrame]) -> DataFrame:
-    tagged = union_all(rows.toDF("at").withColumn("entity", F.lit(entity.name)) for entity, rows in times.items())
-    return marks.join(tagged.groupBy("entity").agg(F.max("at").alias("latest")), "entity", "left")
+    tagged = union_all(
+        rows.toDF("time").selectExpr(f"'{entity.name}' AS entity", "CAST(time AS timestamp_ntz)")
+        for entity, rows in times.items()
+    )
+    return marks.join(tagged.groupBy("entity").agg(F.max("time").alias("latest")), "entity", "left")

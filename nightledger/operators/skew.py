@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.limits import BROADCAST_ROWS, TASK_ROWS
-from nightledger.runtime import materialize_counted
+from nightledger.runtime import materialize
 
 MIN_SLICES = 128
 MAX_SLICES = 50_000
@@ -40,8 +40,8 @@ class Lookup:
     @classmethod
     def stored(cls, rows: DataFrame, key: str) -> "Lookup":
         """Compute ``rows`` once, and count them."""
-        stored, row_count = materialize_counted(rows)
-        return cls(stored, key, row_count)
+        stored = materialize(rows)
+        return cls(stored, key, stored.count())
 
     @property
     def is_small(self) -> bool:
@@ -63,10 +63,7 @@ class Profile:
     @classmethod
     def stored(cls, rows: DataFrame, spread_by: Sequence[str]) -> "Profile":
         """Compute ``rows`` once, as the ``table`` of a profile."""
-        table, row_count = materialize_counted(rows)
-        profile = cls(table, spread_by)
-        profile.row_count = row_count
-        return profile
+        return cls(materialize(rows), spread_by)
 
     @cached_property
     def row_count(self) -> int:

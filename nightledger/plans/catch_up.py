@@ -28,7 +28,7 @@ def run_catch_up(warehouse: Warehouse, zone: LandingZone, bank: Bank) -> DataFra
 
     business_date = nights[-1]
     batch = warehouse.begin()
-    _, passports, *change_times = run_together(
+    _, passports, *_ = run_together(
         warehouse.spark,
         lambda: loads.merge_transactions(batch, zone.read(TRANSACTION_FEED, files[TRANSACTION_FEED])),
         lambda: loads.merge_blacklist(batch, zone.read(BLACKLIST_FEED, files[BLACKLIST_FEED])),
@@ -43,8 +43,6 @@ def run_catch_up(warehouse: Warehouse, zone: LandingZone, bank: Bank) -> DataFra
         loads.export_report(batch, EVENTS_TABLE)
         return reported
 
-    new_events, _ = run_together(
-        warehouse.spark, report, lambda: loads.move_marks(batch, dict(zip(ENTITIES, change_times, strict=True)))
-    )
+    new_events, _ = run_together(warehouse.spark, report, lambda: loads.move_marks(batch, ENTITIES))
     loads.commit_and_archive(batch, zone, [file for feed in FEEDS for file in files[feed]])
     return new_events

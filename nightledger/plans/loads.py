@@ -1,6 +1,6 @@
 """The steps that the jobs are made of. Each reads and writes the tables of one uncommitted warehouse batch."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -111,14 +111,7 @@ def load_history(batch: Batch, bank: Bank, entity: Entity, business_date: date)
 
 def load_terminals(batch: Batch, landed: DataFrame, nights: Sequence[date]) -> DataFrame:
     """Run the classic load of the terminal lists of ``nights``, one after the other, and return the history."""
-
-    def load(listings: DataFrame) -> None:
-        history = batch.read(TERMINALS.history_table)
-        for night in nights:
-            history = batch.replace(TERMINALS.history_table, classic_history.load_terminal_list(history, listings, night))
-
-    _take_terminal_lists(batch, landed, nights, load)
-    return batch.read(TERMINALS.history_table)
+    return _merge_terminal_lists(batch, landed, nights, classic_history.load_terminal_lists)
 
 
 def advance_marks(batch: Batch) -> DataFrame:
@@ -127,33 +120,33 @@ def advance_marks(batch: Batch) -> DataFrame:
 
 
 def sync_history(batch: Batch, bank: Bank, entity: Entity, business_date: date) -> DataFrame:
-    """Run the corrected load of clients, accounts or cards. Returns the change times, for ``move_marks``."""
+    """Run the corrected load of clients, accounts or cards, and return the new history."""
     increment, keys = _stage_bank_table(batch, bank, entity)
     history, keys = batch.read(entity.history_table), increments.conform(keys, entity)
-    batch.replace(entity.history_table, history_sync.sync_increment(history, increment, keys, entity, business_date))
-    return increment.dropna(subset=entity.key).select("change_dt")
+    synced = history_sync.sync_increment(history, increment, keys, entity, business_date)
+    return batch.replace(entity.history_table, synced)
 
 
 def resync_history(batch: Batch, bank: Bank, entity: Entity, business_date: date) -> DataFrame:
     """Compare a whole bank table with its history, load what the marks have missed, and return the history."""
-    history, source = batch.read(entity.history_table), increments.conform(bank.read(batch.spark, entity), entity)
-    whole = batch.replace(f"stg_{entity.name}_whole", source)
+    history = batch.read(entity.history_table)
+    whole = batch.replace(f"stg_{entity.name}_whole", increments.conform(bank.read(batch.spark, entity), entity))
     missed = history_sync.unrecorded_rows(history, whole, entity, business_date)
-    return batch.replace(entity.history_table, history_sync.sync_increment(history, missed, whole, entity, business_date))
+    synced = history_sync.sync_increment(history, missed, whole, entity, business_date)
+    return batch.replace(entity.history_table, synced)
 
 
 def sync_terminals(batch: Batch, landed: DataFrame, nights: Sequence[date]) -> DataFrame:
-    """Run the corrected load of the terminal lists of ``nights``. Returns the change times, for ``move_marks``."""
-
-    def load(listings: DataFrame) -> None:
-        history = batch.read(TERMINALS.history_table)
-        batch.replace(TERMINALS.history_table, history_sync.sync_terminal_lists(history, listings, nights))
+    """Run the corrected load of the terminal lists of ``nights``, and return the new history."""
+    return _merge_terminal_lists(batch, landed, nights, history_sync.sync_terminal_lists)
 
-    return _take_terminal_lists(batch, landed, nights, load).selectExpr("CAST(file_dt AS timestamp_ntz)")
 
-
-def move_marks(batch: Batch, change_times: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Move the marks up to the latest changes that the corrected loads took, and return them."""
+def move_marks(batch: Batch, entities: Iterable[Entity]) -> DataFrame:
+    """After the corrected loads of ``entities``, move their marks up to the latest staged change."""
+    change_times = {}
+    for entity in entities:
+        staged = batch.read(f"stg_{entity.name}").dropna(subset=entity.key)
+        change_times[entity] = staged.select("file_dt" if entity is TERMINALS else "change_dt")
     return batch.replace(MARKS_TABLE, increments.marks_from_changes(batch.read(MARKS_TABLE), change_times))
 
 
@@ -198,16 +191,16 @@ def _stage_bank_table(batch: Batch, bank: Bank, entity: Entity) -> list[DataFram
     )
 
 
-def _take_terminal_lists(
-    batch: Batch, landed: DataFrame, nights: Sequence[date], load: Callable[[DataFrame], None]
+def _merge_terminal_lists(
+    batch: Batch, landed: DataFrame, nights: Sequence[date], merge: Callable[..., DataFrame]
 ) -> DataFrame:
-    """Stage the lists of ``nights``, ``load`` them, quarantine what can't be loaded, and return the listings."""
+    """Stage the lists of ``nights``, ``merge`` them into the history, and quarantine what can't be loaded."""
     taken = landed.where(F.col("file_dt").isin(list(nights)))
     listings = batch.replace("stg_terminals", terminal_lists.listings(taken))
-    run_together(
+    history, *_ = run_together(
         batch.spark,
-        lambda: load(listings),
+        lambda: batch.replace(TERMINALS.history_table, merge(batch.read(TERMINALS.history_table), listings, nights)),
         lambda: quarantine(batch, TERMINALS.name, terminal_lists.reject_terminals(taken, listings)),
         lambda: stage_keys(batch, listings.where(F.col("file_dt").isin(list(nights[-1:]))), TERMINALS),
     )
-    return listings
+    return history

@@ -27,7 +27,8 @@ def _key(entity: Entity) -> str:
 
 LANDING_INVENTORY = f"""
 WITH {LANDED},
-variants AS (SELECT file_name, terminal_id, count(*) AS variants FROM (SELECT DISTINCT * FROM raw_terminals) GROUP BY ALL),
+variants AS (
+    SELECT file_name, terminal_id, count(*) AS variants FROM (SELECT DISTINCT * FROM raw_terminals) GROUP BY ALL),
 files AS (
     SELECT kind, file_name, file_dt, count(*) AS row_count, count(*) FILTER (bad) AS bad_rows
     FROM (
@@ -64,7 +65,8 @@ referring(link, missing_key) AS (
     UNION ALL SELECT 'card_account', account_num FROM cards UNION ALL SELECT 'account_client', client FROM accounts),
 known(link, missing_key) AS (
     SELECT 'transaction_card', {card()} FROM cards UNION ALL SELECT 'transaction_terminal', terminal_id FROM terminals
-    UNION ALL SELECT 'card_account', account_num FROM accounts UNION ALL SELECT 'account_client', client_id FROM clients)
+    UNION ALL SELECT 'card_account', account_num FROM accounts
+    UNION ALL SELECT 'account_client', client_id FROM clients)
 SELECT link, missing_key, count(*) AS row_count FROM referring ANTI JOIN known USING (link, missing_key) GROUP BY ALL"""
 
 
@@ -89,7 +91,9 @@ WHERE earlier OR later GROUP BY ALL"""
 
 BLACKLIST_DAILY_CHANGES = f"""
 WITH {LANDED},
-nights AS (SELECT DISTINCT file_dt, dense_rank() OVER (ORDER BY file_dt) AS night FROM raw_blacklist WHERE file_dt IS NOT NULL),
+nights AS (
+    SELECT DISTINCT file_dt, dense_rank() OVER (ORDER BY file_dt) AS night
+    FROM raw_blacklist WHERE file_dt IS NOT NULL),
 listed AS (
     SELECT night, passport_num, min(entry_dt) AS entered FROM entries JOIN nights USING (file_dt)
     WHERE passport_num IS NOT NULL GROUP BY ALL)
@@ -142,7 +146,8 @@ def _load_comparison(entity: Entity) -> str:
     def states(load: str, name: str) -> str:
         return f"""(
     WITH {load} SELECT {entity.key},
-        CASE WHEN bool_or({_LIVE}) THEN 'live' WHEN bool_or(effective_to_dt = {OPEN}) THEN 'deleted' ELSE 'closed' END AS {name}
+        CASE WHEN bool_or({_LIVE}) THEN 'live'
+            WHEN bool_or(effective_to_dt = {OPEN}) THEN 'deleted' ELSE 'closed' END AS {name}
     FROM {entity.name} GROUP BY ALL)"""
 
     return f"""
@@ -166,7 +171,8 @@ pieces AS (
         SELECT *, lead(since) OVER w AS until, row_number() OVER w AS place FROM moments
         WINDOW w AS (PARTITION BY client_id ORDER BY since)) m
     JOIN ({in_force(CLIENTS, "FROM moments")}) ON asked_key = m.client_id AND asked_at = since)
-SELECT client_id, {_CLIENT_ATTRIBUTES}, min(since) AS valid_from, if(max(until) > {OPEN}, NULL, max(until)) AS valid_until
+SELECT client_id, {_CLIENT_ATTRIBUTES}, min(since) AS valid_from,
+    if(max(until) > {OPEN}, NULL, max(until)) AS valid_until
 FROM pieces GROUP BY client_id, {_CLIENT_ATTRIBUTES}, run"""
 
 _AS_TEXT = ", ".join(

@@ -35,7 +35,8 @@ def business(day: str) -> str:
 def in_force(entity: Entity, asked: str) -> str:
     """The version in force for each ``asked_key`` and ``asked_at`` of the query ``asked``."""
     key = card("v.card_num") if entity is CARDS else f"v.{entity.key}"
-    ranking = ", ".join(f"v.{name} DESC NULLS LAST" for name in ("effective_from_dt", "effective_to_dt", *entity.attributes))
+    precedence = ("effective_from_dt", "effective_to_dt", *entity.attributes)
+    ranking = ", ".join(f"v.{name} DESC NULLS LAST" for name in precedence)
     return f"""
     SELECT * FROM (SELECT DISTINCT * FROM ({asked}) AS q(asked_key, asked_at))
     JOIN {entity.name} v ON {key} = asked_key AND v.dlt_flg = 'N'
@@ -80,7 +81,8 @@ HISTORIES = """
 clients AS (FROM dim_clients_hist), accounts AS (FROM dim_accounts_hist),
 cards AS (FROM dim_cards_hist), terminals AS (FROM dim_terminals_hist)"""
 
-STORED = f"{LANDED}, {HISTORIES}, facts AS (FROM fact_transactions), blacklist AS (FROM entries), {business('2024-02-26')}"
+STORED = f"""
+{LANDED}, {HISTORIES}, facts AS (FROM fact_transactions), blacklist AS (FROM entries), {business("2024-02-26")}"""
 
 DISTINCT = f"""
 taken AS (
@@ -123,7 +125,8 @@ def classified(today: str = "(SELECT dt FROM business)") -> str:
     return f"""
 flagged AS (
     SELECT *,
-        CASE WHEN terminal_city != next_terminal_city THEN {seconds("trans_date", "next_trans_date")} END AS hop_seconds,
+        CASE WHEN terminal_city != next_terminal_city
+            THEN {seconds("trans_date", "next_trans_date")} END AS hop_seconds,
         CASE WHEN oper_result = 'SUCCESS' AND prev_oper_result = 'REJECT' AND before_prev_result = 'REJECT'
             AND before_prev_amt >= prev_amt AND prev_amt >= amt
             THEN {seconds("before_prev_date", "trans_date")} END AS probe_seconds,

@@ -1,13 +1,19 @@
 """Sketches and learned models. SQL can't state their results, so the tests check their error bounds."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.analytics import sketches
 from nightledger.model import CLIENTS, TERMINALS
 from nightledger.models import fraud_score, habits, segments
-from nightledger.operators.transactions import distinct_transactions, parse_transactions, profile_of, unstored_transactions
+from nightledger.operators.transactions import (
+    distinct_transactions,
+    parse_transactions,
+    profile_of,
+    unstored_transactions,
+)
 from nightledger.queries.snapshot import HOLDERS, Snapshot
 from nightledger.runtime import materialize, run_together
 from nightledger.sources.landing import TRANSACTION_FEED
@@ -58,5 +64,7 @@ def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     resolver, landed = snapshot.resolver(repeated_use=True), snapshot.landed(TRANSACTION_FEED)
     past = resolver.resolve(distinct_transactions(snapshot.facts), snapshot.profile)
     new = resolver.resolve(unstored_transactions(parse_transactions(landed), snapshot.facts), profile_of(landed))
-    known, new = run_together(spark, lambda: snapshot.store("client_habits", habits.learn(past)), lambda: materialize(new))
+    known, new = run_together(
+        spark, partial(snapshot.store, "client_habits", habits.learn(past)), partial(materialize, new)
+    )
     return habits.Habits(known).anomaly_scores(new, profile_of(new))

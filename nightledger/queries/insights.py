@@ -16,7 +16,9 @@ def fraud_daily_summary(spark: SparkSession, folder: str, business_date: date =
     return investigation.daily_summary(Snapshot(spark, folder).classified(business_date))
 
 
-def fraud_top_clients(spark: SparkSession, folder: str, business_date: date = LAST_LOADED, places: int = 20) -> DataFrame:
+def fraud_top_clients(
+    spark: SparkSession, folder: str, business_date: date = LAST_LOADED, places: int = 20
+) -> DataFrame:
     """The clients with the most events under each rule."""
     return investigation.top_clients(Snapshot(spark, folder).classified(business_date), places)
 

@@ -13,7 +13,8 @@ GROUP BY CUBE (report_day, rule) HAVING count(*) > 0"""
 
 FRAUD_TOP_CLIENTS = f"""
 {_WITH}
-SELECT rule, CAST(row_number() OVER (PARTITION BY rule ORDER BY event_count DESC, total_amt DESC, client_id) AS INT) AS place,
+SELECT rule,
+    CAST(row_number() OVER (PARTITION BY rule ORDER BY event_count DESC, total_amt DESC, client_id) AS INT) AS place,
     client_id, event_count, total_amt, last_event_dt
 FROM (
     SELECT rule, client_id, count(*) AS event_count, {money("sum(amt)")} AS total_amt, max(trans_date) AS last_event_dt
@@ -49,7 +50,9 @@ marked AS (
 SELECT arg_min(tran_id, place) AS first_tran_id, arg_max(tran_id, place) AS last_tran_id, client_id,
     min(trans_date) AS started_at, max(trans_date) AS ended_at, count(*) AS tries, arg_min(amt, place) AS first_amt,
     arg_max(amt, place) AS last_amt, arg_max(oper_result, place) = 'SUCCESS' AS succeeded
-FROM (SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY client_id ORDER BY place) AS chain FROM marked)
+FROM (
+    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY client_id ORDER BY place) AS chain
+    FROM marked)
 GROUP BY client_id, chain HAVING count(*) >= 3"""
 
 CITIES_WITHIN_HOUR = f"""

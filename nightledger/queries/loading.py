@@ -22,11 +22,12 @@ def extract_increments(spark: SparkSession, folder: str, bank: Bank | None = Non
     snapshot = Snapshot(spark, folder)
     parents = {CLIENTS: "CAST(NULL AS string)", ACCOUNTS: "client", CARDS: "account_num"}
     with snapshot.warehouse().begin() as batch:
-        staged = run_together(spark, *[partial(loads.stage_increment, batch, bank or snapshot.bank, e) for e in parents])
+        extracts = [partial(loads.stage_increment, batch, bank or snapshot.bank, entity) for entity in parents]
+        staged = run_together(spark, *extracts)
     return union_all(
         with_end_day(rows).selectExpr(
-            *(f"'{entity.name}' AS entity", f"{entity.key} AS entity_key", f"{parents[entity]} AS parent_key"),
-            *("effective_from_dt", "effective_to_dt", "change_dt"),
+            f"'{entity.name}' AS entity", f"{entity.key} AS entity_key", f"{parents[entity]} AS parent_key",
+            "effective_from_dt", "effective_to_dt", "change_dt",
         )
         for entity, rows in zip(parents, staged, strict=True)
     )
@@ -39,7 +40,8 @@ def key_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     sources = {entity: snapshot.bank.read(spark, entity) for entity in BANK_ENTITIES}
     sources[TERMINALS] = lists.where(F.col("file_dt") == lists.agg(F.max("file_dt")).scalar())
     with snapshot.empty_warehouse().begin() as batch:
-        stored = run_together(spark, *[partial(loads.stage_keys, batch, rows, e) for e, rows in sources.items()])
+        snapshots = [partial(loads.stage_keys, batch, rows, entity) for entity, rows in sources.items()]
+        stored = run_together(spark, *snapshots)
     return union_all(
         keys.selectExpr(f"'{entity.name}' AS entity", f"{entity.key} AS entity_key")
         for entity, keys in zip(sources, stored, strict=True)
@@ -126,7 +128,8 @@ def resync_clients_history(spark: SparkSession, folder: str, business_date: date
     """The client history after the corrected load and a full comparison, which adds the changes without a stamp."""
     snapshot = Snapshot(spark, folder)
     with snapshot.warehouse().begin() as batch:
-        loads.move_marks(batch, {CLIENTS: loads.sync_history(batch, snapshot.bank, CLIENTS, business_date)})
+        loads.sync_history(batch, snapshot.bank, CLIENTS, business_date)
+        loads.move_marks(batch, [CLIENTS])
         return with_end_day(loads.resync_history(batch, snapshot.bank, CLIENTS, business_date))
 
 
@@ -135,8 +138,9 @@ def sync_terminals_history(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     zone = snapshot.landing_zone(TERMINAL_FEED)
     with snapshot.warehouse().begin() as batch:
-        loads.move_marks(batch, {TERMINALS: loads.sync_terminals(batch, zone.read(TERMINAL_FEED), zone.nights())})
-    return with_end_day(batch.read(TERMINALS.history_table))
+        history = loads.sync_terminals(batch, zone.read(TERMINAL_FEED), zone.nights())
+        loads.move_marks(batch, [TERMINALS])
+    return with_end_day(history)
 
 
 def backfill_terminal_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,5 +183,6 @@ def _load_terminals(snapshot: Snapshot, batch: Batch) -> DataFrame:
 
 def _sync_history(snapshot: Snapshot, entity: Entity, business_date: date) -> DataFrame:
     with snapshot.warehouse().begin() as batch:
-        loads.move_marks(batch, {entity: loads.sync_history(batch, snapshot.bank, entity, business_date)})
-    return with_end_day(batch.read(entity.history_table))
+        history = loads.sync_history(batch, snapshot.bank, entity, business_date)
+        loads.move_marks(batch, [entity])
+    return with_end_day(history)

@@ -15,7 +15,8 @@ cards_source AS (SELECT {card()} AS card_num, account AS account_num, {_STAMPS}
 """ + ",".join(
     f"""
 {entity.name}_staged AS (
-    FROM {entity.name}_source WHERE change_dt > (SELECT last_update_dt FROM load_marks WHERE entity = '{entity.name}'))"""
+    FROM {entity.name}_source
+    WHERE change_dt > (SELECT last_update_dt FROM load_marks WHERE entity = '{entity.name}'))"""
     for entity in BANK_ENTITIES
 )
 
@@ -162,7 +163,8 @@ FROM load_marks LEFT JOIN ({_STARTS}) USING (entity)"""
 
 EXTRACT_INCREMENTS = f"""
 WITH {SOURCES}
-SELECT entity, entity_key, parent_key, create_dt AS effective_from_dt, CAST({OPEN} AS DATE) AS effective_to_dt, change_dt
+SELECT entity, entity_key, parent_key, create_dt AS effective_from_dt,
+    CAST({OPEN} AS DATE) AS effective_to_dt, change_dt
 FROM (
     SELECT 'clients' AS entity, client_id AS entity_key, NULL AS parent_key, create_dt, change_dt FROM clients_staged
     UNION ALL SELECT 'accounts', account_num, client, create_dt, change_dt FROM accounts_staged
@@ -181,7 +183,8 @@ LOAD_BLACKLIST = f"WITH {LANDED} SELECT entry_dt, passport_num, file_dt AS batch
 
 TRANSACTION_REJECTS = f"""
 WITH {LANDED}
-SELECT file_name, {SEVEN}, CASE WHEN NOT bad_amount THEN 'time' WHEN NOT bad_time THEN 'amount' ELSE 'both' END AS reason
+SELECT file_name, {SEVEN},
+    CASE WHEN NOT bad_amount THEN 'time' WHEN NOT bad_time THEN 'amount' ELSE 'both' END AS reason
 FROM raw_transactions WHERE bad_time OR bad_amount"""
 
 MERGE_TRANSACTIONS = f"WITH {LANDED}, {INSERTED} FROM inserted"

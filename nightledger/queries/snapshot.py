@@ -62,14 +62,18 @@ class Snapshot:
         """The well-formed entries of all landed blacklist files."""
         return parse_blacklist(self.landed(BLACKLIST_FEED))
 
-    def resolver(self, entities: Iterable[Entity] = ENTITIES, blacklist: bool = False, repeated_use: bool = False) -> Resolver:
+    def resolver(
+        self, entities: Iterable[Entity] = ENTITIES, blacklist: bool = False, repeated_use: bool = False
+    ) -> Resolver:
         return Resolver(self.histories(entities), self.blacklist if blacklist else None, repeated_use)
 
     def resolved(self, entities: Iterable[Entity] = ENTITIES, blacklist: bool = False) -> DataFrame:
         """The distinct stored transactions with the versions of ``entities`` that were in force."""
         return self.resolver(entities, blacklist).resolve(distinct_transactions(self.facts), self.profile)
 
-    def neighboured(self, offsets: Offsets, entities: Iterable[Entity] = ENTITIES, blacklist: bool = False) -> DataFrame:
+    def neighboured(
+        self, offsets: Offsets, entities: Iterable[Entity] = ENTITIES, blacklist: bool = False
+    ) -> DataFrame:
         """The same, with values from each client's nearby transactions."""
         return rules.with_neighbours(self.resolved(entities, blacklist), offsets, self.profile.row_count)
 

@@ -17,7 +17,8 @@ from nightledger.queries.common_sql import (
 )
 from nightledger.queries.loading_sql import SYNC_TERMINALS_HISTORY
 
-_DIFFERENT_ROWS = f"WITH {STORED}, taken AS (SELECT DISTINCT {SEVEN} FROM parsed), {RESOLVED}, {NEIGHBOURED}, {classified()}"
+_DIFFERENT_ROWS = f"""
+WITH {STORED}, taken AS (SELECT DISTINCT {SEVEN} FROM parsed), {RESOLVED}, {NEIGHBOURED}, {classified()}"""
 
 STREAM_LOAD_TRANSACTIONS = f"WITH {LANDED} SELECT {SEVEN}, file_name, file_dt AS batch_dt FROM parsed"
 
@@ -28,7 +29,8 @@ STREAM_TERMINAL_HISTORY = SYNC_TERMINALS_HISTORY
 STREAM_DOCUMENT_ALERTS = f"""
 WITH {STORED}, taken AS (FROM parsed WHERE file_dt IS NOT NULL), {RESOLVED}
 SELECT tran_id, file_dt AS business_dt, trans_date AS event_dt,
-    CASE WHEN blacklisted OR passport_valid_to < file_dt THEN 1 WHEN coalesce(valid_to < file_dt, true) THEN 2 END AS rule,
+    CASE WHEN blacklisted OR passport_valid_to < file_dt THEN 1
+        WHEN coalesce(valid_to < file_dt, true) THEN 2 END AS rule,
     client_id, passport_num AS passport, phone
 FROM resolved WHERE rule IS NOT NULL"""
 

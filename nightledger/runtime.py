@@ -8,8 +8,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SESSION_SETTINGS = {
@@ -17,7 +16,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -63,13 +62,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, counted while they are written."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
-
-
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

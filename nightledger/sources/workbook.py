@@ -52,7 +52,7 @@ def read_workbooks(
         for _, row in ElementTree.iterparse(book.open(sheet_part(book))):
             if row.tag.endswith("}row"):
                 cells = {re.sub(r"\d", "", cell.get("r", chr(ord("A") + at))): cell for at, cell in enumerate(row)}
-                record = {name: cell_text(cells[letter], name, shared) for letter, name in letters.items() if letter in cells}
+                record = {letters[at]: cell_text(cells[at], letters[at], shared) for at in letters if at in cells}
                 row.clear()
                 if any(record.values()):
                     yield record

@@ -62,7 +62,8 @@ def sync_terminals(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def step(batch: Batch, rows: DataFrame) -> None:
         if nights := file_dates(rows):
-            loads.move_marks(batch, {TERMINALS: loads.sync_terminals(batch, rows, nights)})
+            loads.sync_terminals(batch, rows, nights)
+            loads.move_marks(batch, [TERMINALS])
 
     run_available(landed, warehouse, "sync_terminals", step)
     return warehouse.read(TERMINALS.history_table)
