@@ -59,15 +59,14 @@ def repair(history: DataFrame, entity: Entity) -> DataFrame:
 
     ``valid_until`` is the first moment after a period, null if it is open. Gaps stay gaps.
     """
-    versions = point_in_time.covering_versions(history, entity)
-    size = point_in_time.measure_histories({entity: versions})[entity]
+    timeline = point_in_time.timelines({entity: history})[entity]
     order = KeyOrder(("key",), ("since",), sample_by=("key", "since"))
-    states = point_in_time.turns(versions, size).withColumn("state", F.col("version").dropFields("since", "until"))
-    compared = with_offsets(states, order, {"before": ("state", -1)}, size.versions)
+    states = timeline.turns.withColumn("state", F.col("version").dropFields("since", "until"))
+    compared = with_offsets(states, order, {"before": ("state", -1)}, timeline.version_count)
     changes = compared.where("state IS DISTINCT FROM before")
     until = F.col("until")
     return (
-        with_offsets(changes, order, {"until": ("since", 1)}, size.versions)
+        with_offsets(changes, order, {"until": ("since", 1)}, timeline.version_count)
         .where("state IS NOT NULL")
         .select("state.*", F.col("since").alias("valid_from"), F.when(until <= open_end(), until).alias("valid_until"))
     )
@@ -103,8 +102,7 @@ def change_log(history: DataFrame, entity: Entity) -> DataFrame:
 def card_holders(histories: Mapping[Entity, DataFrame], at: datetime) -> DataFrame:
     """Each card in force at a past moment, with its account and client as they were then."""
     cards, accounts, clients = (
-        point_in_time.in_force_at(point_in_time.covering_versions(histories[entity], entity), moment(at))
-        for entity in (CARDS, ACCOUNTS, CLIENTS)
+        point_in_time.in_force_at(histories[entity], entity, moment(at)) for entity in (CARDS, ACCOUNTS, CLIENTS)
     )
     return (
         cards.toDF("card_number", "card")

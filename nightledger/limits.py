@@ -25,6 +25,6 @@ TASK_ROWS = Limit("spark.nightledger.taskRows", 500_000)
 # The most rows of a lookup table that are broadcast.
 BROADCAST_ROWS = Limit("spark.nightledger.broadcastRows", 500_000)
 # The most versions of one key that are flattened together.
-KEY_VERSIONS = Limit("spark.nightledger.keyVersions", 128)
+KEY_VERSIONS = Limit("spark.nightledger.keyVersions", 1_000)
 # The hops that a graph search takes one job at a time before it splits what is left into components.
 SEARCH_HOPS = Limit("spark.nightledger.searchHops", 16)

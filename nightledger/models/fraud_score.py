@@ -3,8 +3,9 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import DAY, moment
@@ -18,6 +19,7 @@ HABITS_TABLE = "fraud_score_habits"
 SCORES_TABLE = "fraud_scores"
 QUALITY_TABLE = "fraud_score_quality"
 
+# Further digits would depend on the order in which the cluster happened to add things up.
 SCORE_DIGITS = 6
 
 _OFFSETS = rules.NEIGHBOURS | {"prev_date": ("trans_date", -1), "prev_city": ("terminal_city", -1)}
@@ -99,16 +101,8 @@ def score(featured: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 
 
 def quality(scores: DataFrame) -> DataFrame:
-    """One row with the labels counted and the ``auc``: how often a fraud outscores a cleared transaction.
-
-    Scores have six digits, so the running sum is over a million rows at most.
-    """
-    counts = scores.groupBy("score").agg(
-        F.expr("count_if(fraud_label = 1) AS frauds"), F.expr("count_if(fraud_label = 0) AS cleared")
-    )
-    outscored = F.sum("cleared").over(Window.orderBy("score")) - F.col("cleared") / 2
-    return counts.withColumn("outscored", outscored).agg(
-        F.expr("try_divide(sum(frauds * outscored), double(sum(frauds)) * sum(cleared)) AS auc"),
-        F.expr("coalesce(sum(frauds), 0) AS frauds"),
-        F.expr("coalesce(sum(cleared), 0) AS cleared"),
-    )
+    """One row with the labels counted and the ``auc``: how often a fraud outscores a cleared transaction."""
+    labelled = scores.where("fraud_label IN (0, 1)")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="fraud_label", numBins=0).evaluate(labelled)
+    counts = labelled.selectExpr("count_if(fraud_label = 1) AS frauds", "count_if(fraud_label = 0) AS cleared")
+    return counts.withColumn("auc", F.when(F.expr("frauds > 0 AND cleared > 0"), auc))

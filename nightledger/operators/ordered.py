@@ -7,7 +7,7 @@ results are exactly those of the plain window.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ def with_offsets(rows: DataFrame, order: KeyOrder, offsets: Offsets, row_count:
 
 
 def with_greatest_before(rows: DataFrame, order: KeyOrder, name: str, value: Column, row_count: int) -> DataFrame:
-    """Add the greatest ``value`` among all earlier rows of the same key, which must not be null.
+    """Add the greatest ``value`` among all earlier rows of the same key, null for the first.
 
     Each slice is reduced to its maximum before the shuffle, and takes over the maxima of the slices before it.
     """
@@ -73,16 +73,17 @@ def with_greatest_before(rows: DataFrame, order: KeyOrder, name: str, value: Col
         return rows.withColumn(name, F.max(value).over(order.window().rowsBetween(*earlier)))
 
     earlier_slices = Window.partitionBy(*order.keys).orderBy("_slice").rowsBetween(*earlier)
-    earlier_rows = order.window("_slice").rowsBetween(*earlier)
+    earlier_rows = replace(order, keys=("_place",)).window().rowsBetween(*earlier)
+    place = F.struct(*order.keys, "_slice").alias("_place")
     carried = (
         sliced.groupBy(*order.keys, "_slice")
-        .agg(F.max(value).alias("_carried"))
-        .withColumn("_carried", F.max("_carried").over(earlier_slices))
+        .agg(F.max(value).alias("_greatest"))
+        .select(place, F.max("_greatest").over(earlier_slices).alias("_carried"))
     )
     return (
-        sliced.join(carried, [*order.keys, "_slice"])
-        .withColumn(name, F.greatest("_carried", F.max(value).over(earlier_rows)))
-        .drop("_slice", "_own", "_carried")
+        sliced.select("*", place)
+        .join(carried, "_place")
+        .select(*rows.columns, F.greatest("_carried", F.max(value).over(earlier_rows)).alias(name))
     )
 
 

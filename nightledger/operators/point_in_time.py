@@ -3,13 +3,14 @@
 A version covers the moments from its start until one day after its end. Of the versions that cover a moment
 and are not tombstones, the greatest by start, end and attributes is in force.
 
-Ordinary keys are flattened into periods that don't overlap, so that a range join finds at most one period per
-row and nothing has to be deduplicated afterwards. Keys with too many versions for that are found first, and
-answered from a segment tree.
+A history is flattened into periods that don't overlap, so that a range join finds at most one period per row
+and nothing has to be deduplicated afterwards. Both steps take time quadratic in the length of a key. So a
+history in which some key is long is flattened through a segment tree instead, and looked up by sorting.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +20,14 @@ from nightledger.functions.times import microseconds
 from nightledger.functions.versions import covered_until, covers_something, is_present
 from nightledger.limits import KEY_VERSIONS
 from nightledger.model import CARDS, Entity
+from nightledger.operators.ordered import KeyOrder, with_greatest_before
 from nightledger.operators.skew import Lookup, Profile
-from nightledger.operators.transactions import profile_of
 from nightledger.runtime import materialize, union_all
 
-_ENDS_OF_TIME = "array(TIMESTAMP_NTZ '-99999-01-01', TIMESTAMP_NTZ '99999-01-01')"
+_DAWN, _DUSK = "TIMESTAMP_NTZ '-99999-01-01'", "TIMESTAMP_NTZ '99999-01-01'"
 _TREE_LEVELS = "explode(sequence(0, 60)) AS level"
 
 
-@dataclass(frozen=True)
-class HistorySize:
-    """How many versions a history has in all, and how many its longest key has."""
-
-    versions: int = 0
-    longest: int = 0
-
-
 def covering_versions(history: DataFrame, entity: Entity) -> DataFrame:
     """The versions that can be in force, as ``key`` and a ``version`` struct that sorts by precedence.
 
@@ -50,28 +43,89 @@ def covering_versions(history: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def in_force_at(versions: DataFrame, at: Column) -> DataFrame:
-    """Each key's ``version`` in force at one fixed moment."""
-    covering = versions.where((F.col("version.since") <= at) & (at < F.col("version.until")))
-    return covering.groupBy("key").agg(F.max("version").alias("version"))
+def in_force_at(history: DataFrame, entity: Entity, at: Column) -> DataFrame:
+    """Each ``key`` with its ``version`` in force at one fixed moment."""
+    covers = (F.col("version.since") <= at) & (at < F.col("version.until"))
+    return covering_versions(history, entity).where(covers).groupBy("key").agg(F.max("version").alias("version"))
+
 
+@dataclass
+class Timeline:
+    """An entity's covering ``versions``, with their number in all and under the longest key.
+
+    Wherever it adds the version in force to a table, that is a struct named after the entity, or null.
+    """
+
+    entity: Entity
+    versions: DataFrame
+    version_count: int = 0
+    longest_key: int = 0
+
+    @property
+    def has_long_keys(self) -> bool:
+        return self.longest_key > KEY_VERSIONS.of(self.versions)
+
+    def periods(self, all_time: bool = False) -> DataFrame:
+        """``_key``, ``_since``, ``_until`` and the version, for a timeline without long keys.
+
+        There are fewer than two periods per version. ``all_time`` adds one before and one after them.
+        """
+        return _flatten(self.versions, all_time).withColumnRenamed("version", self.entity.name)
+
+    def extend(self, periods: DataFrame, link: str) -> DataFrame:
+        """Split another entity's ``periods`` wherever the key that ``link`` names changes, and add its version."""
+        linked = self.periods(all_time=True).toDF("_linked", "_from", "_to", self.entity.name)
+        return (
+            periods.join(linked, F.expr(f"{link} = _linked AND _from < _until AND _since < _to"), "left")
+            .withColumns({"_since": F.greatest("_since", "_from"), "_until": F.least("_until", "_to")})
+            .drop("_linked", "_from", "_to")
+        )
 
-def measure_histories(versions: Mapping[Entity, DataFrame]) -> dict[Entity, HistorySize]:
-    """The sizes of several histories, from one pass over their keys."""
+    @cached_property
+    def turns(self) -> DataFrame:
+        """Each ``key`` with every moment ``since`` which another ``version``, or none, may be in force."""
+        if not self.has_long_keys:
+            return _turns_of_short_keys(self.versions)
+        lengths = self.versions.groupBy("key").count()
+        long_keys = materialize(lengths.where(F.col("count") > KEY_VERSIONS.of(lengths)))
+        short, long = (self.versions.join(long_keys, "key", how) for how in ("left_anti", "left_semi"))
+        return materialize(_turns_of_short_keys(short).union(_turns_of_long_keys(long)))
+
+    def attach(self, transactions: DataFrame, key: str, profile: Profile) -> DataFrame:
+        """Add the version of ``key`` in force at each row's ``trans_date``."""
+        known = Lookup(self.periods(), "_key", 2 * self.version_count)
+        if known.is_small and not self.has_long_keys:
+            return join_periods(transactions, key, known, profile)
+
+        turns = self.turns.selectExpr("key AS _key", "since AS trans_date", "struct(since, version) AS _turn")
+        asked = transactions.selectExpr("*", f"{key} AS _key", "true AS _asked")
+        merged = materialize(asked).unionByName(turns, allowMissingColumns=True)
+        order = KeyOrder(("_key",), ("trans_date", "_asked", "tran_id"), ("trans_date", "tran_id"), nulls_last=False)
+        return (
+            with_greatest_before(merged, order, "_last_turn", F.col("_turn"), merged.count())
+            .where("_asked")
+            .select(*transactions.columns, F.col("_last_turn.version").alias(self.entity.name))
+        )
+
+
+def timelines(histories: Mapping[Entity, DataFrame]) -> dict[Entity, Timeline]:
+    """The timelines of several histories, measured in one pass over their keys."""
+    versions = {entity: covering_versions(history, entity) for entity, history in histories.items()}
     keys = union_all(rows.selectExpr(f"'{entity.name}' AS entity", "key") for entity, rows in versions.items())
     totals = keys.groupBy("entity", "key").count().groupBy("entity").agg(F.sum("count"), F.max("count"))
-    sizes = {name: HistorySize(count, longest) for name, count, longest in totals.collect()}
-    return {entity: sizes.get(entity.name, HistorySize()) for entity in versions}
+    sizes = {name: size for name, *size in totals.collect()}
+    return {entity: Timeline(entity, rows, *sizes.get(entity.name, ())) for entity, rows in versions.items()}
 
 
-def periods(versions: DataFrame, name: str, all_time: bool = False) -> DataFrame:
-    """Flatten each key into periods: ``_key``, ``_since``, ``_until`` and, as ``name``, the version in force.
+def join_periods(transactions: DataFrame, key: str, periods: Lookup, profile: Profile) -> DataFrame:
+    """Add to each row the further columns of the one period of its ``key`` that holds its ``trans_date``."""
+    joined = profile.join(transactions, key, periods, also=F.expr("_since <= trans_date AND trans_date < _until"))
+    return joined.drop("_key", "_since", "_until")
 
-    The version is null in a gap. With ``all_time``, the times before the first version and after the last are
-    gaps too; without it, there are fewer than two periods per version. No key may have more versions than
-    ``KEY_VERSIONS``.
-    """
-    bounds = "concat(held.since, held.until" + (f", {_ENDS_OF_TIME})" if all_time else ")")
+
+def _flatten(versions: DataFrame, all_time: bool) -> DataFrame:
+    """The periods between a key's bounds. The keys are measured first: none has more than ``KEY_VERSIONS``."""
+    bounds = "concat(held.since, held.until" + (f", array({_DAWN}, {_DUSK}))" if all_time else ")")
     return (
         versions.repartition("key")
         .groupBy("key")
@@ -82,76 +136,21 @@ def periods(versions: DataFrame, name: str, all_time: bool = False) -> DataFrame
             "key AS _key",
             "_since",
             "turns[turn + 1] AS _until",
-            f"array_max(filter(held, v -> v.since <= _since AND _since < v.until)) AS {name}",
+            "array_max(filter(held, v -> v.since <= _since AND _since < v.until)) AS version",
         )
     )
 
 
-def follow(source: DataFrame, link: str, target: DataFrame) -> DataFrame:
-    """Split the ``source`` periods wherever the key that ``link`` names changes, and add its version.
-
-    The ``target`` periods must span all time, so that no part of a source period is lost.
-    """
-    linked = target.withColumnsRenamed({"_key": "_linked", "_since": "_from", "_until": "_to"})
-    return (
-        source.join(linked, F.expr(f"{link} = _linked AND _from < _until AND _since < _to"), "left")
-        .withColumns({"_since": F.greatest("_since", "_from"), "_until": F.least("_until", "_to")})
-        .drop("_linked", "_from", "_to")
-    )
-
-
-def join_periods(rows: DataFrame, key: str, known: Lookup, profile: Profile) -> DataFrame:
-    """Add to each row the versions of the one ``known`` period of its ``key`` that holds its ``trans_date``."""
-    joined = profile.join(rows, key, known, also=F.expr("_since <= trans_date AND trans_date < _until"))
-    return joined.drop("_key", "_since", "_until")
-
-
-def with_version(
-    rows: DataFrame, key: str, versions: DataFrame, name: str, size: HistorySize, profile: Profile
-) -> DataFrame:
-    """Add the version of ``key`` in force at ``trans_date`` as the struct ``name``, null if there is none."""
-    short, long = _by_length(versions, size)
-    known = Lookup(periods(short, name), "_key", 2 * size.versions)
-    if long is None and known.is_small:
-        return join_periods(rows, key, known, profile)
-
-    rows = materialize(rows.withColumn("key", F.col(key)))
-    joined = join_periods(rows, "key", known, profile_of(rows))
-    if long is None:
-        return joined.drop("key")
-    asked = rows.selectExpr("key", "trans_date AS at").join(long.select("key").distinct(), "key", "left_semi")
-    return (
-        joined.join(_search_tree(long, asked).toDF("key", "trans_date", "_found"), ["key", "trans_date"], "left")
-        .withColumn(name, F.coalesce(name, "_found"))
-        .drop("key", "_found")
-    )
-
-
-def turns(versions: DataFrame, size: HistorySize) -> DataFrame:
-    """Each moment ``since`` which a ``key`` may have another version in force, with that ``version`` or null."""
-    short, long = _by_length(versions, size)
-    flattened = periods(short, "version", all_time=True).selectExpr("_key AS key", "_since AS since", "version")
-    if long is None:
-        return flattened
-    asked = long.selectExpr("key", "explode(array(version.since, version.until)) AS at").distinct()
-    return flattened.union(asked.join(_search_tree(long, asked), ["key", "at"], "left"))
-
-
-def _by_length(versions: DataFrame, size: HistorySize) -> tuple[DataFrame, DataFrame | None]:
-    """The versions of the keys that can be flattened, and those of the others if there are any."""
-    limit = KEY_VERSIONS.of(versions)
-    if size.longest <= limit:
-        return versions, None
-    long_keys = materialize(versions.groupBy("key").count().where(F.col("count") > limit))
-    return versions.join(long_keys, "key", "left_anti"), versions.join(long_keys, "key", "left_semi")
+def _turns_of_short_keys(versions: DataFrame) -> DataFrame:
+    periods = _flatten(versions, all_time=True).where(f"_since > {_DAWN}")
+    return periods.selectExpr("_key AS key", "_since AS since", "version")
 
 
-def _search_tree(versions: DataFrame, asked: DataFrame) -> DataFrame:
-    """The version in force for each asked ``key`` and moment ``at``, by equi-joins and aggregates alone.
+def _turns_of_long_keys(versions: DataFrame) -> DataFrame:
+    """The same from a segment tree, which takes only equi-joins and aggregates, and never gathers a key.
 
     Level n of the tree cuts time into cells of 2**n microseconds. A version is the union of at most two cells
-    per level, a cell keeps only its greatest version, and a moment lies in one cell per level. So the work is
-    linear in versions and moments, and spreads over the cluster however many of them one key has.
+    per level, a cell keeps only its greatest version, and a moment lies in one cell per level.
     """
     first_whole_cell, cell_after = F.expr("shiftright(low - 1, level) + 1"), F.expr("shiftright(high, level)")
     cells = (
@@ -165,10 +164,12 @@ def _search_tree(versions: DataFrame, asked: DataFrame) -> DataFrame:
         .groupBy("key", "level", "cell")
         .agg(F.max("version").alias("version"))
     )
-    paths = (
-        asked.distinct()
-        .withColumn("tick", microseconds(F.col("at")))
+    moments = versions.selectExpr("key", "explode(array(version.since, version.until)) AS since").distinct()
+    found = (
+        moments.withColumn("tick", microseconds(F.col("since")))
         .selectExpr("*", _TREE_LEVELS)
-        .selectExpr("key", "at", "level", "shiftright(tick, level) AS cell")
+        .selectExpr("key", "since", "level", "shiftright(tick, level) AS cell")
+        .join(cells, ["key", "level", "cell"])
     )
-    return paths.join(cells, ["key", "level", "cell"]).groupBy("key", "at").agg(F.max("version"))
+    candidates = found.unionByName(moments, allowMissingColumns=True)
+    return candidates.groupBy("key", "since").agg(F.max("version").alias("version"))

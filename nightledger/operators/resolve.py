@@ -6,10 +6,9 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from nightledger.functions.text import card_number
-from nightledger.limits import KEY_VERSIONS
 from nightledger.model import ACCOUNTS, CARDS, CLIENTS, TERMINALS, Entity
-from nightledger.operators import point_in_time
 from nightledger.operators.blacklist import with_blacklisted
+from nightledger.operators.point_in_time import join_periods, timelines
 from nightledger.operators.skew import Lookup, Profile
 from nightledger.runtime import run_together
 
@@ -35,18 +34,13 @@ class Resolver:
 
     For many transactions, or for ``repeated_use``, cards, accounts and clients are chained among themselves
     and stored, so that the transactions take part in one join for all three. Otherwise, and if some key's
-    history is too long to flatten, the histories are looked up one after the other.
+    history is very long, the histories are looked up one after the other.
     """
 
     def __init__(
         self, histories: Mapping[Entity, DataFrame], blacklist: DataFrame | None = None, repeated_use: bool = False
     ):
-        self._versions = {
-            entity: point_in_time.covering_versions(histories[entity], entity)
-            for entity in _LINKS
-            if entity in histories
-        }
-        self._sizes = point_in_time.measure_histories(self._versions)
+        self._timelines = timelines({entity: histories[entity] for entity in _LINKS if entity in histories})
         self._blacklist = blacklist
         self._repeated_use = repeated_use
 
@@ -56,34 +50,32 @@ class Resolver:
         ``profile`` is that of the stored table from which they come.
         """
         rows = transactions.withColumn("card_number", card_number())
-        wanted = [entity for entity in self._versions if with_terminal or entity is not TERMINALS]
-        can_flatten = max(size.longest for size in self._sizes.values()) <= KEY_VERSIONS.of(rows)
-        if can_flatten and (self._repeated_use or profile.is_large):
-            for entity, known in self._stored_periods.items():
+        wanted = [entity for entity in self._timelines if with_terminal or entity is not TERMINALS]
+        can_chain = not any(timeline.has_long_keys for timeline in self._timelines.values())
+        if can_chain and (self._repeated_use or profile.is_large):
+            for entity, periods in self._stored_chains.items():
                 if entity in wanted:
-                    rows = point_in_time.join_periods(rows, _LINKS[entity], known, profile)
+                    rows = join_periods(rows, _LINKS[entity], periods, profile)
             return rows if self._blacklist is None else rows.fillna(False, "blacklisted")
 
         for entity in wanted:
-            versions, size = self._versions[entity], self._sizes[entity]
-            rows = point_in_time.with_version(rows, _LINKS[entity], versions, entity.name, size, profile)
+            rows = self._timelines[entity].attach(rows, _LINKS[entity], profile)
         return self._unpacked(rows, wanted)
 
     @cached_property
-    def _stored_periods(self) -> dict[Entity, Lookup]:
+    def _stored_chains(self) -> dict[Entity, Lookup]:
         """The periods of the terminals and of the card holders, by the first entity of their chain."""
-        chains = [[entity for entity in chain if entity in self._versions] for chain in _CHAINS]
+        chains = [[entity for entity in chain if entity in self._timelines] for chain in _CHAINS]
         stores = {chain[0]: partial(self._store_chain, chain) for chain in chains if chain}
-        spark = next(iter(self._versions.values())).sparkSession
+        spark = next(iter(self._timelines.values())).versions.sparkSession
         return dict(zip(stores, run_together(spark, *stores.values()), strict=True))
 
     def _store_chain(self, chain: list[Entity]) -> Lookup:
         """Per key of the first entity, the periods in which all versions along the ``chain`` stay the same."""
-        known = point_in_time.periods(self._versions[chain[0]], chain[0].name)
+        periods = self._timelines[chain[0]].periods()
         for entity in chain[1:]:
-            target = point_in_time.periods(self._versions[entity], entity.name, all_time=True)
-            known = point_in_time.follow(known, _LINKS[entity], target)
-        return Lookup.stored(self._unpacked(known, chain), "_key")
+            periods = self._timelines[entity].extend(periods, _LINKS[entity])
+        return Lookup.stored(self._unpacked(periods, chain), "_key")
 
     def _unpacked(self, rows: DataFrame, entities: list[Entity]) -> DataFrame:
         columns = [column for entity in entities for column in _COLUMNS[entity]]

@@ -12,7 +12,7 @@ from nightledger.operators.skew import Lookup, Profile
 from tests.comparing import bag
 from tests.support import session_with, table
 
-ROW_COUNT = 40_000
+ROW_COUNT = 30_000
 ORDER = KeyOrder(keys=("key",), columns=("time", "id"), sample_by=("id",))
 
 
@@ -60,10 +60,10 @@ def test_offsets_across_slices(skewed, rows):
 
 
 def test_running_maximum_across_slices(skewed, rows):
-    result = with_greatest_before(skewed.dropna(subset="key"), ORDER, "record", F.col("value"), ROW_COUNT)
+    result = with_greatest_before(skewed, ORDER, "record", F.col("value"), ROW_COUNT)
     expected = [
         (*row, record)
-        for group in in_order([row for row in rows if row[0]])
+        for group in in_order(rows)
         for row, record in zip(group, [None, *accumulate((row[3] for row in group), max)], strict=False)
     ]
     assert bag(collect_evenly_spread(result)) == bag(expected)

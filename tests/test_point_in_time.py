@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from nightledger.analytics.histories import repair
-from nightledger.limits import KEY_VERSIONS
+from nightledger.limits import KEY_VERSIONS, TASK_ROWS
 from nightledger.model import TERMINALS
 from nightledger.operators.resolve import Resolver
 from nightledger.operators.transactions import profile_of
@@ -43,7 +43,7 @@ def in_force(history) -> dict[tuple, tuple | None]:
 
 @pytest.fixture(params=[10_000, 128, 0], ids=["flattened", "mixed", "segment tree"])
 def session(spark, request):
-    return session_with(spark, {KEY_VERSIONS.setting: request.param})
+    return session_with(spark, {KEY_VERSIONS.setting: request.param, TASK_ROWS.setting: 100})
 
 
 def test_lookups(session, history, in_force):
