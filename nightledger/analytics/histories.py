@@ -11,8 +11,8 @@ from nightledger.functions.times import DAY, moment, time_text
 from nightledger.functions.versions import covered_until, covers_something, is_live, is_open, is_present, open_end
 from nightledger.model import ACCOUNTS, CARDS, CLIENTS, Entity
 from nightledger.operators import point_in_time
-from nightledger.operators.blacklist import with_blacklisted
 from nightledger.operators.ordered import KeyOrder, with_greatest_before, with_offsets
+from nightledger.operators.skew import join_evenly
 from nightledger.runtime import one_row, union_all
 
 _DAYS_PER_WORD = 60
@@ -104,14 +104,13 @@ def card_holders(histories: Mapping[Entity, DataFrame], at: datetime) -> DataFra
     cards, accounts, clients = (
         point_in_time.in_force_at(histories[entity], entity, moment(at)) for entity in (CARDS, ACCOUNTS, CLIENTS)
     )
-    return (
-        cards.toDF("card_number", "card")
-        .join(accounts.toDF("account_num", "account"), F.expr("card.account_num = account_num"), "left")
-        .join(clients.toDF("client_id", "client"), F.expr("account.client = client_id"), "left")
-        .selectExpr(
-            "card_number", "card.since AS card_since", "account_num", "account.valid_to",
-            "client_id", "client.last_name", "client.passport_num", "client.phone",
-        )
+    card_count = histories[CARDS].count()
+    held = cards.selectExpr("key AS card_number", "version.since AS card_since", "version.account_num AS key")
+    held = join_evenly(held, accounts, "key", row_count=card_count).selectExpr(
+        "card_number", "card_since", "version.account_num", "version.valid_to", "version.client AS key"
+    )
+    return join_evenly(held, clients, "key", row_count=card_count).selectExpr(
+        "* EXCEPT (key, version)", "version.client_id", "version.last_name", "version.passport_num", "version.phone"
     )
 
 
@@ -179,14 +178,17 @@ def compare_loads(classic: DataFrame, corrected: DataFrame, source: DataFrame, e
 
 def shared_passports(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The passports that several clients have held at any time. One blacklist entry hits them all."""
-    shared = (
+    identity = F.struct("last_name", "first_name", "patronymic", "date_of_birth")
+    listed = blacklist.selectExpr("passport_num", "true AS blacklisted").distinct()
+    return (
         clients.where("passport_num IS NOT NULL")
         .groupBy("passport_num")
         .agg(
             F.count_distinct("client_id").alias("clients"),
             F.count_distinct(F.when(is_live(), F.col("client_id"))).alias("live_clients"),
-            F.count_distinct(F.struct("last_name", "first_name", "patronymic", "date_of_birth")).alias("identities"),
+            F.count_distinct(identity).alias("identities"),
         )
         .where("clients > 1")
+        .join(listed, "passport_num", "left")
+        .fillna(False, "blacklisted")
     )
-    return with_blacklisted(shared, blacklist).drop("listed_at")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.text import card_number
 from nightledger.operators import graph
 from nightledger.operators.blacklist import with_blacklisted
-from nightledger.operators.skew import Lookup, Profile
+from nightledger.operators.skew import Lookup, Profile, join_evenly
 from nightledger.runtime import materialize
 
 RISK_DAMPING = 0.85
@@ -17,28 +17,25 @@ def linked_groups(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Each client with the group that shared passports and phones tie them into, directly or through others."""
     stars = graph.shared_hubs(_contacts(clients)).select("node", "first_member")
     components = graph.connected_components(stars).toDF("client_id", "component")
-    members = Profile.stored(
-        with_blacklisted(clients, blacklist)
+    members = materialize(
+        with_blacklisted(clients.select("client_id", "passport_num"), blacklist)
         .groupBy("client_id")
         .agg(F.bool_or("blacklisted").alias("blacklisted"))
         .join(components, "client_id", "left")
-        .withColumn("component", F.coalesce("component", "client_id")),
-        spread_by=["client_id"],
+        .withColumn("component", F.coalesce("component", "client_id"))
     )
-    groups = members.table.groupBy(F.col("component").alias("_component")).agg(
+    groups = members.groupBy("component").agg(
         F.min("client_id").alias("group_id"),
         F.count("*").alias("group_size"),
         F.count_if("blacklisted").alias("blacklisted_members"),
     )
-    grouped = members.join(members.table, "component", Lookup(groups, "_component", members.row_count))
-    return grouped.select("client_id", "group_id", "group_size", "blacklisted_members")
+    return join_evenly(members, groups, "component").drop("component", "blacklisted")
 
 
 def blacklist_distance(clients: DataFrame, accounts: DataFrame, blacklist: DataFrame) -> DataFrame:
     """How many shared passports, phones or accounts separate a client from the holder of a blacklisted passport."""
-    owners = accounts.selectExpr("client AS node", "'account:' || account_num AS hub").join(
-        clients.selectExpr("client_id AS node").distinct(), "node", "left_semi"
-    )
+    named = accounts.selectExpr("client AS node", "'account:' || account_num AS hub")
+    owners = join_evenly(named, clients.selectExpr("client_id AS node").distinct(), "node", "left_semi")
     memberships = _contacts(clients).union(owners)
     sources = with_blacklisted(clients, blacklist).where("blacklisted").select("client_id")
     return graph.nearest_sources(memberships, sources).toDF("client_id", "hops", "nearest_source")

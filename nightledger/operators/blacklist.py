@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import parse_time
-from nightledger.operators.skew import Lookup, Profile
+from nightledger.operators.skew import join_evenly
 
 
 def is_malformed() -> Column:
@@ -28,17 +28,10 @@ def reject_blacklist(landed: DataFrame) -> DataFrame:
     return landed.where(is_malformed()).selectExpr("file_name", "entry_dt", "passport", "'time' AS reason")
 
 
-def with_blacklisted(rows: DataFrame, entries: DataFrame, profile: Profile | None = None) -> DataFrame:
-    """Add whether any entry has the row's passport ``blacklisted``, and the earliest time it was ``listed_at``.
-
-    For rows that are transactions, give their ``profile``, so that a hot passport is split.
-    """
-    listed = entries.groupBy(F.expr("passport_num AS _listed")).agg(F.expr("min(entry_dt) AS listed_at"))
-    if profile is not None and profile.is_large:
-        joined = profile.join(rows, "passport_num", Lookup.stored(listed, "_listed"))
-    else:
-        joined = rows.join(listed, F.expr("passport_num = _listed"), "left")
-    return joined.selectExpr("* EXCEPT (_listed)", "_listed IS NOT NULL AS blacklisted")
+def with_blacklisted(rows: DataFrame, entries: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Add whether any entry has the row's passport ``blacklisted``, and the earliest time it was ``listed_at``."""
+    listed = entries.groupBy("passport_num").agg(F.expr("min(entry_dt) AS listed_at"), F.expr("true AS blacklisted"))
+    return join_evenly(rows, listed, "passport_num", row_count=row_count).fillna(False, "blacklisted")
 
 
 def unseen_listings(entries: DataFrame, seen: DataFrame) -> DataFrame:

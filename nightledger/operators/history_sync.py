@@ -14,6 +14,7 @@ from nightledger.functions.times import DAY, moment
 from nightledger.functions.versions import bounds, is_live, is_open, is_present, open_end
 from nightledger.model import DELETED, PRESENT, TERMINALS, Entity
 from nightledger.operators import terminal_lists
+from nightledger.operators.skew import join_evenly
 
 
 def sync_increment(
@@ -30,7 +31,7 @@ def sync_increment(
         .groupBy(entity.key)
         .agg(F.expr("max(change.change_dt) AS replaced_at"), F.expr("true AS in_source"))
     )
-    old = history.join(fates, entity.key, "left").withColumn(
+    old = join_evenly(history, fates, entity.key).withColumn(
         "gone_at", F.when(F.isnull("in_source"), moment(business_date))
     )
     new = changes.groupBy(entity.key).agg(F.max("change").alias("change")).select(entity.key, "change.*")
@@ -71,7 +72,7 @@ def sync_terminal_lists(history: DataFrame, listings: DataFrame, nights: Sequenc
     )
 
     fates = turns.where("file_dt IS NULL").select("terminal_id", "gone_at", "replaced_at")
-    old = history.join(fates, "terminal_id", "left")
+    old = join_evenly(history, fates, "terminal_id")
     new = _as_live(turns.where("file_dt IS NOT NULL AND listed IS NOT NULL").select("*", "listed.*"), "turned_at")
     return _retire(old.union(new.select(*old.columns)), TERMINALS)
 

@@ -72,11 +72,12 @@ class Timeline:
         """
         return _flatten(self.versions, all_time).withColumnRenamed("version", self.entity.name)
 
-    def extend(self, periods: DataFrame, link: str) -> DataFrame:
+    def extend(self, periods: DataFrame, link: str, row_count: int) -> DataFrame:
         """Split another entity's ``periods`` wherever the key that ``link`` names changes, and add its version."""
         linked = self.periods(all_time=True).toDF("_linked", "_from", "_to", self.entity.name)
         return (
-            periods.join(linked, F.expr(f"{link} = _linked AND _from < _until AND _since < _to"), "left")
+            Profile(periods, spread_by=["_key"], row_count=row_count)
+            .join(periods, link, Lookup(linked, "_linked"), also=F.expr("_from < _until AND _since < _to"))
             .withColumns({"_since": F.greatest("_since", "_from"), "_until": F.least("_until", "_to")})
             .drop("_linked", "_from", "_to")
         )

@@ -60,7 +60,7 @@ class Resolver:
 
         for entity in wanted:
             rows = self._timelines[entity].attach(rows, _LINKS[entity], profile)
-        return self._unpacked(rows, wanted)
+        return self._unpacked(rows, wanted, profile.row_count)
 
     @cached_property
     def _stored_chains(self) -> dict[Entity, Lookup]:
@@ -72,12 +72,16 @@ class Resolver:
 
     def _store_chain(self, chain: list[Entity]) -> Lookup:
         """Per key of the first entity, the periods in which all versions along the ``chain`` stay the same."""
-        periods = self._timelines[chain[0]].periods()
+        first = self._timelines[chain[0]]
+        periods = first.periods()
         for entity in chain[1:]:
-            periods = self._timelines[entity].extend(periods, _LINKS[entity])
-        return Lookup.stored(self._unpacked(periods, chain), "_key")
+            periods = self._timelines[entity].extend(periods, _LINKS[entity], first.version_count)
+        return Lookup.stored(self._unpacked(periods, chain, first.version_count), "_key")
 
-    def _unpacked(self, rows: DataFrame, entities: list[Entity]) -> DataFrame:
+    def _unpacked(self, rows: DataFrame, entities: list[Entity], row_count: int) -> DataFrame:
+        """Replace the structs of ``entities`` with their columns, and look the client's passport up."""
         columns = [column for entity in entities for column in _COLUMNS[entity]]
         flat = rows.selectExpr("*", *columns).drop(*[entity.name for entity in entities])
-        return flat if self._blacklist is None or CLIENTS not in entities else with_blacklisted(flat, self._blacklist)
+        if self._blacklist is None or CLIENTS not in entities:
+            return flat
+        return with_blacklisted(flat, self._blacklist, row_count)

@@ -1,13 +1,12 @@
 """Finding the hot keys of a table, and joining on them without sending each to a single task.
 
-Adaptive execution splits a skewed join too, but only if it is switched on, the partition is many times the
-median, and the stage's plan allows it. The joins that every transaction passes through don't rely on that.
+Adaptive execution splits a skewed join too, but only if the partition is many times the median, and never if
+the other side was just aggregated by the same key, as most lookups here are. So these joins don't rely on it.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -31,11 +30,11 @@ def slice_size(rows: DataFrame, row_count: int) -> int | None:
 
 @dataclass(frozen=True)
 class Lookup:
-    """The smaller side of a join, with its ``key`` and a number of rows that it is known not to exceed."""
+    """The side of a join that is looked up, with its ``key`` and, if known, a bound on its number of rows."""
 
     rows: DataFrame
     key: str
-    max_rows: int
+    max_rows: int | None = None
 
     @classmethod
     def stored(cls, rows: DataFrame, key: str) -> "Lookup":
@@ -45,19 +44,21 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        """Whether it may be broadcast."""
-        return self.max_rows <= BROADCAST_ROWS.of(self.rows)
+        """Whether it is known to be small enough to broadcast."""
+        return self.max_rows is not None and self.max_rows <= BROADCAST_ROWS.of(self.rows)
 
 
 class Profile:
-    """The size and the hot keys of a stored table, each measured when it is first needed.
+    """The size and the hot keys of a ``table``, each measured when it is first needed.
 
     A profile also stands for the rows derived from its table, which may be expensive to measure themselves.
+    An approximate ``row_count`` saves the count.
     """
 
-    def __init__(self, table: DataFrame, spread_by: Sequence[str]):
+    def __init__(self, table: DataFrame, spread_by: Sequence[str], row_count: int | None = None):
         self.table = table
         self._spread_by = spread_by
+        self._row_count = row_count
         self._hot_keys: dict[str, dict[Any, int]] = {}
 
     @classmethod
@@ -65,9 +66,11 @@ class Profile:
         """Compute ``rows`` once, as the ``table`` of a profile."""
         return cls(materialize(rows), spread_by)
 
-    @cached_property
+    @property
     def row_count(self) -> int:
-        return self.table.count()
+        if self._row_count is None:
+            self._row_count = self.table.count()
+        return self._row_count
 
     @property
     def is_large(self) -> bool:
@@ -82,9 +85,10 @@ class Profile:
         size = slice_size(self.table, self.row_count)
         if size and key not in self._hot_keys:
             per_slice = min(size, SAMPLES_PER_SLICE)
-            counts = self.table.select(key).sample(per_slice / size, seed=0).dropna().groupBy(key).count()
-            hot = sorted(counts.where(F.col("count") > per_slice).collect(), key=lambda row: -row["count"])
-            self._hot_keys[key] = {value: math.ceil(count / per_slice) for value, count in hot}
+            sample = self.table.select(F.col(key).alias("value")).sample(per_slice / size, seed=0).dropna()
+            hot = sample.groupBy("value").count().where(F.col("count") > per_slice).collect()
+            hottest_first = sorted(hot, key=lambda row: -row["count"])
+            self._hot_keys[key] = {value: math.ceil(count / per_slice) for value, count in hottest_first}
         return self._hot_keys.get(key, {})
 
     def join(
@@ -100,11 +104,25 @@ class Profile:
         matches = equal_keys if also is None else equal_keys & also
         if lookup.is_small:
             return rows.join(F.broadcast(lookup.rows), matches, how)
+        if not self.is_large:
+            return rows.join(lookup.rows, matches, how)
 
         hot, spread = self.hot_keys(key), F.hash(*self._spread_by)
-        salted = rows.withColumn("_salt", F.when(F.isnull(key), spread).otherwise(F.pmod(spread, _slices(key, hot))))
+        salt = F.when(F.isnull(key), spread).otherwise(F.pmod(spread, _slices(key, hot)))
         repeated = lookup.rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), _slices(lookup.key, hot) - 1)))
-        return salted.join(repeated, matches & F.expr("_salt = _copy"), how).drop("_salt", "_copy")
+        joined = rows.withColumn("_salt", salt).join(repeated, matches & F.expr("_salt = _copy"), how)
+        return joined.drop("_salt", "_copy")
+
+
+def join_evenly(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", row_count: int | None = None
+) -> DataFrame:
+    """``rows.join(table, key, how)``, with the hot and the null keys of ``rows`` spread over many tasks.
+
+    Give an approximate ``row_count`` if ``rows`` are expensive to count.
+    """
+    lookup = Lookup(table.withColumnRenamed(key, "_joined"), "_joined")
+    return Profile(rows, rows.columns, row_count).join(rows, key, lookup, how).drop("_joined")
 
 
 def _slices(key: str, hot: dict[Any, int]) -> Column:

@@ -41,7 +41,7 @@ def report_night(
 
         known = batch.read(RESOLVED_TABLE)
         profile = profile_of(known)
-        screened = with_blacklisted(known, blacklist.where(F.col("batch_dt") <= night), profile)
+        screened = with_blacklisted(known, blacklist.where(F.col("batch_dt") <= night), profile.row_count)
         neighboured = _neighboured(known, None if is_first_night else new, profile.row_count)
         hits = _first_rules(
             screened.withColumn("rule", rules.document_rule(moment(night))),

@@ -12,9 +12,9 @@ from nightledger.operators.blacklist import parse_blacklist
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.ordered import KeyOrder, Offsets, with_offsets
 from nightledger.operators.resolve import Resolver
-from nightledger.operators.skew import Lookup, Profile
+from nightledger.operators.skew import join_evenly
 from nightledger.operators.transactions import TIME_ORDER, parse_transactions, profile_of
-from nightledger.runtime import materialize, run_together
+from nightledger.runtime import materialize, run_together, union_all
 from nightledger.sources.warehouse import Batch, Days, Warehouse
 from nightledger.streaming.runner import run_available
 
@@ -116,18 +116,14 @@ def blacklist_matches(landed: DataFrame, blacklist: DataFrame, warehouse: Wareho
             lambda: batch.append("passport_uses", uses.distinct().subtract(old_uses)),
             lambda: batch.append("passport_entries", entries.distinct().subtract(old_entries)),
         )
-        matches = _matches(new_uses, old_entries.union(new_entries)).union(_matches(old_uses, new_entries))
+        pairs = ((new_uses, old_entries.union(new_entries)), (old_uses, new_entries))
+        matches = union_all(join_evenly(*pair, "passport_num", "inner") for pair in pairs)
         batch.append("blacklist_matches", matches.selectExpr("*", "(entry_dt <= trans_date) IS TRUE AS listed_before"))
 
     run_available(landed.unionByName(blacklist, allowMissingColumns=True), warehouse, "blacklist_matches", step)
     return warehouse.read("blacklist_matches", _MATCHES)
 
 
-def _matches(uses: DataFrame, entries: DataFrame) -> DataFrame:
-    listed = Lookup(entries.withColumnRenamed("passport_num", "_listed"), "_listed", entries.count())
-    return Profile(uses, spread_by=["tran_id"]).join(uses, "passport_num", listed, "inner").drop("_listed")
-
-
 def _watch_sequences(
     landed: DataFrame,
     warehouse: Warehouse,

@@ -36,7 +36,7 @@ def large_plans(spark: SparkSession) -> SparkSession:
     return session_with(
         spark,
         {
-            TASK_ROWS.setting: 40,
+            TASK_ROWS.setting: 10,
             BROADCAST_ROWS.setting: 0,
             SEARCH_HOPS.setting: 2,
             "spark.sql.autoBroadcastJoinThreshold": -1,
