@@ -4,7 +4,8 @@ A file is recognised by its name, such as ``transactions_27022024.csv``. One who
 can be put into the subfolder of that kind, as ``transactions/file_name=<its percent-encoded name>``.
 
 Values may hold line breaks, so one physical file is read by one task. A large delivery should therefore land
-as a folder of that name with many parts in it, which counts as one file everywhere.
+as a folder of that name with many parts in it, which counts as one file everywhere, or be read with
+``split_transactions``.
 """
 
 import re
@@ -65,7 +66,8 @@ class Feed:
         return rf"{self.prefix}_(\d\d)(\d\d)(?!0000)(\d{{4}})\.{self.suffix}"
 
     def name_for(self, day: date) -> str:
-        return f"{self.prefix}_{day.day:02}{day.month:02}{day.year:04}.csv"
+        """The usual name of the file for a night."""
+        return f"{self.prefix}_{day.day:02}{day.month:02}{day.year:04}.{self.suffix}"
 
     def date_of(self, name: str) -> date | None:
         """The real day DDMMYYYY in a file name of exactly the usual form, else None."""
@@ -111,13 +113,22 @@ class LandingZone:
     """A folder in which files land, and the folder on the same file system that consumed ones are moved to.
 
     With ``workbooks``, terminal lists and blacklists come as ``.xlsx`` files instead of their text exports.
+    ``split_transactions`` promises that no transaction holds a line break, so many tasks can read one file.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, archive_folder: str, workbooks: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        archive_folder: str,
+        workbooks: bool = False,
+        split_transactions: bool = False,
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.archive_folder = archive_folder.rstrip("/")
         self._workbook_feeds = (TERMINAL_FEED, BLACKLIST_FEED) if workbooks else ()
+        self._split_feeds = (TRANSACTION_FEED,) if split_transactions else ()
         self._files = Files(spark, folder)
 
     def files(self, feed: Feed) -> list[LandedFile]:
@@ -150,21 +161,26 @@ class LandingZone:
         if feed in self._workbook_feeds:
             cells = read_workbooks(self.spark, paths, feed.kind, feed.columns, times=["entry_dt"])
             return replace(feed, suffix="xlsx").normalize(materialize(cells))
-        return _named(self.spark.read.schema(feed.schema).options(**feed.options).csv(paths), feed)
+        return _named(self.spark.read.schema(feed.schema).options(**self._options(feed)).csv(paths), feed)
 
     def stream(self, feed: Feed) -> DataFrame:
         """The same rows of text files as a stream. No file is skipped for being old."""
         reader = self.spark.readStream.schema(feed.schema).options(
-            **feed.options, recursiveFileLookup="true", maxFileAge="36500d"
+            **self._options(feed), recursiveFileLookup="true", maxFileAge="36500d"
         )
         return _named(reader.csv(f"{literal_path(self.folder)}/{{{feed.pattern},{feed.kind}/{NAME_TAG}*}}"), feed)
 
     def archive(self, files: Iterable[LandedFile]) -> None:
         """Move files to the archive as ``<name>.backup``. A name that is taken gets a number before the suffix."""
         for file in files:
-            stem = f"{self.archive_folder}/{file.place}"
-            targets = (f"{stem}{f'.{copy}' if copy else ''}{ARCHIVE_SUFFIX}" for copy in count())
-            self._files.move(f"{self.folder}/{file.place}", next(t for t in targets if not self._files.exists(t)))
+            self._files.move(f"{self.folder}/{file.place}", self._free_path(f"{self.archive_folder}/{file.place}"))
+
+    def _free_path(self, stem: str) -> str:
+        paths = (f"{stem}.{copy}{ARCHIVE_SUFFIX}" if copy else stem + ARCHIVE_SUFFIX for copy in count())
+        return next(path for path in paths if not self._files.exists(path))
+
+    def _options(self, feed: Feed) -> dict[str, str]:
+        return feed.options | ({"multiLine": "false"} if feed in self._split_feeds else {})
 
 
 def file_dates(landed: DataFrame) -> list[date]:

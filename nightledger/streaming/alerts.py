@@ -18,6 +18,14 @@ from nightledger.runtime import materialize, run_together, union_all
 from nightledger.sources.warehouse import Batch, Days, Warehouse
 from nightledger.streaming.runner import run_available
 
+DOCUMENT_ALERTS_TABLE = "document_alerts"
+CITY_HOPS_TABLE = "city_hops"
+AMOUNT_PROBES_TABLE = "amount_probes"
+WINDOWS_TABLE = "reject_windows"
+MATCHES_TABLE = "blacklist_matches"
+USES_TABLE = "passport_uses"
+ENTRIES_TABLE = "passport_entries"
+
 _DOCUMENT_ALERTS = (
     "tran_id string, business_dt date, event_dt timestamp_ntz, rule int, client_id string, passport string, "
     "phone string"
@@ -45,22 +53,22 @@ def document_alerts(landed: DataFrame, warehouse: Warehouse, resolver: Resolver)
             .withColumnsRenamed({"batch_dt": "business_dt", "trans_date": "event_dt", "passport_num": "passport"})
             .select("tran_id", "business_dt", "event_dt", "rule", "client_id", "passport", "phone")
         )
-        batch.append("document_alerts", alerts)
+        batch.append(DOCUMENT_ALERTS_TABLE, alerts)
 
-    run_available(landed, warehouse, "document_alerts", step)
-    return warehouse.read("document_alerts", _DOCUMENT_ALERTS)
+    run_available(landed, warehouse, DOCUMENT_ALERTS_TABLE, step)
+    return warehouse.read(DOCUMENT_ALERTS_TABLE, _DOCUMENT_ALERTS)
 
 
 def city_hops(landed: DataFrame, warehouse: Warehouse, resolver: Resolver) -> DataFrame:
     """Keep the city hops of the stream so far. A late row between two others can make or undo one."""
-    _watch_sequences(landed, warehouse, resolver, "city_hops", rules.NEXT, rules.city_hops)
-    return warehouse.read("city_hops", _CITY_HOPS)
+    _watch_sequences(landed, warehouse, resolver, CITY_HOPS_TABLE, rules.NEXT, rules.city_hops)
+    return warehouse.read(CITY_HOPS_TABLE, _CITY_HOPS)
 
 
 def amount_probes(landed: DataFrame, warehouse: Warehouse, resolver: Resolver) -> DataFrame:
     """Keep the amount probes of the stream so far, whichever micro-batches their three tries come in."""
-    _watch_sequences(landed, warehouse, resolver, "amount_probes", rules.PREVIOUS, rules.amount_probes)
-    return warehouse.read("amount_probes", _AMOUNT_PROBES)
+    _watch_sequences(landed, warehouse, resolver, AMOUNT_PROBES_TABLE, rules.PREVIOUS, rules.amount_probes)
+    return warehouse.read(AMOUNT_PROBES_TABLE, _AMOUNT_PROBES)
 
 
 def reject_windows(landed: DataFrame, warehouse: Warehouse, min_rejects: int = 2) -> DataFrame:
@@ -84,7 +92,7 @@ def reject_windows(landed: DataFrame, warehouse: Warehouse, min_rejects: int = 2
         )
         days = _days_of(new, "window_start")
         summed = (
-            batch.read("reject_windows", _WINDOWS, days)
+            batch.read(WINDOWS_TABLE, _WINDOWS, days)
             .union(new)
             .groupBy("terminal", "window_start")
             .agg(
@@ -93,35 +101,36 @@ def reject_windows(landed: DataFrame, warehouse: Warehouse, min_rejects: int = 2
                 total("rejected_amt").alias("rejected_amt"),
             )
         )
-        batch.write_by_day("reject_windows", summed, "window_start", replacing=days)
+        batch.write_by_day(WINDOWS_TABLE, summed, "window_start", replacing=days)
 
-    run_available(landed, warehouse, "reject_windows", step)
-    return warehouse.read("reject_windows", _WINDOWS).where(F.col("rejects") >= min_rejects)
+    run_available(landed, warehouse, WINDOWS_TABLE, step)
+    return warehouse.read(WINDOWS_TABLE, _WINDOWS).where(F.col("rejects") >= min_rejects)
 
 
 def blacklist_matches(landed: DataFrame, blacklist: DataFrame, warehouse: Warehouse, resolver: Resolver) -> DataFrame:
     """Match transactions with the entries of a ``blacklist`` stream, whichever of the two arrives first.
 
-    Both sides are stored without repeats. New transactions meet all entries, and new entries meet the earlier
-    transactions, so each match is appended exactly once.
+    The streams run as one, in which the columns of the other side are null. Both sides are stored without
+    repeats. New transactions meet all entries, and new entries meet the earlier transactions, so each match is
+    appended exactly once.
     """
 
     def step(batch: Batch, rows: DataFrame) -> None:
         resolved = resolver.resolve(parse_transactions(rows.where("tran_id IS NOT NULL")), profile_of(rows))
         uses = resolved.where("passport_num IS NOT NULL").select("tran_id", "trans_date", "client_id", "passport_num")
         entries = parse_blacklist(rows.where("passport IS NOT NULL")).select("passport_num", "entry_dt")
-        old_uses, old_entries = batch.read("passport_uses", _USES), batch.read("passport_entries", entries.schema)
+        old_uses, old_entries = batch.read(USES_TABLE, _USES), batch.read(ENTRIES_TABLE, entries.schema)
         new_uses, new_entries = run_together(
             batch.spark,
-            lambda: batch.append("passport_uses", uses.distinct().subtract(old_uses)),
-            lambda: batch.append("passport_entries", entries.distinct().subtract(old_entries)),
+            lambda: batch.append(USES_TABLE, uses.distinct().subtract(old_uses)),
+            lambda: batch.append(ENTRIES_TABLE, entries.distinct().subtract(old_entries)),
         )
         pairs = ((new_uses, old_entries.union(new_entries)), (old_uses, new_entries))
         matches = union_all(join_evenly(*pair, "passport_num", "inner") for pair in pairs)
-        batch.append("blacklist_matches", matches.selectExpr("*", "(entry_dt <= trans_date) IS TRUE AS listed_before"))
+        batch.append(MATCHES_TABLE, matches.selectExpr("*", "(entry_dt <= trans_date) IS TRUE AS listed_before"))
 
-    run_available(landed.unionByName(blacklist, allowMissingColumns=True), warehouse, "blacklist_matches", step)
-    return warehouse.read("blacklist_matches", _MATCHES)
+    run_available(landed.unionByName(blacklist, allowMissingColumns=True), warehouse, MATCHES_TABLE, step)
+    return warehouse.read(MATCHES_TABLE, _MATCHES)
 
 
 def _watch_sequences(
@@ -138,7 +147,7 @@ def _watch_sequences(
 
     def step(batch: Batch, rows: DataFrame) -> None:
         resolved = resolver.resolve(parse_transactions(rows), profile_of(rows))
-        new = materialize(resolved.where("client_id IS NOT NULL").select(*columns))
+        new = materialize(resolved.where("client_id IS NOT NULL").select(*columns).distinct())
         spans = ChangedSpans(new)
         days = spans.days()
         seen = batch.read(f"{table}_seen", new.schema, days).union(new)

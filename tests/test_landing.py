@@ -11,7 +11,7 @@ from nightledger.analytics.quality import landing_inventory
 from nightledger.queries.snapshot import Snapshot
 from nightledger.sources.landing import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, LandingZone
 from tests.comparing import bag
-from tests.support import land, names_in
+from tests.support import land, names_in, session_with
 
 
 def test_files_are_found_by_name_and_ordered_by_calendar(zone):
@@ -40,6 +40,16 @@ def test_a_folder_of_parts_counts_as_one_file(zone):
     assert rows.collect() == [("passport_blacklist_27022024.csv", date(2024, 2, 27))] * 2
 
 
+def test_a_file_without_line_breaks_can_be_read_by_many_tasks(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 1_000})
+    zone = LandingZone(session, str(tmp_path), str(tmp_path / "archive"), split_transactions=True)
+    rows = [(str(number), "time", "1,5", "card", 'DÉPÔT; "a"', "SUCCESS", "north") for number in range(200)]
+    land(zone, TRANSACTION_FEED, "transactions_27022024.csv", rows)
+    landed = zone.read(TRANSACTION_FEED).select(*TRANSACTION_FEED.columns)
+    assert bag(landed) == bag(rows)
+    assert len(bag(landed.selectExpr("spark_partition_id()"))) > 5
+
+
 def test_the_inventory_lists_a_file_without_rows(zone):
     name = land(zone, TERMINAL_FEED, "terminals_27022024.csv", []).name
     assert landing_inventory(zone).collect() == [("terminals", name, date(2024, 2, 27), 0, 0, False, 1)]

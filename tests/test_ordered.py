@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nightledger.limits import BROADCAST_ROWS, TASK_ROWS
 from nightledger.operators.ordered import KeyOrder, with_greatest_before, with_offsets
 from nightledger.operators.skew import Lookup, Profile
+from nightledger.runtime import materialize
 from tests.comparing import bag
 from tests.support import session_with, table
 
@@ -18,9 +19,9 @@ ORDER = KeyOrder(keys=("key",), columns=("time", "id"), sample_by=("id",))
 
 @pytest.fixture(scope="module")
 def many_tasks(spark):
-    """Without adaptive execution, nothing but the operators can even out the 64 partitions."""
+    """Without adaptive execution, nothing but the operators can even out the 32 partitions."""
     settings = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
-    limits = {"spark.sql.shuffle.partitions": 64, TASK_ROWS.setting: 1_000, BROADCAST_ROWS.setting: 0}
+    limits = {"spark.sql.shuffle.partitions": 32, TASK_ROWS.setting: 1_000, BROADCAST_ROWS.setting: 0}
     return session_with(spark, settings | limits)
 
 
@@ -35,7 +36,7 @@ def rows() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def skewed(many_tasks, rows):
-    return table(many_tasks, "key string, time int, id int, value int", rows)
+    return materialize(table(many_tasks, "key string, time int, id int, value int", rows))
 
 
 def in_order(rows: list[tuple]) -> list[list[tuple]]:
