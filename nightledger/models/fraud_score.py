@@ -89,7 +89,7 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
     neutral = labelled.sparkSession.range(2, numPartitions=1).select("id", no_signal)
     examples = labelled.select("fraud_label", "features").union(neutral).persist()
     try:
-        return LogisticRegression(labelCol="fraud_label", regParam=1e-3, maxIter=50, tol=1e-4).fit(examples)
+        return LogisticRegression(labelCol="fraud_label", regParam=1e-3, maxIter=25, tol=1e-4).fit(examples)
     finally:
         examples.unpersist()
 

@@ -77,6 +77,10 @@ class Profile:
         """Whether one key could hold more rows than a task should get."""
         return self.row_count > TASK_ROWS.of(self.table)
 
+    def lookup(self, rows: DataFrame, key: str) -> Lookup:
+        """``rows`` to be joined to this table. For a large table it pays to store them, to learn their size."""
+        return Lookup.stored(rows, key) if self.is_large else Lookup(rows, key)
+
     def hot_keys(self, key: str) -> dict[Any, int]:
         """The values of ``key`` that fill more than one slice, hottest first, each with its number of slices.
 

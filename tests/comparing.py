@@ -29,13 +29,14 @@ def bag(rows: DataFrame | list) -> Counter:
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in listed)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path, may_be_empty: bool = False) -> None:
     """Same column names, types and rows. Only doubles may differ, by their last digits."""
     connection = connect(folder)
     described = [(name, str(kind)) for name, kind, *_ in connection.sql(f"DESCRIBE {sql}").fetchall()]
     assert [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes] == described
 
     actual, expected = result.collect(), connection.sql(sql).fetchall()
+    assert expected or may_be_empty, "The snapshot gives this query nothing to return."
     doubles = [place for place, (_, kind) in enumerate(result.dtypes) if kind == "double"]
 
     def exact(row: tuple) -> tuple:

@@ -52,7 +52,12 @@ def sample_snapshot() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_snapshot(tmp_path_factory.mktemp("awkward"), AwkwardBank(seed=1).tables())
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), AwkwardBank().tables())
+
+
+@pytest.fixture(scope="session")
+def empty_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture

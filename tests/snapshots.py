@@ -43,9 +43,10 @@ class AwkwardBank:
 
     There are few keys, few amounts and times on a coarse grid, so that ties, exact limits and overlaps are
     common. Every value that may be null sometimes is, rows repeat, and one card holds a third of the facts.
+    With the default seed, every rule is hit and every query returns rows.
     """
 
-    def __init__(self, seed: int):
+    def __init__(self, seed: int = 12):
         self._random = random.Random(seed)
 
     def tables(self) -> dict[str, list[tuple]]:
@@ -87,7 +88,7 @@ class AwkwardBank:
 
     def _client(self) -> tuple:
         names = self._pick("Иванов", ' О"Нил; ', "Ли\r\nСу"), self._pick("Ия", "Йо"), self._pick("", "Ильич", nulls=0.3)
-        passport, phone = self._pick(*(f"P{n}" for n in range(90))), self._pick("", *(f"+{n}" for n in range(120)))
+        passport, phone = self._pick(*(f"P{n}" for n in range(60))), self._pick("", *(f"+{n}" for n in range(200)))
         return *names, self._pick(datetime(1960, 5, 1)), passport, self._expiry(), phone
 
     def _account(self) -> tuple:
@@ -116,14 +117,16 @@ class AwkwardBank:
         while len(rows) < count:
             card = self._pick("C00", self._key("C"), self._pick(self._key("C"), " C01 ", "C02", " "))
             day = self._random.choice([self._day(last_day - 6, last_day), self._day(10, last_day)])
-            time = day + timedelta(minutes=self._random.choice([-60, -20, -10, 0, 720]))
+            near_midnight = self._random.choice([-60, -20, -10, 0])
+            time = day + timedelta(minutes=self._random.choice([near_midnight, 120 * self._random.randrange(12)]))
             amount = self._random.choice([900, 50, 5])
-            for _ in range(self._random.randint(1, 6)):
-                time += timedelta(seconds=self._random.choice([0, 0, 1, 300, 300, 600, 600, 3599, 3600]))
-                amount -= self._random.choice([0, 10, 10, 10, -10])
+            pauses = self._random.choice([[0, 1, 300, 300, 600], [0, 300, 600, 1200, 3599, 3600]])
+            for tries_left in reversed(range(self._random.randint(1, 6))):
+                time += timedelta(seconds=self._random.choice(pauses))
+                amount -= self._random.choice([0, 0, *[10] * 6, -10])
                 exact = time + timedelta(microseconds=self._random.choice([0] * 9 + [400_001]))
                 tran_id, amt = self._pick(f"{self._random.randrange(5000):04}"), self._pick(Decimal(amount) / 4)
-                result = self._pick(*["REJECT"] * 6, *["SUCCESS"] * 3, "success")
+                result = self._pick(*["REJECT" if tries_left else "SUCCESS"] * 12, "REJECT", "SUCCESS", "success")
                 operation = self._pick("PAYMENT", "WITHDRAW", 'DÉPÔT; "a"\nb')
                 rows.append((tran_id, self._pick(exact), amt, card, operation, result, self._key("T")))
         return rows

@@ -33,7 +33,7 @@ def test_the_fraud_score_ranks_held_out_frauds_first_and_records_how_well(spark,
 
 
 def test_scores_do_not_depend_on_the_labels_of_the_scored(spark, tmp_path, awkward_snapshot):
-    tables = AwkwardBank(seed=1).tables()
+    tables = AwkwardBank().tables()
     tables[TRANSACTIONS_TABLE] = [
         (*row[:-1], 1) if row[1] and row[1] >= FIRST_SCORED else row for row in tables[TRANSACTIONS_TABLE]
     ]

@@ -1,7 +1,7 @@
 """Every query that has DuckDB SQL beside it returns what that SQL does.
 
-Each is run on the sample snapshot, on a tiny and awkward one, and on that again with the plans for large and
-skewed data. These are many small Spark jobs, so several comparisons run at once.
+Each is run on the sample snapshot, on a tiny and awkward one, on that again with the plans for large and skewed
+data, and on an empty one. These are many small Spark jobs, so several comparisons run at once.
 """
 
 from collections.abc import Iterator
@@ -108,18 +108,19 @@ SETUPS = {
     "sample": ("spark", "sample_snapshot"),
     "awkward": ("spark", "awkward_snapshot"),
     "large_plans": ("large_plans", "awkward_snapshot"),
+    "empty": ("spark", "empty_snapshot"),
 }
 
 
 @pytest.fixture(scope="module")
 def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
-    def compare(query, session, folder):
-        assert_matches_sql(query(session, folder), QUERIES[query], folder)
+    def compare(query, setup, session, folder):
+        assert_matches_sql(query(session, folder), QUERIES[query], folder, may_be_empty=setup == "empty")
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
-        (query, setup): pool.submit(compare, query, *map(request.getfixturevalue, SETUPS[setup]))
+        (query, setup): pool.submit(compare, query, setup, *map(request.getfixturevalue, SETUPS[setup]))
         for query, setup in map(itemgetter("query", "setup"), selected)
     }
     pool.shutdown(cancel_futures=True)
