@@ -61,22 +61,22 @@ def risk_spread(facts: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS degree"), F.expr("kind = 'card' AND bool_or(confirmed) AS is_source"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    node_count = nodes.count()
-    cards, terminals = (
-        nodes.where(F.col("kind") == kind).select("node_id", "node", "degree").toDF(f"_{kind}", side, f"{side}_degree")
-        for kind, side in (("card", "near"), ("terminal", "far"))
-    )
-    with_card = uses.join(uses.table, "card", Lookup(cards, "_card", node_count))
-    edges = uses.join(with_card, "terminal", Lookup(terminals, "_terminal", node_count)).select(
-        "near", "far", "near_degree", "far_degree"
-    )
-
-    sources = nodes.where("is_source")
-    base = sources.select("node", F.lit(1 / max(sources.count(), 1)).alias("base"))
+    node_count, source_count = nodes.agg(F.count("*"), F.count_if("is_source")).first()
+    base = nodes.where("is_source").select("node", F.lit(1 / max(source_count, 1)).alias("base"))
+    edges = _numbered_edges(uses, nodes, node_count)
     scores = graph.spread_over_two_sides(edges, base, node_count, RISK_DAMPING, RISK_ITERATIONS)
     return nodes.join(scores, "node", "left").selectExpr("kind", "node_id", "coalesce(score, 0D) AS score")
 
 
+def _numbered_edges(uses: Profile, nodes: DataFrame, node_count: int) -> DataFrame:
+    """The uses with each end's number and degree in place of its text, which would weigh on every iteration."""
+    edges = uses.table
+    for kind, side in (("card", "near"), ("terminal", "far")):
+        ends = nodes.where(F.col("kind") == kind).selectExpr("node_id", f"node AS {side}", f"degree AS {side}_degree")
+        edges = uses.join(edges, kind, Lookup(ends, "node_id", node_count)).drop("node_id")
+    return edges.drop(*uses.table.columns)
+
+
 def compromised_terminals(facts: DataFrame, days: int) -> DataFrame:
     """Per terminal, how many of its cards had their first confirmed fraud within ``days`` after using it.
 

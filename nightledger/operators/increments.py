@@ -69,8 +69,19 @@ def marks_from_changes(marks: DataFrame, change_times: Mapping[Entity, DataFrame
 
 
 def _with_latest(marks: DataFrame, times: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Each row of ``marks`` with the ``latest`` of its entity's times, null if it has none."""
     tagged = union_all(
         rows.toDF("time").selectExpr(f"'{entity.name}' AS entity", "CAST(time AS timestamp_ntz)")
         for entity, rows in times.items()
     )
-    return marks.join(tagged.groupBy("entity").agg(F.max("time").alias("latest")), "entity", "left")
+    return (
+        marks.withColumn("has_mark", F.lit(True))
+        .unionByName(tagged, allowMissingColumns=True)
+        .groupBy("entity")
+        .agg(
+            F.max("has_mark").alias("has_mark"),
+            F.max("last_update_dt").alias("last_update_dt"),
+            F.max("time").alias("latest"),
+        )
+        .where("has_mark")
+    )
