@@ -1,6 +1,7 @@
 """The command line. All locations and credentials are options; a password comes from the environment."""
 
 import argparse
+import logging
 import os
 from collections.abc import Sequence
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.analytics.quality import landing_inventory
 from nightledger.plans import catch_up, loads, nightly
 from nightledger.plans.setup import create_warehouse
-from nightledger.runtime import build_session
+from nightledger.runtime import build_session, clear_scratch
 from nightledger.sources.bank import Bank, BankDatabase, BankFolder
 from nightledger.sources.landing import LandingZone
 from nightledger.sources.warehouse import Warehouse
@@ -17,11 +18,23 @@ from nightledger.streaming import ingest
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command: in the active session if there is one, else in its own, whose scratch files it removes."""
     options = build_parser().parse_args(arguments)
-    print(options.run(SparkSession.getActiveSession() or build_session(), options))
+    if active := SparkSession.getActiveSession():
+        print(options.run(active, options))
+        return
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("nightledger").setLevel(logging.INFO)
+    with build_session() as spark:
+        try:
+            print(options.run(spark, options))
+        finally:
+            clear_scratch(spark)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands, each with the groups of options that it needs."""
     store, files, bank = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     store.add_argument("--warehouse", required=True, help="the folder of the warehouse")
     files.add_argument("--landing", required=True, help="the folder in which the nightly files land")

@@ -26,21 +26,15 @@ _OFFSETS = rules.NEIGHBOURS | {"prev_date": ("trans_date", -1), "prev_city": ("t
 
 
 def train_and_score(batch: Batch, resolved: DataFrame, first_scored_day: date, row_count: int) -> DataFrame:
-    """Learn from the labelled transactions before ``first_scored_day`` and score all from that day on.
+    """Learn from the transactions before ``first_scored_day``, and score all from that day on.
 
-    The model, the habits that it measures against, the scores and their quality on the held-out labels are
-    written to ``batch``. The scores come from the model as stored.
+    The model, the scores and their quality on the held-out labels are written to ``batch``.
     """
     described = Profile.stored(with_signals(resolved.where("trans_date IS NOT NULL"), row_count), ["tran_id"])
     is_past = F.col("trans_date") < moment(first_scored_day)
-    known = habits.Habits(batch.replace(HABITS_TABLE, habits.learn(described.table.where(is_past))))
-    vector = array_to_vector(F.array(_features()))
-    featured = known.with_surprise(described.table, described).withColumn("features", vector)
-
-    folder = batch.notes[MODEL_NOTE] = batch.new_folder(MODEL_NOTE)
-    train(featured.where(is_past).where("fraud_label IN (0, 1)")).save(folder)
-    scores = batch.replace(SCORES_TABLE, score(featured.where(~is_past), LogisticRegressionModel.load(folder)))
-    batch.append(QUALITY_TABLE, quality(scores).withColumn("model", F.lit(folder)))
+    train(batch, described.table.where(is_past), described)
+    scores = batch.replace(SCORES_TABLE, score(batch, described.table.where(~is_past), described))
+    batch.append(QUALITY_TABLE, quality(scores).withColumn("model", F.lit(batch.notes[MODEL_NOTE])))
     return scores.drop("fraud_label")
 
 
@@ -52,6 +46,50 @@ def with_signals(resolved: DataFrame, row_count: int) -> DataFrame:
     )
 
 
+def train(batch: Batch, described: DataFrame, profile: Profile) -> None:
+    """Store the clients' habits in all ``described`` transactions, and a logistic regression on the labelled ones.
+
+    One neutral example of each verdict smooths the model where verdicts are scarce or missing.
+    """
+    batch.replace(HABITS_TABLE, habits.learn(described))
+    labelled = _with_features(batch, described.where("fraud_label IN (0, 1)"), profile)
+    no_signal = array_to_vector(F.array_repeat(F.lit(0.0), len(_feature_names())))
+    neutral = batch.spark.range(2, numPartitions=1).select("id", no_signal)
+    examples = labelled.select("fraud_label", "features").union(neutral).persist()
+    try:
+        model = LogisticRegression(labelCol="fraud_label", regParam=1e-3, maxIter=25, tol=1e-4).fit(examples)
+    finally:
+        examples.unpersist()
+    batch.notes[MODEL_NOTE] = batch.new_folder(MODEL_NOTE)
+    model.save(batch.notes[MODEL_NOTE])
+
+
+def score(batch: Batch, described: DataFrame, profile: Profile) -> DataFrame:
+    """Each transaction's chance of fraud by the stored model, next to its label if it has one."""
+    model = LogisticRegressionModel.load(batch.notes[MODEL_NOTE])
+    chance = F.round(vector_to_array("probability")[1], SCORE_DIGITS)
+    scored = model.transform(_with_features(batch, described, profile))
+    return scored.select("tran_id", "trans_date", chance.alias("score"), "fraud_label")
+
+
+def quality(scores: DataFrame) -> DataFrame:
+    """One row with the labels counted and the ``auc``: how often a fraud outscores a cleared transaction."""
+    labelled = scores.where("fraud_label IN (0, 1)")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="fraud_label", numBins=0).evaluate(labelled)
+    counts = labelled.selectExpr("count_if(fraud_label = 1) AS frauds", "count_if(fraud_label = 0) AS cleared")
+    return counts.withColumn("auc", F.when(F.expr("frauds > 0 AND cleared > 0"), auc))
+
+
+def _with_features(batch: Batch, described: DataFrame, profile: Profile) -> DataFrame:
+    """Add the model's input: the signals, and how far the transaction is from its client's stored habits."""
+    measured = habits.Habits(batch.read(HABITS_TABLE)).with_surprise(described, profile)
+    return measured.withColumn("features", array_to_vector(F.array(_feature_names())))
+
+
+def _feature_names() -> list[str]:
+    return [*_signals(), *habits.SURPRISES, "experience"]
+
+
 def _signals() -> dict[str, Column]:
     now = F.col("trans_date")
     return {
@@ -75,34 +113,4 @@ def _signals() -> dict[str, Column]:
 
 def _haste(gap: str) -> Column:
     """How much shorter than a day a gap is, on a logarithmic scale."""
-    return F.expr(f"greatest(ln({DAY.total_seconds()} / (1 + bigint({gap}))), 0)")
-
-
-def _features() -> list[str]:
-    """The model's input: the signals, and how far the transaction is from its client's habits."""
-    return [*_signals(), *habits.SURPRISES, "experience"]
-
-
-def train(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression. One neutral example of each verdict smooths it where verdicts are scarce."""
-    no_signal = array_to_vector(F.array_repeat(F.lit(0.0), len(_features())))
-    neutral = labelled.sparkSession.range(2, numPartitions=1).select("id", no_signal)
-    examples = labelled.select("fraud_label", "features").union(neutral).persist()
-    try:
-        return LogisticRegression(labelCol="fraud_label", regParam=1e-3, maxIter=25, tol=1e-4).fit(examples)
-    finally:
-        examples.unpersist()
-
-
-def score(featured: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Each transaction's estimated chance of fraud, next to its label if it has one."""
-    chance = F.round(vector_to_array("probability")[1], SCORE_DIGITS)
-    return model.transform(featured).select("tran_id", "trans_date", chance.alias("score"), "fraud_label")
-
-
-def quality(scores: DataFrame) -> DataFrame:
-    """One row with the labels counted and the ``auc``: how often a fraud outscores a cleared transaction."""
-    labelled = scores.where("fraud_label IN (0, 1)")
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="fraud_label", numBins=0).evaluate(labelled)
-    counts = labelled.selectExpr("count_if(fraud_label = 1) AS frauds", "count_if(fraud_label = 0) AS cleared")
-    return counts.withColumn("auc", F.when(F.expr("frauds > 0 AND cleared > 0"), auc))
+    return F.expr(f"greatest(ln({DAY.total_seconds()}D / (1 + bigint({gap}))), 0)")

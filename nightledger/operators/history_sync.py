@@ -25,13 +25,13 @@ def sync_increment(
     New versions start at their change time. Of several staged rows of one key, the latest counts.
     """
     changes = increment.select(entity.key, F.struct("change_dt", *entity.attributes).alias("change")).dropna()
-    fates = (
+    endings = (
         source_keys.select(entity.key)
         .unionByName(changes, allowMissingColumns=True)
         .groupBy(entity.key)
         .agg(F.expr("max(change.change_dt) AS replaced_at"), F.expr("true AS in_source"))
     )
-    old = join_evenly(history, fates, entity.key).withColumn(
+    old = join_evenly(history, endings, entity.key).withColumn(
         "gone_at", F.when(F.isnull("in_source"), moment(business_date))
     )
     new = changes.groupBy(entity.key).agg(F.max("change").alias("change")).select(entity.key, "change.*")
@@ -71,8 +71,8 @@ def sync_terminal_lists(history: DataFrame, listings: DataFrame, nights: Sequenc
         }
     )
 
-    fates = turns.where("file_dt IS NULL").select("terminal_id", "gone_at", "replaced_at")
-    old = join_evenly(history, fates, "terminal_id")
+    endings = turns.where("file_dt IS NULL").select("terminal_id", "gone_at", "replaced_at")
+    old = join_evenly(history, endings, "terminal_id")
     new = _as_live(turns.where("file_dt IS NOT NULL AND listed IS NOT NULL").select("*", "listed.*"), "turned_at")
     return _retire(old.union(new.select(*old.columns)), TERMINALS)
 
@@ -99,10 +99,10 @@ def _retire(versions: DataFrame, entity: Entity) -> DataFrame:
     start, end, flag = F.col("effective_from_dt"), F.col("effective_to_dt"), F.col("dlt_flg")
     gone_at, replaced_at = F.col("gone_at"), F.col("replaced_at")
     last_day = F.coalesce(replaced_at - DAY, open_end())
-    buried = F.array(bounds(start, gone_at, flag), bounds(gone_at, last_day, DELETED))
+    tombstoned = F.array(bounds(start, gone_at, flag), bounds(gone_at, last_day, DELETED))
     outcome = (
         F.when(~is_open(), F.array(bounds(start, end, flag)))
-        .when(is_live() & gone_at.isNotNull(), buried)
+        .when(is_live() & gone_at.isNotNull(), tombstoned)
         .when(start >= replaced_at, F.array())
         .otherwise(F.array(bounds(start, last_day, flag)))
     )

@@ -1,5 +1,6 @@
 """The corrected job: load everything that has landed into sound histories, and report each event once."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from nightledger.sources.bank import Bank
 from nightledger.sources.landing import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, LandingZone
 from nightledger.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def run_catch_up(warehouse: Warehouse, zone: LandingZone, bank: Bank) -> DataFrame | None:
     """Load all landed files in one commit and return the newly reported events; None if no night waits.
@@ -27,6 +30,7 @@ def run_catch_up(warehouse: Warehouse, zone: LandingZone, bank: Bank) -> DataFra
         return None
 
     business_date = nights[-1]
+    logger.info("Catching up on the nights from %s to %s", nights[0], business_date)
     batch = warehouse.begin()
     _, passports, *_ = run_together(
         warehouse.spark,

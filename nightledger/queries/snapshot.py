@@ -36,6 +36,7 @@ class Snapshot:
         self.bank = BankFolder(self.folder)
 
     def table(self, name: str) -> DataFrame:
+        """One of the data model's tables."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     @cached_property
@@ -65,6 +66,7 @@ class Snapshot:
     def resolver(
         self, entities: Iterable[Entity] = ENTITIES, blacklist: bool = False, repeated_use: bool = False
     ) -> Resolver:
+        """A resolver on the histories of ``entities``, with or without the ``blacklist``."""
         return Resolver(self.histories(entities), self.blacklist if blacklist else None, repeated_use)
 
     def resolved(self, entities: Iterable[Entity] = ENTITIES, blacklist: bool = False) -> DataFrame:
@@ -82,6 +84,7 @@ class Snapshot:
         return events.classify(self.resolved(blacklist=True), business_date, self.profile.row_count)
 
     def empty_warehouse(self) -> Warehouse:
+        """A new warehouse in the session's shared folder."""
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
 
     def warehouse(self) -> Warehouse:

@@ -11,6 +11,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Drawn anew by each process, so that no two runs share scratch files.
+RUN_ID = uuid.uuid4().hex
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -43,8 +46,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder, below one subfolder for each Spark application."""
-    return f"{shared_folder(spark)}/nightledger-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in this run's own subfolder of the shared folder."""
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the subfolder that this run made. DataFrames that read from it can't be used afterwards."""
+    own = spark._jvm.org.apache.hadoop.fs.Path(_run_folder(spark))
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/nightledger-{RUN_ID}"
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ as a folder of that name with many parts in it, which counts as one file everywh
 ``split_transactions``.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -24,6 +25,8 @@ from nightledger.runtime import empty_table, materialize
 from nightledger.sources.files import Files, literal_path
 from nightledger.sources.workbook import read_workbooks
 
+logger = logging.getLogger(__name__)
+
 NAME_TAG = "file_name="
 ARCHIVE_SUFFIX = ".backup"
 
@@ -174,6 +177,7 @@ class LandingZone:
         """Move files to the archive as ``<name>.backup``. A name that is taken gets a number before the suffix."""
         for file in files:
             self._files.move(f"{self.folder}/{file.place}", self._free_path(f"{self.archive_folder}/{file.place}"))
+            logger.info("Archived %s", file.name)
 
     def _free_path(self, stem: str) -> str:
         paths = (f"{stem}.{copy}{ARCHIVE_SUFFIX}" if copy else stem + ARCHIVE_SUFFIX for copy in count())

@@ -6,6 +6,7 @@ and a run that stops early leaves nothing that they can see. Folders are never c
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Collection
@@ -20,6 +21,8 @@ from nightledger.model import SCHEMAS
 from nightledger.runtime import empty_table, write_table
 from nightledger.sources.files import Files, absolute_path
 
+logger = logging.getLogger(__name__)
+
 Days = Collection[date | None]
 
 
@@ -65,15 +68,16 @@ class Warehouse:
         return sorted(set(written) - latest.folders_in_use())
 
     def commit_path(self, number: int) -> str:
+        """The file that publishes the batch with this number."""
         return f"{self.root}/_commits/{number:010d}"
 
 
 class Batch:
     """Changes that become visible together on ``commit``. Until then, only its own reads see them.
 
-    As a context manager, it commits at the end of the block unless that raises.
-    Threads may write different tables of one batch at the same time. ``notes`` holds small JSON values that
-    are committed along with the tables, such as how far a stream has come.
+    As a context manager, it commits at the end of the block unless that raises. Threads may append at the same
+    time, and replace different tables. ``notes`` holds small JSON values that are committed along with the
+    tables, such as how far a stream has come.
     """
 
     def __init__(self, warehouse: Warehouse, number: int, state: dict[str, Any]):
@@ -92,6 +96,7 @@ class Batch:
             self.commit()
 
     def has(self, table: str) -> bool:
+        """Whether the table was ever written."""
         return table in self._folders
 
     def folders_in_use(self) -> set[str]:
@@ -141,6 +146,7 @@ class Batch:
         """Publish all changes. Raises ``FileExistsError`` if another batch was committed since this one began."""
         state = {"folders": self._folders, "schemas": self._schemas, "notes": self.notes}
         self._warehouse.files.publish_text(self._warehouse.commit_path(self.number), json.dumps(state, indent=1))
+        logger.info("Committed batch %d to %s", self.number, self._warehouse.root)
 
     def _add(self, table: str, rows: DataFrame, folders: list[str]) -> None:
         self._folders.setdefault(table, []).extend(folders)

@@ -1,5 +1,6 @@
 """Running a stream into the warehouse exactly once."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame
 from nightledger.runtime import scratch_folder
 from nightledger.sources.warehouse import Batch, Warehouse
 
+logger = logging.getLogger(__name__)
+
 Step = Callable[[Batch, DataFrame], object]
 
 
@@ -35,6 +38,7 @@ def apply_once(warehouse: Warehouse, name: str, step: Step, rows: DataFrame, num
     """
     batch, note = warehouse.begin(), f"stream:{name}"
     if number <= batch.notes.get(note, -1):
+        logger.info("Skipping micro-batch %d of %s, which is committed already", number, name)
         return
     folder = scratch_folder(warehouse.spark, name)
     rows.write.parquet(folder)

@@ -1,11 +1,13 @@
 """Commits, tables stored by day, exports and the shared folder."""
 
+import uuid
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
+from nightledger import runtime
 from nightledger.model import MARKS_TABLE, REPORT_SCHEMA, REPORT_TABLE
 from nightledger.plans import loads
 from nightledger.plans.setup import create_warehouse
@@ -92,6 +94,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_clearing_scratch_leaves_other_runs_alone(spark, monkeypatch):
+    of_another_run = materialize(spark.range(3))
+    monkeypatch.setattr(runtime, "RUN_ID", uuid.uuid4().hex)
+    own_file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+    assert own_file.exists()
+    runtime.clear_scratch(spark)
+    assert not own_file.exists()
+    assert len(of_another_run.collect()) == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
