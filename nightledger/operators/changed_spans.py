@@ -1,6 +1,6 @@
 """Which stored transactions a change can affect, so that the sequence rules needn't be run on all of them."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +29,9 @@ class ChangedSpans:
         self._spans = Lookup.stored(spans, "_client")
         self._profile = Profile(changed, spread_by=["tran_id"])
 
-    def days(self) -> list[date | None]:
-        """The calendar days that hold any changed, affected or context row; None for rows without a time."""
-        return [day for (day,) in self._spans.rows.select("_day").distinct().collect()]
+    def days(self) -> list[str | None]:
+        """The days, as text, that hold any changed, affected or context row; None for rows without a time."""
+        return [day for (day,) in self._spans.rows.selectExpr("string(_day)").distinct().collect()]
 
     def context(self, rows: DataFrame) -> DataFrame:
         """The rows to run the rules on."""

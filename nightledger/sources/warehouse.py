@@ -10,7 +10,6 @@ import logging
 import re
 import uuid
 from collections.abc import Collection
-from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,8 @@ from nightledger.sources.files import Files, absolute_path
 
 logger = logging.getLogger(__name__)
 
-Days = Collection[date | None]
+# Days as Spark writes them, such as 2024-02-26, since its calendar is longer than Python's. None: no time at all.
+Days = Collection[str | None]
 
 
 def _is_of(folder: str, days: Days) -> bool:

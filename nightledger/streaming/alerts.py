@@ -163,4 +163,4 @@ def _watch_sequences(
 
 
 def _days_of(rows: DataFrame, time: str) -> Days:
-    return [day for (day,) in rows.select(F.to_date(time)).distinct().collect()]
+    return [day for (day,) in rows.select(F.to_date(time).cast("string")).distinct().collect()]

@@ -70,6 +70,15 @@ def test_running_maximum_across_slices(skewed, rows):
     assert bag(collect_evenly_spread(result)) == bag(expected)
 
 
+def test_cuts_are_exact_for_any_time_and_text(many_tasks):
+    start = "if(id % 2 = 0, TIMESTAMP_NTZ '0000-12-31 23:00:00', TIMESTAMP_NTZ '9999-12-31 23:00:00')"
+    extremes = many_tasks.range(8_000).select(
+        F.lit('"я\\\n').alias("key"), "id", F.expr(f"{start} + id * INTERVAL 1.000001 SECONDS AS time")
+    )
+    sliced = with_offsets(extremes, ORDER, {"next": ("id", 1)}, 8_000)
+    assert bag(sliced.select("id", "next")) == bag(extremes.select("id", F.lead("id").over(ORDER.window())))
+
+
 def test_salted_join_keeps_every_match_once(many_tasks, skewed, rows):
     matches = {"hot": ["a", "b"], "7": ["c"]}
     known = table(many_tasks, "known string, label string", [("hot", "a"), ("hot", "b"), ("7", "c"), (None, "d")])

@@ -91,6 +91,16 @@ def test_the_live_report_adds_and_withdraws_events_and_leaves_other_days_alone(s
     assert set(first.inputFiles()) < set(last.inputFiles())
 
 
+def test_placeholder_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(snapshot, zone):
+    warehouse, landed = snapshot.warehouse(), zone.stream(TRANSACTION_FEED)
+    job = (landed, warehouse, snapshot.resolver(blacklist=True, repeated_use=True), date(2024, 3, 2))
+    for wave in "ab":
+        times = ("0001-01-01 00:00:00", "9999-12-31 23:59:59")
+        arrive(zone, *[raw(wave + time, time, "ann", result="REJECT") for time in times])
+        report, bursts = live_report.keep_report_current(*job), alerts.reject_windows(landed, warehouse)
+    assert (report.count(), bursts.count()) == (5, 4)
+
+
 def test_the_split_into_batches_does_not_matter(spark, awkward_snapshot):
     def compare(name: str, waves: int) -> None:
         result = getattr(streams, name)(spark, awkward_snapshot, waves)

@@ -54,9 +54,9 @@ def test_only_the_named_days_are_replaced_or_read(spark, warehouse):
             batch.write_by_day("days", rows, "time", replacing)
 
     write("old", ["2024-03-01", "2024-03-02", "2024-03-03", None])
-    write("new", ["2024-03-02 10:00"], replacing=[date(2024, 3, 2), date(2024, 3, 3), None])
+    write("new", ["2024-03-02 10:00"], replacing=["2024-03-02", "2024-03-03", None])
     assert bag(warehouse.read("days")) == bag([("old", at("2024-03-01")), ("new", at("2024-03-02 10:00"))])
-    assert len(warehouse.begin().read("days", days=[date(2024, 3, 1)]).inputFiles()) == 1
+    assert len(warehouse.begin().read("days", days=["2024-03-01"]).inputFiles()) == 1
 
 
 def test_superseded_folders_are_listed_but_kept(spark, warehouse):
