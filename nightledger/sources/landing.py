@@ -31,10 +31,12 @@ NAME_TAG = "file_name="
 ARCHIVE_SUFFIX = ".backup"
 
 # Semicolon-separated text with a header. Quotes are doubled inside quotes, and spaces are part of a value.
+# Unless the escape is named as its own escape too, Spark takes NUL for that and drops it from values.
 TEXT_FORMAT = {
     "sep": ";",
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

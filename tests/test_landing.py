@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from itertools import product
 from pathlib import Path
 from zipfile import ZipFile
 
@@ -10,8 +11,9 @@ import pytest
 from nightledger.analytics.quality import landing_inventory
 from nightledger.queries.snapshot import Snapshot
 from nightledger.sources.landing import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, LandingZone
+from nightledger.sources.replay import Replay
 from tests.comparing import bag
-from tests.support import land, names_in, session_with
+from tests.support import land, names_in, session_with, table
 
 
 def test_files_are_found_by_name_and_ordered_by_calendar(zone):
@@ -69,6 +71,13 @@ def test_replayed_records_come_back_exactly(spark, awkward_snapshot, feed):
     assert bag(snapshot.landing_zone(feed).read(feed)) == bag(snapshot.landed(feed))
 
 
+def test_every_mix_of_special_characters_survives_a_file(spark, zone):
+    values = ["".join(chars) for size in (1, 2, 3, 4) for chars in product('";\\\r\n a\0', repeat=size)]
+    records = [(value, value, "passport_blacklist.csv") for value in values]
+    Replay(table(spark, "landing_blacklist", records), BLACKLIST_FEED, zone).land()
+    assert bag(zone.read(BLACKLIST_FEED).drop("file_dt")) == bag(records)
+
+
 def write_workbook(path: Path, sheets: dict[str, list[str]], shared: list[str]) -> None:
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
