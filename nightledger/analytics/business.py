@@ -10,6 +10,7 @@ from nightledger.functions.amounts import total
 from nightledger.functions.text import card_number
 from nightledger.functions.times import moment
 from nightledger.model import ACCOUNTS, CARDS, CLIENTS, Entity
+from nightledger.operators.skew import join_evenly
 
 
 def daily_turnover(resolved: DataFrame) -> DataFrame:
@@ -42,28 +43,28 @@ def blacklist_exposure(resolved: DataFrame) -> DataFrame:
 def expiry_outlook(
     bank: Mapping[Entity, DataFrame], transactions: DataFrame, business_date: date, horizon: timedelta
 ) -> DataFrame:
-    """The passports and contracts that end within ``horizon``, with the cards and transactions that hang on them."""
-    ends_soon = (F.col("expires_at") >= moment(business_date)) & (F.col("expires_at") < moment(business_date) + horizon)
-    passports = (
-        bank[CLIENTS]
-        .selectExpr("'passport' AS kind", "client_id AS entity_key", "client_id", "passport_valid_to AS expires_at")
-        .where(ends_soon)
-        .join(bank[ACCOUNTS].selectExpr("client AS client_id", "account"), "client_id", "left")
+    """The passports and contracts that end within ``horizon``, with the cards and transactions that hang on them.
+
+    Accounts and cards look up their documents and not the other way, so that a client with very many can be split.
+    """
+    passports = bank[CLIENTS].selectExpr("'passport'", "client_id", "client_id", "passport_valid_to")
+    contracts = bank[ACCOUNTS].selectExpr("'contract'", "account", "client", "valid_to")
+    expiry, today = F.col("expires_at"), moment(business_date)
+    documents = (
+        passports.union(contracts)
+        .toDF("kind", "entity_key", "client_id", "expires_at")
+        .where((expiry >= today) & (expiry < today + horizon))
     )
-    contracts = (
-        bank[ACCOUNTS]
-        .selectExpr("'contract' AS kind", "account AS entity_key", "client AS client_id", "valid_to AS expires_at")
-        .where(ends_soon)
-        .withColumn("account", F.col("entity_key"))
+
+    owners = bank[ACCOUNTS].selectExpr("client AS client_id", "account")
+    accounts = join_evenly(owners, documents.where("kind = 'passport'"), "client_id", "inner").unionByName(
+        documents.where("kind = 'contract'").selectExpr("*", "entity_key AS account")
     )
-    cards = bank[CARDS].select("account", card_number().alias("card_number"))
+    issued = bank[CARDS].select("account", card_number().alias("card_number")).dropna()
+    cards = join_evenly(issued, accounts, "account", "inner").drop("account").distinct()
     uses = transactions.groupBy(card_number().alias("card_number")).count()
     return (
-        contracts.unionByName(passports)
-        .join(cards, "account", "left")
-        .drop("account")
-        .distinct()
-        .join(uses, "card_number", "left")
-        .groupBy("kind", "entity_key", "client_id", "expires_at")
+        documents.unionByName(cards.join(uses, "card_number", "left"), allowMissingColumns=True)
+        .groupBy(*documents.columns)
         .agg(F.expr("count(card_number) AS cards"), F.expr("coalesce(sum(count), 0) AS transactions"))
     )

@@ -27,7 +27,10 @@ def daily_summary(classified: DataFrame) -> DataFrame:
 
 
 def top_clients(classified: DataFrame, places: int) -> DataFrame:
-    """The first ``places`` clients under each rule, by events and then by amount."""
+    """The first ``places`` clients under each rule, by events and then by amount.
+
+    Spark applies the limit before the shuffle too, so the ranking sees only that many rows per task and rule.
+    """
     ranking = Window.partitionBy("rule").orderBy(F.desc("event_count"), F.desc("total_amt"), "client_id")
     return (
         classified.where("rule IS NOT NULL AND client_id IS NOT NULL")

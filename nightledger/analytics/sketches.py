@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import card_number
+from nightledger.operators.skew import join_evenly
 
 # A HyperLogLog sketch with 2**14 registers takes 8 kB at most and is off by about 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -93,11 +94,8 @@ def prescreen(clients: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     """Whether each client's passport may be on the list that ``bloom_filter`` was built from. No miss is possible."""
     words = bloom_filter.agg(F.max("words")).first()[0] or MIN_WORDS
     maybe_listed = (F.col("bits").bitwiseAND(_bits()) == _bits()).eqNullSafe(True)
-    return (
-        clients.select("client_id", "passport_num", _word(words))
-        .join(bloom_filter, "word", "left")
-        .select("client_id", "passport_num", maybe_listed.alias("maybe_listed"))
-    )
+    looked_up = join_evenly(clients.select("client_id", "passport_num", _word(words)), bloom_filter, "word")
+    return looked_up.select("client_id", "passport_num", maybe_listed.alias("maybe_listed"))
 
 
 def _word(words: int) -> Column:

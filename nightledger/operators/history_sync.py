@@ -43,7 +43,7 @@ def unrecorded_rows(history: DataFrame, source: DataFrame, entity: Entity, busin
 
     Their stamps are what hid them, so their ``change_dt`` is the business date.
     """
-    agreed = source.select(*entity.columns).intersect(history.where(is_live()).select(*entity.columns))
+    agreed = source.select(*entity.columns).intersect(history.where(is_live()).select(*entity.columns).distinct())
     return source.join(agreed, entity.key, "left_anti").withColumn("change_dt", moment(business_date))
 
 

@@ -4,19 +4,26 @@ Each workbook is unpacked by one task. The format itself limits a sheet to 1,048
 """
 
 import io
-import re
+import sys
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A workbook stores a time as the number of days since this moment.
 DAY_ZERO = datetime(1899, 12, 30)
 
+_SHARED_STRINGS = "xl/sharedStrings.xml"
+
+# The helpers below travel with the task, so that executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_workbooks(
     spark: SparkSession, paths: Sequence[str], sheet: str, columns: Sequence[str], times: Sequence[str] = ()
@@ -25,43 +32,50 @@ def read_workbooks(
 
     The sheet called ``sheet`` is read, or else the first. Numbers in the columns ``times`` are spelled as times.
     """
-    schema = ", ".join(f"{name} string" for name in (*columns, "file_name"))
-    letters = {chr(ord("A") + place): name for place, name in enumerate(columns)}
-
-    def sheet_part(book: ZipFile) -> str:
-        sheets = ElementTree.fromstring(book.read("xl/workbook.xml")).findall(".//{*}sheet")
-        chosen = next((entry for entry in sheets if entry.get("name") == sheet), sheets[0])
-        link = next(value for name, value in chosen.items() if name.endswith("}id"))
-        target = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")).find(f"*[@Id='{link}']").get("Target")
-        return target[1:] if target.startswith("/") else f"xl/{target}"
-
-    def text_in(element: ElementTree.Element) -> str:
-        return "".join(part.text or "" for part in element.iterfind(".//{*}t"))
-
-    def cell_text(cell: ElementTree.Element, column: str, shared: list[str]) -> str:
-        kind, value = cell.get("t", "n"), cell.findtext("{*}v")
-        if not value:
-            return text_in(cell)
-        if kind == "n" and column in times and 0 <= float(value) < (datetime.max - DAY_ZERO).days:
-            return str(DAY_ZERO + timedelta(seconds=round(float(value) * 86_400)))
-        return shared[int(value)] if kind == "s" else value
-
-    def records(content: bytes) -> Iterator[dict[str, str]]:
-        book, strings = ZipFile(io.BytesIO(content)), "xl/sharedStrings.xml"
-        shared = list(map(text_in, ElementTree.fromstring(book.read(strings)))) if strings in book.namelist() else []
-        for _, row in ElementTree.iterparse(book.open(sheet_part(book))):
-            if row.tag.endswith("}row"):
-                cells = {re.sub(r"\d", "", cell.get("r", chr(ord("A") + at))): cell for at, cell in enumerate(row)}
-                record = {letters[at]: cell_text(cells[at], letters[at], shared) for at in letters if at in cells}
-                row.clear()
-                if any(record.values()):
-                    yield record
+    holds_time = [name in times for name in columns]
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in batch.itertuples(index=False):
-                rows = pd.DataFrame(records(content), columns=list(columns), dtype=object)
-                yield rows.iloc[1:].assign(file_name=name)
+                rows = _rows(ZipFile(io.BytesIO(content)), sheet, holds_time)
+                yield pd.DataFrame(rows, columns=list(columns), dtype=object).iloc[1:].assign(file_name=name)
 
     files = spark.read.format("binaryFile").load(list(paths))
+    schema = ", ".join(f"{name} string" for name in (*columns, "file_name"))
     return files.select(F.substring_index("path", "/", -1).alias("name"), "content").mapInPandas(unpack, schema)
+
+
+def _rows(book: ZipFile, sheet: str, holds_time: list[bool]) -> Iterator[list[str]]:
+    """The first cells of each row that isn't blank. Empty cells may be left out, so each goes by its letter."""
+    has_shared = _SHARED_STRINGS in book.namelist()
+    shared = [_text_in(entry) for entry in ElementTree.fromstring(book.read(_SHARED_STRINGS))] if has_shared else []
+    for _, row in ElementTree.iterparse(book.open(_sheet_path(book, sheet))):
+        if row.tag.endswith("}row"):
+            cells = {cell.get("r", letter).rstrip(digits): cell for letter, cell in zip(ascii_uppercase, row)}
+            values = [_value(cells.get(letter), shared, time) for letter, time in zip(ascii_uppercase, holds_time)]
+            row.clear()
+            if any(values):
+                yield values
+
+
+def _sheet_path(book: ZipFile, name: str) -> str:
+    sheets = ElementTree.fromstring(book.read("xl/workbook.xml")).findall(".//{*}sheet")
+    chosen = next((sheet for sheet in sheets if sheet.get("name") == name), sheets[0])
+    link = next(value for attribute, value in chosen.items() if attribute.endswith("}id"))
+    target = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")).find(f"*[@Id='{link}']").get("Target")
+    return target[1:] if target.startswith("/") else f"xl/{target}"
+
+
+def _value(cell: ElementTree.Element | None, shared: list[str], is_time: bool) -> str:
+    if cell is None:
+        return ""
+    kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+    if not stored:
+        return _text_in(cell)
+    if kind == "n" and is_time and 0 <= float(stored) < (datetime.max - DAY_ZERO).days:
+        return str(DAY_ZERO + timedelta(seconds=round(float(stored) * 86_400)))
+    return shared[int(stored)] if kind == "s" else stored
+
+
+def _text_in(element: ElementTree.Element) -> str:
+    return "".join(part.text or "" for part in element.iterfind(".//{*}t"))

@@ -57,7 +57,10 @@ def _start_report(batch: Batch, resolver: Resolver, business_date: date) -> None
 
 
 def _changes(batch: Batch, appended: DataFrame, resolver: Resolver) -> DataFrame:
-    """The appended rows that now count for their id, with ``wins`` true, and the rows that they displace."""
+    """The appended rows that now count for their id, with ``wins`` true, and the rows that they displace.
+
+    Each side has one row per id, so the window compares two rows at most.
+    """
     rivals = _standing(batch).join(appended.select("tran_id").distinct(), "tran_id", "left_semi")
     pair = Window.partitionBy("tran_id").orderBy(*map(F.asc_nulls_last, TIME_ORDER), "arrival")
     contest = _resolved(batch, appended, resolver).unionByName(rivals)
