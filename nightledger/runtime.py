@@ -84,6 +84,15 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.sql("SELECT 1").select()
 
 
+def unused_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has, in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{purpose}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), tables)
