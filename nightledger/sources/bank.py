@@ -34,8 +34,8 @@ class BankDatabase:
 
     ``properties`` go to Spark's JDBC source as they are: user, password and so on. The filter by mark and the
     choice of columns are pushed down to the database. The keys are text, so Spark can't split a table by
-    ranges; to read over several connections, give a ``key_hash`` in the database's dialect that is never
-    negative, such as ``ORA_HASH({key})``.
+    ranges; to read over several connections, give a ``key_hash`` in the database's dialect, such as
+    ``ORA_HASH({key})``. Each row is read exactly once, also if its hash is negative or null.
     """
 
     url: str = field(repr=False)
@@ -57,5 +57,5 @@ class BankDatabase:
     def _shares(self, key: str) -> list[str] | None:
         if self.key_hash is None:
             return None
-        hashed = self.key_hash.format(key=key)
-        return [f"MOD({hashed}, {self.connections}) = {share}" for share in range(self.connections)]
+        remainder = f"COALESCE(ABS(MOD({self.key_hash.format(key=key)}, {self.connections})), 0)"
+        return [f"{remainder} = {share}" for share in range(self.connections)]

@@ -7,7 +7,9 @@ import pytest
 from nightledger.cli import bank_from, build_parser
 from nightledger.model import CARDS, CLIENTS
 from nightledger.operators.increments import extract_increment
-from nightledger.sources.bank import BankFolder
+from nightledger.runtime import union_all
+from nightledger.sources.bank import BankDatabase, BankFolder
+from tests.comparing import bag
 from tests.support import at, table
 
 ARGUMENTS = [
@@ -25,11 +27,19 @@ def test_the_options_reach_the_jdbc_source_and_stay_out_of_logs(spark, monkeypat
     assert bank.read(session, CARDS).schema == table(spark, "bank_cards", []).schema
     call = session.read.jdbc.call_args
     assert call.args == ("jdbc:example://bank.invalid", "bank.cards")
-    assert call.kwargs["predicates"] == [f"MOD(HASH(card_num), 16) = {share}" for share in range(16)]
+    assert call.kwargs["predicates"] == [f"COALESCE(ABS(MOD(HASH(card_num), 16)), 0) = {share}" for share in range(16)]
     assert call.kwargs["properties"].items() >= {"user": "loader", "password": "made-up"}.items()
     assert "made-up" not in repr(bank)
 
 
+def test_the_connections_read_every_row_once_even_with_negative_and_null_hashes(spark):
+    hashes = [None, str(-(2**63)), *map(str, range(-9, 10))]
+    served = table(spark, "bank_cards", [(value, "a", None, None) for value in hashes])
+    session = Mock(**{"read.jdbc.side_effect": lambda *_, predicates, **__: union_all(map(served.where, predicates))})
+    bank = BankDatabase("jdbc:example://bank.invalid", key_hash="BIGINT({key})", connections=4)
+    assert bag(bank.read(session, CARDS)) == bag(served)
+
+
 def test_a_missing_password_is_reported_by_name(monkeypatch):
     monkeypatch.delenv("BANK_PASSWORD", raising=False)
     with pytest.raises(SystemExit, match="BANK_PASSWORD"):
