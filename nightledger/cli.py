@@ -40,7 +40,6 @@ def build_parser() -> argparse.ArgumentParser:
     files.add_argument("--landing", required=True, help="the folder in which the nightly files land")
     files.add_argument("--archive", help="where consumed files go (default: 'archive' in the landing folder)")
     files.add_argument("--workbooks", action="store_true", help="terminals and blacklist land as .xlsx")
-    files.add_argument("--split-transactions", action="store_true", help="they hold no line breaks; split their files")
     source = bank.add_mutually_exclusive_group(required=True)
     source.add_argument("--bank-folder", help="a folder with the bank's tables as Parquet")
     source.add_argument("--jdbc-url", help="the bank's database")
@@ -129,7 +128,7 @@ def _existing_warehouse(spark: SparkSession, options: argparse.Namespace) -> War
 
 def _zone(spark: SparkSession, options: argparse.Namespace) -> LandingZone:
     archive = options.archive or f"{options.landing}/archive"
-    return LandingZone(spark, options.landing, archive, options.workbooks, options.split_transactions)
+    return LandingZone(spark, options.landing, archive, options.workbooks)
 
 
 def _outcome(warehouse: Warehouse, reported: DataFrame | None) -> str:

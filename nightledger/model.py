@@ -14,6 +14,8 @@ REPORT_TABLE = "rep_fraud"
 EVENTS_TABLE = "fraud_events"
 
 TRANSACTION_COLUMNS = ("tran_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal")
+# What a landed row says about the record that it was read from.
+ORIGIN_COLUMNS = ("damage", "raw_record")
 REPORT_COLUMNS = ("event_dt", "passport", "fio", "phone", "event_type", "report_dt")
 EVENT_COLUMNS = ("tran_id", "client_id", "rule", *REPORT_COLUMNS)
 

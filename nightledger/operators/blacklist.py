@@ -8,9 +8,9 @@ from nightledger.operators.skew import join_evenly
 
 
 def is_malformed() -> Column:
-    """A landed row has an entry time that can't be read. An empty one is sound."""
+    """A landed row is damaged, or has an entry time that can't be read. An empty one is sound."""
     entered = F.col("entry_dt")
-    return entered.isNotNull() & parse_time(entered).isNull()
+    return F.isnotnull("damage") | (entered.isNotNull() & parse_time(entered).isNull())
 
 
 def parse_blacklist(landed: DataFrame) -> DataFrame:
@@ -24,8 +24,9 @@ def parse_blacklist(landed: DataFrame) -> DataFrame:
 
 
 def reject_blacklist(landed: DataFrame) -> DataFrame:
-    """The landed entries that can't be loaded, as raw text with a ``reason``."""
-    return landed.where(is_malformed()).selectExpr("file_name", "entry_dt", "passport", "'time' AS reason")
+    """The landed entries that can't be loaded, as raw text with a ``reason`` and their whole ``raw_record``."""
+    reason = "coalesce(damage, 'time') AS reason"
+    return landed.where(is_malformed()).selectExpr("file_name", "entry_dt", "passport", reason, "raw_record")
 
 
 def with_blacklisted(rows: DataFrame, entries: DataFrame, row_count: int | None = None) -> DataFrame:

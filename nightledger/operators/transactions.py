@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import card_number, parse_amount, parse_time
-from nightledger.model import TRANSACTION_COLUMNS
+from nightledger.model import ORIGIN_COLUMNS, TRANSACTION_COLUMNS
 from nightledger.operators.skew import Lookup, Profile
 
 # Time order: by time, then by the other columns as they stand in the table; ascending, nulls last.
@@ -12,23 +12,26 @@ TIME_ORDER = ("trans_date", "tran_id", "amt", "card_num", "oper_type", "oper_res
 
 
 def fault() -> Column:
-    """What is malformed in a landed row: 'time', 'amount' or 'both'. Null for a sound row; nulls are sound."""
+    """A landed row's damage, or else what is malformed: 'time', 'amount' or 'both'. Null if sound; nulls are sound."""
     time, amount = F.col("trans_date"), F.col("amt")
     bad_time = time.isNotNull() & parse_time(time).isNull()
     bad_amount = amount.isNotNull() & parse_amount(amount).isNull()
-    return F.when(bad_time, F.when(bad_amount, "both").otherwise("time")).when(bad_amount, "amount")
+    malformed = F.when(bad_time, F.when(bad_amount, "both").otherwise("time")).when(bad_amount, "amount")
+    return F.coalesce("damage", malformed)
 
 
 def parse_transactions(landed: DataFrame) -> DataFrame:
     """The well-formed landed rows with typed times and amounts, their file and its date as ``batch_dt``."""
     typed = {"trans_date": parse_time(F.col("trans_date")), "amt": parse_amount(F.col("amt"))}
-    return landed.where(fault().isNull()).withColumns(typed).withColumnRenamed("file_dt", "batch_dt")
+    sound = landed.where(fault().isNull()).drop(*ORIGIN_COLUMNS)
+    return sound.withColumns(typed).withColumnRenamed("file_dt", "batch_dt")
 
 
 def reject_transactions(landed: DataFrame, need_id: bool = False) -> DataFrame:
-    """The landed rows that can't be loaded, as raw text with a ``reason``."""
+    """The landed rows that can't be loaded, as raw text with a ``reason`` and their whole ``raw_record``."""
     reason = F.coalesce(fault(), F.when(F.isnull("tran_id"), "no_id")) if need_id else fault()
-    return landed.select("file_name", *TRANSACTION_COLUMNS, reason.alias("reason")).where("reason IS NOT NULL")
+    judged = landed.select("file_name", *TRANSACTION_COLUMNS, reason.alias("reason"), "raw_record")
+    return judged.where("reason IS NOT NULL")
 
 
 def profile_of(stored: DataFrame) -> Profile:

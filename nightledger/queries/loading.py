@@ -106,7 +106,7 @@ def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     rejects = transactions.reject_transactions(snapshot.landed(TRANSACTION_FEED))
     with snapshot.empty_warehouse().begin() as batch:
-        return loads.quarantine(batch, TRANSACTION_FEED.kind, rejects)
+        return loads.quarantine(batch, TRANSACTION_FEED.kind, rejects).drop("raw_record")
 
 
 def sync_clients_history(spark: SparkSession, folder: str, business_date: date = TODAY) -> DataFrame:

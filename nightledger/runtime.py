@@ -1,10 +1,13 @@
 """The Spark session, its shared scratch space, and running independent Spark actions side by side."""
 
+import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,6 +33,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("nightledger").config(map=chosen).getOrCreate()
 
 
+def make_importable() -> None:
+    """Let Python workers import the library from where it was loaded here. A cluster needs ``--py-files`` too."""
+    environment = SparkSession.active().sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``, which all executors can reach and which outlives them.
 
@@ -52,8 +62,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the subfolder that this run made. DataFrames that read from it can't be used afterwards."""
-    own = spark._jvm.org.apache.hadoop.fs.Path(_run_folder(spark))
-    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+    _remove(spark, _run_folder(spark))
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed at the end of the block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _run_folder(spark: SparkSession) -> str:

@@ -3,32 +3,35 @@
 A file is recognised by its name, such as ``transactions_27022024.csv``. One whose name doesn't tell its kind
 can be put into the subfolder of that kind, as ``transactions/file_name=<its percent-encoded name>``.
 
-Values may hold line breaks, so one physical file is read by one task. A large delivery should therefore land
-as a folder of that name with many parts in it, which counts as one file everywhere, or be read with
-``split_transactions``.
+A delivery can also land as a folder of that name with many parts in it, which counts as one file everywhere.
 """
 
 import logging
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from fnmatch import fnmatchcase
+from functools import cached_property
 from itertools import count
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.model import TERMINALS, TRANSACTION_COLUMNS
+from nightledger.model import ORIGIN_COLUMNS, TERMINALS, TRANSACTION_COLUMNS
 from nightledger.runtime import empty_table, materialize
 from nightledger.sources.files import Files, literal_path
+from nightledger.sources.records import LINE_OPTIONS, join_split_ends, split_records, with_fields
 from nightledger.sources.workbook import read_workbooks
 
 logger = logging.getLogger(__name__)
 
 NAME_TAG = "file_name="
 ARCHIVE_SUFFIX = ".backup"
+CLAIMED_FOLDER = "claimed"
+_DELIVERY_PREFIX = "^[0-9a-f]{32}-"
 
 # Semicolon-separated text with a header. Quotes are doubled inside quotes, and spaces are part of a value.
 # Unless the escape is named as its own escape too, Spark takes NUL for that and drops it from values.
@@ -74,6 +77,12 @@ class Feed:
         """The usual name of the file for a night."""
         return f"{self.prefix}_{day.day:02}{day.month:02}{day.year:04}.{self.suffix}"
 
+    def name_of(self, uri: str) -> str:
+        """The landed name of a physical file: its folder's, if that is named like a file, or else its own."""
+        folder, file = (re.sub(_DELIVERY_PREFIX, "", unquote(part)) for part in uri.split("/")[-2:])
+        name = folder if folder.startswith(NAME_TAG) or fnmatchcase(folder, self.pattern) else file
+        return unquote(name.removeprefix(NAME_TAG)) if name.startswith(NAME_TAG) else name
+
     def date_of(self, name: str) -> date | None:
         """The real day DDMMYYYY in a file name of exactly the usual form, else None."""
         match = re.fullmatch(self._dated_name, name, re.ASCII)
@@ -87,10 +96,15 @@ class Feed:
         name, whole_name = F.col("file_name"), rf"\A{self._dated_name}\z"
         return F.when(name.rlike(whole_name), F.regexp_replace(name, whole_name, "$3-$2-$1").try_cast("date"))
 
-    def normalize(self, raw: DataFrame) -> DataFrame:
-        """Raw rows with a ``file_name`` as the operators take them: empty text is null, and ``file_dt`` is added."""
-        fields = [f"nullif({column}, '') AS {column}" for column in self.columns]
-        return raw.selectExpr(*fields, "file_name").withColumn("file_dt", self.file_date())
+    def normalize(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Raw rows with a ``file_name`` as the operators take them.
+
+        Empty text is null, and ``file_dt`` is added. ``damage`` says why a record's fields can't be trusted, and
+        ``raw_record`` is its whole text. Both are null for rows that weren't read from text.
+        """
+        fields = [F.expr(f"nullif({column}, '') AS {column}") for column in self.columns]
+        origin = [name if name in raw.columns else F.expr(f"string(NULL) AS {name}") for name in ORIGIN_COLUMNS]
+        return raw.select(*fields, "file_name", self.file_date().alias("file_dt"), *origin, *keep)
 
 
 TRANSACTION_FEED = Feed("transactions", "transactions", TRANSACTION_COLUMNS, TRANSACTION_COLUMNS, "ISO-8859-1")
@@ -118,22 +132,13 @@ class LandingZone:
     """A folder in which files land, and the folder on the same file system that consumed ones are moved to.
 
     With ``workbooks``, terminal lists and blacklists come as ``.xlsx`` files instead of their text exports.
-    ``split_transactions`` promises that no transaction holds a line break, so many tasks can read one file.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        archive_folder: str,
-        workbooks: bool = False,
-        split_transactions: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, archive_folder: str, workbooks: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.archive_folder = archive_folder.rstrip("/")
         self._workbook_feeds = (TERMINAL_FEED, BLACKLIST_FEED) if workbooks else ()
-        self._split_feeds = (TRANSACTION_FEED,) if split_transactions else ()
         self._files = Files(spark, folder)
 
     def files(self, feed: Feed) -> list[LandedFile]:
@@ -158,7 +163,11 @@ class LandingZone:
         return [file.day for file in self.files(TERMINAL_FEED) if file.day]
 
     def read(self, feed: Feed, files: Sequence[LandedFile] | None = None) -> DataFrame:
-        """The rows of ``files``, by default of all the feed's, as text with ``file_name`` and ``file_dt``."""
+        """The records of ``files``, by default of all the feed's, in the form that ``Feed.normalize`` describes.
+
+        The files are parsed at once, by as many tasks as they have splits, into a table in the shared folder. So
+        they are parsed only once, however often the rows are used.
+        """
         chosen = self.files(feed) if files is None else files
         if not chosen:
             return feed.normalize(empty_table(self.spark, f"{feed.schema}, file_name string"))
@@ -166,14 +175,30 @@ class LandingZone:
         if feed in self._workbook_feeds:
             cells = read_workbooks(self.spark, paths, feed.kind, feed.columns, times=["entry_dt"])
             return replace(feed, suffix="xlsx").normalize(materialize(cells))
-        return _named(self.spark.read.schema(feed.schema).options(**self._options(feed)).csv(paths), feed)
+        return self._read_text(feed, paths)
 
     def stream(self, feed: Feed) -> DataFrame:
-        """The same rows of text files as a stream. No file is skipped for being old."""
-        reader = self.spark.readStream.schema(feed.schema).options(
-            **self._options(feed), recursiveFileLookup="true", maxFileAge="36500d"
-        )
-        return _named(reader.csv(f"{literal_path(self.folder)}/{{{feed.pattern},{feed.kind}/{NAME_TAG}*}}"), feed)
+        """The same rows of text files as a stream, which knows a file by its path. None is skipped for being old."""
+        return self._stream(feed, f"{{{feed.pattern},{feed.kind}/{NAME_TAG}*}}")
+
+    def claim(self, feed: Feed) -> DataFrame:
+        """Take the feed's landed files over, and return the stream of all that were ever claimed.
+
+        Each delivery is moved to a path of its own, so one that comes under a used name is new to the stream.
+        """
+        for file in self.files(feed):
+            delivery = f"{CLAIMED_FOLDER}/{feed.kind}/{uuid.uuid4().hex}-{file.place.rpartition('/')[2]}"
+            self._files.move(f"{self.folder}/{file.place}", f"{self.folder}/{delivery}")
+        return self._stream(feed, f"{CLAIMED_FOLDER}/{feed.kind}/*")
+
+    def archive_claimed(self, feed: Feed) -> None:
+        """Archive the claimed files under the names that they landed with."""
+        claimed = f"{self.folder}/{CLAIMED_FOLDER}/{feed.kind}"
+        for entry in sorted(self._files.entries(claimed), key=lambda entry: entry.modified):
+            name = re.sub(_DELIVERY_PREFIX, "", entry.name)
+            place = f"{feed.kind}/{name}" if name.startswith(NAME_TAG) else name
+            self._files.move(f"{claimed}/{entry.name}", self._free_path(f"{self.archive_folder}/{place}"))
+            logger.info("Archived %s", name)
 
     def archive(self, files: Iterable[LandedFile]) -> None:
         """Move files to the archive as ``<name>.backup``. A name that is taken gets a number before the suffix."""
@@ -185,8 +210,28 @@ class LandingZone:
         paths = (f"{stem}.{copy}{ARCHIVE_SUFFIX}" if copy else stem + ARCHIVE_SUFFIX for copy in count())
         return next(path for path in paths if not self._files.exists(path))
 
-    def _options(self, feed: Feed) -> dict[str, str]:
-        return feed.options | ({"multiLine": "false"} if feed in self._split_feeds else {})
+    def _read_text(self, feed: Feed, paths: list[str]) -> DataFrame:
+        is_end, of_ends, seen = F.isnotnull("split_start"), ("path", "split_start", "record"), Observation()
+        pieces = split_records(self.spark.read.options(**LINE_OPTIONS).text(paths), len(feed.columns), feed.name_of)
+        parsed = _parsed(pieces, feed, of_ends).withColumn("record", F.when(is_end, F.col("record")))
+        staged = materialize(parsed.observe(seen, F.count_if(is_end).alias("ends")))
+        records = staged.where(~is_end).drop(*of_ends)
+        if not seen.get["ends"]:
+            return records
+        return records.union(materialize(_parsed(join_split_ends(staged.where(is_end), len(feed.columns)), feed)))
+
+    def _stream(self, feed: Feed, pattern: str) -> DataFrame:
+        reader = self._unsplitting.readStream.options(**LINE_OPTIONS, recursiveFileLookup="true", maxFileAge="36500d")
+        lines = reader.text(f"{literal_path(self.folder)}/{pattern}")
+        return _parsed(split_records(lines, len(feed.columns), feed.name_of), feed)
+
+    @cached_property
+    def _unsplitting(self) -> SparkSession:
+        """A session that reads each file in one piece, since a stream can't put the ends of splits together."""
+        session = self.spark.newSession()
+        for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+            session.conf.set(setting, str(1 << 42))
+        return session
 
 
 def file_dates(landed: DataFrame) -> list[date]:
@@ -194,16 +239,5 @@ def file_dates(landed: DataFrame) -> list[date]:
     return sorted(day for (day,) in landed.select("file_dt").distinct().collect() if day)
 
 
-def _named(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Name each row's file: it is the physical file's folder, if that is named like one, or else itself."""
-    folder, file = (F.split_part("_metadata.file_path", F.lit("/"), F.lit(place)) for place in (-2, -1))
-    name = (
-        F.when(folder.startswith(NAME_TAG), _unquote(_unquote(F.substr(folder, F.lit(len(NAME_TAG) + 1)))))
-        .when(folder.startswith(feed.prefix) & folder.endswith(".csv"), _unquote(folder))
-        .otherwise(_unquote(file))
-    )
-    return feed.normalize(rows.withColumn("file_name", name))
-
-
-def _unquote(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _parsed(records: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    return feed.normalize(with_fields(records, feed.columns, feed.encoding), keep)

@@ -150,4 +150,5 @@ class Batch:
 
     def _add(self, table: str, rows: DataFrame, folders: list[str]) -> None:
         self._folders.setdefault(table, []).extend(folders)
-        self._schemas.setdefault(table, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
+        if table not in SCHEMAS:
+            self._schemas[table] = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

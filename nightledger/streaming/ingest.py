@@ -17,20 +17,12 @@ UNSEEN_TABLE = "unseen_transactions"
 def load_transactions(warehouse: Warehouse, zone: LandingZone) -> None:
     """Append the new transaction files to the facts, each exactly once, and then archive them.
 
-    Spark's file stream knows a file by its path. One that is sent again under a used name is therefore not
-    loaded; it stays in the landing zone, where the batch jobs find it.
+    Files are claimed before the stream sees them, so one that is sent again under a used name is loaded again.
+    The stream ends only when it has committed all claimed files, so all can be archived, also those without rows.
     """
-
-    def step(batch: Batch, landed: DataFrame) -> None:
-        loads.append_transactions(batch, landed)
-        names = {name for (name,) in landed.select("file_name").distinct().collect()}
-        earlier = set(batch.notes.get(loads.CONSUMED_NOTE, ()))
-        batch.notes[loads.CONSUMED_NOTE] = [
-            file.receipt for file in zone.files(TRANSACTION_FEED) if file.name in names or file.receipt in earlier
-        ]
-
-    run_available(zone.stream(TRANSACTION_FEED), warehouse, "load_transactions", step)
     loads.archive_consumed(warehouse, zone)
+    run_available(zone.claim(TRANSACTION_FEED), warehouse, "load_transactions", loads.append_transactions)
+    zone.archive_claimed(TRANSACTION_FEED)
 
 
 def drop_resent(landed: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from nightledger.runtime import scratch_folder
+from nightledger.runtime import passing_folder
 from nightledger.sources.warehouse import Batch, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,15 +33,15 @@ def run_available(stream: DataFrame, warehouse: Warehouse, name: str, step: Step
 def apply_once(warehouse: Warehouse, name: str, step: Step, rows: DataFrame, number: int) -> None:
     """Apply a micro-batch, unless it is committed already: Spark repeats the last one after a crash.
 
-    The rows are stored first. That parses the files once however often the step reads them, and lets the
-    step run in the job's own session, with adaptive execution and true sizes.
+    The rows are stored while the step runs. That parses the files once however often it reads them, and lets
+    it run in the job's own session, with adaptive execution and true sizes.
     """
     batch, note = warehouse.begin(), f"stream:{name}"
     if number <= batch.notes.get(note, -1):
         logger.info("Skipping micro-batch %d of %s, which is committed already", number, name)
         return
-    folder = scratch_folder(warehouse.spark, name)
-    rows.write.parquet(folder)
-    step(batch, warehouse.spark.read.schema(rows.schema).parquet(folder))
+    with passing_folder(warehouse.spark, name) as folder:
+        rows.write.parquet(folder)
+        step(batch, warehouse.spark.read.schema(rows.schema).parquet(folder))
     batch.notes[note] = number
     batch.commit()

@@ -1,5 +1,6 @@
 """Finding, reading and archiving landed files. Their contents, the damaged lines too, are made up."""
 
+import random
 from dataclasses import replace
 from datetime import date
 from itertools import product
@@ -9,6 +10,8 @@ from zipfile import ZipFile
 import pytest
 
 from nightledger.analytics.quality import landing_inventory
+from nightledger.model import ORIGIN_COLUMNS
+from nightledger.plans import loads
 from nightledger.queries.snapshot import Snapshot
 from nightledger.sources.landing import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, LandingZone
 from nightledger.sources.replay import Replay
@@ -16,6 +19,11 @@ from tests.comparing import bag
 from tests.support import land, names_in, session_with, table
 
 
+def write_lines(zone: LandingZone, name: str, lines: list[str]) -> None:
+    Path(zone.folder).mkdir(exist_ok=True)
+    Path(zone.folder, name).write_bytes("\r\n".join(["header", *lines, ""]).encode("latin-1"))
+
+
 def test_files_are_found_by_name_and_ordered_by_calendar(zone):
     for name in ("terminals_01032024.csv", "terminals_resent.csv", "terminals_28022024.csv", "notes.csv"):
         land(zone, TERMINAL_FEED, name, [])
@@ -29,7 +37,7 @@ def test_text_is_read_as_written_and_cut_lines_end_in_nulls(zone):
     name = "transactions 100%+[a].csv"
     whole = ("007", "", "1,5", " 12 ", 'DÉPÔT; "a"\nb', "#", "\\")
     land(zone, TRANSACTION_FEED, name, [whole, ("008", "2024-02-")])
-    assert zone.read(TRANSACTION_FEED).collect() == [
+    assert zone.read(TRANSACTION_FEED).drop(*ORIGIN_COLUMNS).collect() == [
         ("007", None, *whole[2:], name, None),
         ("008", "2024-02-", *[None] * 5, name, None),
     ]
@@ -42,14 +50,65 @@ def test_a_folder_of_parts_counts_as_one_file(zone):
     assert rows.collect() == [("passport_blacklist_27022024.csv", date(2024, 2, 27))] * 2
 
 
-def test_a_file_without_line_breaks_can_be_read_by_many_tasks(spark, tmp_path):
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 1_000})
-    zone = LandingZone(session, str(tmp_path), str(tmp_path / "archive"), split_transactions=True)
-    rows = [(str(number), "time", "1,5", "card", 'DÉPÔT; "a"', "SUCCESS", "north") for number in range(200)]
-    land(zone, TRANSACTION_FEED, "transactions_27022024.csv", rows)
-    landed = zone.read(TRANSACTION_FEED).select(*TRANSACTION_FEED.columns)
-    assert bag(landed) == bag(rows)
-    assert len(bag(landed.selectExpr("spark_partition_id()"))) > 5
+@pytest.mark.parametrize("split_bytes", [300, 9_000, 40_000])
+def test_many_tasks_read_one_file_with_line_breaks_and_damage(spark, tmp_path, split_bytes):
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 100}
+    zone = LandingZone(session_with(spark, settings), str(tmp_path), str(tmp_path / "archive"))
+    draw, lines, expected = random.Random(0), [], []
+    for number in range(split_bytes // 3):
+        text, value, damage = draw.choice(
+            [('"DÉPÔT; ""a""";r;t', 'DÉPÔT; "a"', None), ('"a\n\nb\r\n";r;t', "a\n\nb\r\n", None)] * 3
+            + [('"CUT', '"CUT', "open_quote"), ("PAY;r;t", "PAY", None)]
+        )
+        lines.append(f"{number};time;1,5;card;{text}")
+        expected.append((str(number), value, damage))
+    write_lines(zone, "transactions_27022024.csv", lines)
+    landed = zone.read(TRANSACTION_FEED)
+    assert bag(landed.select("tran_id", "oper_type", "damage")) == bag(expected)
+    assert split_bytes < 40_000 or len(landed.inputFiles()) > 5
+
+
+def test_every_line_of_a_damaged_file_is_loaded_or_quarantined_with_its_text(warehouse, zone):
+    sound = [f"{number};2024-02-27 10:00:00;1,5;C1;PAYMENT;SUCCESS;T1" for number in range(1_000)]
+    refused = {
+        'a;2024-02-27 10:00:00;1,5;C1;"PAYM': "open_quote",
+        "b;2024-02-27 10:00:00;1,5;C1;PAY;MENT;SUCCESS;T1": "surplus_fields",
+        'c;2024-02-27 10:00:00;1,5;C1;"PAY"MENT;SUCCESS;T1': "open_quote",
+        'd;2024-02-27 10:00:00;1,5;C1;"two\nlines";X;SUCCESS;T1': "surplus_fields",
+        'e;2024-02-27 10:00:00;1,5;"': "open_quote",
+        'f;2024-02-27 10:00:00;1,5;"': "open_quote",
+        "g;2024-02-27 10:0": "time",
+    }
+    unusual = ['h;2024-02-27 10:00:00;1,5;C1;";two\nlines";SUCCESS;T1', 'i;;;C1;5" disk;;', "j;2024-02-27 10:00:00", ""]
+    damaged = [line for number, text in enumerate(refused) for line in (text, sound[number])]
+    write_lines(zone, "transactions_27022024.csv", [*damaged[:2], *unusual, *damaged[2:], *sound[len(refused) :]])
+
+    batch = warehouse.begin()
+    appended = loads.append_transactions(batch, zone.read(TRANSACTION_FEED))
+    loaded = dict(appended.select("tran_id", "oper_type").collect())
+    assert loaded == dict.fromkeys(map(str, range(1_000)), "PAYMENT") | {"h": ";two\nlines", "i": '5" disk', "j": None}
+    assert bag(batch.read("quarantine_transactions").select("raw_record", "reason")) == bag(list(refused.items()))
+
+
+def test_a_file_with_bare_carriage_returns_is_refused_and_not_taken_for_a_header(zone):
+    land(zone, BLACKLIST_FEED, "passport_blacklist.csv", []).write_bytes(b"date;passport\r;1\r;2\r")
+    assert zone.read(BLACKLIST_FEED).select("raw_record", "damage").collect() == [(";1\r;2", "surplus_fields")]
+
+
+def test_a_damaged_terminal_is_neither_changed_nor_deleted(warehouse, zone):
+    write_lines(zone, "terminals_27022024.csv", ["T1;POS;North;1"])
+    write_lines(zone, "terminals_28022024.csv", ["T1;POS;Nor;th;1"])
+    batch = warehouse.begin()
+    history = loads.sync_terminals(batch, zone.read(TERMINAL_FEED), zone.nights())
+    assert history.select("terminal_city", "dlt_flg").collect() == [("North", "N")]
+    assert batch.read("quarantine_terminals").select("reason").collect() == [("surplus_fields",)]
+
+
+def test_the_rows_of_a_file_can_be_used_again_without_parsing_it_again(zone):
+    land(zone, TRANSACTION_FEED, "transactions_27022024.csv", [("1",)])
+    landed = zone.read(TRANSACTION_FEED)
+    zone.archive(zone.files(TRANSACTION_FEED))
+    assert landed.select("tran_id").collect() == [("1",)]
 
 
 def test_the_inventory_lists_a_file_without_rows(zone):
@@ -68,14 +127,15 @@ def test_archiving_never_overwrites(zone):
 @pytest.mark.parametrize("feed", [*FEEDS, replace(TRANSACTION_FEED, encoding="UTF-8")], ids=lambda feed: feed.kind)
 def test_replayed_records_come_back_exactly(spark, awkward_snapshot, feed):
     snapshot = Snapshot(spark, awkward_snapshot)
-    assert bag(snapshot.landing_zone(feed).read(feed)) == bag(snapshot.landed(feed))
+    read, captured = snapshot.landing_zone(feed).read(feed), snapshot.landed(feed)
+    assert bag(read.drop("raw_record")) == bag(captured.drop("raw_record"))
 
 
 def test_every_mix_of_special_characters_survives_a_file(spark, zone):
     values = ["".join(chars) for size in (1, 2, 3, 4) for chars in product('";\\\r\n a\0', repeat=size)]
     records = [(value, value, "passport_blacklist.csv") for value in values]
     Replay(table(spark, "landing_blacklist", records), BLACKLIST_FEED, zone).land()
-    assert bag(zone.read(BLACKLIST_FEED).drop("file_dt")) == bag(records)
+    assert bag(zone.read(BLACKLIST_FEED).where("damage IS NULL").drop("file_dt", *ORIGIN_COLUMNS)) == bag(records)
 
 
 def write_workbook(path: Path, sheets: dict[str, list[str]], shared: list[str]) -> None:
@@ -101,7 +161,8 @@ def test_workbooks(spark, tmp_path):
 
     zone = LandingZone(spark, str(tmp_path), str(tmp_path / "archive"), workbooks=True)
     assert zone.nights() == [date(2024, 2, 27)]
-    assert zone.read(TERMINAL_FEED).drop("file_name").collect() == [("T1", None, "Омск", "12", date(2024, 2, 27))]
+    terminals = zone.read(TERMINAL_FEED).drop("file_name", *ORIGIN_COLUMNS)
+    assert terminals.collect() == [("T1", None, "Омск", "12", date(2024, 2, 27))]
     assert zone.read(BLACKLIST_FEED).select("entry_dt", "passport").collect() == [
         ("2024-02-27 12:00:00", "123"),
         (None, "0045"),

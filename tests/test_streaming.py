@@ -11,7 +11,7 @@ from nightledger.model import TRANSACTIONS_TABLE
 from nightledger.queries import streams, streams_sql
 from nightledger.queries.snapshot import Snapshot
 from nightledger.runtime import run_together
-from nightledger.sources.landing import BLACKLIST_FEED, TRANSACTION_FEED
+from nightledger.sources.landing import BLACKLIST_FEED, CLAIMED_FOLDER, TRANSACTION_FEED
 from nightledger.sources.warehouse import Batch
 from nightledger.streaming import alerts, ingest, live_report
 from tests.comparing import assert_matches_sql, bag
@@ -39,7 +39,7 @@ def test_a_crash_after_the_commit_neither_repeats_rows_nor_archives_early(wareho
     arrive(zone, raw("1", "2024-02-27 10:00:00", "ann"))
     with patch.object(Batch, "commit", commit_and_crash), pytest.raises(StreamingQueryException):
         ingest.load_transactions(warehouse, zone)
-    assert names_in(zone.folder) == ["transactions_0.csv"]
+    assert (len(names_in(f"{zone.folder}/{CLAIMED_FOLDER}/transactions")), names_in(zone.archive_folder)) == (1, [])
 
     arrive(zone, raw("2", "2024-02-27 11:00:00", "ann"))
     for _ in range(2):
@@ -48,12 +48,14 @@ def test_a_crash_after_the_commit_neither_repeats_rows_nor_archives_early(wareho
     assert names_in(zone.archive_folder) == ["transactions_0.csv.backup", "transactions_1.csv.backup"]
 
 
-def test_a_file_that_the_stream_passes_over_is_not_archived(warehouse, zone):
-    for tran_id in ("1", "2"):
-        land(zone, TRANSACTION_FEED, "transactions_resent.csv", [raw(tran_id, "2024-02-27 10:00:00", "ann")])
+def test_each_delivery_under_one_name_is_loaded_once_and_archived(warehouse, zone):
+    for ids in ("1", "23", ""):
+        land(zone, TRANSACTION_FEED, "transactions_again.csv", [raw(one, "2024-02-27 10:00:00", "ann") for one in ids])
         ingest.load_transactions(warehouse, zone)
-    assert warehouse.read(TRANSACTIONS_TABLE).count() == 1
-    assert names_in(zone.folder) == ["transactions_resent.csv"]
+    stored = warehouse.read(TRANSACTIONS_TABLE).select("tran_id", "file_name")
+    assert bag(stored) == bag([(one, "transactions_again.csv") for one in "123"])
+    assert zone.files(TRANSACTION_FEED) == []
+    assert names_in(zone.archive_folder) == [f"transactions_again.csv{copy}.backup" for copy in (".1", ".2", "")]
 
 
 def test_a_late_row_undoes_a_city_hop(snapshot, warehouse, zone):
