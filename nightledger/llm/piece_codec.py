@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from nightledger.llm.texts import make_importable, per_text
+from nightledger.llm.texts import per_text
 from nightledger.llm.words import Terms, commonest, count_terms, places_in
-from nightledger.runtime import materialize
+from nightledger.runtime import make_importable, materialize
 
 MARKER = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"

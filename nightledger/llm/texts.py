@@ -1,20 +1,18 @@
 """Running array code over a column of texts in blocks of bounded size, and joining results back by content."""
 
-import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.sieve import join_sparse
 from nightledger.operators.skew import Lookup
-from nightledger.runtime import unused_name
+from nightledger.runtime import make_importable, unused_name
 
 BLOCK_BYTES = 1 << 21
 
@@ -49,13 +47,6 @@ def over_texts(
     return docs.select("text").mapInArrow(in_blocks, schema)
 
 
-def make_importable() -> None:
-    """Let Python workers import the library from where it was loaded here. A cluster needs ``--py-files`` too."""
-    environment = SparkSession.active().sparkContext.environment
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
-
-
 def whole_text() -> Column:
     """A document's text, empty if it is null."""
     return F.coalesce("text", F.lit(""))

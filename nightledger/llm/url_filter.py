@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.bloom_cascade import Cascade
-from nightledger.llm.texts import lower_ascii, make_importable
-from nightledger.runtime import materialize
+from nightledger.llm.texts import lower_ascii
+from nightledger.runtime import make_importable, materialize, unused_name
 
 _PARTS = "://([^/?#]*)([^?#]*)"
 
@@ -18,15 +18,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_r
     ``rules`` has a ``host``, a ``path`` that is empty, null or starts with a slash, and a ``verdict``, 'allow' or
     'block'. A rule fits its host and all subdomains if the URL's path starts with the rule's. The rule whose host
     and path together are longest wins, and of equally long ones that with the longer host. A rule that is listed
-    with both verdicts blocks; one without a host is ignored. Where none fits, ``rule`` is null and the verdict is
-    ``default``. A null URL, or one without '://', has an empty host and path, and no rule fits it.
+    with both verdicts blocks; one without a host or verdict is ignored. Where none fits, ``rule`` is null and the
+    verdict is ``default``. A null URL, or one without '://', has an empty host and path, and no rule fits it.
 
     Every URL is turned into the keys of the rules that could fit it. One cascade, built over all these keys of the
     corpus, says which are rules, and a second says which rules block. Together they take under 16 bytes a rule
     and are all that is sent to the tasks; ``max_rules`` is the bound on that, and more rules raise an error.
     """
     keyed = materialize(
-        rules.where("host != ''").select(
+        rules.where("host != '' AND verdict IN ('allow', 'block')").select(
             F.concat_ws("", lower_ascii("host"), "path").alias("key"),
             F.size(F.split("host", r"\.")).alias("labels"),
             F.coalesce(F.length("path"), F.lit(0)).alias("path_chars"),
@@ -43,20 +43,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_r
     is_rule = Cascade.build(keyed, universe=parsed.select(F.explode(keys).alias("key")))
     blocks = Cascade.build(keyed.where("verdict = 'block'"), universe=keyed)
 
-    def longest_rule(possible: pa.Array) -> pa.Array:
+    def decide(possible: pa.Array) -> pa.Array:
         found = np.flatnonzero(is_rule.contains(possible.flatten()))
         rows, first = np.unique(possible.value_parent_indices().to_numpy()[found], return_index=True)
         chosen = np.full(len(possible), -1)
         chosen[rows] = found[first]
-        return possible.flatten().take(pa.array(chosen, mask=chosen < 0))
-
-    def verdict(rule: pa.Array) -> pa.Array:
+        rule = possible.flatten().take(pa.array(chosen, mask=chosen < 0))
         of_rule = np.where(blocks.contains(rule.fill_null("")), "block", "allow")
-        return pa.array(of_rule, pa.string(), mask=np.asarray(rule.is_null())).fill_null(default)
+        return pa.record_batch({"rule": rule, "verdict": np.where(chosen < 0, default, of_rule)}).to_struct_array()
 
     make_importable()
-    ruled = parsed.withColumn("rule", F.arrow_udf(longest_rule, "string")(keys))
-    return ruled.withColumn("verdict", F.arrow_udf(verdict, "string")("rule"))
+    decision, name = F.arrow_udf(decide, "rule string, verdict string"), unused_name(pages, "rule")
+    # Spark can't plan a Python function whose argument has nested lambdas. The generator keeps the two apart.
+    decided = parsed.withColumn(name, F.explode(F.array(keys))).withColumn(name, decision(name))
+    return decided.withColumns({field: F.col(name)[field] for field in ("rule", "verdict")}).drop(name)
 
 
 def _possible_rules(labels: list[int], path_chars: list[int]) -> Column:
