@@ -35,6 +35,7 @@ FURNITURE_NAMES = frozenset(
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -66,8 +67,8 @@ class Node:
 def read_blocks(html: str) -> list[Node]:
     """The nodes of a page in document order, the body first."""
     reader = _Reader()
-    # Browsers read a marked section as a comment, whereas Python's parser may raise an error.
-    reader.feed(html.replace("<![", "<!-["))
+    # Python's parser may raise errors on marked sections and huge character numbers. Read them as browsers do.
+    reader.feed(_HUGE_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
     reader.close()
     nodes = reader.nodes
     for node in reversed(nodes[1:]):
@@ -87,8 +88,9 @@ class _Reader(HTMLParser):
         self._run: Node | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ("br", "hr") and self._run:
+            self._run.tags, self._run = self._run.tags + 1, None
         if tag in VOID or tag in ("html", "head", "body"):
-            self.handle_data(" " if tag in ("br", "hr") else "")
             return
         self._end_implied_by(tag)
         _, block, shown = self._open[-1]

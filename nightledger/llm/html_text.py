@@ -7,6 +7,8 @@ body is the threshold that other nodes are held against.
 """
 
 import math
+from collections.abc import Callable
+from itertools import filterfalse, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,38 +31,66 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    nodes = read_blocks(html)
-    link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
-    children = _without_furniture(nodes)
-    density = {place: composite_density(nodes[place], link_share) for place in children}
-    sums = {place: sum(density[child] for child in own) for place, own in children.items()}
-
-    path = [max(sums, key=sums.get)]
-    while path[-1]:
-        path.append(nodes[path[-1]].parent)
-    threshold = min(density[place] for place in path)
-    article = next((depth for depth, place in enumerate(path) if nodes[place].tag == "article"), None)
-
-    def continues(place: int, inner: Node) -> bool:
-        """Whether a node beside ``inner``, which is on the body path, is more of the same article."""
-        node = nodes[place]
-        if node.tag == "h1" or (node.tag, node.kind) == (inner.tag, inner.kind) and (node.kind or node.tag != "div"):
-            return True
-        return density[place] >= threshold and (node.tag in PROSE or sums[place] >= STRANGER_SHARE * sums[path[0]])
-
-    chosen = [path[article or 0]]
-    for inner, outer in zip(path, path[1:] if article is None else [], strict=False):
-        chosen += [place for place in children[outer] if place != inner and continues(place, nodes[inner])]
-
-    runs = []
-    while chosen:
-        place = chosen.pop()
-        node = nodes[place]
-        is_link_list = node.link_tags > 1 and node.link_chars > 0.7 * node.chars and density[place] <= threshold
-        if not is_link_list:
-            chosen += children[place]
-            runs += [] if node.tag else [place]
-    return " ".join(filter(None, (nodes[place].text for place in sorted(runs))))
+    return _Page(read_blocks(html)).text()
+
+
+class _Page:
+    """A page's nodes by their place in it, with their densities, and the ``path`` from the core up to the body."""
+
+    def __init__(self, nodes: list[Node]):
+        link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
+        self.nodes, self.children = nodes, _without_furniture(nodes)
+        self.density = {place: composite_density(nodes[place], link_share) for place in self.children}
+        self.sums = {place: sum(map(self.density.get, own)) for place, own in self.children.items()}
+        self.titles = [place for place in self.children if nodes[place].tag == "h1" and not nodes[place].link_chars]
+
+        # Comments can outweigh what they comment on. So if the title is in an article element, the core is too.
+        scope = self._article_around(self.titles[0]) if self.titles else 0
+        self.path = self._path_up(max(self._subtrees([scope]), key=self.sums.get))
+        self.threshold = min(map(self.density.get, self.path))
+
+    def text(self) -> str:
+        """The text of the core's article element, or else of the core and of what continues it beside the path."""
+        if article := self._article_around(self.path[0]):
+            chosen = [article]
+        else:
+            beside = ((place, inner) for inner, outer in pairwise(self.path) for place in self.children[outer])
+            chosen = [self.path[0], *(place for place, inner in beside if self._continues(place, inner))]
+        kept = self._subtrees(chosen, without=self._is_link_list)
+        if not article and set(kept).isdisjoint(self.titles):
+            kept = sorted({*kept, *self._subtrees([title for title in self.titles if title < self.path[0]][-1:])})
+        return " ".join(filter(None, (self.nodes[place].text for place in kept)))
+
+    def _continues(self, place: int, inner: int) -> bool:
+        """Whether a sibling of ``inner``, which is on the path, is more of the same article."""
+        node, model = self.nodes[place], self.nodes[inner]
+        is_prose = node.tag in PROSE or not node.tag
+        looks_alike = (node.tag, node.kind) == (model.tag, model.kind) and (node.kind or node.tag in ("section", "li"))
+        if looks_alike or (is_prose and model.tag in PROSE):
+            return place != inner
+        is_large = self.sums[place] >= STRANGER_SHARE * self.sums[self.path[0]]
+        return place != inner and self.density[place] >= self.threshold and (is_prose or is_large)
+
+    def _is_link_list(self, place: int) -> bool:
+        node = self.nodes[place]
+        return node.link_tags > 1 and node.link_chars > 0.7 * node.chars and self.density[place] <= self.threshold
+
+    def _subtrees(self, roots: list[int], without: Callable[[int], bool] = lambda place: False) -> list[int]:
+        """The places in these subtrees, in page order."""
+        places = list(filterfalse(without, roots))
+        for place in places:
+            places.extend(filterfalse(without, self.children[place]))
+        return sorted(places)
+
+    def _path_up(self, place: int) -> list[int]:
+        path = [place]
+        while path[-1]:
+            path.append(self.nodes[path[-1]].parent)
+        return path
+
+    def _article_around(self, place: int) -> int:
+        """The nearest article element at or above ``place``; 0, the body, if there is none."""
+        return next((above for above in self._path_up(place) if self.nodes[above].tag == "article"), 0)
 
 
 def composite_density(node: Node, link_share: float) -> float:
@@ -86,7 +116,7 @@ def _without_furniture(nodes: list[Node]) -> dict[int, list[int]]:
     children = {0: []}
     for place, node in enumerate(nodes[1:], start=1):
         wraps = "main" in landmarks[place] or ("h1" in landmarks[place] and 2 * node.chars > nodes[0].chars)
-        if node.parent in children and (not node.is_furniture or wraps and node.tag != "header"):
+        if node.parent in children and (not node.is_furniture or (wraps and node.tag != "header")):
             children[place] = []
             children[node.parent].append(place)
 
