@@ -4,10 +4,11 @@ A name, a word or a path is mostly made of pieces that the text around it or a d
 holds, so it adds few bytes when it is compressed after them. A key or a generated password adds nearly all of its own.
 """
 
+import random
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -45,13 +46,36 @@ CODE_WORDS = (
     "store string system test timeout token type update user validate value variable version with your"
 ).split()
 
+DICTIONARY_BYTES = 1 << 16
+LEVEL = 15
+
+# zstandard stores a text as it is unless compressing saves something, so every measured text starts with this.
+_LEAD = " ".join(CODE_WORDS[:8]) * 2
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.~!$%^*-]{16,}={0,2}")
+_HEXADECIMAL = re.compile(r"[0-9A-Fa-f-]+")
 _KEY_BLOCK = re.compile(r"PRIVATE KEY-----([A-Za-z0-9+/=\s]+)")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 Span = tuple[str, int, int]
 
 
+def identifier_dictionary(identifiers: Sequence[str] = ()) -> bytes:
+    """A zstandard dictionary, trained on names that are put together from code words and from ``identifiers``.
+
+    It holds the words, and also how often each character occurs, so that even an unlisted word is fairly cheap.
+    """
+    draw = random.Random(0)
+
+    def name(vocabulary: Sequence[str]) -> str:
+        first, *rest = words = draw.choices(vocabulary, k=3)
+        camel_case, constant = first + "".join(map(str.title, rest)), "_".join(words).upper()
+        return draw.choice([camel_case, constant, *(separator.join(words) for separator in "_./-")])
+
+    vocabularies = (CODE_WORDS, CODE_WORDS, identifiers or CODE_WORDS)
+    samples = [" ".join(map(name, vocabularies)).encode() for _ in range(4096)]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=6, level=LEVEL).as_bytes()
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """Reports spans as kind, start and end, in code points with the end excluded; by start, then as in ``KINDS``.
@@ -61,8 +85,8 @@ class SecretScanner:
     it, and it costs at least ``min_novelty`` compressed bytes per character.
     """
 
-    identifiers: Sequence[str] = ()
-    min_novelty: float = 0.72
+    dictionary: bytes = field(default_factory=identifier_dictionary, repr=False)
+    min_novelty: float = 0.75
     reach: int = 40
     context_chars: int = 400
 
@@ -74,7 +98,7 @@ class SecretScanner:
         """
         wordlike = F.col("term").rlike(r"^_?[A-Z]?[a-z]{3,16}(?:(?:_|[A-Z])[a-z]{2,16}){0,4}$")
         counts = materialize(count_terms(docs, split_words).where(wordlike & (F.col("count") > 1)))
-        return cls(tuple(collect_commonest(counts, max_identifiers)[0].to_pylist()), **settings)
+        return cls(identifier_dictionary(collect_commonest(counts, max_identifiers)[0].to_pylist()), **settings)
 
     def with_spans(self, docs: DataFrame) -> DataFrame:
         """Add the ``spans`` of each text's secrets; a null text has none."""
@@ -104,21 +128,16 @@ class SecretScanner:
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes per character that ``text[start:end]`` adds to the dictionary and its surroundings."""
-        around = f"{text[end : end + self.context_chars]} {text[max(start - self.context_chars, 0) : start]}"
-        without, including = (self._compressor.compress(part.encode()) for part in (around, around + text[start:end]))
-        return (len(including) - len(without)) / (end - start)
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_compressor"}
+        """The fewest compressed bytes that ``text[start:end]`` adds to the dictionary, with or without its context.
 
-    @cached_property
-    def _compressor(self) -> zstandard.ZstdCompressor:
-        """Primed with the identifiers, commonest last because near matches are cheapest."""
-        code_words = (cased for word in CODE_WORDS for cased in (word.upper(), word.title(), word))
-        words = [*reversed(self.identifiers), *code_words]
-        primer = zstandard.ZstdCompressionDict("_".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False)
+        They are given per character, of which a hexadecimal digit counts as two thirds, since it holds four bits
+        and not six. Its own repeats are taken out of the context, or a secret written twice would vouch for itself.
+        """
+        value, compress = text[start:end], _compressor(self.dictionary).compress
+        around = f"{text[end : end + self.context_chars]} {text[max(start - self.context_chars, 0) : start]}"
+        contexts = (_LEAD, _LEAD + around.replace(value, " "))
+        added = min(len(compress((known + value).encode())) - len(compress(known.encode())) for known in contexts)
+        return added / (len(value) * (2 / 3 if _HEXADECIMAL.fullmatch(value) else 1))
 
     def _scan(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text. One vectorised search first sets aside the many texts that can't have any."""
@@ -139,6 +158,11 @@ class SecretScanner:
                 yield match.start(), match.start() + len(value)
 
 
+@lru_cache(maxsize=2)
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(dictionary), write_content_size=False)
+
+
 def _is_plain_word(value: str) -> bool:
     """Whether it is letters of one case after the first, and at most punctuation after them."""
     return re.fullmatch(r"[A-Za-z]?(?:[a-z]*|[A-Z]*)[^A-Za-z0-9]*", value) is not None
