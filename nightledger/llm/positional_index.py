@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.llm.texts import lower_ascii, text_key, whole_text
-from nightledger.operators.sieve import Sieve, join_sparse
+from nightledger.operators.sieve import Sieve
 from nightledger.operators.skew import Lookup, Profile
 from nightledger.runtime import materialize, scratch_folder, write_table
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 POSTINGS = "term string, text_key binary, position int"
-# So many of a phrase's rarest terms have their whole lists intersected. The others are only looked up.
+# So many of a phrase's rarest terms have their whole lists intersected. The others are looked up in place.
 LEADING_TERMS = 2
 
 
@@ -55,42 +55,23 @@ class PositionalIndex:
         ``start + i``. Returns ``text_key``, ``phrase_id``, ``start``, the phrase's ``length``, and as ``distance``
         the least slop that the match needs: 0 for the exact phrase. Copies of a text give their matches once.
         """
-        slots = self._ranked_slots(phrases)
-        shifts = F.explode(F.sequence(F.lit(-slop), F.lit(slop))).alias("shift")
-
-        leading = Lookup.stored(slots.where(f"rarity < {LEADING_TERMS}").withColumnRenamed("term", "_term"), "_term")
-        candidates = Profile.stored(
-            join_sparse(self.postings, "term", leading, ["text_key", "position"], "inner")
-            .select("*", shifts)
-            .groupBy("text_key", "phrase_id", "length", F.expr("position - offset + shift AS start"))
-            .agg(F.expr("bit_count(bit_or(shiftleft(1, rarity))) AS present"))
-            .where(f"present = least(length, {LEADING_TERMS})")
-            .select("text_key", "phrase_id", "start"),
-            spread_by=["text_key", "start"],
-        )
-
-        all_slots = Lookup(slots.withColumnRenamed("phrase_id", "_phrase"), "_phrase", slots.count())
-        expected = candidates.join(candidates.table, "phrase_id", all_slots, "inner").selectExpr(
-            "text_key", "phrase_id", "start", "length", "term", "start + offset AS place"
-        )
-        lists = materialize(expected.select("text_key", "term").distinct())
-        nearest = (
-            Sieve(lists, lists.count())
-            .passing(self.postings, "text_key", "term")
-            .select("*", shifts)
-            .groupBy("text_key", "term", F.expr("position + shift AS place"))
-            .agg(F.expr("min(abs(shift)) AS distance"))
-        )
+        stored = Lookup.stored(phrases.selectExpr("phrase_id AS _phrase", "words"), "_phrase")
+        block_size = (stored.rows.agg(F.max(F.size("words"))).first()[0] or 1) + 2 * slop
+        starts = self._common_starts(self._leading_slots(stored.rows.toDF("phrase_id", "words")), slop)
+        block = F.floor((F.col("start") - slop) / block_size)
+        candidates = Profile.stored(starts.withColumn("block", block), spread_by=["text_key", "start"])
+
+        surrounded = candidates.table.join(self._surroundings(candidates.table, block_size), ["text_key", "block"])
+        shifts = f"transform(sequence({-slop}, {slop}), by -> if(terms[start + i + by] = word, abs(by), {slop + 1}))"
+        distance = f"array_max(transform(words, (word, i) -> array_min({shifts}))) AS distance"
         return (
-            expected.join(nearest, ["text_key", "term", "place"])
-            .groupBy("text_key", "phrase_id", "start", "length")
-            .agg(F.max("distance").alias("distance"), F.count("*").alias("present"))
-            .where("present = length")
-            .drop("present")
+            candidates.join(surrounded, "phrase_id", stored, "inner")
+            .selectExpr("text_key", "phrase_id", "start", "size(words) AS length", distance)
+            .where(F.col("distance") <= slop)
         )
 
-    def _ranked_slots(self, phrases: DataFrame) -> DataFrame:
-        """Each ``term`` of each phrase with its ``offset``, and its ``rarity``: 0 for the one with the shortest list.
+    def _leading_slots(self, phrases: DataFrame) -> Lookup:
+        """The rarest terms of each phrase, with their ``offset`` in it and their ``rarity``: 0 for the shortest list.
 
         A phrase with a term that the corpus lacks can't match, and is left out.
         """
@@ -98,11 +79,41 @@ class PositionalIndex:
         slots = Profile.stored(unranked, spread_by=["phrase_id"])
         wanted = Sieve(slots.table.select("term"), slots.row_count).passing(self.postings.select("term"), "term")
         list_sizes = Lookup.stored(wanted.groupBy(F.col("term").alias("_term")).count(), "_term")
-        return materialize(
+        leading = (
             slots.join(slots.table, "term", list_sizes, "inner")
             .groupBy("phrase_id", "length")
             .agg(F.expr("sort_array(collect_list(struct(count, offset, term))) AS slots"))
             .where("size(slots) = length")
-            .selectExpr("phrase_id", "length", "posexplode(slots) AS (rarity, slot)")
-            .select("phrase_id", "length", "rarity", "slot.offset", "slot.term")
+            .selectExpr("phrase_id", "length", f"posexplode(slice(slots, 1, {LEADING_TERMS})) AS (rarity, slot)")
+            .selectExpr("phrase_id", "length", "rarity", "slot.offset", "slot.term AS _term")
+        )
+        return Lookup.stored(leading, "_term")
+
+    def _common_starts(self, leading: Lookup, slop: int) -> DataFrame:
+        """Intersect the ``leading`` terms' lists, each moved back by its offset: where might a phrase ``start``?
+
+        A posting serves many overlapping phrases. So the lists are freed of copies and brought together by text
+        before they meet the phrases, and if these can be broadcast, the intersection needs no further shuffle.
+        """
+        listed = Sieve(leading.rows.select("_term"), leading.max_rows).passing(self.postings, "term")
+        lists = Profile.stored(listed.distinct(), spread_by=["text_key"])
+        return (
+            lists.join(lists.table.repartition("text_key"), "term", leading, "inner")
+            .selectExpr("*", f"explode(sequence(position - offset - {slop}, position - offset + {slop})) AS start")
+            .groupBy("text_key", "phrase_id", "length", "start")
+            .agg(F.expr("bit_count(bit_or(shiftleft(1, rarity))) AS present"))
+            .where(f"present = least(length, {LEADING_TERMS})")
+            .select("text_key", "phrase_id", "start")
+        )
+
+    def _surroundings(self, candidates: DataFrame, block_size: int) -> DataFrame:
+        """For at least each candidate's ``block`` of positions, the ``terms`` in it and in the next, by position."""
+        needed = materialize(candidates.selectExpr("text_key", "explode(array(block, block + 1))").distinct())
+        own_block = F.floor(F.col("position") / block_size)
+        return (
+            Sieve(needed, needed.count())
+            .passing(self.postings, "text_key", own_block)
+            .withColumn("block", F.explode(F.array(own_block - 1, own_block)))
+            .groupBy("text_key", "block")
+            .agg(F.expr("map_from_entries(collect_set(struct(position, term))) AS terms"))
         )
