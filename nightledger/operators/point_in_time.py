@@ -4,8 +4,8 @@ A version covers the moments from its start until one day after its end. Of the
 and are not tombstones, the greatest by start, end and attributes is in force.
 
 A history is flattened into periods that don't overlap, so that a range join finds at most one period per row
-and nothing has to be deduplicated afterwards. Both steps take time quadratic in the length of a key. So a
-history in which some key is long is flattened through a segment tree instead, and looked up by sorting.
+and nothing has to be deduplicated afterwards. Both steps take time quadratic in the length of a key. So the
+long keys, and only they, are flattened through a segment tree instead, and looked up through an index of pages.
 """
 
 from collections.abc import Mapping
@@ -20,7 +20,7 @@ from nightledger.functions.times import microseconds
 from nightledger.functions.versions import covered_until, covers_something, is_present
 from nightledger.limits import KEY_VERSIONS
 from nightledger.model import CARDS, Entity
-from nightledger.operators.ordered import KeyOrder, with_greatest_before
+from nightledger.operators.ordered import KeyOrder, with_greatest_before, with_offsets
 from nightledger.operators.skew import Lookup, Profile
 from nightledger.runtime import materialize, union_all
 
@@ -66,14 +66,38 @@ class Timeline:
         return self.longest_key > KEY_VERSIONS.of(self.versions)
 
     def periods(self, all_time: bool = False) -> DataFrame:
-        """``_key``, ``_since``, ``_until`` and the version, for a timeline without long keys.
+        """``_key``, ``_since``, ``_until`` and the version, for the keys that aren't long.
 
         There are fewer than two periods per version. ``all_time`` adds one before and one after them.
         """
-        return _flatten(self.versions, all_time).withColumnRenamed("version", self.entity.name)
+        return _flatten(self._versions_of(long_keys=False), all_time).withColumnRenamed("version", self.entity.name)
+
+    def paged_periods(self) -> list[DataFrame]:
+        """The periods of the long keys, after the levels of an index that leads to them, the top level first.
+
+        A long key's periods are cut into pages of a few dozen, and have their page as ``_key``. Each index level
+        has periods of the same form, with the ``_page`` in which to look next; the top one has the keys themselves.
+        """
+        turns, limit = self._long_turns.toDF("_key", "_since", self.entity.name), KEY_VERSIONS.of(self.versions)
+        order, row_count = KeyOrder(("_key",), ("_since",), sample_by=("_key", "_since")), turns.count()
+        ended = with_offsets(turns, order, {"_until": ("_since", 1)}, row_count)
+        levels, page_size, longest = [ended.where("_until IS NOT NULL")], max(limit // 16, 8), 2 * self.longest_key
+        while longest > max(limit, page_size):
+            opens_page = F.when(F.xxhash64("_since", F.lit(len(levels))) % page_size == 0, F.col("_since"))
+            opened = with_greatest_before(levels[0], order, "_opened", opens_page, row_count)
+            page = F.concat(F.coalesce(opens_page, "_opened", F.expr(_DAWN)).cast("string"), F.lit("/"), "_key")
+            paged = materialize(opened.withColumn("_own_page", page).drop("_opened"))
+            by_page = paged.groupBy("_key", F.col("_own_page").alias("_page"))
+            index = by_page.agg(F.min("_since").alias("_since"), F.max("_until").alias("_until"))
+            levels[:1] = [index, paged.withColumn("_key", F.col("_own_page")).drop("_own_page")]
+            longest //= page_size
+        return levels
 
     def extend(self, periods: DataFrame, link: str, row_count: int) -> DataFrame:
-        """Split another entity's ``periods`` wherever the key that ``link`` names changes, and add its version."""
+        """Split another entity's ``periods`` wherever the key that ``link`` names changes, and add its version.
+
+        A long key would multiply the periods of all that link to it, so it is left out, and gets no version.
+        """
         linked = self.periods(all_time=True).toDF("_linked", "_from", "_to", self.entity.name)
         return (
             Profile(periods, spread_by=["_key"], row_count=row_count)
@@ -82,31 +106,26 @@ class Timeline:
             .drop("_linked", "_from", "_to")
         )
 
-    @cached_property
+    @property
     def turns(self) -> DataFrame:
         """Each ``key`` with every moment ``since`` which another ``version``, or none, may be in force."""
+        short = _turns_of_short_keys(self._versions_of(long_keys=False))
+        return short.union(self._long_turns) if self.has_long_keys else short
+
+    @cached_property
+    def _long_turns(self) -> DataFrame:
+        return materialize(_turns_of_long_keys(self._versions_of(long_keys=True)))
+
+    @cached_property
+    def _long_keys(self) -> Lookup:
+        lengths = self.versions.groupBy(F.col("key").alias("_long")).count()
+        return Lookup.stored(lengths.where(F.col("count") > KEY_VERSIONS.of(lengths)), "_long")
+
+    def _versions_of(self, long_keys: bool) -> DataFrame:
         if not self.has_long_keys:
-            return _turns_of_short_keys(self.versions)
-        lengths = self.versions.groupBy("key").count()
-        long_keys = materialize(lengths.where(F.col("count") > KEY_VERSIONS.of(lengths)))
-        short, long = (self.versions.join(long_keys, "key", how) for how in ("left_anti", "left_semi"))
-        return materialize(_turns_of_short_keys(short).union(_turns_of_long_keys(long)))
-
-    def attach(self, transactions: DataFrame, key: str, profile: Profile) -> DataFrame:
-        """Add the version of ``key`` in force at each row's ``trans_date``."""
-        known = Lookup(self.periods(), "_key", 2 * self.version_count)
-        if known.is_small and not self.has_long_keys:
-            return join_periods(transactions, key, known, profile)
-
-        turns = self.turns.selectExpr("key AS _key", "since AS trans_date", "struct(since, version) AS _turn")
-        asked = transactions.selectExpr("*", f"{key} AS _key", "true AS _asked")
-        merged = materialize(asked).unionByName(turns, allowMissingColumns=True)
-        order = KeyOrder(("_key",), ("trans_date", "_asked", "tran_id"), ("trans_date", "tran_id"), nulls_last=False)
-        return (
-            with_greatest_before(merged, order, "_last_turn", F.col("_turn"), merged.count())
-            .where("_asked")
-            .select(*transactions.columns, F.col("_last_turn.version").alias(self.entity.name))
-        )
+            return self.versions.where(F.lit(not long_keys))
+        profile = Profile(self.versions, spread_by=["version"], row_count=self.version_count)
+        return profile.join(self.versions, "key", self._long_keys, "left_semi" if long_keys else "left_anti")
 
 
 def timelines(histories: Mapping[Entity, DataFrame]) -> dict[Entity, Timeline]:

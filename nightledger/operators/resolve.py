@@ -1,9 +1,11 @@
 """Resolving transactions: attaching the terminal, card, account and client as they were at the time."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightledger.functions.text import card_number
 from nightledger.model import ACCOUNTS, CARDS, CLIENTS, TERMINALS, Entity
@@ -14,6 +16,8 @@ from nightledger.runtime import run_together
 
 # Where each entity's key comes from, in the order of lookup. A version is a struct named after its entity.
 _LINKS = {TERMINALS: "terminal", CARDS: "card_number", ACCOUNTS: "cards.account_num", CLIENTS: "accounts.client"}
+# The same once the structs are unpacked.
+_STORED_LINKS = _LINKS | {ACCOUNTS: "_account", CLIENTS: "_client"}
 _CHAINS = ((TERMINALS,), (CARDS, ACCOUNTS, CLIENTS))
 
 # The columns that each history adds. All are null, the key too, if no version is in force.
@@ -33,8 +37,9 @@ class Resolver:
     when it was first ``listed_at``.
 
     For many transactions, or for ``repeated_use``, cards, accounts and clients are chained among themselves
-    and stored, so that the transactions take part in one join for all three. Otherwise, and if some key's
-    history is very long, the histories are looked up one after the other.
+    and stored, so that the transactions take part in one join for all three. Otherwise the histories are looked
+    up one after the other. A chain stops at a key with very many versions. Such keys have chains of their own,
+    which are usually small enough to broadcast, so that no transaction is stored, sorted or shuffled for them.
     """
 
     def __init__(
@@ -51,32 +56,56 @@ class Resolver:
         """
         rows = transactions.withColumn("card_number", card_number())
         wanted = [entity for entity in self._timelines if with_terminal or entity is not TERMINALS]
-        can_chain = not any(timeline.has_long_keys for timeline in self._timelines.values())
-        if can_chain and (self._repeated_use or profile.is_large):
-            for entity, periods in self._stored_chains.items():
-                if entity in wanted:
-                    rows = join_periods(rows, _LINKS[entity], periods, profile)
-            return rows if self._blacklist is None else rows.fillna(False, "blacklisted")
+        if not (self._repeated_use or profile.is_large or self._with_long_keys):
+            for entity in wanted:
+                timeline = self._timelines[entity]
+                periods = Lookup(timeline.periods(), "_key", 2 * timeline.version_count)
+                rows = join_periods(rows, _LINKS[entity], periods, profile)
+            return self._unpacked(rows, wanted, profile.row_count)
+
+        for entity, periods in self._stored_chains.items():
+            if entity in wanted:
+                rows = join_periods(rows, _LINKS[entity], periods, profile)
+        for entity, levels in self._stored_long_chains.items():
+            if entity in wanted:
+                rows = _through_pages(rows, _STORED_LINKS[entity], levels, profile)
+        rows = rows.drop(_STORED_LINKS[ACCOUNTS], _STORED_LINKS[CLIENTS])
+        return rows if self._blacklist is None else rows.fillna(False, "blacklisted")
 
-        for entity in wanted:
-            rows = self._timelines[entity].attach(rows, _LINKS[entity], profile)
-        return self._unpacked(rows, wanted, profile.row_count)
+    @cached_property
+    def _with_long_keys(self) -> list[Entity]:
+        return [entity for entity, timeline in self._timelines.items() if timeline.has_long_keys]
 
     @cached_property
     def _stored_chains(self) -> dict[Entity, Lookup]:
         """The periods of the terminals and of the card holders, by the first entity of their chain."""
-        chains = [[entity for entity in chain if entity in self._timelines] for chain in _CHAINS]
-        stores = {chain[0]: partial(self._store_chain, chain) for chain in chains if chain}
-        spark = next(iter(self._timelines.values())).versions.sparkSession
-        return dict(zip(stores, run_together(spark, *stores.values()), strict=True))
+        firsts = [chain[0] for chain in _CHAINS if chain[0] in self._timelines]
+        return self._for_each(firsts, lambda entity: self._store_chain(entity, self._timelines[entity].periods()))
+
+    @cached_property
+    def _stored_long_chains(self) -> dict[Entity, list[Lookup]]:
+        """For each entity with long keys, the index of their pages, and the chain that goes on from those."""
+
+        def store(entity: Entity) -> list[Lookup]:
+            *index, periods = self._timelines[entity].paged_periods()
+            return [*(Lookup.stored(level, "_key") for level in index), self._store_chain(entity, periods)]
 
-    def _store_chain(self, chain: list[Entity]) -> Lookup:
-        """Per key of the first entity, the periods in which all versions along the ``chain`` stay the same."""
-        first = self._timelines[chain[0]]
-        periods = first.periods()
-        for entity in chain[1:]:
-            periods = self._timelines[entity].extend(periods, _LINKS[entity], first.version_count)
-        return Lookup.stored(self._unpacked(periods, chain, first.version_count), "_key")
+        return self._for_each(self._with_long_keys, store)
+
+    def _for_each[Stored](self, entities: list[Entity], store: Callable[[Entity], Stored]) -> dict[Entity, Stored]:
+        spark = next(iter(self._timelines.values())).versions.sparkSession
+        return dict(zip(entities, run_together(spark, *[partial(store, entity) for entity in entities]), strict=True))
+
+    def _store_chain(self, first: Entity, periods: DataFrame) -> Lookup:
+        """Split the ``periods`` of an entity until all versions along the rest of its chain stay the same in each."""
+        (whole,) = (chain for chain in _CHAINS if first in chain)
+        rest = [entity for entity in whole[whole.index(first) + 1 :] if entity in self._timelines]
+        row_count = self._timelines[first].version_count
+        for entity in rest:
+            periods = self._timelines[entity].extend(periods, _LINKS[entity], row_count)
+            if entity in self._with_long_keys:
+                periods = periods.withColumn(_STORED_LINKS[entity], F.col(_LINKS[entity]))
+        return Lookup.stored(self._unpacked(periods, [first, *rest], row_count), "_key")
 
     def _unpacked(self, rows: DataFrame, entities: list[Entity], row_count: int) -> DataFrame:
         """Replace the structs of ``entities`` with their columns, and look the client's passport up."""
@@ -85,3 +114,15 @@ class Resolver:
         if self._blacklist is None or CLIENTS not in entities:
             return flat
         return with_blacklisted(flat, self._blacklist, row_count)
+
+
+def _through_pages(rows: DataFrame, link: str, levels: list[Lookup], profile: Profile) -> DataFrame:
+    """Fill in the columns of the rows whose ``link`` is a long key. The others match no page, and stay as they are."""
+    *index, periods = levels
+    filled = [name for name in periods.rows.columns if name in rows.columns]
+    renamed = periods.rows.withColumnsRenamed({name: f"_long_{name}" for name in filled})
+    found = rows.withColumn("_page", F.col(link))
+    for level in (*index, replace(periods, rows=renamed)):
+        asking = found.withColumnRenamed("_page", "_asked")
+        found = join_periods(asking, "_asked", level, Profile(asking, ["trans_date"], profile.row_count)).drop("_asked")
+    return found.withColumns({name: F.coalesce(f"_long_{name}", name) for name in filled}).select(*rows.columns)

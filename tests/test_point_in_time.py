@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from nightledger.analytics.histories import repair
-from nightledger.limits import KEY_VERSIONS, TASK_ROWS
+from nightledger.limits import BROADCAST_ROWS, KEY_VERSIONS, TASK_ROWS
 from nightledger.model import TERMINALS
 from nightledger.operators.resolve import Resolver
 from nightledger.operators.transactions import profile_of
@@ -62,6 +62,8 @@ def test_a_repaired_history_gives_the_same_answers_from_one_period_each(session,
     assert not {row[:5] for row in periods} & {(*row[:4], row[5]) for row in periods}
 
 
-def test_the_whole_chain_through_the_segment_tree(spark, awkward_snapshot):
-    session = session_with(spark, {KEY_VERSIONS.setting: 2})
+@pytest.mark.parametrize("broadcast_rows", [1_000, 0])
+def test_the_whole_chain_through_the_segment_tree(spark, awkward_snapshot, broadcast_rows):
+    limits = {KEY_VERSIONS.setting: 2, TASK_ROWS.setting: 100, BROADCAST_ROWS.setting: broadcast_rows}
+    session = session_with(spark, limits)
     assert_matches_sql(reports.enrich_as_of(session, awkward_snapshot), reports_sql.ENRICH_AS_OF, awkward_snapshot)
