@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.text import card_number, parse_amount, parse_time
 from nightledger.model import ORIGIN_COLUMNS, TRANSACTION_COLUMNS
+from nightledger.operators.sieve import Sieve
 from nightledger.operators.skew import Lookup, Profile
 
 # Time order: by time, then by the other columns as they stand in the table; ascending, nulls last.
@@ -67,12 +68,9 @@ def unstored_transactions(parsed: DataFrame, stored: DataFrame) -> DataFrame:
 def with_ids(stored: DataFrame, ids: Lookup) -> DataFrame:
     """At least the ``stored`` rows that have one of the ``ids``, null included, without a shuffle.
 
-    Few ids are broadcast and sieve the rows at the scan. With too many for that, all rows are returned.
+    A Bloom filter of the counted ids sieves the rows at the scan, however many ids there are.
     """
-    if not ids.is_small:
-        return stored
-    wanted = F.broadcast(ids.rows.selectExpr(f"{ids.key} AS _wanted"))
-    return stored.join(wanted, F.expr("tran_id <=> _wanted"), "left_semi")
+    return Sieve(ids.rows.select(ids.key), ids.max_rows).passing(stored, "tran_id")
 
 
 def unseen_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
