@@ -1,15 +1,21 @@
 """The physical plans of the reports: what they read, and how often the transactions are shuffled."""
 
-from datetime import date
+from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.limits import TASK_ROWS
-from nightledger.operators import classic_report, events
-from nightledger.queries import audits
+from nightledger.limits import BROADCAST_ROWS, TASK_ROWS
+from nightledger.model import TERMINALS, TRANSACTIONS_TABLE
+from nightledger.operators import classic_report, events, ordered, transactions
+from nightledger.operators.resolve import Resolver
+from nightledger.operators.skew import MIN_SLICES, Lookup
+from nightledger.queries import audits, reports, reports_sql
 from nightledger.queries.snapshot import Snapshot
-from tests.support import session_with
+from tests.comparing import assert_matches_sql, bag
+from tests.snapshots import OPEN, write_snapshot
+from tests.support import LONG_AGO, fact, session_with, sound_bank, table
 
 BUSINESS_DATE = date(2024, 2, 26)
 
@@ -39,6 +45,35 @@ def test_each_report_shuffles_once_for_repeats_and_once_by_client_and_slice(snap
         assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoop", "SinglePartition", "Python"))
 
 
+def test_one_long_key_makes_no_copy_of_the_facts_and_changes_no_other_result(snapshot):
+    days = [LONG_AGO + timedelta(days=day) for day in range(1_001)]
+    versions = [("unused", "POS", str(day), None, day, day, "N") for day in days]
+    histories = snapshot.histories()
+    histories[TERMINALS] = histories[TERMINALS].union(table(snapshot.spark, TERMINALS.history_table, versions))
+    resolved = Resolver(histories).resolve(transactions.distinct_transactions(snapshot.facts), snapshot.profile)
+    assert set(snapshot.facts.inputFiles()) <= set(resolved.inputFiles())
+    assert bag(resolved) == bag(snapshot.resolved())
+
+
+def test_few_facts_with_many_versions_have_their_hot_client_sliced(spark, tmp_path):
+    facts = [fact(str(minute), f"2024-02-20 10:{minute:02}", "ann") for minute in range(40)]
+    cities = [("north", "POS", f"city {number}", "1", LONG_AGO, OPEN, "N") for number in range(200)]
+    folder = write_snapshot(tmp_path, sound_bank("ann") | {TRANSACTIONS_TABLE: facts, TERMINALS.history_table: cities})
+    with patch.object(ordered, "_with_marks_passed", wraps=ordered._with_marks_passed) as slicing:
+        report = reports.fraud_report(session_with(spark, {TASK_ROWS.setting: 1_000}), folder)
+    cuts = len(slicing.call_args.args[1]) / 3
+    assert MIN_SLICES / 2 <= cuts <= 2 * MIN_SLICES
+    assert_matches_sql(report, reports_sql.FRAUD_REPORT, folder)
+
+
+def test_a_merge_by_id_shuffles_only_the_stored_rows_that_may_match(spark, sample_snapshot):
+    stored = Snapshot(session_with(spark, {BROADCAST_ROWS.setting: 0}), sample_snapshot).facts
+    offered = stored.where("tran_id LIKE '%00' OR tran_id IS NULL")
+    passed = bag(transactions.with_ids(stored, Lookup.stored(offered.select("tran_id").distinct(), "tran_id")))
+    assert bag(offered) <= passed
+    assert (passed - bag(offered)).total() < 0.01 * stored.count()
+
+
 def test_a_sample_by_id_is_drawn_at_the_scan_and_not_after_the_joins(snapshot, plan_of):
     plan = plan_of(snapshot.resolved().where(F.xxhash64("tran_id") % 100 == 0))
     (scan,) = (line for line in plan.splitlines() if "fact_transactions" in line)
