@@ -28,5 +28,5 @@ BROADCAST_ROWS = Limit("spark.nightledger.broadcastRows", 500_000)
 SIEVE_WORDS = Limit("spark.nightledger.sieveWords", 8_000_000)
 # The most versions of one key that are flattened together.
 KEY_VERSIONS = Limit("spark.nightledger.keyVersions", 1_000)
-# The hops that a graph search takes one job at a time before it splits what is left into components.
+# The hops that a graph search takes one job at a time before it contracts what is left.
 SEARCH_HOPS = Limit("spark.nightledger.searchHops", 16)

@@ -4,11 +4,11 @@ Iterations are written to the shared folder, so plans stay short and a lost exec
 A node's neighbours are reduced by aggregates and never paired up, and the joins on a hub are salted.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.limits import SEARCH_HOPS, TASK_ROWS
+from nightledger.limits import SEARCH_HOPS
+from nightledger.operators.contraction import shortest_ways
 from nightledger.operators.skew import Lookup, Profile
 from nightledger.runtime import materialize, union_all
 
@@ -70,19 +70,16 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     Two nodes are one hop apart if ``memberships`` puts them into the same ``hub``. The search goes outwards
     one hop per job, which soon exhausts a dense network. What is left after ``SEARCH_HOPS`` hops are long,
-    thin parts; each one that fits a task is finished there, and the search goes on only in the others.
+    thin parts. These are contracted, which takes logarithmically many passes for chains, trees and narrow bands.
     """
     members = Profile.stored(shared_hubs(memberships).select("node", "hub"), spread_by=["node", "hub"])
-    frontier = materialize(sources.toDF("node").distinct().selectExpr("node", "0 AS hops", "node AS source"))
-    levels, finished = [frontier], []
-    while size := frontier.count():
-        if len(levels) > SEARCH_HOPS.of(frontier) and not finished:
-            beyond, frontier = _finish_small_parts(members.table, union_all(levels), frontier)
-            finished.append(beyond)
-        else:
-            frontier = materialize(_next_level(members, frontier, size, recent=union_all(levels[-2:])))
-            levels.append(frontier)
-    return union_all(levels + finished)
+    levels = [materialize(sources.toDF("node").distinct().selectExpr("node", "0 AS hops", "node AS source"))]
+    while size := levels[-1].count():
+        if len(levels) > SEARCH_HOPS.of(members.table):
+            settled = union_all([levels[0].limit(0), *levels[:-1]])
+            return settled.union(_search_by_contraction(members.table.join(settled, "node", "left_anti"), levels[-1]))
+        levels.append(materialize(_next_level(members, levels[-1], size, recent=union_all(levels[-2:]))))
+    return union_all(levels)
 
 
 def _next_level(members: Profile, frontier: DataFrame, size: int, recent: DataFrame) -> DataFrame:
@@ -95,29 +92,12 @@ def _next_level(members: Profile, frontier: DataFrame, size: int, recent: DataFr
     return new.withColumn("hops", F.col("hops") + 1)
 
 
-def _finish_small_parts(memberships: DataFrame, seen: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All nodes beyond the frontier in the components that fit a task, and the frontier in the others."""
-
-    def search(part: pd.DataFrame) -> pd.DataFrame:
-        hubs_of = part.groupby("node")["hub"].agg(list).to_dict()
-        members_of = part.groupby("hub")["node"].agg(list).to_dict()
-        entries = part.dropna(subset="source").drop_duplicates("node").sort_values("source")
-        queue = list(zip(entries["node"], entries["hops"].astype(int), entries["source"], strict=True))
-        reached = set(entries["node"])
-        for node, hops, source in queue:
-            new = {member for hub in hubs_of[node] for member in members_of.pop(hub, ())} - reached
-            reached |= new
-            queue += [(member, hops + 1, source) for member in new]
-        return pd.DataFrame(queue[len(entries) :], columns=["node", "hops", "source"])
-
-    ahead = materialize(shared_hubs(memberships.join(seen.subtract(frontier), "node", "left_anti")))
-    components = connected_components(ahead.select("node", "first_member"))
-    parts = materialize(ahead.join(components, "node").join(frontier, "node", "left"))
-    sizes = parts.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("entries"))
-    small = sizes.where(f"entries > 0 AND size <= {TASK_ROWS.of(parts)}")
-    beyond = parts.join(small, "component", "left_semi").groupBy("component").applyInPandas(search, frontier.schema)
-    unfinished = parts.where("source IS NOT NULL").join(small, "component", "left_anti")
-    return beyond, materialize(unfinished.select(*frontier.columns).distinct())
+def _search_by_contraction(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The ``frontier`` and all nodes beyond it. Hubs count as points of the graph too, so a hop is two steps."""
+    edges = memberships.selectExpr("'n' || node AS point", "'h' || hub AS other", "1 AS steps")
+    starts = frontier.selectExpr("'n' || node AS point", "2 * hops AS steps", "source")
+    reached = shortest_ways(edges, starts).where("startswith(point, 'n')")
+    return reached.selectExpr("substring(point, 2) AS node", "int(steps div 2) AS hops", "source")
 
 
 def spread_over_two_sides(

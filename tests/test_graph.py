@@ -1,12 +1,14 @@
 """The graph algorithms against plain searches, on long chains, a large hub and random links."""
 
+import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
 from nightledger.limits import SEARCH_HOPS, TASK_ROWS
-from nightledger.operators import graph
+from nightledger.operators import contraction, graph
 from tests.comparing import bag
 from tests.support import session_with, table
 
@@ -18,7 +20,8 @@ def memberships() -> list[tuple[str, str]]:
     stalk = [(f"stalk{place + step}", f"joint{place}") for place in range(4) for step in (0, 1)]
     crowd = [(node, "crowd") for node in ("stalk4", *(f"member{number}" for number in range(1_500)))]
     scattered = [(f"node{draw.randrange(300)}", f"hub{draw.randrange(300)}") for _ in range(400)]
-    return chain + stalk + crowd + scattered
+    core = [(node, f"core{hub}") for node in ("chain400", *(f"knot{knot}" for knot in range(8))) for hub in range(8)]
+    return chain + stalk + crowd + scattered + core
 
 
 def search(memberships: list[tuple[str, str]], source: str) -> dict[str, int]:
@@ -45,7 +48,7 @@ def test_components(spark, memberships):
     assert set().union(*components.values()) == {node for node, hub in memberships if members[hub] > 1}
 
 
-def test_nearest_sources_finishes_the_chain_in_a_task_and_the_crowd_on_the_cluster(spark, memberships):
+def test_nearest_sources_through_chains_a_crowd_and_a_dense_core(spark, memberships):
     session = session_with(spark, {SEARCH_HOPS.setting: 2, TASK_ROWS.setting: 1_000})
     sources = ["chain0", "chain300", "stalk0", "node1", "node2", "node3", "alone"]
     reached = defaultdict(list)
@@ -58,6 +61,17 @@ def test_nearest_sources_finishes_the_chain_in_a_task_and_the_crowd_on_the_clust
     assert bag(found) == bag([(node, *min(ways)) for node, ways in reached.items()])
 
 
+def test_a_long_chain_takes_logarithmically_many_passes(spark):
+    session, length = session_with(spark, {SEARCH_HOPS.setting: 1, TASK_ROWS.setting: 100}), 3_000
+    chain = [(f"n{place + step}", f"h{place}") for place in range(length) for step in (0, 1)]
+    with patch.object(contraction, "_bypassed", wraps=contraction._bypassed) as one_pass:
+        found = graph.nearest_sources(
+            table(session, "node string, hub string", chain), table(session, "node string", [("n0",)])
+        )
+    assert bag(found) == bag([(f"n{place}", place, "n0") for place in range(length + 1)])
+    assert one_pass.call_count <= 2 * math.log2(2 * length)
+
+
 @pytest.mark.parametrize("iterations", [3, 4])
 def test_scores_spread_for_odd_and_even_iterations(spark, iterations):
     links, base = [(0, 10), (0, 11), (1, 11), (2, 11), (2, 12)], {0: 0.5, 1: 0.5}
