@@ -12,8 +12,9 @@ from nightledger.functions.versions import covered_until, covers_something, is_l
 from nightledger.model import ACCOUNTS, CARDS, CLIENTS, Entity
 from nightledger.operators import point_in_time
 from nightledger.operators.ordered import KeyOrder, with_greatest_before, with_offsets
-from nightledger.operators.skew import join_evenly
-from nightledger.runtime import one_row, union_all
+from nightledger.operators.resolve import Resolver
+from nightledger.operators.skew import Profile, join_evenly
+from nightledger.runtime import materialize, one_row, union_all
 
 _DAYS_PER_WORD = 60
 
@@ -60,16 +61,42 @@ def repair(history: DataFrame, entity: Entity) -> DataFrame:
     ``valid_until`` is the first moment after a period, null if it is open. Gaps stay gaps.
     """
     timeline = point_in_time.timelines({entity: history})[entity]
-    order = KeyOrder(("key",), ("since",), sample_by=("key", "since"))
     states = timeline.turns.withColumn("state", F.col("version").dropFields("since", "until"))
-    compared = with_offsets(states, order, {"before": ("state", -1)}, timeline.version_count)
-    changes = compared.where("state IS DISTINCT FROM before")
-    until = F.col("until")
-    return (
-        with_offsets(changes, order, {"until": ("since", 1)}, timeline.version_count)
-        .where("state IS NOT NULL")
-        .select("state.*", F.col("since").alias("valid_from"), F.when(until <= open_end(), until).alias("valid_until"))
+    periods = _longest_periods(states, timeline.version_count)
+    return periods.selectExpr("state.*", "since AS valid_from", "until AS valid_until")
+
+
+def ownership_periods(histories: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Each card's longest periods in force with the same account, contract, client and passport.
+
+    ``held_until`` is the first moment after a period, null if it is open. Only at a bound of one of its own versions,
+    or of an account or client that it ever leads to, can a card change hands. It is resolved at each of these
+    moments like a transaction, so two long histories are never joined version by version.
+    """
+    cards, accounts, clients = (
+        point_in_time.covering_versions(histories[entity], entity) for entity in (CARDS, ACCOUNTS, CLIENTS)
     )
+    bounds = "explode(array(version.since, version.until)) AS trans_date"
+    moments = clients.selectExpr("key", bounds).distinct()
+    for versions, link in ((accounts, "client"), (cards, "account_num")):
+        links = materialize(versions.selectExpr("key AS owned", f"version.{link} AS key").distinct())
+        inherited = join_evenly(links, moments, "key", "inner").select("owned", "trans_date")
+        moments = versions.selectExpr("key", bounds).union(inherited).distinct()
+
+    asked = Profile.stored(moments.selectExpr("key AS card_num", "key AS card_number", "trans_date"), ["trans_date"])
+    state = "if(card_since IS NULL, NULL, (account_num, valid_to, client_id, passport_num, passport_valid_to)) AS state"
+    resolved = Resolver(histories).resolve(asked.table, asked, with_terminal=False)
+    states = materialize(resolved.selectExpr("card_number AS key", "trans_date AS since", state))
+    periods = _longest_periods(states, asked.row_count)
+    return periods.selectExpr("key AS card_number", "since AS held_from", "until AS held_until", "state.*")
+
+
+def _longest_periods(states: DataFrame, row_count: int) -> DataFrame:
+    """Merge the moments ``since`` which a ``key`` has the same ``state``, and add ``until``. A null state is a gap."""
+    order = KeyOrder(("key",), ("since",), sample_by=("key", "since"))
+    changes = with_offsets(states, order, {"before": ("state", -1)}, row_count).where("state IS DISTINCT FROM before")
+    periods = with_offsets(changes, order, {"until": ("since", 1)}, row_count).where("state IS NOT NULL")
+    return periods.withColumn("until", F.when(F.col("until") <= open_end(), F.col("until")))
 
 
 def change_log(history: DataFrame, entity: Entity) -> DataFrame:

@@ -81,18 +81,19 @@ def compromised_terminals(facts: DataFrame, days: int) -> DataFrame:
     """Per terminal, how many of its cards had their first confirmed fraud within ``days`` after using it.
 
     A terminal that copies cards shows many more of them than its share. ``z_score`` is that excess in standard
-    deviations, had its cards been drawn at random. Use on the day of the fraud doesn't count.
+    deviations, had its cards been drawn at random. Use on the day of the fraud doesn't count. A fraud counts
+    even if its own terminal is unknown.
     """
     visits = Profile.stored(
         facts.select(card_number().alias("card"), "terminal", F.to_date("trans_date").alias("day"), "fraud_label")
-        .dropna(subset=["card", "terminal", "day"])
+        .dropna(subset=["card", "day"])
         .groupBy("card", "terminal", "day")
         .agg(F.expr("bool_or(fraud_label = 1) AS confirmed")),
         spread_by=["terminal", "day"],
     )
     victims = visits.table.where("confirmed").groupBy(F.expr("card AS victim")).agg(F.expr("min(day) AS defrauded"))
     terminals = materialize(
-        visits.join(visits.table, "card", Lookup.stored(victims, "victim"))
+        visits.join(visits.table.dropna(subset="terminal"), "card", Lookup.stored(victims, "victim"))
         .groupBy("terminal", "card")
         .agg(F.bool_or(F.datediff("defrauded", "day").between(1, days)).alias("followed"))
         .groupBy("terminal")

@@ -6,6 +6,7 @@ from nightledger.queries.common_sql import (
     HISTORIES,
     LANDED,
     OPEN,
+    RESOLVED,
     SEVEN,
     STORED,
     TIME_ORDER,
@@ -76,18 +77,19 @@ def _unversioned_use(entity: Entity, key: str, found: str) -> str:
     SELECT '{entity.name}' AS entity, {key} AS entity_key, trans_date, amt, oper_result,
         EXISTS ({versions} AND effective_from_dt <= trans_date) AS earlier,
         EXISTS ({versions} AND effective_from_dt > trans_date) AS later
-    FROM with_card t WHERE {found} IS NULL"""
+    FROM with_card t
+    WHERE {found} IS NULL AND trans_date IS NOT NULL AND EXISTS (FROM {entity.name} WHERE {_key(entity)} = t.{key})"""
 
 
 USE_OUTSIDE_VALIDITY = f"""
 WITH {STORED}, {AS_OF}
 SELECT entity, entity_key,
-    CASE WHEN NOT earlier THEN 'before_opening' WHEN NOT later THEN 'after_closing' ELSE 'in_gap' END AS period,
+    if(earlier, if(later, 'in_gap', 'after_closing'), if(later, 'before_opening', 'never_in_force')) AS period,
     count(*) AS transactions, {money("sum(amt) FILTER (oper_result = 'SUCCESS')")} AS success_amt,
     min(trans_date) AS first_use, max(trans_date) AS last_use
 FROM ({_unversioned_use(CARDS, "card_number", "card_since")}
     UNION ALL {_unversioned_use(TERMINALS, "terminal", "terminal_id")})
-WHERE earlier OR later GROUP BY ALL"""
+GROUP BY ALL"""
 
 BLACKLIST_DAILY_CHANGES = f"""
 WITH {LANDED},
@@ -95,11 +97,13 @@ nights AS (
     SELECT DISTINCT file_dt, dense_rank() OVER (ORDER BY file_dt) AS night
     FROM raw_blacklist WHERE file_dt IS NOT NULL),
 listed AS (
-    SELECT night, passport_num, min(entry_dt) AS entered FROM entries JOIN nights USING (file_dt)
-    WHERE passport_num IS NOT NULL GROUP BY ALL)
+    SELECT night, passport AS passport_num, min(parsed_dt) AS entered,
+        night = min(night) OVER (PARTITION BY passport) AS is_first
+    FROM raw_blacklist JOIN nights USING (file_dt) WHERE passport IS NOT NULL GROUP BY night, passport)
 SELECT file_dt, coalesce(a.passport_num, b.passport_num) AS passport_num,
-    if(a.night IS NULL, 'added', 'dropped') AS change_type, coalesce(a.entered, b.entered) AS entry_dt,
-    CAST(file_dt - CAST(b.entered AS DATE) AS INT) AS delay_days
+    if(a.night IS NULL, if(b.is_first, 'added', 'relisted'), 'dropped') AS change_type,
+    coalesce(a.entered, b.entered) AS entry_dt,
+    if(b.is_first, CAST(file_dt - CAST(b.entered AS DATE) AS INT), NULL) AS delay_days
 FROM listed a FULL JOIN listed b ON b.passport_num = a.passport_num AND b.night = a.night + 1
 JOIN nights ON nights.night = coalesce(b.night, a.night + 1)
 WHERE nights.night > 1 AND (a.night IS NULL OR b.night IS NULL)"""
@@ -175,6 +179,24 @@ SELECT client_id, {_CLIENT_ATTRIBUTES}, min(since) AS valid_from,
     if(max(until) > {OPEN}, NULL, max(until)) AS valid_until
 FROM pieces GROUP BY client_id, {_CLIENT_ATTRIBUTES}, run"""
 
+_OWNERSHIP = "account_num, valid_to, client_id, passport_num, passport_valid_to"
+_BOUNDS = "unnest([v.effective_from_dt, v.effective_to_dt + INTERVAL 1 DAY])"
+
+CARD_OWNERSHIP_PERIODS = f"""
+WITH {STORED},
+moments(card_num, trans_date) AS (
+    SELECT {card()}, {_BOUNDS} FROM cards v
+    UNION SELECT {card()}, {_BOUNDS} FROM cards JOIN accounts v USING (account_num)
+    UNION SELECT {card()}, {_BOUNDS} FROM cards JOIN accounts USING (account_num) JOIN clients v ON client_id = client),
+taken AS (SELECT *, CAST(NULL AS VARCHAR) AS terminal FROM moments WHERE trans_date IS NOT NULL),
+{RESOLVED},
+pieces AS (
+    SELECT *, lead(trans_date) OVER w AS until, row_number() OVER w - row_number() OVER (
+        PARTITION BY card_number, card_since IS NULL, {_OWNERSHIP} ORDER BY trans_date) AS run
+    FROM resolved WINDOW w AS (PARTITION BY card_number ORDER BY trans_date))
+SELECT card_number, min(trans_date) AS held_from, if(max(until) > {OPEN}, NULL, max(until)) AS held_until, {_OWNERSHIP}
+FROM pieces WHERE card_since IS NOT NULL GROUP BY card_number, {_OWNERSHIP}, run"""
+
 _AS_TEXT = ", ".join(
     f"strftime({name}, '%Y-%m-%d %H:%M:%S')" if name in ("date_of_birth", "passport_valid_to") else name
     for name in CLIENTS.attributes

@@ -155,11 +155,12 @@ SELECT kind, node_id, score FROM scores WHERE step = 20"""
 COMPROMISED_TERMINALS = f"""
 WITH uses AS (
     SELECT {card()} AS card, terminal, CAST(trans_date AS DATE) AS day, fraud_label FROM fact_transactions
-    WHERE card IS NOT NULL AND terminal IS NOT NULL AND trans_date IS NOT NULL),
+    WHERE card IS NOT NULL AND trans_date IS NOT NULL),
 counted AS (
     SELECT terminal, count(DISTINCT card) AS cards,
         count(DISTINCT card) FILTER (defrauded - day BETWEEN 1 AND 7) AS defrauded_cards
-    FROM (SELECT *, min(day) FILTER (fraud_label = 1) OVER (PARTITION BY card) AS defrauded FROM uses) GROUP BY ALL)
+    FROM (SELECT *, min(day) FILTER (fraud_label = 1) OVER (PARTITION BY card) AS defrauded FROM uses)
+    WHERE terminal IS NOT NULL GROUP BY ALL)
 SELECT terminal, cards, defrauded_cards, cards * rate AS expected_cards,
     (defrauded_cards - expected_cards) / nullif(sqrt(expected_cards * (1 - rate)), 0) AS z_score
 FROM (SELECT *, sum(defrauded_cards) OVER () / sum(cards) OVER () AS rate FROM counted)"""

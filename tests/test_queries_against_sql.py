@@ -86,6 +86,7 @@ QUERIES = {
     audits.repair_client_history: audits_sql.REPAIR_CLIENT_HISTORY,
     audits.client_change_log: audits_sql.CLIENT_CHANGE_LOG,
     audits.card_holders_as_of: audits_sql.CARD_HOLDERS_AS_OF,
+    audits.card_ownership_periods: audits_sql.CARD_OWNERSHIP_PERIODS,
     audits.daily_keys_in_force: audits_sql.DAILY_KEYS_IN_FORCE,
     audits.shared_passports: audits_sql.SHARED_PASSPORTS,
     insights.fraud_daily_summary: insights_sql.FRAUD_DAILY_SUMMARY,
