@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.analytics.quality import landing_inventory
-from nightledger.plans import catch_up, loads, nightly
+from nightledger.plans import catch_up, nightly
 from nightledger.plans.setup import create_warehouse
 from nightledger.runtime import build_session, clear_scratch
 from nightledger.sources.bank import Bank, BankDatabase, BankFolder
@@ -37,6 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands, each with the groups of options that it needs."""
     store, files, bank = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     store.add_argument("--warehouse", required=True, help="the folder of the warehouse")
+    store.add_argument("--export", help="the folder whose subfolder 'report' is the export (default: the warehouse)")
+    store.add_argument("--free-storage", action="store_true", help="delete what this run writes once it is superseded")
     files.add_argument("--landing", required=True, help="the folder in which the nightly files land")
     files.add_argument("--archive", help="where consumed files go (default: 'archive' in the landing folder)")
     files.add_argument("--workbooks", action="store_true", help="terminals and blacklist land as .xlsx")
@@ -120,7 +122,7 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _existing_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse, options.export, options.free_storage)
     if warehouse.begin().number == 1:
         raise SystemExit(f"There is no warehouse in {options.warehouse}. Start one with 'init'.")
     return warehouse
@@ -134,7 +136,7 @@ def _zone(spark: SparkSession, options: argparse.Namespace) -> LandingZone:
 def _outcome(warehouse: Warehouse, reported: DataFrame | None) -> str:
     if reported is None:
         return "No dated terminal list has landed, so there is nothing to load."
-    return f"Rows added to the report: {reported.count()}\nExport: {warehouse.notes()[loads.EXPORT_NOTE]}"
+    return f"Rows added to the report: {reported.count()}\nExport: {warehouse.export_place}"
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -37,6 +37,13 @@ def fraud_events(facts: DataFrame, resolver: Resolver, business_date: date) -> D
     return describe_hits(classified, resolver, profile) if profile.is_large else _events(classified)
 
 
+def fraud_hits(facts: DataFrame, resolver: Resolver, business_date: date) -> DataFrame:
+    """Only the ``HIT_COLUMNS`` of the same transactions."""
+    profile = profile_of(facts)
+    classified = classify(resolver.resolve(distinct_transactions(facts), profile), business_date, profile.row_count)
+    return classified.where("rule IS NOT NULL").select(*HIT_COLUMNS)
+
+
 def describe_hits(classified: DataFrame, resolver: Resolver, profile: Profile) -> DataFrame:
     """The report's rows for the transactions with a rule, of which only the ``HIT_COLUMNS`` are needed."""
     hits = classified.where("rule IS NOT NULL").select(*HIT_COLUMNS)

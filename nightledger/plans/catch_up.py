@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from nightledger.model import BANK_ENTITIES, ENTITIES, EVENTS_TABLE, TRANSACTIONS_TABLE
 from nightledger.operators import events
 from nightledger.operators.resolve import Resolver
+from nightledger.operators.transactions import profile_of
 from nightledger.plans import loads
 from nightledger.runtime import run_together
 from nightledger.sources.bank import Bank
@@ -20,18 +21,18 @@ logger = logging.getLogger(__name__)
 def run_catch_up(warehouse: Warehouse, zone: LandingZone, bank: Bank) -> DataFrame | None:
     """Load all landed files in one commit and return the newly reported events; None if no night waits.
 
-    The business date is that of the newest terminal list. A run that is stopped and started again leaves the
-    same tables as one that isn't.
+    The business date is that of the newest terminal list so far. A run that is stopped and started again leaves the
+    same tables as one that isn't. All facts are classified, since a new version may start at any time in the past.
     """
-    loads.archive_consumed(warehouse, zone)
+    loads.finish_last_commit(warehouse, zone)
     files = {feed: zone.files(feed) for feed in FEEDS}
     nights = [file.day for file in files[TERMINAL_FEED] if file.day]
     if not nights:
         return None
 
-    business_date = nights[-1]
-    logger.info("Catching up on the nights from %s to %s", nights[0], business_date)
     batch = warehouse.begin()
+    business_date = max(nights[-1], loads.newest_terminal_list(batch))
+    logger.info("Catching up on the nights from %s to %s", nights[0], business_date)
     _, passports, *_ = run_together(
         warehouse.spark,
         lambda: loads.merge_transactions(batch, zone.read(TRANSACTION_FEED, files[TRANSACTION_FEED])),
@@ -41,9 +42,9 @@ def run_catch_up(warehouse: Warehouse, zone: LandingZone, bank: Bank) -> DataFra
     )
 
     def report() -> DataFrame:
-        resolver = Resolver(loads.histories(batch), passports)
-        found = events.fraud_events(batch.read(TRANSACTIONS_TABLE), resolver, business_date)
-        reported = loads.append_new_events(batch, found, business_date)
+        resolver = Resolver(loads.histories(batch), passports, repeated_use=True)
+        hits = loads.unreported(batch, events.fraud_hits(batch.read(TRANSACTIONS_TABLE), resolver, business_date))
+        reported = loads.append_events(batch, events.describe_hits(hits, resolver, profile_of(hits)), business_date)
         loads.export_report(batch, EVENTS_TABLE)
         return reported
 

@@ -1,8 +1,9 @@
 """The corrected report night by night: each event is appended once, on the first night that shows it.
 
-Transactions are resolved once, when they arrive, and kept in that form. The document rules are checked on all
-of them each night, since a passport can expire or be blocked later. The sequence rules, which need a shuffle
-and a sort, run on all of them only on the first night, and afterwards only near the new ones.
+Transactions are resolved once, when they arrive, and kept in that form by day. After the first night, the sequence
+rules run only near the new ones. The document rules run on the new ones, and on the older uses of a passport or
+contract that has just turned invalid. To find these, a table with one row per client's set of still valid
+documents remembers on which days they were used.
 """
 
 from datetime import date
@@ -16,12 +17,16 @@ from nightledger.operators import events, rules
 from nightledger.operators.blacklist import with_blacklisted
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.resolve import Resolver
+from nightledger.operators.sieve import Sieve
 from nightledger.operators.transactions import distinct_transactions, profile_of
 from nightledger.plans import loads
-from nightledger.runtime import union_all
-from nightledger.sources.warehouse import Warehouse
+from nightledger.runtime import materialize, run_together, union_all
+from nightledger.sources.warehouse import Batch, Warehouse
 
-RESOLVED_TABLE = "resolved_transactions"
+RESOLVED_TABLE = "resolved_by_day"
+DOCUMENTS_TABLE = "used_documents"
+
+_DOCUMENTS = ("passport_num", "passport_valid_to", "valid_to")
 
 
 def report_night(
@@ -37,25 +42,47 @@ def report_night(
         inserted = loads.merge_transactions(batch, landed)
         arrived = batch.read(TRANSACTIONS_TABLE) if is_first_night else inserted
         resolved = resolver.resolve(distinct_transactions(arrived) if is_first_night else arrived, profile_of(arrived))
-        new = batch.append(RESOLVED_TABLE, resolved.select(*rules.INPUTS, "card_num", "passport_num"))
-
-        known = batch.read(RESOLVED_TABLE)
-        profile = profile_of(known)
-        screened = with_blacklisted(known, blacklist.where(F.col("batch_dt") <= night), profile.row_count)
-        neighboured = _neighboured(known, None if is_first_night else new, profile.row_count)
-        hits = _first_rules(
-            screened.withColumn("rule", rules.document_rule(moment(night))),
-            neighboured.withColumn("rule", rules.sequence_rule()),
+        new = materialize(resolved.select(*rules.INPUTS, "card_num", "passport_num"))
+        batch.write_by_day(RESOLVED_TABLE, new, "trans_date")
+
+        classified = run_together(
+            batch.spark,
+            lambda: _check_documents(batch, new, blacklist.where(F.col("batch_dt") <= night), night),
+            lambda: _check_sequences(batch, new, is_first_night),
         )
-        return loads.append_new_events(batch, events.describe_hits(hits, resolver, profile), night)
+        hits = loads.unreported(batch, _first_rules(*classified))
+        return loads.append_events(batch, events.describe_hits(hits, resolver, profile_of(hits)), night)
+
+
+def _check_documents(batch: Batch, new: DataFrame, entries: DataFrame, night: date) -> DataFrame:
+    """At least the transactions whose documents are invalid and weren't known to be, with their document ``rule``."""
+
+    def judged(rows: DataFrame, row_count: int) -> DataFrame:
+        return with_blacklisted(rows, entries, row_count).withColumn("rule", rules.document_rule(moment(night)))
+
+    uses, row_count = new.selectExpr(*_DOCUMENTS, "array(string(to_date(trans_date))) AS days").distinct(), new.count()
+    if batch.has(DOCUMENTS_TABLE):
+        watched = batch.read(DOCUMENTS_TABLE).where("rule IS NULL").drop("rule")
+        uses, row_count = uses.union(watched), row_count + watched.count()
+    merged = uses.groupBy(*_DOCUMENTS).agg(F.expr("array_distinct(flatten(collect_list(days))) AS days"))
+    documents = batch.replace(DOCUMENTS_TABLE, judged(merged, row_count).select(*_DOCUMENTS, "days", "rule"))
+
+    invalid = documents.where("rule IS NOT NULL")
+    per_day = dict(invalid.select(F.explode("days").alias("day")).groupBy("day").count().collect())
+    stored = batch.read(RESOLVED_TABLE, days=list(per_day))
+    sieve = Sieve(invalid.select(*_DOCUMENTS), sum(per_day.values()))
+    return judged(sieve.passing(stored, *_DOCUMENTS), stored.count())
 
 
-def _neighboured(known: DataFrame, new: DataFrame | None, row_count: int) -> DataFrame:
-    """The ``known`` transactions with their neighbours: all of them, or only those that ``new`` ones affect."""
-    if new is None:
-        return rules.with_neighbours(known, rules.NEIGHBOURS, row_count)
-    spans = ChangedSpans(new)
-    return spans.affected(rules.with_neighbours(spans.context(known), rules.NEIGHBOURS, row_count))
+def _check_sequences(batch: Batch, new: DataFrame, is_first_night: bool) -> DataFrame:
+    """The transactions that the ``new`` ones affect, with their sequence ``rule``."""
+    if is_first_night:
+        neighboured = rules.with_neighbours(new, rules.NEIGHBOURS, new.count())
+    else:
+        spans = ChangedSpans(new)
+        near = batch.read(RESOLVED_TABLE, days=spans.days())
+        neighboured = spans.affected(rules.with_neighbours(spans.context(near), rules.NEIGHBOURS, near.count()))
+    return neighboured.withColumn("rule", rules.sequence_rule())
 
 
 def _first_rules(*classified: DataFrame) -> DataFrame:

@@ -13,11 +13,14 @@ from nightledger.model import (
     MARKS_TABLE,
     REPORT_TABLE,
     TERMINALS,
+    TRANSACTION_COLUMNS,
     TRANSACTIONS_TABLE,
     Entity,
 )
 from nightledger.operators import blacklist, classic_history, history_sync, increments, terminal_lists, transactions
-from nightledger.runtime import run_together
+from nightledger.operators.skew import Lookup
+from nightledger.plans.housekeeping import EXPORT_NOTE, tidy_up
+from nightledger.runtime import materialize, run_together
 from nightledger.sources.bank import Bank
 from nightledger.sources.export import write_export
 from nightledger.sources.landing import FEEDS, LandedFile, LandingZone
@@ -25,8 +28,8 @@ from nightledger.sources.warehouse import Batch, Warehouse
 
 PASSPORTS_TABLE = "blacklisted_passports"
 LISTINGS_TABLE = "blacklist_listings"
-EXPORT_NOTE = "export"
 CONSUMED_NOTE = "consumed_files"
+NEWEST_LIST_NOTE = "newest_terminal_list"
 
 _PASSPORTS = "passport_num string, entry_dt timestamp_ntz, first_file_dt date, last_file_dt date, files bigint"
 _LISTINGS = "passport_num string, file_name string"
@@ -44,14 +47,27 @@ def quarantine(batch: Batch, source: str, rows: DataFrame) -> DataFrame:
 
 def append_transactions(batch: Batch, landed: DataFrame) -> DataFrame:
     """Append all well-formed landed transactions to the facts, repeats too, and return them."""
-    appended, _ = run_together(
-        batch.spark,
-        lambda: batch.append(TRANSACTIONS_TABLE, transactions.parse_transactions(landed)),
-        lambda: quarantine(batch, "transactions", transactions.reject_transactions(landed)),
-    )
+    appended, _ = _append_or_quarantine(batch, landed)
     return appended
 
 
+def salvage_transactions(batch: Batch, landed: DataFrame) -> DataFrame:
+    """Append and quarantine as ``append_transactions`` does, and account for every record by its ``status``.
+
+    That is 'loaded', 'malformed' for a bad time or amount, or the record's damage. Of a refused record only the id
+    is shown. Raises an error, before anything is committed, if a file's stored rows aren't as many as its records.
+    """
+    appended, refused = _append_or_quarantine(batch, landed)
+    status = "if(reason IN ('time', 'amount', 'both'), 'malformed', reason) AS status"
+    account = appended.selectExpr("file_name", "'loaded' AS status", *TRANSACTION_COLUMNS).unionByName(
+        refused.selectExpr("file_name", status, "tran_id"), allowMissingColumns=True
+    )
+    balance = landed.selectExpr("file_name", "1 AS owed").union(account.selectExpr("file_name", "-1"))
+    if open_files := balance.groupBy("file_name").agg(F.sum("owed").alias("owed")).where("owed != 0").collect():
+        raise RuntimeError(f"Records that are neither appended nor quarantined, by file: {dict(open_files)}")
+    return account
+
+
 def merge_transactions(batch: Batch, landed: DataFrame) -> DataFrame:
     """Insert the landed transactions whose id isn't stored yet, and return them. Stored rows aren't rewritten."""
     new = transactions.unstored_transactions(transactions.parse_transactions(landed), batch.read(TRANSACTIONS_TABLE))
@@ -137,8 +153,21 @@ def resync_history(batch: Batch, bank: Bank, entity: Entity, business_date: date
 
 
 def sync_terminals(batch: Batch, landed: DataFrame, nights: Sequence[date]) -> DataFrame:
-    """Run the corrected load of the terminal lists of ``nights``, and return the new history."""
-    return _merge_terminal_lists(batch, landed, nights, history_sync.sync_terminal_lists)
+    """Run the corrected load of the terminal lists of ``nights``, and return the new history.
+
+    A list that is older than one applied before would erase the versions since then, so it is quarantined.
+    """
+    newest = newest_terminal_list(batch)
+    if stale := [night for night in nights if night < newest]:
+        quarantine(batch, TERMINALS.name, terminal_lists.reject_stale(landed.where(F.col("file_dt").isin(stale))))
+    batch.notes[NEWEST_LIST_NOTE] = max([newest, *nights]).isoformat()
+    fresh = [night for night in nights if night >= newest]
+    return _merge_terminal_lists(batch, landed, fresh, history_sync.sync_terminal_lists)
+
+
+def newest_terminal_list(batch: Batch) -> date:
+    """The date of the newest list that the corrected load has applied; the earliest of all dates if none."""
+    return date.fromisoformat(batch.notes.get(NEWEST_LIST_NOTE, date.min.isoformat()))
 
 
 def move_marks(batch: Batch, entities: Iterable[Entity]) -> DataFrame:
@@ -155,34 +184,50 @@ def append_report(batch: Batch, rows: DataFrame, business_date: date) -> DataFra
     return batch.append(REPORT_TABLE, rows.withColumn("business_dt", F.lit(business_date))).drop("business_dt")
 
 
-def append_new_events(batch: Batch, events: DataFrame, business_date: date) -> DataFrame:
-    """Append the events whose transaction isn't in the corrected report yet, and return them."""
-    new = events.join(batch.read(EVENTS_TABLE), "tran_id", "left_anti")
-    return batch.append(EVENTS_TABLE, new.withColumn("business_dt", F.lit(business_date))).drop("business_dt")
+def unreported(batch: Batch, hits: DataFrame) -> DataFrame:
+    """Store and return the ``hits`` whose transaction isn't in the corrected report yet."""
+    stored = Lookup.stored(hits, "tran_id")
+    if not batch.has(EVENTS_TABLE):
+        return stored.rows
+    reported = transactions.with_ids(batch.read(EVENTS_TABLE).select("tran_id"), stored)
+    return materialize(stored.rows.join(reported, "tran_id", "left_anti"))
+
+
+def append_events(batch: Batch, events: DataFrame, business_date: date) -> DataFrame:
+    """Append events to the corrected report, and return them."""
+    return batch.append(EVENTS_TABLE, events.withColumn("business_dt", F.lit(business_date))).drop("business_dt")
 
 
-def export_report(batch: Batch, table: str) -> str:
-    """Export a whole report. From the commit on, the note ``export`` names this export and not the last one."""
-    folder = batch.new_folder("export")
-    write_export(batch.read(table), folder)
-    batch.notes[EXPORT_NOTE] = folder
-    return folder
+def export_report(batch: Batch, table: str) -> None:
+    """Export a whole report. Once the batch is committed, ``tidy_up`` puts this export in the place of the last."""
+    batch.notes[EXPORT_NOTE] = batch.new_folder(EXPORT_NOTE)
+    write_export(batch.read(table), batch.notes[EXPORT_NOTE])
 
 
 def commit_and_archive(batch: Batch, zone: LandingZone, consumed: Sequence[LandedFile]) -> None:
     """Commit, and only then archive: a failed run never loses its input. The commit names the files it took."""
     batch.notes[CONSUMED_NOTE] = [file.receipt for file in consumed]
     batch.commit()
+    tidy_up(batch.warehouse)
     zone.archive(consumed)
 
 
-def archive_consumed(warehouse: Warehouse, zone: LandingZone) -> None:
-    """Archive the files that are loaded but still landed, as after a stop between the commit and the move."""
+def finish_last_commit(warehouse: Warehouse, zone: LandingZone) -> None:
+    """Do what a stop after the commit has left undone: tidy up, and archive the files that are loaded already."""
+    tidy_up(warehouse)
     consumed = set(warehouse.notes().get(CONSUMED_NOTE, ()))
     if consumed:
         zone.archive([file for feed in FEEDS for file in zone.files(feed) if file.receipt in consumed])
 
 
+def _append_or_quarantine(batch: Batch, landed: DataFrame) -> list[DataFrame]:
+    return run_together(
+        batch.spark,
+        lambda: batch.append(TRANSACTIONS_TABLE, transactions.parse_transactions(landed)),
+        lambda: quarantine(batch, "transactions", transactions.reject_transactions(landed)),
+    )
+
+
 def _stage_bank_table(batch: Batch, bank: Bank, entity: Entity) -> list[DataFrame]:
     return run_together(
         batch.spark,

@@ -26,6 +26,8 @@ TODAY = date(2024, 3, 2)
 
 HOLDERS = (CARDS, ACCOUNTS, CLIENTS)
 
+_STORED_TABLES = (*(entity.history_table for entity in ENTITIES), TRANSACTIONS_TABLE, MARKS_TABLE)
+
 
 class Snapshot:
     """Reads the tables in ``folder``, and sets up a warehouse and a landing zone that start from them."""
@@ -83,14 +85,19 @@ class Snapshot:
         """The distinct stored transactions, each with the rule that the corrected report gives it, or null."""
         return events.classify(self.resolved(blacklist=True), business_date, self.profile.row_count)
 
-    def empty_warehouse(self) -> Warehouse:
+    def empty_warehouse(self, frees_storage: bool = False) -> Warehouse:
         """A new warehouse in the session's shared folder."""
-        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
+        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), frees_storage=frees_storage)
 
     def warehouse(self) -> Warehouse:
         """A new warehouse that holds the snapshot's histories, facts and marks. Nothing is copied."""
-        tables = (*(entity.history_table for entity in ENTITIES), TRANSACTIONS_TABLE, MARKS_TABLE)
-        return create_warehouse(self.empty_warehouse(), {table: self._path(table) for table in tables})
+        return create_warehouse(self.empty_warehouse(), {table: self._path(table) for table in _STORED_TABLES})
+
+    def copied_warehouse(self) -> Warehouse:
+        """The same with its own copy of these tables, which it frees when they are superseded."""
+        with self.empty_warehouse(frees_storage=True).begin() as batch:
+            run_together(self.spark, *[partial(batch.append, table, self.table(table)) for table in _STORED_TABLES])
+        return batch.warehouse
 
     def landing_zone(self, *feeds: Feed) -> LandingZone:
         """A new landing zone in which all files of ``feeds`` have landed."""

@@ -62,7 +62,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the subfolder that this run made. DataFrames that read from it can't be used afterwards."""
-    _remove(spark, _run_folder(spark))
+    remove_own_folder(spark, _run_folder(spark))
 
 
 @contextmanager
@@ -72,11 +72,12 @@ def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        _remove(spark, folder)
+        remove_own_folder(spark, folder)
 
 
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has made under a random name. No other path may be given."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 

@@ -22,11 +22,15 @@ class Replay:
         self._feed, self._zone = feed, zone
         self._folder = scratch_folder(zone.spark, "replay")
         self._files = Files(zone.spark, self._folder)
-        rows = records.select(*feed.columns, "file_name").toDF(*feed.header, "file_name")
-        rows.write.partitionBy("file_name").options(**feed.options).csv(self._folder)
+        self.write(records, self._folder)
         written = [entry for entry in self._files.names(self._folder) if entry.startswith(NAME_TAG)]
         self._waiting = {unquote(entry.removeprefix(NAME_TAG)): entry for entry in written}
 
+    def write(self, records: DataFrame, folder: str) -> None:
+        """Write the files, each as a subfolder that is tagged with its name."""
+        rows = records.select(*self._feed.columns, "file_name").toDF(*self._feed.header, "file_name")
+        rows.write.partitionBy("file_name").options(**self._feed.options).csv(folder)
+
     def waiting(self) -> list[str]:
         """The names of the files that haven't landed yet, oldest first, and those without a date last."""
         return sorted(self._waiting, key=lambda name: (self._feed.date_of(name) or date.max, name))

@@ -2,7 +2,7 @@
 
 Spark writes one table at a time, but a night's load must appear as a whole. So every write goes to a new
 folder, and a numbered commit file says which folders make up each table. Readers follow the latest commit,
-and a run that stops early leaves nothing that they can see. Folders are never changed or deleted.
+and a run that stops early leaves nothing that they can see. Folders are never changed.
 """
 
 import json
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightledger.model import SCHEMAS
-from nightledger.runtime import empty_table, write_table
+from nightledger.runtime import empty_table, remove_own_folder, write_table
 from nightledger.sources.files import Files, absolute_path
 
 logger = logging.getLogger(__name__)
@@ -31,12 +31,20 @@ def _is_of(folder: str, days: Days) -> bool:
 
 
 class Warehouse:
-    """The tables under ``root``. It takes one writer at a time and any number of readers."""
+    """The tables under ``root``. It takes one writer at a time and any number of readers.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The jobs keep the current export in the subfolder ``report`` of ``export_folder``, by default of ``root``. With
+    ``frees_storage`` they delete what they have written as soon as a commit supersedes it, so a DataFrame of an
+    older commit can't be read any more.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, export_folder: str | None = None, frees_storage: bool = False):
         self.spark = spark
         self.root = absolute_path(spark, root)
+        self.export_place = f"{absolute_path(spark, export_folder or root)}/report"
+        self.frees_storage = frees_storage
         self.files = Files(spark, root)
+        self._own_folders: set[str] = set()
 
     def begin(self) -> "Batch":
         """Start a set of changes from the latest commit."""
@@ -67,6 +75,20 @@ class Warehouse:
         ]
         return sorted(set(written) - latest.folders_in_use())
 
+    def free_superseded(self) -> list[str]:
+        """Delete and return the superseded folders that this object has made. Those of other runs stay."""
+        freed = sorted(self._own_folders.intersection(self.superseded_folders()))
+        for folder in freed:
+            remove_own_folder(self.spark, folder)
+            self._own_folders.remove(folder)
+        return freed
+
+    def new_folder(self, name: str, batch_number: int) -> str:
+        """An unused path for something that a batch writes."""
+        folder = f"{self.root}/{name}/{batch_number}-{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
+
     def commit_path(self, number: int) -> str:
         """The file that publishes the batch with this number."""
         return f"{self.root}/_commits/{number:010d}"
@@ -86,7 +108,7 @@ class Batch:
         self.notes: dict[str, Any] = state.get("notes", {})
         self._folders: dict[str, list[str]] = state.get("folders", {})
         self._schemas: dict[str, str] = state.get("schemas", {}) | SCHEMAS
-        self._warehouse = warehouse
+        self.warehouse = warehouse
 
     def __enter__(self) -> "Batch":
         return self
@@ -105,12 +127,14 @@ class Batch:
         return of_tables | {note for note in self.notes.values() if isinstance(note, str)}
 
     def read(self, table: str, schema: StructType | str | None = None, days: Days | None = None) -> DataFrame:
-        """A table, or only some ``days`` of one that is stored by day.
+        """A table. With ``days``, the parts that are stored under any other day are left out.
 
         A table that was never written is empty; unless it is part of the data model, that takes a ``schema``.
         """
         schema = schema or self._schemas[table]
-        folders = [folder for folder in self._folders.get(table, []) if days is None or _is_of(folder, days)]
+        folders = self._folders.get(table, [])
+        if days is not None:
+            folders = [folder for folder in folders if _is_of(folder, days) or "/day=" not in folder]
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
     def attach(self, table: str, folder: str) -> None:
@@ -135,18 +159,18 @@ class Batch:
         folder = self.new_folder(table)
         rows.withColumn("day", F.to_date(time)).hint("rebalance", "day").write.partitionBy("day").parquet(folder)
         self._folders[table] = [kept for kept in self._folders.get(table, []) if not _is_of(kept, replacing)]
-        written = [name for name in self._warehouse.files.names(folder) if name.startswith("day=")]
+        written = [name for name in self.warehouse.files.names(folder) if name.startswith("day=")]
         self._add(table, rows, [f"{folder}/{name}" for name in written])
 
     def new_folder(self, name: str) -> str:
         """An unused path for something that this batch writes."""
-        return f"{self._warehouse.root}/{name}/{self.number}-{uuid.uuid4().hex}"
+        return self.warehouse.new_folder(name, self.number)
 
     def commit(self) -> None:
         """Publish all changes. Raises ``FileExistsError`` if another batch was committed since this one began."""
         state = {"folders": self._folders, "schemas": self._schemas, "notes": self.notes}
-        self._warehouse.files.publish_text(self._warehouse.commit_path(self.number), json.dumps(state, indent=1))
-        logger.info("Committed batch %d to %s", self.number, self._warehouse.root)
+        self.warehouse.files.publish_text(self.warehouse.commit_path(self.number), json.dumps(state, indent=1))
+        logger.info("Committed batch %d to %s", self.number, self.warehouse.root)
 
     def _add(self, table: str, rows: DataFrame, folders: list[str]) -> None:
         self._folders.setdefault(table, []).extend(folders)

@@ -12,8 +12,9 @@ from nightledger.operators.blacklist import parse_blacklist
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.ordered import KeyOrder, Offsets, with_offsets
 from nightledger.operators.resolve import Resolver
-from nightledger.operators.skew import join_evenly
-from nightledger.operators.transactions import TIME_ORDER, parse_transactions, profile_of
+from nightledger.operators.sieve import Sieve
+from nightledger.operators.skew import Lookup, join_evenly
+from nightledger.operators.transactions import TIME_ORDER, parse_transactions, profile_of, with_ids
 from nightledger.runtime import materialize, run_together, union_all
 from nightledger.sources.warehouse import Batch, Days, Warehouse
 from nightledger.streaming.runner import run_available
@@ -40,6 +41,7 @@ _WINDOWS = (
 )
 _USES = "tran_id string, trans_date timestamp_ntz, client_id string, passport_num string"
 _MATCHES = f"{_USES}, entry_dt timestamp_ntz, listed_before boolean"
+_LISTED_BEFORE = "(entry_dt <= trans_date) IS TRUE AS listed_before"
 
 
 def document_alerts(landed: DataFrame, warehouse: Warehouse, resolver: Resolver) -> DataFrame:
@@ -111,28 +113,40 @@ def blacklist_matches(landed: DataFrame, blacklist: DataFrame, warehouse: Wareho
     """Match transactions with the entries of a ``blacklist`` stream, whichever of the two arrives first.
 
     The streams run as one, in which the columns of the other side are null. Both sides are stored without
-    repeats. New transactions meet all entries, and new entries meet the earlier transactions, so each match is
-    appended exactly once.
+    repeats, the transactions by day. New transactions meet all entries, and new entries meet the earlier
+    transactions, so each match is appended exactly once. Without a new entry, no other day is read.
     """
 
     def step(batch: Batch, rows: DataFrame) -> None:
         resolved = resolver.resolve(parse_transactions(rows.where("tran_id IS NOT NULL")), profile_of(rows))
         uses = resolved.where("passport_num IS NOT NULL").select("tran_id", "trans_date", "client_id", "passport_num")
         entries = parse_blacklist(rows.where("passport IS NOT NULL")).select("passport_num", "entry_dt")
-        old_uses, old_entries = batch.read(USES_TABLE, _USES), batch.read(ENTRIES_TABLE, entries.schema)
+        old_entries = batch.read(ENTRIES_TABLE, entries.schema)
         new_uses, new_entries = run_together(
             batch.spark,
-            lambda: batch.append(USES_TABLE, uses.distinct().subtract(old_uses)),
+            lambda: _unseen_uses(batch, Lookup.stored(uses.distinct(), "tran_id")),
             lambda: batch.append(ENTRIES_TABLE, entries.distinct().subtract(old_entries)),
         )
-        pairs = ((new_uses, old_entries.union(new_entries)), (old_uses, new_entries))
+        pairs = [(new_uses, old_entries.union(new_entries))]
+        if entry_count := new_entries.count():
+            listed = Sieve(new_entries.select("passport_num"), entry_count)
+            pairs.append((materialize(listed.passing(batch.read(USES_TABLE, _USES), "passport_num")), new_entries))
         matches = union_all(join_evenly(*pair, "passport_num", "inner") for pair in pairs)
-        batch.append(MATCHES_TABLE, matches.selectExpr("*", "(entry_dt <= trans_date) IS TRUE AS listed_before"))
+        run_together(
+            batch.spark,
+            lambda: batch.write_by_day(USES_TABLE, new_uses, "trans_date"),
+            lambda: batch.append(MATCHES_TABLE, matches.selectExpr("*", _LISTED_BEFORE)),
+        )
 
     run_available(landed.unionByName(blacklist, allowMissingColumns=True), warehouse, MATCHES_TABLE, step)
     return warehouse.read(MATCHES_TABLE, _MATCHES)
 
 
+def _unseen_uses(batch: Batch, uses: Lookup) -> DataFrame:
+    on_same_days = batch.read(USES_TABLE, _USES, _days_of(uses.rows, "trans_date"))
+    return materialize(uses.rows.subtract(with_ids(on_same_days, uses)))
+
+
 def _watch_sequences(
     landed: DataFrame,
     warehouse: Warehouse,

@@ -20,7 +20,7 @@ def load_transactions(warehouse: Warehouse, zone: LandingZone) -> None:
     Files are claimed before the stream sees them, so one that is sent again under a used name is loaded again.
     The stream ends only when it has committed all claimed files, so all can be archived, also those without rows.
     """
-    loads.archive_consumed(warehouse, zone)
+    loads.finish_last_commit(warehouse, zone)
     run_available(zone.claim(TRANSACTION_FEED), warehouse, "load_transactions", loads.append_transactions)
     zone.archive_claimed(TRANSACTION_FEED)
 
@@ -42,7 +42,7 @@ def drop_resent(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
 def sync_terminals(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply a stream of whole terminal lists, which come oldest first, and return the history.
 
-    Several lists in one micro-batch still count as separate nights.
+    Several lists in one micro-batch still count as separate nights. One that comes after a newer one is quarantined.
     """
 
     def step(batch: Batch, rows: DataFrame) -> None:

@@ -2,9 +2,11 @@
 
 A late row can add, change or withdraw an event: it may fall between two neighbours, or come before the stored
 row of its id and take that one's place. The resolved transactions are kept by day, so that each micro-batch
-classifies again only what lies near its changes, and rewrites only those days of the report.
+classifies again only what lies near its changes, and rewrites only those days of the report. A narrow index says
+on which day an id is kept, so no other day is read.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +17,8 @@ from nightledger.model import TRANSACTION_COLUMNS, TRANSACTIONS_TABLE
 from nightledger.operators import events, rules
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.resolve import Resolver
-from nightledger.operators.transactions import TIME_ORDER, distinct_transactions, profile_of
+from nightledger.operators.skew import Lookup
+from nightledger.operators.transactions import TIME_ORDER, distinct_transactions, profile_of, with_ids
 from nightledger.plans import loads
 from nightledger.runtime import materialize, run_together
 from nightledger.sources.warehouse import Batch, Days, Warehouse
@@ -24,6 +27,7 @@ from nightledger.streaming.runner import run_available
 REPORT_TABLE = "live_report"
 RESOLVED_TABLE = "live_report_resolved"
 DISPLACED_TABLE = "live_report_displaced"
+INDEX_TABLE = "live_report_index"
 
 _KEPT = tuple(dict.fromkeys([*TRANSACTION_COLUMNS, *rules.INPUTS, "blacklisted"]))
 
@@ -61,7 +65,12 @@ def _changes(batch: Batch, appended: DataFrame, resolver: Resolver) -> DataFrame
 
     Each side has one row per id, so the window compares two rows at most.
     """
-    rivals = _standing(batch).join(appended.select("tran_id").distinct(), "tran_id", "left_semi")
+    if not batch.has(INDEX_TABLE):
+        _index(batch, batch.read(RESOLVED_TABLE))
+    ids = Lookup.stored(appended.select("tran_id").distinct(), "tran_id")
+    places = with_ids(batch.read(INDEX_TABLE), ids).join(ids.rows, "tran_id", "left_semi")
+    days = [day for (day,) in places.selectExpr("string(day)").distinct().collect()]
+    rivals = _standing(batch, days, lambda rows: with_ids(rows, ids)).join(ids.rows, "tran_id", "left_semi")
     pair = Window.partitionBy("tran_id").orderBy(*map(F.asc_nulls_last, TIME_ORDER), "arrival")
     contest = _resolved(batch, appended, resolver).unionByName(rivals)
     return contest.withColumn("wins", F.row_number().over(pair) == 1).where(f"wins = (arrival = {batch.number})")
@@ -73,10 +82,11 @@ def _update_report(batch: Batch, changes: DataFrame, resolver: Resolver, busines
         batch.spark,
         spans.days,
         lambda: batch.write_by_day(RESOLVED_TABLE, added, "trans_date"),
+        lambda: _index(batch, added),
         lambda: batch.append(DISPLACED_TABLE, changes.where("NOT wins").select("tran_id", "arrival")),
     )
     profile = profile_of(batch.read(RESOLVED_TABLE, days=days))
-    in_context = events.classify(spans.context(_standing(batch, days)), business_date, profile.row_count)
+    in_context = events.classify(_standing(batch, days, spans.context), business_date, profile.row_count)
     without_client = added.where("client_id IS NULL").withColumn("rule", rules.document_rule(moment(business_date)))
     fresh = events.describe_hits(spans.affected(in_context).unionByName(without_client), resolver, profile)
     kept = spans.unaffected(batch.read(REPORT_TABLE, days=days), "event_dt").join(changes, "tran_id", "left_anti")
@@ -89,7 +99,11 @@ def _resolved(batch: Batch, stored: DataFrame, resolver: Resolver) -> DataFrame:
     return resolved.selectExpr(*_KEPT, f"{batch.number} AS arrival")
 
 
-def _standing(batch: Batch, days: Days | None = None) -> DataFrame:
-    """The resolved rows that still count for their id."""
+def _index(batch: Batch, resolved: DataFrame) -> None:
+    batch.append(INDEX_TABLE, resolved.select("tran_id", F.to_date("trans_date").alias("day")))
+
+
+def _standing(batch: Batch, days: Days, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``wanted`` resolved rows of some ``days`` that still count for their id."""
     displaced = batch.read(DISPLACED_TABLE, "tran_id string, arrival int")
-    return batch.read(RESOLVED_TABLE, days=days).join(displaced, ["tran_id", "arrival"], "left_anti")
+    return wanted(batch.read(RESOLVED_TABLE, days=days)).join(displaced, ["tran_id", "arrival"], "left_anti")

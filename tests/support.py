@@ -1,10 +1,14 @@
 """Shorthands for writing small inputs by hand."""
 
 import csv
-from collections.abc import Iterable, Mapping
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightledger.sources.landing import Feed, LandingZone
+from nightledger.sources.warehouse import Batch
 from tests.snapshots import OPEN, TABLES
 
 LONG_AGO = datetime(2020, 1, 1)
@@ -43,6 +48,20 @@ def land(zone: LandingZone, feed: Feed, name: str, rows: Iterable[tuple]) -> Pat
     return path
 
 
+@contextmanager
+def days_read() -> Iterator[dict[str, set[str]]]:
+    """Record, for each table that is stored by day, the days whose files a batch opens."""
+    days, read = defaultdict(set), Batch.read
+
+    def recording(batch: Batch, name: str, *arguments, **options) -> DataFrame:
+        rows = read(batch, name, *arguments, **options)
+        days[name].update(re.findall("/day=([^/]+)/", " ".join(rows.inputFiles())))
+        return rows
+
+    with patch.object(Batch, "read", recording):
+        yield days
+
+
 def names_in(folder: str) -> list[str]:
     return sorted(path.name for path in Path(folder.removeprefix("file:")).glob("[!.]*"))
 

@@ -2,22 +2,25 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 from unittest.mock import patch
 
 import pytest
 
 from nightledger.cli import main
 from nightledger.model import BLACKLIST_TABLE, ENTITIES, EVENTS_TABLE, MARKS_TABLE, REPORT_TABLE, TRANSACTIONS_TABLE
+from nightledger.operators import events
 from nightledger.operators.rules import EVENT_TYPES
-from nightledger.plans import catch_up, incremental_report, loads, nightly
+from nightledger.plans import catch_up, housekeeping, incremental_report, loads, nightly
 from nightledger.queries import common_sql, jobs, jobs_sql
 from nightledger.queries.snapshot import Snapshot
+from nightledger.runtime import run_together
 from nightledger.sources.export import read_export
 from nightledger.sources.landing import BLACKLIST_FEED, TERMINAL_FEED, TRANSACTION_FEED, LandingZone
-from nightledger.sources.warehouse import Batch
+from nightledger.sources.warehouse import Batch, Warehouse
 from tests.comparing import bag, connect
 from tests.snapshots import write_snapshot
-from tests.support import at, land, names_in, raw, sound_bank
+from tests.support import at, days_read, fact, land, names_in, raw, sound_bank
 
 FIRST_NIGHT = ["passport_blacklist_28022024.csv", "terminals_28022024.csv", "transactions_28022024.csv"]
 SECOND_NIGHT = ["terminals_01032024.csv", "transactions_01032024.csv"]
@@ -63,19 +66,44 @@ def test_a_night_is_loaded_once_whether_it_stops_before_or_after_its_commit(snap
         (date(2024, 3, 1), EVENT_TYPES[1]): 8,
         (date(2024, 3, 1), EVENT_TYPES[3]): 1,
     }
-    assert read_export(snapshot.spark, warehouse.notes()[loads.EXPORT_NOTE]).count() == 17
+    assert read_export(snapshot.spark, warehouse.export_place).count() == 17
     assert warehouse.read(BLACKLIST_TABLE).count() == 1
     for source, reason in {"transactions": "amount", "blacklist": "time", "terminals": "no_id"}.items():
         assert warehouse.read(f"quarantine_{source}").select("reason").collect() == [(reason,)]
 
 
+def test_a_stopped_backlog_has_the_export_of_its_last_committed_night(snapshot, zone, tmp_path):
+    warehouse = Warehouse(snapshot.spark, snapshot.warehouse().root, str(tmp_path / "out"), frees_storage=True)
+    with patch.object(LandingZone, "archive", side_effect=OSError), pytest.raises(OSError):
+        nightly.run_backlog(warehouse, zone, snapshot.bank)
+    assert read_export(snapshot.spark, f"{tmp_path}/out/report").count() == 8
+
+    night = nightly.load_night(warehouse, zone, snapshot.bank)
+    with patch.object(housekeeping, "publish_export", side_effect=OSError), pytest.raises(OSError):
+        nightly.publish_night(night, zone)
+    assert nightly.run_backlog(warehouse, zone, snapshot.bank) == 0
+    assert housekeeping.storage_use(warehouse, {}).collect() == [("export", 17, 17)]
+    assert (warehouse.superseded_folders(), warehouse.read("quarantine_transactions").count()) == ([], 1)
+
+
+def test_an_old_terminal_list_that_lands_again_changes_no_history(snapshot, zone):
+    warehouse, moved = snapshot.warehouse(), [("north", "POS", "East", "3")]
+    land(zone, TERMINAL_FEED, "terminals_02032024.csv", moved)
+    catch_up.run_catch_up(warehouse, zone, snapshot.bank)
+    loaded = contents(warehouse)
+    land(zone, TERMINAL_FEED, FIRST_NIGHT[1], [("north", "POS", "North", "1")])
+    catch_up.run_catch_up(warehouse, zone, snapshot.bank)
+    assert (contents(warehouse), names_in(zone.folder)) == (loaded, [])
+    assert warehouse.read("quarantine_terminals").where("reason = 'stale'").count() == 1
+
+
 def test_catching_up_survives_a_stop_and_then_changes_nothing(snapshot, zone):
     warehouse = snapshot.warehouse()
     with patch.object(Batch, "commit", side_effect=OSError), pytest.raises(OSError):
         catch_up.run_catch_up(warehouse, zone, snapshot.bank)
 
-    events = catch_up.run_catch_up(warehouse, zone, snapshot.bank)
-    assert bag(events.select("tran_id", "rule")) == bag([("1", 1), ("2", 3)])
+    reported = catch_up.run_catch_up(warehouse, zone, snapshot.bank)
+    assert bag(reported.select("tran_id", "rule")) == bag([("1", 1), ("2", 3)])
     assert (warehouse.read(TRANSACTIONS_TABLE).count(), names_in(zone.folder)) == (3, [])
     assert dict(warehouse.read(MARKS_TABLE).collect())["terminals"] == at("2024-03-01")
 
@@ -90,13 +118,13 @@ def test_the_command_line_from_an_empty_warehouse_to_the_export(snapshot, wareho
         main(job)
     main(["init", "--warehouse", warehouse.root])
     main(job)
-    assert f"Rows added to the report: 2\nExport: {warehouse.root}/export/" in capsys.readouterr().out
+    assert f"Rows added to the report: 2\nExport: {warehouse.root}/report" in capsys.readouterr().out
     assert names_in(zone.folder) == ["archive"]
     main(job)
     assert "nothing to load" in capsys.readouterr().out
 
 
-def test_the_backlog_equals_the_nights_run_one_by_one_in_sql(spark, awkward_snapshot):
+def test_the_backlog_and_what_it_keeps_equal_the_nights_run_one_by_one_in_sql(spark, awkward_snapshot):
     database = connect(awkward_snapshot)
 
     def store(name: str, query: str) -> None:
@@ -104,12 +132,16 @@ def test_the_backlog_equals_the_nights_run_one_by_one_in_sql(spark, awkward_snap
 
     first_night = jobs_sql.FIRST_NIGHT.replace("FROM entries WHERE", "FROM entries WHERE file_dt IN (FROM done) OR")
     store("done", "SELECT CAST(NULL AS DATE) AS night")
-    expected, totals = [], Counter()
+    expected, totals, sizes = [], Counter(), []
     while night := database.sql(f"{first_night} SELECT CAST(dt AS DATE) FROM business").fetchall()[0][0]:
         counts = f"{first_night} SELECT event_type, count(*) FROM ({common_sql.REPORT}) GROUP BY ALL"
         for event_type, rows in database.sql(counts).fetchall():
             totals[event_type] += rows
             expected.append((night, event_type, rows, totals[event_type]))
+        tables = {"transactions": "facts", "blacklist": "blacklist", **{kind.name: kind.name for kind in ENTITIES}}
+        held = {name: len(database.sql(f"{first_night} FROM {rows}")) for name, rows in tables.items()}
+        held |= dict.fromkeys(("report", "export"), totals.total())
+        sizes += [(night, name, rows, rows) for name, rows in held.items()]
         store(TRANSACTIONS_TABLE, f"{first_night} FROM facts")
         for entity in ENTITIES:
             store(entity.history_table, f"{first_night} FROM {entity.name}")
@@ -120,7 +152,8 @@ def test_the_backlog_equals_the_nights_run_one_by_one_in_sql(spark, awkward_snap
         store("landing_terminals", f"FROM landing_terminals WHERE file_name != '{TERMINAL_FEED.name_for(night)}'")
 
     assert len({row[0] for row in expected}) == 5
-    assert bag(jobs.nightly_backlog(spark, awkward_snapshot)) == bag(expected)
+    both = (partial(job, spark, awkward_snapshot) for job in (jobs.nightly_backlog, jobs.nightly_housekeeping))
+    assert list(map(bag, run_together(spark, *both))) == [bag(expected), bag(sizes)]
 
 
 def test_merging_again_or_in_another_order_changes_nothing(spark, awkward_snapshot):
@@ -135,6 +168,25 @@ def test_merging_again_or_in_another_order_changes_nothing(spark, awkward_snapsh
     assert bag(merged) == bag(loads.merge_blacklist(at_once, entries))
 
 
+def test_an_incremental_night_reads_only_the_days_it_touches_and_describes_only_new_events(spark, tmp_path):
+    stored = [fact("a", "2024-01-10 12:00", "ann"), fact("b", "2024-01-20 12:00", "bob"), fact("u", "2024-01-30", "?")]
+    landed = [(*raw(day, f"2024-02-{day} 12:00:00", "bob"), f"transactions_{day}022024.csv") for day in ("27", "28")]
+    entries = [("", "passport-ann", "passport_blacklist_28022024.csv")]
+    tables = {TRANSACTIONS_TABLE: stored, "landing_transactions": landed, "landing_blacklist": entries}
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, sound_bank("ann", "bob") | tables))
+    job = partial(incremental_report.report_night, snapshot.warehouse(), snapshot.resolver(repeated_use=True))
+
+    def night(day: int) -> list:
+        tonight = snapshot.landed(TRANSACTION_FEED).where(f"day(file_dt) = {day}")
+        return job(tonight, snapshot.blacklist, date(2024, 2, day)).select("tran_id", "rule").collect()
+
+    assert night(27) == [("u", 2)]
+    with days_read() as read, patch.object(events, "describe_hits", wraps=events.describe_hits) as describing:
+        assert night(28) == [("a", 1)]
+    assert read[incremental_report.RESOLVED_TABLE] == {"2024-01-10", "2024-02-28"}
+    assert describing.call_args.args[0].count() == 1
+
+
 def test_repeating_an_incremental_night_appends_nothing(spark, awkward_snapshot):
     snapshot = Snapshot(spark, awkward_snapshot)
     landed = snapshot.landed(TRANSACTION_FEED).where("file_dt = '2024-02-27'")

@@ -11,12 +11,12 @@ from nightledger.model import TRANSACTIONS_TABLE
 from nightledger.queries import streams, streams_sql
 from nightledger.queries.snapshot import Snapshot
 from nightledger.runtime import run_together
-from nightledger.sources.landing import BLACKLIST_FEED, CLAIMED_FOLDER, TRANSACTION_FEED
+from nightledger.sources.landing import BLACKLIST_FEED, CLAIMED_FOLDER, TERMINAL_FEED, TRANSACTION_FEED
 from nightledger.sources.warehouse import Batch
 from nightledger.streaming import alerts, ingest, live_report
 from tests.comparing import assert_matches_sql, bag
 from tests.snapshots import write_snapshot
-from tests.support import fact, land, names_in, raw, sound_bank
+from tests.support import days_read, fact, land, names_in, raw, sound_bank
 
 
 @pytest.fixture
@@ -74,6 +74,18 @@ def test_an_entry_flags_the_transactions_that_came_before_it(snapshot, warehouse
     assert watch().isEmpty()
     land(zone, BLACKLIST_FEED, "passport_blacklist_late.csv", [("2024-06-01 00:00:00", "passport-ann")] * 2)
     assert watch().select("tran_id", "listed_before").collect() == [("1", False)]
+    arrive(zone, raw("2", "2024-07-01 10:00:00", "ann"))
+    with days_read() as read:
+        assert dict(watch().select("tran_id", "listed_before").collect()) == {"1": False, "2": True}
+    assert not read[alerts.USES_TABLE]
+
+
+def test_an_old_terminal_list_in_the_stream_changes_no_history(snapshot, zone):
+    sync = partial(ingest.sync_terminals, zone.stream(TERMINAL_FEED), snapshot.warehouse())
+    land(zone, TERMINAL_FEED, "terminals_02032024.csv", [("north", "POS", "East", "3")])
+    history = bag(sync())
+    land(zone, TERMINAL_FEED, "terminals_27022024.csv", [("south", "POS", "South", "2")])
+    assert bag(sync()) == history
 
 
 def test_the_live_report_adds_and_withdraws_events_and_leaves_other_days_alone(snapshot, zone):
@@ -88,7 +100,9 @@ def test_the_live_report_adds_and_withdraws_events_and_leaves_other_days_alone(s
     arrive(zone, raw("away", "2024-02-27 00:10:00", "ann", "south"))
     assert events(live_report.keep_report_current(*job)) == {"old": 2, "stored": 3}
     arrive(zone, raw("away", "2024-02-20 08:00:00", "unknown"))
-    last = live_report.keep_report_current(*job)
+    with days_read() as read:
+        last = live_report.keep_report_current(*job)
+    assert read[live_report.RESOLVED_TABLE] == {"2024-02-20", "2024-02-26", "2024-02-27"}
     assert events(last) == {"old": 2, "away": 2}
     assert set(first.inputFiles()) < set(last.inputFiles())
 

@@ -9,10 +9,11 @@ import pytest
 
 from nightledger import runtime
 from nightledger.model import MARKS_TABLE, REPORT_SCHEMA, REPORT_TABLE
-from nightledger.plans import loads
+from nightledger.plans import housekeeping, loads
 from nightledger.plans.setup import create_warehouse
 from nightledger.runtime import materialize, run_together, shared_folder
 from nightledger.sources.export import read_export
+from nightledger.sources.warehouse import Warehouse
 from tests.comparing import bag
 from tests.support import at, table
 
@@ -68,6 +69,30 @@ def test_superseded_folders_are_listed_but_kept(spark, warehouse):
     assert spark.read.parquet(folder).collect() == replaced.collect()
 
 
+def test_only_superseded_folders_of_the_same_run_are_freed(spark, warehouse):
+    with warehouse.begin() as batch:
+        batch.append("a", spark.range(1))
+    later_run = Warehouse(spark, warehouse.root)
+    later_run.begin().append("a", spark.range(2))
+    for size in (3, 4):
+        with later_run.begin() as batch:
+            batch.replace("a", spark.range(size))
+    assert (len(later_run.free_superseded()), later_run.free_superseded()) == (2, [])
+    (of_first_run,) = later_run.superseded_folders()
+    assert (spark.read.parquet(of_first_run).count(), later_run.read("a").count()) == (1, 4)
+
+
+def test_other_files_in_the_place_of_the_export_are_left_alone(spark, tmp_path):
+    warehouse, notes = Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path)), tmp_path / "report" / "notes.txt"
+    notes.parent.mkdir()
+    notes.touch()
+    with warehouse.begin() as batch:
+        loads.export_report(batch, REPORT_TABLE)
+    with pytest.raises(FileExistsError):
+        housekeeping.tidy_up(warehouse)
+    assert notes.exists()
+
+
 def test_a_warehouse_is_created_once_with_marks_that_take_everything(warehouse):
     with pytest.raises(ValueError, match="typo"):
         create_warehouse(warehouse, {"typo": "anywhere"})
@@ -82,9 +107,9 @@ def test_each_export_holds_the_whole_report_without_loss(spark, warehouse):
         with warehouse.begin() as batch:
             loads.append_report(batch, table(spark, REPORT_SCHEMA, [row]), date(2024, 3, 10))
             loads.export_report(batch, REPORT_TABLE)
-        folder = warehouse.notes()[loads.EXPORT_NOTE]
-        assert read_export(spark, folder).collect() == [row] * nights
-    part = next(Path(folder.removeprefix("file:")).glob("*.csv"))
+        housekeeping.tidy_up(warehouse)
+        assert read_export(spark, warehouse.export_place).collect() == [row] * nights
+    part = next(Path(warehouse.export_place.removeprefix("file:")).glob("*.csv"))
     assert part.read_text(encoding="utf-8").startswith("event_dt;passport;fio;phone;event_type;report_dt\n")
 
 
