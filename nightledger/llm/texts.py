@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.sieve import join_sparse
@@ -16,11 +16,14 @@ from nightledger.runtime import make_importable, unused_name
 
 BLOCK_BYTES = 1 << 21
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def blocks(texts: pa.Array) -> Iterator[pa.Array]:
     """``texts`` in runs of about ``BLOCK_BYTES``, with nulls made empty. No text is cut."""
     texts = pc.fill_null(texts, "")
-    block_of = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64) // BLOCK_BYTES
+    sizes = pc.binary_length(texts).to_numpy() + 1
+    block_of = (np.cumsum(sizes, dtype=np.int64) - sizes) // BLOCK_BYTES
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(block_of)) + 1), len(texts)]):
         yield texts[start:end].cast(pa.string())
 
@@ -31,7 +34,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Call
     def in_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(block) for block in blocks(texts)])
 
-    make_importable()
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(in_blocks, result_type)
 
 
@@ -43,10 +46,17 @@ def over_texts(
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return function(block for batch in batches for block in blocks(batch["text"]))
 
-    make_importable()
+    _prepare_workers(docs.sparkSession)
     return docs.select("text").mapInArrow(in_blocks, schema)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Have Spark send one block at a time, unless the session has its own limit. By default it sends up to 64 MB."""
+    make_importable()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BLOCK_BYTES))
+
+
 def whole_text() -> Column:
     """A document's text, empty if it is null."""
     return F.coalesce("text", F.lit(""))
