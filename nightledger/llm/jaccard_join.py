@@ -6,7 +6,8 @@
    stay out of its fullest buckets, which are those that boilerplate makes.
 3. Each text is compared with the most central text of its buckets. For a group of near copies, however large,
    that is one comparison per member, and it settles their buckets.
-4. In the unsettled buckets, the texts that aren't known to be connected are compared block against block.
+4. The unsettled buckets form crowds, of which the large ones are split by their members' rarest shingles. In each,
+   the texts that aren't known to be connected are compared block against block.
 
 Nothing is capped or sampled. Words are the runs between ASCII white space, with A to Z in lower case, and shingles
 are compared by 64-bit hashes. A text with fewer words than a shingle is a single shingle. A null text, or one
@@ -26,6 +27,10 @@ from nightledger.operators.sieve import Sieve, join_sparse
 from nightledger.operators.skew import Lookup, Profile
 from nightledger.runtime import materialize, unused_name
 
+# A crowd with more members is split. A bucket that holds more than this share of them counts as full.
+LARGE_CROWD = 128
+FULL = 1 / 32
+
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 
@@ -60,7 +65,7 @@ def similar_pairs(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     sets = _sets_with_prospects(docs, scheme)
     entries = _bucket_entries(sets, scheme)
     crowds = _unsettled(entries, entries.table.withColumn("label", F.col("set_id")))
-    links = compare_in_blocks(crowds, sets, scheme, all_links=True).distinct()
+    links = compare_in_blocks(_split_large(crowds, sets, scheme), sets, scheme, all_links=True).distinct()
     ids = _copies(docs).join(sets.select("text_key", "set_id"), "text_key").select("set_id", "doc_id")
     named = links.join(ids.toDF("a", "one"), "a").join(ids.toDF("b", "other"), "b")
     ordered = named.selectExpr("array_sort(array(one, other)) AS ids", "jaccard")
@@ -79,7 +84,7 @@ def _groups(docs: DataFrame, scheme: PartEnum) -> DataFrame:
     entries = _bucket_entries(sets, scheme)
     spokes = _links_to_hubs(entries, sets, scheme)
     labelled = entries.table.join(spokes, "set_id", "left").withColumn("label", F.coalesce("hub", "set_id"))
-    others = compare_in_blocks(_unsettled(entries, labelled), sets, scheme, all_links=False)
+    others = compare_in_blocks(_split_large(_unsettled(entries, labelled), sets, scheme), sets, scheme, all_links=False)
     components = connected_components(materialize(spokes.union(others.select("a", "b")))).toDF("set_id", "component")
 
     linked = sets.join(components, "set_id").select("text_key", "component")
@@ -102,6 +107,13 @@ def _signed_bands(scheme: PartEnum) -> Column:
     return F.inline(per_text(scheme.signed_bands, BANDS_TYPE)("text"))
 
 
+def _shingles(text: str, scheme: PartEnum) -> Column:
+    def hashed_sets(texts: pa.Array) -> pa.Array:
+        return pa.array([own.view(np.int64) for own in scheme.shingle_sets(texts)])
+
+    return per_text(hashed_sets, "array<long>")(text)
+
+
 def _sets_with_prospects(docs: DataFrame, scheme: PartEnum) -> DataFrame:
     """At least the different texts that share enough signatures with other texts, each with a ``set_id``."""
     bands = docs.select(F.xxhash64("text").alias("owner"), _signed_bands(scheme))
@@ -125,14 +137,19 @@ def _sets_with_prospects(docs: DataFrame, scheme: PartEnum) -> DataFrame:
 
 
 def _bucket_entries(sets: DataFrame, scheme: PartEnum) -> Profile:
-    """The ``bucket`` values of each ``set_id``, with its ``size`` and ``centrality``. Similar sets share a bucket.
-
-    All signatures with the same sets are one bucket, whose weight is their number. Every set orders its buckets
-    alike, fullest first, and leaves out as many as it can without losing all of its sure matches.
-    """
+    """The ``bucket`` values of each ``set_id``, with its ``size`` and ``centrality``. Similar sets share a bucket."""
     signatures = sets.select("set_id", _signed_bands(scheme)).selectExpr(
         "* EXCEPT (signatures)", "size(signatures) AS total", "explode(signatures) AS signature"
     )
+    return Profile.stored(_rarest_buckets(signatures).select("bucket", "set_id", "size", "centrality"), ["set_id"])
+
+
+def _rarest_buckets(signatures: DataFrame) -> DataFrame:
+    """Of the ``signatures`` of each set in a ``band``, those that stand for a ``bucket`` which it must enter.
+
+    All signatures with the same ``members`` are one bucket, whose weight is their number. Every set orders its
+    buckets alike, fullest first, and leaves out as many as it can without losing all of its ``sure`` matches.
+    """
     buckets = (
         signatures.groupBy("signature")
         .agg(F.count("*").alias("members"), F.expr("bit_xor(xxhash64(set_id, band)) AS membership"))
@@ -142,13 +159,12 @@ def _bucket_entries(sets: DataFrame, scheme: PartEnum) -> Profile:
         .drop("membership")
     )
     own = Window.partitionBy("set_id", "band")
-    entries = (
+    return (
         join_sparse(signatures, "signature", Lookup.stored(buckets, "bucket"), ["set_id"], "inner")
         .withColumn("passed", F.sum("weight").over(own.orderBy(F.desc("members"), "bucket")))
         .withColumn("centrality", F.sum(F.expr("weight * bigint(256 * ln(members))")).over(own) / F.col("total"))
         .where("passed >= sure")
     )
-    return Profile.stored(entries.select("bucket", "set_id", "size", "centrality"), spread_by=["set_id"])
 
 
 def _links_to_hubs(entries: Profile, sets: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -158,13 +174,9 @@ def _links_to_hubs(entries: Profile, sets: DataFrame, scheme: PartEnum) -> DataF
     best = offers.groupBy("set_id").agg(F.expr("max(hub).set_id AS hub")).where("hub != set_id")
     pairs = Profile.stored(best, spread_by=["set_id"])
 
-    def hashed_sets(texts: pa.Array) -> pa.Array:
-        return pa.array([own.view(np.int64) for own in scheme.shingle_sets(texts)])
-
-    shingles = per_text(hashed_sets, "array<long>")
     hub_texts = Lookup(sets.selectExpr("set_id AS _hub", "text AS hub_text"), "_hub")
     both = pairs.join(pairs.table.join(sets, "set_id"), "hub", hub_texts, "inner")
-    shingled = both.select("set_id", "hub", shingles("text").alias("own"), shingles("hub_text").alias("other"))
+    shingled = both.withColumns({"own": _shingles("text", scheme), "other": _shingles("hub_text", scheme)})
     sizes = (F.size(of).cast("long") for of in (F.array_intersect("own", "other"), "own", "other"))
     compared = materialize(shingled.select("set_id", "hub", scheme.are_similar(*sizes).alias("similar")))
     return compared.where("similar").drop("similar")
@@ -173,9 +185,34 @@ def _links_to_hubs(entries: Profile, sets: DataFrame, scheme: PartEnum) -> DataF
 def _unsettled(entries: Profile, labelled: DataFrame) -> DataFrame:
     """The members of the buckets whose ``labelled`` entries don't all have one ``label``.
 
-    Buckets whose most central members have the same label, their ``anchor``, are merged into one crowd.
+    Buckets whose most central members have the same label are one ``crowd``. A member with another ``is_open``.
     """
-    anchor, is_mixed = "max(struct(centrality, set_id, label)).label AS anchor", "min(label) < max(label) AS mixed"
-    mixed = labelled.groupBy(F.col("bucket").alias("_bucket")).agg(F.expr(anchor), F.expr(is_mixed)).where("mixed")
+    central, is_mixed = "max(struct(centrality, set_id, label)).label AS crowd", "min(label) < max(label) AS mixed"
+    mixed = labelled.groupBy(F.col("bucket").alias("_bucket")).agg(F.expr(central), F.expr(is_mixed)).where("mixed")
     crowded = entries.join(labelled, "bucket", Lookup(mixed, "_bucket", entries.row_count), "inner")
-    return crowded.select("anchor", "set_id", "label", "size").distinct()
+    return crowded.selectExpr("crowd", "set_id", "label", "size", "label != crowd AS is_open").distinct()
+
+
+def _split_large(crowds: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Replace each large crowd by many small ones, such that similar members still meet in one.
+
+    Its open members are mostly copies with a few edits too many, which can be similar only to copies with one of
+    the same edits. So single shingles now serve as signatures. Buckets that are still full stay one crowd.
+    """
+    members = Profile.stored(crowds, spread_by=["set_id"])
+    by_crowd = members.table.groupBy(F.col("crowd").alias("band"))
+    counted = by_crowd.agg(F.count("*").alias("crowd_size"), F.min("size").alias("smallest"))
+    large = Lookup.stored(counted.where(F.col("crowd_size") > LARGE_CROWD), "band")
+    if not large.max_rows:
+        return members.table
+
+    least_overlap = F.expr(f"({scheme.percent} * (bigint(size) + smallest) - 1) div {100 + scheme.percent} + 1")
+    signatures = (
+        members.join(members.table, "crowd", large, "inner")
+        .join(sets, "set_id")
+        .withColumn("signature", F.explode(_shingles("text", scheme)))
+        .withColumns({"signature": F.xxhash64("crowd", "signature"), "total": F.col("size"), "sure": least_overlap})
+        .drop("text", "text_key")
+    )
+    parts = _rarest_buckets(signatures).withColumn("crowd", F.expr(f"if(members > {FULL} * crowd_size, crowd, bucket)"))
+    return members.join(members.table, "crowd", large, "left_anti").union(parts.select(*crowds.columns).distinct())

@@ -17,8 +17,8 @@ SHINGLES_PER_PRODUCT = 4096
 def compare_in_blocks(crowds: DataFrame, sets: DataFrame, scheme: PartEnum, all_links: bool) -> DataFrame:
     """The labels ``a`` < ``b`` of similar sets that are in one crowd, with their ``jaccard`` index.
 
-    ``crowds`` has each member's ``anchor``, ``set_id``, ``label`` and ``size``, and ``sets`` its ``text``. Members
-    whose label is the anchor are connected already: they have blocks of their own, which meet only the others.
+    ``crowds`` has each member's ``crowd``, ``set_id``, ``label`` and ``size``, and ``sets`` its ``text``. Unless
+    ``is_open``, members are connected already: they have blocks of their own, which meet only the open ones.
     Without ``all_links``, two blocks give just enough links to connect what all their links would.
     """
 
@@ -35,22 +35,24 @@ def compare_in_blocks(crowds: DataFrame, sets: DataFrame, scheme: PartEnum, all_
 
     members = Profile.stored(crowds, spread_by=["set_id"])
     weight = f"greatest(size / {BLOCK_SHINGLES}, 1 / {BLOCK_SETS})"
-    counts = members.table.groupBy(F.col("anchor").alias("_anchor")).agg(
-        F.expr(f"int(ceil(sum(if(label != anchor, {weight}, 0)))) AS open_blocks"),
-        F.expr(f"int(ceil(sum(if(label = anchor, {weight}, 0)))) AS known_blocks"),
+    counts = members.table.groupBy(F.col("crowd").alias("_crowd")).agg(
+        F.expr(f"int(ceil(sum(if(is_open, {weight}, 0)))) AS open_blocks"),
+        F.expr(f"int(ceil(sum(if(NOT is_open, {weight}, 0)))) AS known_blocks"),
+        F.expr("min(label) < max(label) AS mixed"),
     )
-    placed = members.join(members.table, "anchor", Lookup(counts, "_anchor", members.row_count), "inner").selectExpr(
-        "anchor",
+    mixed = Lookup(counts.where("mixed"), "_crowd", members.row_count)
+    placed = members.join(members.table, "crowd", mixed, "inner").selectExpr(
+        "crowd",
         "set_id",
         "label",
-        "if(label != anchor, pmod(hash(set_id), open_blocks), open_blocks + pmod(hash(set_id), known_blocks)) AS block",
-        "if(label != anchor, open_blocks + known_blocks, open_blocks) AS partners",
+        "if(is_open, pmod(hash(set_id), open_blocks), open_blocks + pmod(hash(set_id), known_blocks)) AS block",
+        "if(is_open, open_blocks + known_blocks, open_blocks) AS partners",
     )
     return (
         placed.join(sets.select("set_id", "text"), "set_id")
-        .selectExpr("anchor", "label", "block", "text", "explode(sequence(0, partners - 1)) AS partner")
+        .selectExpr("crowd", "label", "block", "text", "explode(sequence(0, partners - 1)) AS partner")
         .selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        .groupBy("anchor", "low", "high")
+        .groupBy("crowd", "low", "high")
         .applyInArrow(compare, "a long, b long, jaccard double")
     )
 
