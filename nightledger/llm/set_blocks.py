@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.partenum import PartEnum
@@ -11,6 +11,9 @@ from nightledger.operators.skew import Lookup, Profile
 # A block has about this many shingles, and never many more sets than this.
 BLOCK_SHINGLES = 1 << 18
 BLOCK_SETS = 512
+# Up to this many blocks are made of only this many sets each, so that a crowd of middling size gets several tasks.
+SMALL_BLOCKS = 6
+SMALL_BLOCK_SETS = 48
 SHINGLES_PER_PRODUCT = 4096
 
 
@@ -34,10 +37,9 @@ def compare_in_blocks(crowds: DataFrame, sets: DataFrame, scheme: PartEnum, all_
         return links.filter(a != b if all_links else _spanning(a, b))
 
     members = Profile.stored(crowds, spread_by=["set_id"])
-    weight = f"greatest(size / {BLOCK_SHINGLES}, 1 / {BLOCK_SETS})"
     counts = members.table.groupBy(F.col("crowd").alias("_crowd")).agg(
-        F.expr(f"int(ceil(sum(if(is_open, {weight}, 0)))) AS open_blocks"),
-        F.expr(f"int(ceil(sum(if(NOT is_open, {weight}, 0)))) AS known_blocks"),
+        _block_count("is_open").alias("open_blocks"),
+        _block_count("NOT is_open").alias("known_blocks"),
         F.expr("min(label) < max(label) AS mixed"),
     )
     mixed = Lookup(counts.where("mixed"), "_crowd", members.row_count)
@@ -57,6 +59,13 @@ def compare_in_blocks(crowds: DataFrame, sets: DataFrame, scheme: PartEnum, all_
     )
 
 
+def _block_count(condition: str) -> Column:
+    """The aggregate that says into how many blocks the members for which ``condition`` holds are dealt."""
+    full = f"sum(if({condition}, greatest(size / {BLOCK_SHINGLES}, 1 / {BLOCK_SETS}), 0))"
+    small = f"least(count_if({condition}) / {SMALL_BLOCK_SETS}, {SMALL_BLOCKS})"
+    return F.expr(f"int(ceil(greatest({full}, {small})))")
+
+
 def _intersections(shingles: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many shingles each ``left`` set has in common with each other ``right`` one, by matrix products."""
     owner = np.repeat(np.arange(len(shingles)), [len(own) for own in shingles])
