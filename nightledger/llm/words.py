@@ -114,5 +114,11 @@ class Lexicon:
 
 
 def places_in(listed: pa.Array, terms: pa.Array) -> np.ndarray:
-    """Where each of the ``terms`` stands among the ``listed`` ones; -1 if it doesn't."""
-    return pc.index_in(terms, value_set=listed).fill_null(-1).to_numpy()
+    """Where each of a block's distinct ``terms`` stands among the ``listed`` ones; -1 if it doesn't.
+
+    The list may be much longer, so it is the block's terms that go into the hash table.
+    """
+    in_block = pc.index_in(listed, value_set=terms).fill_null(len(terms)).to_numpy()
+    places = np.full(len(terms) + 1, -1)
+    places[in_block] = np.arange(len(listed))
+    return places[:-1]
