@@ -24,6 +24,8 @@ class Limit:
 TASK_ROWS = Limit("spark.nightledger.taskRows", 500_000)
 # The most rows of a lookup table that are broadcast.
 BROADCAST_ROWS = Limit("spark.nightledger.broadcastRows", 500_000)
+# The most bytes that its files may have, if it is stored.
+BROADCAST_BYTES = Limit("spark.nightledger.broadcastBytes", 64 << 20)
 # The most 64-bit words of a Bloom filter, which is broadcast.
 SIEVE_WORDS = Limit("spark.nightledger.sieveWords", 8_000_000)
 # The most versions of one key that are flattened together.

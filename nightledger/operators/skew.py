@@ -12,8 +12,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.limits import BROADCAST_ROWS, TASK_ROWS
-from nightledger.runtime import materialize
+from nightledger.limits import BROADCAST_BYTES, BROADCAST_ROWS, TASK_ROWS
+from nightledger.runtime import materialize, stored_bytes, unused_name
 
 MIN_SLICES = 128
 MAX_SLICES = 50_000
@@ -30,22 +30,24 @@ def slice_size(rows: DataFrame, row_count: int) -> int | None:
 
 @dataclass(frozen=True)
 class Lookup:
-    """The side of a join that is looked up, with its ``key`` and, if known, a bound on its number of rows."""
+    """The side of a join that is looked up, with its ``key`` and, if known, a bound on its rows and its file size."""
 
     rows: DataFrame
     key: str
     max_rows: int | None = None
+    file_bytes: int = 0
 
     @classmethod
     def stored(cls, rows: DataFrame, key: str) -> "Lookup":
-        """Compute ``rows`` once, and count them."""
+        """Compute ``rows`` once, and measure them."""
         stored = materialize(rows)
-        return cls(stored, key, stored.count())
+        return cls(stored, key, stored.count(), stored_bytes(stored))
 
     @property
     def is_small(self) -> bool:
         """Whether it is known to be small enough to broadcast."""
-        return self.max_rows is not None and self.max_rows <= BROADCAST_ROWS.of(self.rows)
+        has_few_rows = self.max_rows is not None and self.max_rows <= BROADCAST_ROWS.of(self.rows)
+        return has_few_rows and self.file_bytes <= BROADCAST_BYTES.of(self.rows)
 
 
 class Profile:
@@ -113,9 +115,10 @@ class Profile:
 
         hot, spread = self.hot_keys(key), F.hash(*self._spread_by)
         salt = F.when(F.isnull(key), spread).otherwise(F.pmod(spread, _slices(key, hot)))
-        repeated = lookup.rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), _slices(lookup.key, hot) - 1)))
-        joined = rows.withColumn("_salt", salt).join(repeated, matches & F.expr("_salt = _copy"), how)
-        return joined.drop("_salt", "_copy")
+        salted, copy = unused_name(rows, "salt"), unused_name(rows, "copy")
+        repeated = lookup.rows.withColumn(copy, F.explode(F.sequence(F.lit(0), _slices(lookup.key, hot) - 1)))
+        joined = rows.withColumn(salted, salt).join(repeated, matches & (F.col(salted) == F.col(copy)), how)
+        return joined.drop(salted, copy)
 
 
 def join_evenly(

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from pathlib import Path
 from typing import Any
@@ -26,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_passing_parent: ContextVar[str | None] = ContextVar("passing_parent", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them, nor on the time zone."""
@@ -57,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in this run's own subfolder of the shared folder."""
-    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_passing_parent.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
@@ -75,6 +78,17 @@ def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         remove_own_folder(spark, folder)
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, all scratch folders that this thread takes within it."""
+    with passing_folder(spark, "passing") as folder:
+        before = _passing_parent.set(folder)
+        try:
+            yield
+        finally:
+            _passing_parent.reset(before)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this run has made under a random name. No other path may be given."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
@@ -99,6 +113,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files of a table that is read as it was stored."""
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

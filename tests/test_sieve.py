@@ -2,7 +2,7 @@
 
 import pytest
 
-from nightledger.limits import SIEVE_WORDS
+from nightledger.limits import BROADCAST_BYTES, SIEVE_WORDS
 from nightledger.operators.sieve import Sieve, join_sparse
 from nightledger.operators.skew import Lookup
 from tests.comparing import bag
@@ -22,6 +22,13 @@ def test_every_key_passes_however_full_the_filter_is(spark, words, wrong_share):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_sparse_join_with_hot_and_null_keys_equals_the_plain_one(large_plans, how):
     rows = large_plans.range(900).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    rows = rows.selectExpr("*", "'own' AS _salt", "'own' AS _copy")
     listed = large_plans.range(50).selectExpr("id AS listed", "-id AS value")
     joined = join_sparse(rows, "key", Lookup.stored(listed, "listed"), ["id"], how)
     assert bag(joined) == bag(rows.join(listed, rows["key"] == listed["listed"], how))
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark):
+    rows = session_with(spark, {BROADCAST_BYTES.setting: 50_000}).range(1_000)
+    assert Lookup.stored(rows, "id").is_small
+    assert not Lookup.stored(rows.selectExpr("id", "sha2(string(id), 512) AS wide"), "id").is_small

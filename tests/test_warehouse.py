@@ -113,6 +113,15 @@ def test_each_export_holds_the_whole_report_without_loss(spark, warehouse):
     assert part.read_text(encoding="utf-8").startswith("event_dt;passport;fio;phone;event_type;report_dt\n")
 
 
+def test_passing_scratch_removes_only_what_was_stored_within_it(spark):
+    before = materialize(spark.range(1))
+    with runtime.passing_scratch(spark):
+        within = materialize(spark.range(2)).inputFiles()
+    after = materialize(spark.range(3))
+    assert not any(Path(file.removeprefix("file:")).exists() for file in within)
+    assert (before.count(), after.count()) == (1, 3)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert stored.count() == 3
