@@ -17,7 +17,8 @@ from nightledger.operators import events, rules
 from nightledger.operators.blacklist import with_blacklisted
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.resolve import Resolver
-from nightledger.operators.sieve import Sieve
+from nightledger.operators.sieve import join_sparse
+from nightledger.operators.skew import Lookup
 from nightledger.operators.transactions import distinct_transactions, profile_of
 from nightledger.plans import loads
 from nightledger.runtime import materialize, run_together, union_all
@@ -26,7 +27,9 @@ from nightledger.sources.warehouse import Batch, Warehouse
 RESOLVED_TABLE = "resolved_by_day"
 DOCUMENTS_TABLE = "used_documents"
 
-_DOCUMENTS = ("passport_num", "passport_valid_to", "valid_to")
+_FIELDS = ("passport_num", "passport_valid_to", "valid_to")
+# The same as one text, which a join can compare even where a field is null.
+_DOCUMENTS = "to_json(array(passport_num, string(passport_valid_to), string(valid_to))) AS documents"
 
 
 def report_night(
@@ -43,46 +46,47 @@ def report_night(
         arrived = batch.read(TRANSACTIONS_TABLE) if is_first_night else inserted
         resolved = resolver.resolve(distinct_transactions(arrived) if is_first_night else arrived, profile_of(arrived))
         new = materialize(resolved.select(*rules.INPUTS, "card_num", "passport_num"))
-        batch.write_by_day(RESOLVED_TABLE, new, "trans_date")
-
+        invalid, spans, _ = run_together(
+            batch.spark,
+            lambda: _newly_invalid(batch, new, blacklist.where(F.col("batch_dt") <= night), night),
+            lambda: None if is_first_night else ChangedSpans(new),
+            lambda: batch.write_by_day(RESOLVED_TABLE, new, "trans_date"),
+        )
         classified = run_together(
             batch.spark,
-            lambda: _check_documents(batch, new, blacklist.where(F.col("batch_dt") <= night), night),
-            lambda: _check_sequences(batch, new, is_first_night),
+            lambda: _uses_of(batch, invalid),
+            lambda: _neighboured(batch, new, spans).withColumn("rule", rules.sequence_rule()),
         )
         hits = loads.unreported(batch, _first_rules(*classified))
         return loads.append_events(batch, events.describe_hits(hits, resolver, profile_of(hits)), night)
 
 
-def _check_documents(batch: Batch, new: DataFrame, entries: DataFrame, night: date) -> DataFrame:
-    """At least the transactions whose documents are invalid and weren't known to be, with their document ``rule``."""
-
-    def judged(rows: DataFrame, row_count: int) -> DataFrame:
-        return with_blacklisted(rows, entries, row_count).withColumn("rule", rules.document_rule(moment(night)))
-
-    uses, row_count = new.selectExpr(*_DOCUMENTS, "array(string(to_date(trans_date))) AS days").distinct(), new.count()
+def _newly_invalid(batch: Batch, new: DataFrame, entries: DataFrame, night: date) -> DataFrame:
+    """The documents that hit a ``rule``, with the ``days`` of their uses that weren't known to hit one."""
+    uses, row_count = new.selectExpr(*_FIELDS, "array(string(to_date(trans_date))) AS days").distinct(), new.count()
     if batch.has(DOCUMENTS_TABLE):
         watched = batch.read(DOCUMENTS_TABLE).where("rule IS NULL").drop("rule")
         uses, row_count = uses.union(watched), row_count + watched.count()
-    merged = uses.groupBy(*_DOCUMENTS).agg(F.expr("array_distinct(flatten(collect_list(days))) AS days"))
-    documents = batch.replace(DOCUMENTS_TABLE, judged(merged, row_count).select(*_DOCUMENTS, "days", "rule"))
+    merged = uses.groupBy(*_FIELDS).agg(F.expr("array_distinct(flatten(collect_list(days))) AS days"))
+    screened = with_blacklisted(merged, entries, row_count)
+    judged = screened.select(*_FIELDS, "days", rules.document_rule(moment(night)).alias("rule"))
+    return batch.replace(DOCUMENTS_TABLE, judged).where("rule IS NOT NULL")
+
 
-    invalid = documents.where("rule IS NOT NULL")
+def _uses_of(batch: Batch, invalid: DataFrame) -> DataFrame:
+    """The transactions with ``invalid`` documents, and their ``rule``."""
     per_day = dict(invalid.select(F.explode("days").alias("day")).groupBy("day").count().collect())
-    stored = batch.read(RESOLVED_TABLE, days=list(per_day))
-    sieve = Sieve(invalid.select(*_DOCUMENTS), sum(per_day.values()))
-    return judged(sieve.passing(stored, *_DOCUMENTS), stored.count())
-
-
-def _check_sequences(batch: Batch, new: DataFrame, is_first_night: bool) -> DataFrame:
-    """The transactions that the ``new`` ones affect, with their sequence ``rule``."""
-    if is_first_night:
-        neighboured = rules.with_neighbours(new, rules.NEIGHBOURS, new.count())
-    else:
-        spans = ChangedSpans(new)
-        near = batch.read(RESOLVED_TABLE, days=spans.days())
-        neighboured = spans.affected(rules.with_neighbours(spans.context(near), rules.NEIGHBOURS, near.count()))
-    return neighboured.withColumn("rule", rules.sequence_rule())
+    stored = batch.read(RESOLVED_TABLE, days=list(per_day)).selectExpr("tran_id", "trans_date", "card_num", _DOCUMENTS)
+    listed = Lookup(invalid.selectExpr(_DOCUMENTS, "rule").toDF("_invalid", "rule"), "_invalid", sum(per_day.values()))
+    return join_sparse(stored, "documents", listed, ["tran_id"], "inner")
+
+
+def _neighboured(batch: Batch, new: DataFrame, spans: ChangedSpans | None) -> DataFrame:
+    """The transactions near the ``spans`` with their neighbours; without spans the ``new`` ones, which are all."""
+    if spans is None:
+        return rules.with_neighbours(new, rules.NEIGHBOURS, new.count())
+    near = batch.read(RESOLVED_TABLE, days=spans.days())
+    return spans.affected(rules.with_neighbours(spans.context(near), rules.NEIGHBOURS, near.count()))
 
 
 def _first_rules(*classified: DataFrame) -> DataFrame:
