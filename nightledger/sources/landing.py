@@ -17,7 +17,7 @@ from functools import cached_property
 from itertools import count
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.model import ORIGIN_COLUMNS, TERMINALS, TRANSACTION_COLUMNS
@@ -211,14 +211,13 @@ class LandingZone:
         return next(path for path in paths if not self._files.exists(path))
 
     def _read_text(self, feed: Feed, paths: list[str]) -> DataFrame:
-        is_end, of_ends, seen = F.isnotnull("split_start"), ("path", "split_start", "record"), Observation()
+        is_end, of_ends = F.isnotnull("split_start"), ("path", "split_start", "record")
         pieces = split_records(self.spark.read.options(**LINE_OPTIONS).text(paths), len(feed.columns), feed.name_of)
-        parsed = _parsed(pieces, feed, of_ends).withColumn("record", F.when(is_end, F.col("record")))
-        staged = materialize(parsed.observe(seen, F.count_if(is_end).alias("ends")))
-        records = staged.where(~is_end).drop(*of_ends)
-        if not seen.get["ends"]:
+        staged = materialize(_parsed(pieces, feed, of_ends).withColumn("record", F.when(is_end, F.col("record"))))
+        records, ends = staged.where(~is_end).drop(*of_ends), staged.where(is_end)
+        if ends.isEmpty():
             return records
-        return records.union(materialize(_parsed(join_split_ends(staged.where(is_end), len(feed.columns)), feed)))
+        return records.union(materialize(_parsed(join_split_ends(ends, len(feed.columns)), feed)))
 
     def _stream(self, feed: Feed, pattern: str) -> DataFrame:
         reader = self._unsplitting.readStream.options(**LINE_OPTIONS, recursiveFileLookup="true", maxFileAge="36500d")

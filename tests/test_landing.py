@@ -95,6 +95,11 @@ def test_a_file_with_bare_carriage_returns_is_refused_and_not_taken_for_a_header
     assert zone.read(BLACKLIST_FEED).select("raw_record", "damage").collect() == [(";1\r;2", "surplus_fields")]
 
 
+def test_a_file_without_any_bytes_has_no_rows(zone):
+    land(zone, BLACKLIST_FEED, "passport_blacklist.csv", []).write_bytes(b"")
+    assert zone.read(BLACKLIST_FEED).isEmpty()
+
+
 def test_a_damaged_terminal_is_neither_changed_nor_deleted(warehouse, zone):
     write_lines(zone, "terminals_27022024.csv", ["T1;POS;North;1"])
     write_lines(zone, "terminals_28022024.csv", ["T1;POS;Nor;th;1"])
