@@ -27,10 +27,10 @@ ENDED_BY = {
 }
 # Words by which sites name their furniture in class, id and role attributes.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe".split()
+    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar".split()
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

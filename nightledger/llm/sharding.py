@@ -22,7 +22,8 @@ Weights = Mapping[int, float] | int
 def shard_of(key: Column | str, weights: Weights) -> Column:
     """The shard of ``key``. ``weights`` maps shard numbers to capacities, or counts equal shards from 0.
 
-    Keys are hashed as text, so their type may change without moving them. All null keys go to one shard.
+    Keys are hashed as text, so their type may change without moving them. All null keys go to one shard. The work
+    per key grows with the number of shards.
     """
     weights = dict.fromkeys(range(weights), 1.0) if isinstance(weights, int) else weights
     if not weights or min(weights.values()) <= 0:

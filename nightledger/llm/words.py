@@ -109,7 +109,7 @@ class Lexicon:
         shapes = pc.binary_join_element_wise(capital, pc.utf8_slice_codeunits(words, -ENDING_CHARS), "")
         encoded = shapes.dictionary_encode()
         shared = len(self.frequent) + (hash_strings(encoded.dictionary) % self.shapes).astype(np.int64)
-        own = places_in(self.frequent, words)
+        own = pc.index_in(words, value_set=self.frequent).fill_null(-1).to_numpy()
         return np.where(own >= 0, own, shared[encoded.indices.to_numpy()])
 
 

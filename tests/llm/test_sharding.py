@@ -32,8 +32,9 @@ def test_a_change_of_one_shard_moves_records_only_into_or_out_of_it(spark):
     assert set(bag(placed.where("eight != fewer").select("eight"))) == {(5,)}
 
 
-def test_slots_are_gapless_and_the_same_under_any_partitioning(spark, capsys):
-    one, other = (with_shards(spark.range(20_000, numPartitions=parts), "id", 4_000) for parts in (1, 7))
+@pytest.mark.parametrize(("rows", "shards"), [(60_000, 8), (300, 4_000)])
+def test_slots_are_gapless_and_the_same_under_any_partitioning(spark, capsys, rows, shards):
+    one, other = (with_shards(spark.range(rows, numPartitions=parts), "id", shards) for parts in (1, 7))
     assert_gapless(one)
     assert bag(one) == bag(other)
     one.explain()
