@@ -15,7 +15,7 @@ from nightledger.llm.piece_codec import PieceCodec
 from nightledger.llm.quality import QualityClassifier
 from nightledger.llm.queries import read_table
 from nightledger.llm.secret_scan import SecretScanner
-from nightledger.runtime import scratch_folder, write_table
+from nightledger.runtime import passing_scratch, scratch_folder, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +59,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages, storing each one's result in the shared scratch space."""
+    """Take the folder's ``documents`` through all stages.
+
+    Each stage's result is stored in the session's shared folder. Its working tables are removed as soon as it is.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), scratch_folder(spark, name))
+        result_folder = scratch_folder(spark, name)
+        with passing_scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), result_folder)
     return docs
