@@ -35,6 +35,7 @@ FURNITURE_NAMES = frozenset(
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -67,8 +68,7 @@ class Node:
 def read_blocks(html: str) -> list[Node]:
     """The nodes of a page in document order, the body first."""
     reader = _Reader()
-    # Python's parser may raise errors on marked sections and huge character numbers. Read them as browsers do.
-    reader.feed(_HUGE_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
+    reader.feed(_defused(html))
     reader.close()
     nodes = reader.nodes
     for node in reversed(nodes[1:]):
@@ -77,6 +77,13 @@ def read_blocks(html: str) -> list[Node]:
     return nodes
 
 
+def _defused(html: str) -> str:
+    """Treat as browsers do what makes Python's parser fail or crawl: a cut tag, marked sections and huge numbers."""
+    if cut_tag := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_tag.start()]
+    return _HUGE_REFERENCE.sub("\ufffd", html.replace("<![", "<!-["))
+
+
 class _Reader(HTMLParser):
     """Keeps the open elements, each with the block that takes its text and whether that text is shown."""
 

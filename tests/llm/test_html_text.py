@@ -65,6 +65,7 @@ def test_odd_pages(spark):
     long = prose("long", 200_000)
     cases = [(None, ""), (None, ""), ("", ""), ("<nav>menu</nav>", ""), ("plain", "plain"), (f"<p>{long}", long)]
     cases += [("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"), (f"<p>a&#{'9' * 5_000};", "a\ufffd")]
+    cases += [('<p>1 < 2 <a href="cut', "1 < 2"), ("<p>before" + "<a " * 50_000, "before")]
     pages = with_clashing(table(spark, "html string", [case[:1] for case in cases]), "text")
     assert bag(with_main_text(pages).select("html", "text")) == bag(cases)
     assert_clashing_kept(with_main_text(pages))
