@@ -1,28 +1,33 @@
 """The corrected job: load everything that has landed into sound histories, and report each event once."""
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from nightledger.model import BANK_ENTITIES, ENTITIES, EVENTS_TABLE, TRANSACTIONS_TABLE
-from nightledger.operators import events
+from nightledger.operators import events, recheck
 from nightledger.operators.resolve import Resolver
 from nightledger.operators.transactions import profile_of
 from nightledger.plans import loads
-from nightledger.runtime import run_together
+from nightledger.runtime import run_together, union_all
 from nightledger.sources.bank import Bank
 from nightledger.sources.landing import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, LandingZone
-from nightledger.sources.warehouse import Warehouse
+from nightledger.sources.warehouse import Batch, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The number of the last commit after which every hit among the facts was in the report.
+CAUGHT_UP_NOTE = "caught_up_with"
+
 
 def run_catch_up(warehouse: Warehouse, zone: LandingZone, bank: Bank) -> DataFrame | None:
     """Load all landed files in one commit and return the newly reported events; None if no night waits.
 
     The business date is that of the newest terminal list so far. A run that is stopped and started again leaves the
-    same tables as one that isn't. All facts are classified, since a new version may start at any time in the past.
+    same tables as one that isn't. A run that follows another classifies only the facts that its load can affect.
+    The first run, and one after a commit of any other job, classifies them all.
     """
     loads.finish_last_commit(warehouse, zone)
     files = {feed: zone.files(feed) for feed in FEEDS}
@@ -30,10 +35,10 @@ def run_catch_up(warehouse: Warehouse, zone: LandingZone, bank: Bank) -> DataFra
     if not nights:
         return None
 
-    batch = warehouse.begin()
+    batch, before = warehouse.begin(), warehouse.begin()
     business_date = max(nights[-1], loads.newest_terminal_list(batch))
     logger.info("Catching up on the nights from %s to %s", nights[0], business_date)
-    _, passports, *_ = run_together(
+    arrived, passports, *_ = run_together(
         warehouse.spark,
         lambda: loads.merge_transactions(batch, zone.read(TRANSACTION_FEED, files[TRANSACTION_FEED])),
         lambda: loads.merge_blacklist(batch, zone.read(BLACKLIST_FEED, files[BLACKLIST_FEED])),
@@ -43,11 +48,29 @@ def run_catch_up(warehouse: Warehouse, zone: LandingZone, bank: Bank) -> DataFra
 
     def report() -> DataFrame:
         resolver = Resolver(loads.histories(batch), passports, repeated_use=True)
-        hits = loads.unreported(batch, events.fraud_hits(batch.read(TRANSACTIONS_TABLE), resolver, business_date))
+        hits = loads.unreported(batch, _hits(batch, before, arrived, resolver, business_date))
         reported = loads.append_events(batch, events.describe_hits(hits, resolver, profile_of(hits)), business_date)
         loads.export_report(batch, EVENTS_TABLE)
         return reported
 
     new_events, _ = run_together(warehouse.spark, report, lambda: loads.move_marks(batch, ENTITIES))
+    batch.notes[CAUGHT_UP_NOTE] = batch.number
     loads.commit_and_archive(batch, zone, [file for feed in FEEDS for file in files[feed]])
     return new_events
+
+
+def _hits(batch: Batch, before: Batch, arrived: DataFrame, resolver: Resolver, business_date: date) -> DataFrame:
+    """At least the hits that the ``batch``, with its ``arrived`` facts, has and the tables ``before`` it had not."""
+    facts = batch.read(TRANSACTIONS_TABLE)
+    if before.notes.get(CAUGHT_UP_NOTE) != batch.number - 1:
+        return events.fraud_hits(facts, resolver, business_date)
+
+    last_date = loads.newest_terminal_list(before)
+    change_times = union_all(loads.staged_times(batch, entity) for entity in BANK_ENTITIES)
+    listed = batch.read(loads.PASSPORTS_TABLE).join(before.read(loads.PASSPORTS_TABLE), "passport_num", "left_anti")
+    days, lapsed = run_together(
+        batch.spark,
+        lambda: recheck.TouchedDays.of(arrived, change_times, last_date),
+        lambda: recheck.lapsed_cards(loads.histories(batch), listed, last_date, business_date),
+    )
+    return recheck.changed_hits(facts, days, lapsed, resolver, business_date)

@@ -170,12 +170,15 @@ def newest_terminal_list(batch: Batch) -> date:
     return date.fromisoformat(batch.notes.get(NEWEST_LIST_NOTE, date.min.isoformat()))
 
 
+def staged_times(batch: Batch, entity: Entity) -> DataFrame:
+    """When each change that the corrected load of an entity has taken was made."""
+    staged = batch.read(f"stg_{entity.name}").dropna(subset=entity.key)
+    return staged.select("file_dt" if entity is TERMINALS else "change_dt")
+
+
 def move_marks(batch: Batch, entities: Iterable[Entity]) -> DataFrame:
     """After the corrected loads of ``entities``, move their marks up to the latest staged change."""
-    change_times = {}
-    for entity in entities:
-        staged = batch.read(f"stg_{entity.name}").dropna(subset=entity.key)
-        change_times[entity] = staged.select("file_dt" if entity is TERMINALS else "change_dt")
+    change_times = {entity: staged_times(batch, entity) for entity in entities}
     return batch.replace(MARKS_TABLE, increments.marks_from_changes(batch.read(MARKS_TABLE), change_times))
 
 
