@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.llm.partenum import BAND_TOPS, BANDS_TYPE, PartEnum
+from nightledger.llm.partenum import BANDS_TYPE, PartEnum
+from nightledger.llm.prospects import texts_with_prospects
 from nightledger.llm.set_blocks import compare_in_blocks
 from nightledger.llm.texts import per_text, text_key, with_findings
 from nightledger.operators.graph import connected_components
-from nightledger.operators.sieve import Sieve, join_sparse
+from nightledger.operators.sieve import join_sparse
 from nightledger.operators.skew import Lookup, Profile
 from nightledger.runtime import materialize, unused_name
 
@@ -116,23 +117,7 @@ def _shingles(text: str, scheme: PartEnum) -> Column:
 
 def _sets_with_prospects(docs: DataFrame, scheme: PartEnum) -> DataFrame:
     """At least the different texts that share enough signatures with other texts, each with a ``set_id``."""
-    bands = docs.select(F.xxhash64("text").alias("owner"), _signed_bands(scheme))
-    # One more signature, which no other text can have, makes sure that every text is counted.
-    signatures = bands.selectExpr(
-        "owner",
-        f"(size(signatures) + 1L - sure) * {len(BAND_TOPS)} + band AS allowance_and_band",
-        "explode(array_append(signatures, xxhash64(owner, band))) AS signature",
-    )
-    owners = materialize(
-        signatures.groupBy("signature")
-        .agg(F.expr("min(owner) AS owner"), F.expr("max(owner) AS last"), F.expr("max(allowance_and_band) AS both"))
-        .where("owner = last")
-        .groupBy("owner", "both")
-        .agg(F.count("*").alias("unshared"))
-        .where(f"unshared <= both div {len(BAND_TOPS)}")
-        .select("owner")
-    )
-    texts = Sieve(owners, owners.count()).passing(docs.select("text"), F.xxhash64("text")).distinct()
+    texts = texts_with_prospects(docs, scheme)
     return materialize(texts.withColumns({"set_id": F.monotonically_increasing_id(), "text_key": text_key()}))
 
 
