@@ -44,22 +44,45 @@ class _Page:
         self.sums = {place: sum(map(self.density.get, own)) for place, own in self.children.items()}
         self.titles = [place for place in self.children if nodes[place].tag == "h1" and not nodes[place].link_chars]
 
-        # Comments can outweigh what they comment on. So if the title is in an article element, the core is too.
-        scope = self._article_around(self.titles[0]) if self.titles else 0
-        self.path = self._path_up(max(self._subtrees([scope]), key=self.sums.get))
+        self.threads = self._threads()
+        self.path = self._path_up(max(self._subtrees([0], without=self.threads.__contains__), key=self.sums.get))
         self.threshold = min(map(self.density.get, self.path))
 
     def text(self) -> str:
-        """The text of the core's article element, or else of the core and of what continues it beside the path."""
-        if article := self._article_around(self.path[0]):
-            chosen = [article]
-        else:
-            beside = ((place, inner) for inner, outer in pairwise(self.path) for place in self.children[outer])
-            chosen = [self.path[0], *(place for place, inner in beside if self._continues(place, inner))]
-        kept = self._subtrees(chosen, without=self._is_link_list)
-        if not article and set(kept).isdisjoint(self.titles):
-            kept = sorted({*kept, *self._subtrees([title for title in self.titles if title < self.path[0]][-1:])})
-        return " ".join(filter(None, (self.nodes[place].text for place in kept)))
+        """The text of the core and of what continues it beside the path.
+
+        Article elements only add to that: the one around the core, and the one around a title that it lacks.
+        """
+        core = self.path[0]
+        beside = ((place, inner) for inner, outer in pairwise(self.path) for place in self.children[outer])
+        chosen = [place for place, inner in beside if place not in self.threads and self._continues(place, inner)]
+        kept = set(self._subtrees([self._article_around(core) or core, *chosen], without=self._is_link_list))
+        if kept.isdisjoint(self.titles) and (earlier := [title for title in self.titles if title < core]):
+            kept.update(self._subtrees(earlier[-1:]))
+            if lead := self._article_around(earlier[-1]):
+                kept.update(self._subtrees([lead], without=self._is_link_list))
+        return " ".join(filter(None, (self.nodes[place].text for place in sorted(kept - self.threads))))
+
+    def _threads(self) -> set[int]:
+        """The places in unnamed comment threads, whose posts only together outweigh what they comment on.
+
+        A thread is an article element of nothing but boxed posts, without a title. It follows a titled article that
+        has several paragraphs of its own and more text than any one post.
+        """
+        story = self._article_around(self.titles[0]) if self.titles else 0
+        within = self._subtrees([story]) if story else []
+        if sum(self.nodes[place].tag == "p" for place in within) < 2:
+            return set()
+
+        def is_post(place: int) -> bool:
+            return self.nodes[place].tag in ("article", "div") and self.nodes[place].chars < self.nodes[story].chars
+
+        threads, last_own = set(), max(within[-1], self.titles[-1])
+        for place, posts in self.children.items():
+            is_other_article = place > last_own and place not in threads and self.nodes[place].tag == "article"
+            if is_other_article and len(posts) > 1 and all(map(is_post, posts)):
+                threads.update(self._subtrees([place]))
+        return threads
 
     def _continues(self, place: int, inner: int) -> bool:
         """Whether a sibling of ``inner``, which is on the path, is more of the same article."""

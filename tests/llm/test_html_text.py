@@ -43,6 +43,29 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("lead", ["<p>One line.</p>", "<p>One</p><p>line.</p>"])
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div><p>{}</p><p>{}</p></div>",
+        "<article><p>{}</p><p>{}</p></article>",
+        "<article><div><p>{}</p></div><div><p>{}</p></div></article>",
+    ],
+)
+def test_the_body_is_found_outside_the_article_of_the_title(lead, body):
+    html = f"{LINKS}<article><h1>Title</h1>{lead}</article>{body.format(FIRST, SECOND)}{LINKS}"
+    assert main_text(html) == f"Title One line. {FIRST} {SECOND}"
+
+
+def test_a_teaser_with_the_first_title_does_not_replace_the_article():
+    assert main_text(f"<article><h1>Elsewhere</h1><p>One line.</p></article><div>{BLOCKS}</div>") == ARTICLE
+
+
+def test_the_threshold_decides_on_blocks_beside_an_article_element():
+    html = f"<article>{BLOCKS}</article><p>{FIRST}</p><p>Top</p>"
+    assert main_text(html) == f"{ARTICLE} {FIRST}"
+
+
 def test_references_white_space_and_inline_markup():
     html = "<p> a&amp;b&#33;&lt;i&gt;\n\t caf&eacute;&nbsp; un<b>bro</b>ken <a href=x>link</a><!-- no --></p><p>next"
     assert main_text(html) == "a&b!<i> café unbroken link next"
