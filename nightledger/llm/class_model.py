@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.texts import over_texts, per_text
 from nightledger.llm.word_classes import exchange_classes
-from nightledger.llm.words import Lexicon, Terms, collect_commonest, count_terms, places_in, split_lower_words
+from nightledger.llm.words import (
+    Lexicon,
+    Terms,
+    collect_commonest,
+    collect_frequent,
+    count_terms,
+    places_in,
+    split_lower_words,
+)
 from nightledger.operators.skew import join_evenly
 from nightledger.runtime import materialize, unused_name
 
@@ -29,7 +37,7 @@ _SUMS_TYPE = "struct<tokens: long, known: long, log_counts: double, log_classes:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The ``vocabulary`` is a table of every training word, and grows with the corpus; all else has a fixed size."""
+    """The ``vocabulary`` is a table of every training word. The frequent ones and their classes are in memory."""
 
     vocabulary: DataFrame
     lexicon: Lexicon
@@ -39,16 +47,14 @@ class ClassModel:
     class_words: np.ndarray
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, class_count: int = 64, order: int = 3, frequent_words: int = 8192, sweeps: int = 8
-    ) -> "ClassModel":
+    def train(cls, docs: DataFrame, class_count: int = 64, order: int = 3, sweeps: int = 8) -> "ClassModel":
         """Learn from every token of ``docs``.
 
-        The ``frequent_words`` commonest words are clustered one by one, and the others in groups by their ending,
+        All words that reach ``MIN_OCCURRENCES`` are clustered one by one, and the others in groups by their ending,
         which also gives unknown words a class. ``class_count`` to the power of ``order`` must fit in memory.
         """
         vocabulary = materialize(count_terms(docs, split_lower_words))
-        lexicon = Lexicon(collect_commonest(vocabulary.where(f"count >= {MIN_OCCURRENCES}"), frequent_words)[0], 4096)
+        lexicon = Lexicon(collect_frequent(vocabulary, MIN_OCCURRENCES), 4096)
         units = np.arange(lexicon.size + 1)
         bigrams = _count_ngrams(docs, lexicon, units, 2).selectExpr(
             f"int(ngram div {len(units)}) AS w0", f"int(ngram % {len(units)}) AS w1", "count"

@@ -16,6 +16,7 @@ from nightledger.runtime import materialize
 
 # Words move without knowing of each other's moves. If all did so in one sweep, they would swap places for ever.
 MOVING_SHARE = 0.6
+WORDS_AT_ONCE = 64
 
 
 def exchange_classes(bigrams: DataFrame, word_count: int, class_count: int, sweeps: int) -> np.ndarray:
@@ -47,30 +48,43 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return float(_x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum())
 
 
-def best_class(pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, doubled: float) -> int:
-    """The class, other than the boundary's, that suits a word of class ``own`` best.
+def best_class(
+    pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """For each word of class ``own``, the class, other than the boundary's, that suits it best if it alone moves.
 
-    ``after`` and ``before`` count its neighbours by class, and ``doubled`` how often it follows itself.
+    Its rows of ``after`` and ``before`` count its neighbours by class, and ``doubled`` how often it follows itself.
     """
-    itself = doubled * (np.arange(len(pairs)) == own)
-    after, before, rest = after - itself, before - itself, pairs.copy()
-    rest[own] -= after + itself
-    rest[:, own] -= before
-    unchanged, diagonal, sizes = _x_log_x(rest), rest.diagonal(), pairs.sum(axis=1)
-    occurrences = after.sum() + doubled
-    sizes[own] -= occurrences
-
-    across = _x_log_x(rest + after) - unchanged + (_x_log_x(rest + before[:, None]) - unchanged).T
-    within = _x_log_x(diagonal + after + before + doubled) - _x_log_x(diagonal)
-    gains = across.sum(axis=1) - across.diagonal() + within - 2 * (_x_log_x(sizes + occurrences) - _x_log_x(sizes))
-    return int(np.argmax(gains[:-1]))
+    own, doubled = np.atleast_1d(own), np.reshape(doubled, (-1, 1))
+    is_own = own[:, None] == np.arange(len(pairs))
+    after, before = after - doubled * is_own, before - doubled * is_own
+    occurrences, inner = after.sum(axis=1, keepdims=True) + doubled, after + before + doubled
+
+    across = _gains_across(pairs, own, after, before) + _gains_across(pairs.T, own, before, after)
+    within = _growth(pairs.diagonal() - inner * is_own, inner)
+    gains = across + within - 2 * _growth(pairs.sum(axis=1) - occurrences * is_own, occurrences)
+    return np.argmax(gains[:, :-1], axis=1)
+
+
+def _gains_across(pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """What each word gains in each class from the other classes after it. Most words have only a few of these."""
+    word, other = np.nonzero(after)
+    entry, counts, is_own = np.arange(len(word)), after[word, other], other == own[word]
+    rest = pairs.T[other]
+    rest[entry, own[word]] -= counts
+    rest[is_own] -= before[word[is_own]]
+    growth = _growth(rest, counts[:, None])
+    growth[entry, other] = 0
+    gains, (followed, firsts) = np.zeros(after.shape), np.unique(word, return_index=True)
+    gains[followed] = np.add.reduceat(growth, firsts)
+    return gains
 
 
 def _exchanged(words: DataFrame, classes: np.ndarray, pairs: np.ndarray, moving: np.ndarray) -> np.ndarray:
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        profiles = (profile for profile in _profiles(batches, classes, len(pairs)) if moving[profile[0]])
-        moves = [{"word": word, "class": best_class(pairs, classes[word], *counts)} for word, *counts in profiles]
-        yield pa.RecordBatch.from_pylist(moves, pa.schema({"word": pa.int64(), "class": pa.int64()}))
+        movers = (batch.filter(moving[batch["word"].to_numpy()]) for batch in batches)
+        for word, *counts in _profiles(movers, classes, len(pairs)):
+            yield pa.record_batch({"word": word.astype(np.int64), "class": best_class(pairs, classes[word], *counts)})
 
     moved = words.mapInArrow(move, "word long, class long").toArrow()
     exchanged = classes.copy()
@@ -82,7 +96,7 @@ def _class_bigrams(words: DataFrame, classes: np.ndarray, class_count: int) -> n
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros((class_count, class_count))
         for word, after, *_ in _profiles(batches, classes, class_count):
-            pairs[classes[word]] += after
+            np.add.at(pairs, classes[word], after)
         yield pa.record_batch({"cell": np.flatnonzero(pairs), "count": pairs[pairs > 0]})
 
     cells, counts = words.mapInArrow(add_up, "cell long, count double").groupBy("cell").sum("count").toArrow().columns
@@ -90,14 +104,22 @@ def _class_bigrams(words: DataFrame, classes: np.ndarray, class_count: int) -> n
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], classes: np.ndarray, class_count: int) -> Iterator[tuple]:
-    """Each word, its counts of the classes after it and before it, and how often it follows itself."""
-    column_of = np.concatenate([classes, classes + class_count])
+    """A few words at a time, their counts of the classes after and before them, and how often each follows itself."""
+    column_of, width = np.concatenate([classes, classes + class_count]), 2 * class_count
     for batch in batches:
-        ends = np.cumsum(batch["others"].value_lengths().to_numpy())[:-1]
-        lists = (np.split(batch[name].flatten().to_numpy(), ends) for name in ("others", "counts"))
-        for word, others, counts in zip(batch["word"].to_pylist(), *lists, strict=False):
-            by_class = np.bincount(column_of[others], counts, 2 * class_count)
-            yield word, by_class[:class_count], by_class[class_count:], counts[others == word].sum()
+        for start in range(0, len(batch), WORDS_AT_ONCE):
+            some = batch.slice(start, WORDS_AT_ONCE)
+            word = some["word"].to_numpy()
+            row = np.repeat(np.arange(len(word)), some["others"].value_lengths().to_numpy())
+            others, counts = (some[name].flatten().to_numpy() for name in ("others", "counts"))
+            by_class = np.bincount(row * width + column_of[others], counts, len(word) * width).reshape(-1, width)
+            is_itself = others == word[row]
+            doubled = np.bincount(row[is_itself], counts[is_itself], len(word))
+            yield word, by_class[:, :class_count], by_class[:, class_count:], doubled
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Splitting blocks of texts into words, counting terms over a corpus, and a word numbering of bounded size."""
+"""Splitting blocks of texts into words, counting terms over a corpus, and a numbering of all possible words."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.texts import over_texts
 
-# Longer terms are never broadcast, so that a bound on rows is also one on bytes.
+# Longer terms are never among the commonest, so that a bound on rows is also one on bytes.
 MAX_COMMON_BYTES = 64
 ENDING_CHARS = 3
 
@@ -89,9 +89,15 @@ def collect_commonest(counts: DataFrame, limit: int) -> tuple[pa.Array, np.ndarr
     return table["term"].combine_chunks().cast(pa.string()), table["count"].to_numpy()
 
 
+def collect_frequent(counts: DataFrame, least: int) -> pa.Array:
+    """Every term with a count of ``least`` or more, most frequent first and ties in alphabetical order."""
+    table = counts.where(F.col("count") >= least).toArrow().sort_by([("count", "descending"), ("term", "ascending")])
+    return table["term"].combine_chunks().cast(pa.string())
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Gives every possible word one of a bounded number of units.
+    """Gives every possible word a unit.
 
     A ``frequent`` word is a unit of its own. Any other word has too few occurrences to learn from, so it shares
     one of ``shapes`` units with the words that have its ending and its capitalisation.

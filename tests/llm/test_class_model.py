@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nightledger.llm.class_model import ClassModel
+from nightledger.llm.class_model import MIN_OCCURRENCES, ClassModel
 from nightledger.llm.word_classes import best_class, log_likelihood
 from tests.llm.support import assert_clashing_kept, documents, lower_words, odd_rows, with_clashing
 
@@ -84,6 +84,25 @@ def test_the_classes_part_the_parts_of_speech_and_predict_unseen_sentences(spark
     assert backwards.base_score > backwards.score and forwards.perplexity < 4
 
 
+def test_every_frequent_word_is_classed_by_its_use_and_not_by_its_ending(spark):
+    nouns, verbs = ([f"{stem}{number}ing" for number in range(4_200)] for stem in "nv")
+    nouns.append("long" * 20 + "ing")
+    texts = [" ".join(f"the {noun} is" for noun in nouns), " ".join(f"we {verb} it" for verb in verbs)]
+    large = ClassModel.train(documents(spark, enumerate(texts * MIN_OCCURRENCES)), class_count=8, sweeps=4)
+    assert set(large.lexicon.frequent.to_pylist()) >= {*nouns, *verbs}
+    shared = Counter(classes_of(large, nouns)) & Counter(classes_of(large, verbs))
+    assert shared.total() < 0.1 * len(verbs)
+
+
+def test_words_judged_together_get_the_classes_that_they_would_get_alone():
+    draw = np.random.default_rng(1)
+    bigrams, classes = draw.poisson(0.3, (30, 30)).astype(float), draw.integers(4, size=30)
+    members = np.eye(5)[classes]
+    pairs = members.T @ bigrams @ members
+    words = (classes, bigrams @ members, bigrams.T @ members, bigrams.diagonal())
+    assert best_class(pairs, *words).tolist() == [best_class(pairs, *one).item() for one in zip(*words, strict=True)]
+
+
 def test_the_best_move_is_the_one_that_raises_the_likelihood_most():
     draw = np.random.default_rng(0)
     words, classes = [*draw.zipf(1.3, 400) % 12], draw.integers(4, size=12)
