@@ -4,54 +4,73 @@ Every unit of the lexicon has a fixed, sparse index vector of a few random signs
 index vectors in a window around each of its occurrences. That takes one pass over the corpus, and no iteration.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from nightledger.llm.texts import over_texts
-from nightledger.llm.words import Lexicon, collect_commonest, count_terms, split_words
+from nightledger.llm.words import Lexicon, collect_frequent, count_terms, split_words
 from nightledger.runtime import materialize
 
 SIGNS = np.array([1, -1, 1, -1])
 MIN_OCCURRENCES = 20
 WORDS_AT_ONCE = 4096
+# Sums travel in slabs of so many consecutive units. These are about equally frequent, so most slabs need a byte a sum.
+SLAB_UNITS = 1024
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """One vector of length 1 for each unit of a ``lexicon``; zero for a unit that the corpus lacks."""
+    """One vector of length 1 for each unit of a ``lexicon``; zero for a unit that the corpus lacks.
+
+    Every word that reaches ``MIN_OCCURRENCES`` is a unit, and takes four bytes a dimension in each worker's memory.
+    """
 
     lexicon: Lexicon
-    vectors: np.ndarray
+    shared: Broadcast
 
     @classmethod
-    def learn(
-        cls, docs: DataFrame, dimensions: int = 64, window: int = 2, frequent_words: int = 16_384
-    ) -> "WordVectors":
+    def learn(cls, docs: DataFrame, dimensions: int = 64, window: int = 2) -> "WordVectors":
         """Learn from every word of every text. Each task sends one sum per unit, whatever it has read."""
-        counts = materialize(count_terms(docs, split_words).where(f"count >= {MIN_OCCURRENCES}"))
-        lexicon = Lexicon(collect_commonest(counts, frequent_words)[0])
-        places = np.random.default_rng(0).integers(dimensions, size=(len(SIGNS), lexicon.size))
-        names = [f"d{dimension}" for dimension in range(dimensions)]
+        lexicon = Lexicon(collect_frequent(count_terms(docs, split_words), MIN_OCCURRENCES))
 
         def accumulate(text_blocks: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((lexicon.size, dimensions), np.int64)
+            places = np.random.default_rng(0).integers(dimensions, size=(len(SIGNS), lexicon.size))
+            sums, additions = np.zeros((lexicon.size, dimensions), np.int32), 0
             for terms in map(split_words, text_blocks):
                 units = lexicon.units(terms.distinct)[terms.codes]
+                additions += len(units) * (2 * window + 1) * len(SIGNS)
+                if additions > np.iinfo(sums.dtype).max:
+                    sums = sums.astype(np.int64)
                 for word, neighbour in _within_window(units, terms.bounds, window):
-                    for sign, place in zip(SIGNS, places, strict=True):
+                    for sign, place in zip(SIGNS.astype(sums.dtype), places, strict=True):
                         np.add.at(sums.ravel(), word * dimensions + place[neighbour], sign)
-            seen = np.flatnonzero(sums.any(axis=1))
-            yield pa.record_batch([seen, *sums[seen].T.copy()], names=["unit", *names])
+            yield from _slabs(sums)
+
+        def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = defaultdict(int)
+            for slab in (slab for batch in batches for slab in batch.to_pylist()):
+                totals[slab["first"]] += np.frombuffer(slab["sums"], slab["type"]).astype(np.int64)
+            for first, total in totals.items():
+                sums = total.reshape(-1, dimensions)
+                scaled = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1)
+                yield pa.record_batch({"first": [first], "vectors": [scaled.astype("<f4").tobytes()]})
+
+        partial = over_texts(docs, accumulate, "first long, type string, sums binary")
+        slabs = materialize(partial.repartition("first").mapInArrow(normalize, "first long, vectors binary"))
+        vectors = np.zeros((lexicon.size, dimensions), np.float32)
+        for first, packed in slabs.toLocalIterator():
+            vectors[first : first + SLAB_UNITS] = np.frombuffer(packed, "<f4").reshape(-1, dimensions)
+        return cls(lexicon, docs.sparkSession.sparkContext.broadcast(vectors))
 
-        partial = over_texts(docs, accumulate, ", ".join(f"{name} long" for name in ("unit", *names)))
-        units, *sums = (column.to_numpy() for column in partial.groupBy("unit").sum(*names).toArrow().columns)
-        vectors = np.zeros((lexicon.size, dimensions))
-        vectors[units] = np.column_stack(sums)
-        return cls(lexicon, (vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1)).astype(np.float32))
+    @property
+    def vectors(self) -> np.ndarray:
+        return self.shared.value
 
     @property
     def pooled_size(self) -> int:
@@ -79,6 +98,15 @@ class WordVectors:
         return pooled
 
 
+def _slabs(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The slabs that aren't all zero, each with its ``first`` unit and in the narrowest ``type`` that holds it."""
+    for first in range(0, len(sums), SLAB_UNITS):
+        slab = sums[first : first + SLAB_UNITS]
+        if largest := int(np.abs(slab).max()):
+            narrow = slab.astype(np.min_scalar_type(-largest - 1))
+            yield pa.record_batch({"first": [first], "type": [narrow.dtype.str], "sums": [narrow.tobytes()]})
+
+
 def _within_window(units: np.ndarray, bounds: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each offset from ``-window`` to ``window``: the units with a neighbour there, and these neighbours."""
     text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

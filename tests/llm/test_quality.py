@@ -8,7 +8,7 @@ import pytest
 
 from nightledger.llm.network import fit_network
 from nightledger.llm.quality import QualityClassifier
-from nightledger.llm.word_vectors import WordVectors
+from nightledger.llm.word_vectors import MIN_OCCURRENCES, WordVectors
 from tests.comparing import bag
 from tests.llm.support import assert_clashing_kept, documents, odd_rows, prose, with_clashing
 from tests.support import table
@@ -70,6 +70,17 @@ def test_words_with_the_same_neighbours_get_similar_vectors_under_any_partitioni
     assert np.array_equal(WordVectors.learn(docs.repartition(7)).vectors, learned.vectors)
 
 
+def test_every_frequent_word_has_its_own_vector_whatever_its_ending(spark):
+    clean, junk = ([f"{stem}{number}ing" for number in range(8_300)] for stem in "cj")
+    texts = [" ".join(f"we feed {word} some food" for word in clean), " ".join(f"$ ! {word} | #" for word in junk)]
+    learned = WordVectors.learn(documents(spark, enumerate(texts * MIN_OCCURRENCES)))
+    units = learned.lexicon.units(pa.array(clean + junk))
+    assert len(set(units)) == len(clean + junk)
+    vectors = learned.vectors[units]
+    assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
+    assert (vectors[: len(clean)] @ vectors[0]).mean() > 0.6 > (vectors[len(clean) :] @ vectors[0]).mean()
+
+
 def test_the_network_learns_a_curved_boundary_and_is_calibrated_on_noisy_labels():
     draw = np.random.default_rng(0)
     features = draw.normal(size=(6_000, 4))
