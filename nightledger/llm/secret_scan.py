@@ -29,9 +29,10 @@ PATTERNS = (
 KINDS = (*(kind for kind, *_ in PATTERNS), "novel")
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 
+CREDENTIAL = "auth|bearer|cookie|credential|key|pass|pwd|secret|session|signature|token"
 # What makes the rest of a line sensitive: words for credentials, a URL's user, and the prefixes of issued tokens.
 SENSITIVE = (
-    r"(?i)auth|bearer|cookie|credential|key|pass|pwd|secret|session|signature|token"
+    rf"(?i){CREDENTIAL}"
     r"|://[^\s/:@]*:"
     r"|\b(?:gh[opsu]_|sk[-_]|xox[abp]-)"
 )
@@ -48,10 +49,25 @@ CODE_WORDS = (
 
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 15
+MIN_VALUE_CHARS = 8
+MIN_RUN_CHARS = 16
+# Even a known word costs about so many bytes, which weigh more the shorter a value is.
+MATCH_BYTES = 2
 
 # zstandard stores a text as it is unless compressing saves something, so every measured text starts with this.
 _LEAD = " ".join(CODE_WORDS[:8]) * 2
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.~!$%^*-]{16,}={0,2}")
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.~!$%^*-]{{{MIN_RUN_CHARS},}}={{0,2}}")
+_ASSIGNMENT = rf"""(?!authors?\b)(?:{CREDENTIAL})[\w-]{{0,40}}+["']?\]?[ \t]*+(?::=|=>|<-|[:=])[ \t]*+"""
+# A quoted value, a bare one up to white space or the next parameter, and the password after a URL's user.
+_VALUES = tuple(
+    re.compile(pattern, re.ASCII | re.IGNORECASE)
+    for pattern in (
+        rf"""{_ASSIGNMENT}(["'`])(?P<value>(?:\\.|(?!\1).)*+)""",
+        rf"""{_ASSIGNMENT}(?![=>]?["'`])(?P<bare>(?:(?![&;,](?-i:[a-z_]{{3,}})=)\S)++)""",
+        r"://[^\s/:@]*+:(?!\d{1,5}[/?])(?P<value>(?:(?!://)[^\s@])*+(?:@[^\s/@]*+)*)@",
+    )
+)
+_EXPRESSION = re.compile(r"""[a-z_]{2,}+(?:\.[a-z_]{2,}+|[(\[]["']?[a-z_]*+["']?[)\]]?)++[,;:)\]}]*""")
 _HEXADECIMAL = re.compile(r"[0-9A-Fa-f-]+")
 _KEY_BLOCK = re.compile(r"PRIVATE KEY-----([A-Za-z0-9+/=\s]+)")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -81,8 +97,9 @@ class SecretScanner:
     """Reports spans as kind, start and end, in code points with the end excluded; by start, then as in ``KINDS``.
 
     A candidate is a run of 16 or more key characters that starts within ``reach`` characters after something
-    sensitive on its line, or lies in a private key block. It is reported as 'novel' if no pattern's span holds
-    it, and it costs at least ``min_novelty`` compressed bytes per character.
+    sensitive on its line, or lies in a private key block. So is the whole value, of 8 or more characters of any
+    kind, that is assigned to a credential or follows a URL's user. A candidate is reported as 'novel' if no other
+    span holds it, and it costs at least ``min_novelty`` compressed bytes per character; more if it is short.
     """
 
     dictionary: bytes = field(default_factory=identifier_dictionary, repr=False)
@@ -123,21 +140,31 @@ class SecretScanner:
         known = bytearray(len(text))
         for _, start, end in found:
             known[start:end] = b"\1" * (end - start)
-        fresh = (span for span in set(self._candidates(text)) if known.find(0, *span) >= 0)
-        found += [("novel", *span) for span in fresh if self.novelty(text, *span) >= self.min_novelty]
+        candidates = dict.fromkeys(self._candidates(text), self.min_novelty) | dict(self._values(text))
+        for start, end in sorted(candidates, key=lambda span: (span[0], -span[1])):
+            if known.find(0, start, end) >= 0 and self.novelty(text, start, end) >= candidates[start, end]:
+                found.append(("novel", start, end))
+                known[start:end] = b"\1" * (end - start)
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """The fewest compressed bytes that ``text[start:end]`` adds to the dictionary, with or without its context.
 
-        They are given per character, of which a hexadecimal digit counts as two thirds, since it holds four bits
+        They are given per byte of it, of which a hexadecimal digit counts as two thirds, since it holds four bits
         and not six. Its own repeats are taken out of the context, or a secret written twice would vouch for itself.
         """
         value, compress = text[start:end], _compressor(self.dictionary).compress
         around = f"{text[end : end + self.context_chars]} {text[max(start - self.context_chars, 0) : start]}"
-        contexts = (_LEAD, _LEAD + around.replace(value, " "))
-        added = min(len(compress((known + value).encode())) - len(compress(known.encode())) for known in contexts)
-        return added / (len(value) * (2 / 3 if _HEXADECIMAL.fullmatch(value) else 1))
+        context = _LEAD + around.replace(value, " ")
+
+        def cost(known: str) -> int:
+            return len(compress((known + value).encode())) - len(compress(known.encode()))
+
+        # No match starts in an input's last bytes, so whatever follows them may save a byte or two. That would hide
+        # a short value, so for one the context's saving only counts if it also holds behind a fixed ending.
+        endings = ("", _LEAD) if len(value) < MIN_RUN_CHARS else ("",)
+        added = min(cost(_LEAD), max(cost(context + ending) for ending in endings))
+        return added / (len(value.encode()) * (2 / 3 if _HEXADECIMAL.fullmatch(value) else 1))
 
     def _scan(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text. One vectorised search first sets aside the many texts that can't have any."""
@@ -157,6 +184,19 @@ class SecretScanner:
             if sensitive[match.start()] and not _is_plain_word(value):
                 yield match.start(), match.start() + len(value)
 
+    def _values(self, text: str) -> Iterator[tuple[tuple[int, int], float]]:
+        """The span of each credential's whole value, and the novelty that it needs at its length."""
+        for match in (match for pattern in _VALUES for match in pattern.finditer(text)):
+            start, value = match.start(match.lastgroup), match[match.lastgroup]
+            if match.lastgroup == "bare":
+                if _EXPRESSION.fullmatch(value):
+                    continue
+                if len(trimmed := value.rstrip(".,;:)]}\"'`")) >= MIN_VALUE_CHARS:
+                    value = trimmed
+            if len(value) >= MIN_VALUE_CHARS and not _is_prose(value):
+                allowance = MATCH_BYTES * max(1 / len(value) - 1 / MIN_RUN_CHARS, 0)
+                yield (start, start + len(value)), self.min_novelty + allowance
+
 
 @lru_cache(maxsize=2)
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -168,6 +208,12 @@ def _is_plain_word(value: str) -> bool:
     return re.fullmatch(r"[A-Za-z]?(?:[a-z]*|[A-Z]*)[^A-Za-z0-9]*", value) is not None
 
 
+def _is_prose(value: str) -> bool:
+    """Whether it is only words of any alphabet, each in one case after its first letter."""
+    words = (word.rstrip(".,;:!?") for word in value.split())
+    return all(word.isalpha() and word[1:] in (word[1:].lower(), word[1:].upper()) for word in words)
+
+
 def _outside(text: str, spans: list[Span]) -> Iterator[str]:
     """The pieces of ``text`` before, between and after its sorted, possibly overlapping ``spans``."""
     done = 0

@@ -64,6 +64,38 @@ def test_identifiers_placeholders_and_strings_out_of_context_are_not(around, lin
     assert SCANNER.spans(f"{around}{line}\n{around}") == []
 
 
+@pytest.mark.parametrize("around", SURROUNDINGS, ids=["alone", "in code", "in prose"])
+@pytest.mark.parametrize(
+    ("line", "secret"),
+    [
+        ("db://loader:{}@host", "Xk29fLq0Zr"),
+        ("db://loader:{}@host/name", "x7#Kq@9z&L"),
+        ("pwd={}", "Xk29fLq0Zr7b"),
+        ("connect(pwd={})", "x7#Kq@9z"),
+        ("/login?pwd={}&user=ann", "Xk29fLq0"),
+        ('password = "{}"', "x7#Kq@9zLm2&Tb4!Rw"),
+        ('password = "{}"', "Xk29fLq0Zr7bW3nV8#q@9z"),
+        ("'passphrase': '{}',", 'x7 "Kq;9zLm'),
+    ],
+)
+def test_short_and_punctuated_values_are_found_whole(around, line, secret):
+    text = f"{around}{line.format(secret)}\n{around}"
+    assert [text[start:end] for kind, start, end in SCANNER.spans(text) if kind == "novel"] == [secret]
+
+
+@pytest.mark.parametrize(
+    "line",
+    ["pwd=changeme", "pwd=Xk29fLq", "key = user_name", "pwd: <password>", "key: überprüfung", "http://a:8080/Xq7/z@b"],
+)
+def test_plain_or_too_short_values_and_ports_are_not(line):
+    assert SCANNER.spans(line) == []
+
+
+@pytest.mark.parametrize("line", ["key = self.key", "pwd = getpass()", "keys = text.split()", 'key = row["id"]'])
+def test_code_that_fetches_a_credential_is_not(line):
+    assert SCANNER.spans(line) == []
+
+
 def test_a_secret_is_found_when_it_is_repeated_and_in_a_key_block():
     assert len(SCANNER.spans(f"Bearer {RANDOM}\n" * 3)) == 3
     lines = [base64.b64encode(random.Random(seed).randbytes(48)).decode() for seed in range(3)]
