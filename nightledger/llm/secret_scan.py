@@ -100,12 +100,15 @@ class SecretScanner:
     sensitive on its line, or lies in a private key block. So is the whole value, of 8 or more characters of any
     kind, that is assigned to a credential or follows a URL's user. A candidate is reported as 'novel' if no other
     span holds it, and it costs at least ``min_novelty`` compressed bytes per character; more if it is short.
+
+    An 'assign' span is the assigned value. With ``whole_matches`` it starts at the credential's name instead.
     """
 
     dictionary: bytes = field(default_factory=identifier_dictionary, repr=False)
     min_novelty: float = 0.75
     reach: int = 40
     context_chars: int = 400
+    whole_matches: bool = False
 
     @classmethod
     def for_corpus(cls, docs: DataFrame, max_identifiers: int = 4096, **settings) -> "SecretScanner":
@@ -132,7 +135,7 @@ class SecretScanner:
 
     def spans(self, text: str) -> list[Span]:
         found = [
-            (kind, *match.span(group))
+            (kind, *match.span(0 if self.whole_matches else group))
             for kind, pattern, group, least in PATTERNS
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= least

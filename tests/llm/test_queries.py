@@ -56,7 +56,7 @@ def test_page_texts_are_the_articles(spark, sample_snapshot):
 def test_secret_findings(spark, sample_snapshot, texts):
     expected = []
     for doc_id, text in texts.items():
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in by_patterns(text))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in by_patterns(text, group=0))
         expected.append((doc_id, *map(listed.count, ("assign", "access", "hex")), sha256(listed), listed))
     assert bag(queries.secret_findings(spark, sample_snapshot)) == bag(expected)
 

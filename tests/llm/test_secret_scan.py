@@ -19,9 +19,9 @@ RANDOM = base64.b64encode(random.Random(0).randbytes(24)).decode()
 SURROUNDINGS = ("", 'import os\nclient = Client(region="north", retries=3)\n', prose("around", 200) + "\n")
 
 
-def by_patterns(text: str) -> list[tuple]:
+def by_patterns(text: str, group: int = 2) -> list[tuple]:
     assigned = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *found.span(2)) for found in re.finditer(assigned, text, re.I | re.A) if len(found[2]) >= 8]
+    spans = [("assign", *found.span(group)) for found in re.finditer(assigned, text, re.I | re.A) if len(found[2]) >= 8]
     spans += [("access", *found.span()) for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 16]
     spans += [("hex", *found.span()) for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -96,6 +96,11 @@ def test_code_that_fetches_a_credential_is_not(line):
     assert SCANNER.spans(line) == []
 
 
+def test_a_whole_match_starts_at_the_name_and_still_needs_a_long_value():
+    scanner = SecretScanner(SCANNER.dictionary, whole_matches=True)
+    assert scanner.spans(f'😀 Token = "{HEX}" passwd:1234567') == [("assign", 2, 43), ("hex", 11, 43)]
+
+
 def test_a_secret_is_found_when_it_is_repeated_and_in_a_key_block():
     assert len(SCANNER.spans(f"Bearer {RANDOM}\n" * 3)) == 3
     lines = [base64.b64encode(random.Random(seed).randbytes(48)).decode() for seed in range(3)]
