@@ -1,5 +1,6 @@
 """Commits, tables stored by day, exports and the shared folder."""
 
+import gzip
 import uuid
 from datetime import date
 from pathlib import Path
@@ -113,6 +114,26 @@ def test_each_export_holds_the_whole_report_without_loss(spark, warehouse):
     assert part.read_text(encoding="utf-8").startswith("event_dt;passport;fio;phone;event_type;report_dt\n")
 
 
+def test_a_large_export_is_compressed_without_loss(spark, warehouse):
+    row = (at("2024-03-10 02:30:00.000001"), None, '  О"Нил;\r\n ', "+7\\", "тип", at("2024-03-11 02:30"))
+    rows = spark.range(20_000, numPartitions=1).crossJoin(table(spark, REPORT_SCHEMA, [row])).drop("id")
+    with warehouse.begin() as batch:
+        loads.append_report(batch, rows, date(2024, 3, 10))
+        loads.export_report(batch, REPORT_TABLE)
+    housekeeping.tidy_up(warehouse)
+    assert bag(read_export(spark, warehouse.export_place)) == bag([row] * 20_000)
+    (part,) = Path(warehouse.export_place.removeprefix("file:")).glob("*.csv.gz")
+    assert gzip.decompress(part.read_bytes()).startswith(b"event_dt;passport;fio;phone;event_type;report_dt\n")
+
+
+def test_passing_work_removes_what_its_side_by_side_actions_stored(spark):
+    settings = spark.conf.getAll
+    with runtime.passing_work(spark):
+        (files,) = runtime.run_together(spark, lambda: materialize(spark.range(2)).inputFiles())
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert spark.conf.getAll == settings
+
+
 def test_passing_scratch_removes_only_what_was_stored_within_it(spark):
     before = materialize(spark.range(1))
     with runtime.passing_scratch(spark):
