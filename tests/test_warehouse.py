@@ -126,6 +126,14 @@ def test_a_large_export_is_compressed_without_loss(spark, warehouse):
     assert gzip.decompress(part.read_bytes()).startswith(b"event_dt;passport;fio;phone;event_type;report_dt\n")
 
 
+def test_the_export_is_parsed_once_to_count_its_seen_and_held_rows(warehouse, capsys):
+    with warehouse.begin() as batch:
+        loads.export_report(batch, REPORT_TABLE)
+    housekeeping.tidy_up(warehouse)
+    housekeeping.storage_use(warehouse, {}).explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
+
+
 def test_passing_work_removes_what_its_side_by_side_actions_stored(spark):
     settings = spark.conf.getAll
     with runtime.passing_work(spark):
