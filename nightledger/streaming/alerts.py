@@ -14,7 +14,7 @@ from nightledger.operators.ordered import KeyOrder, Offsets, with_offsets
 from nightledger.operators.resolve import Resolver
 from nightledger.operators.sieve import Sieve
 from nightledger.operators.skew import Lookup, join_evenly
-from nightledger.operators.transactions import TIME_ORDER, parse_transactions, profile_of, with_ids
+from nightledger.operators.transactions import TIME_ORDER, parse_transactions, profile_of, unseen_rows, with_ids
 from nightledger.runtime import materialize, run_together, union_all
 from nightledger.sources.warehouse import Batch, Days, Warehouse
 from nightledger.streaming.runner import run_available
@@ -119,19 +119,18 @@ def blacklist_matches(landed: DataFrame, blacklist: DataFrame, warehouse: Wareho
 
     def step(batch: Batch, rows: DataFrame) -> None:
         resolved = resolver.resolve(parse_transactions(rows.where("tran_id IS NOT NULL")), profile_of(rows))
-        uses = resolved.where("passport_num IS NOT NULL").select("tran_id", "trans_date", "client_id", "passport_num")
+        uses = resolved.select("tran_id", "trans_date", "client_id", "passport_num")
         entries = parse_blacklist(rows.where("passport IS NOT NULL")).select("passport_num", "entry_dt")
         old_entries = batch.read(ENTRIES_TABLE, entries.schema)
         new_uses, new_entries = run_together(
             batch.spark,
-            lambda: _unseen_uses(batch, Lookup.stored(uses.distinct(), "tran_id")),
-            lambda: batch.append(ENTRIES_TABLE, entries.distinct().subtract(old_entries)),
+            lambda: _unseen_uses(batch, Lookup.stored(uses, "tran_id")),
+            lambda: batch.append(ENTRIES_TABLE, unseen_rows(entries, old_entries, entries.columns)),
         )
         pairs = [(new_uses, old_entries.union(new_entries))]
-        if entry_count := new_entries.count():
-            listed = Sieve(new_entries.select("passport_num"), entry_count)
-            pairs.append((materialize(listed.passing(batch.read(USES_TABLE, _USES), "passport_num")), new_entries))
-        matches = union_all(join_evenly(*pair, "passport_num", "inner") for pair in pairs)
+        if not new_entries.isEmpty():
+            pairs.append((batch.read(USES_TABLE, _USES), new_entries))
+        matches = union_all(_matches(*pair) for pair in pairs)
         run_together(
             batch.spark,
             lambda: batch.write_by_day(USES_TABLE, new_uses, "trans_date"),
@@ -143,8 +142,15 @@ def blacklist_matches(landed: DataFrame, blacklist: DataFrame, warehouse: Wareho
 
 
 def _unseen_uses(batch: Batch, uses: Lookup) -> DataFrame:
-    on_same_days = batch.read(USES_TABLE, _USES, _days_of(uses.rows, "trans_date"))
-    return materialize(uses.rows.subtract(with_ids(on_same_days, uses)))
+    with_passport = uses.rows.where("passport_num IS NOT NULL")
+    on_same_days = batch.read(USES_TABLE, _USES, _days_of(with_passport, "trans_date"))
+    return materialize(unseen_rows(with_passport, with_ids(on_same_days, uses), with_passport.columns))
+
+
+def _matches(uses: DataFrame, entries: DataFrame) -> DataFrame:
+    """Few passports are listed, so only the uses that pass a sieve of the entries go into the join."""
+    listed = Sieve(entries.select("passport_num"), entries.count())
+    return join_evenly(materialize(listed.passing(uses, "passport_num")), entries, "passport_num", "inner")
 
 
 def _watch_sequences(

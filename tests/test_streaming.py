@@ -80,6 +80,16 @@ def test_an_entry_flags_the_transactions_that_came_before_it(snapshot, warehouse
     assert not read[alerts.USES_TABLE]
 
 
+def test_uses_of_unlisted_passports_stay_out_of_the_join_with_the_blacklist(spark, tmp_path, warehouse, zone):
+    resolver = Snapshot(spark, write_snapshot(tmp_path / "bank", sound_bank("ann", "bob"))).resolver(repeated_use=True)
+    arrive(zone, *[raw(card, "2024-02-27 10:00:00", card) for card in ("ann", "bob", "unknown")] * 2)
+    land(zone, BLACKLIST_FEED, "passport_blacklist.csv", [("", "passport-ann")] * 2)
+    with patch.object(alerts, "join_evenly", wraps=alerts.join_evenly) as joining:
+        found = alerts.blacklist_matches(*map(zone.stream, (TRANSACTION_FEED, BLACKLIST_FEED)), warehouse, resolver)
+    assert found.select("tran_id", "entry_dt").collect() == [("ann", None)]
+    assert sum(call.args[0].count() for call in joining.call_args_list) == 1
+
+
 def test_an_old_terminal_list_in_the_stream_changes_no_history(snapshot, zone):
     sync = partial(ingest.sync_terminals, zone.stream(TERMINAL_FEED), snapshot.warehouse())
     land(zone, TERMINAL_FEED, "terminals_02032024.csv", [("north", "POS", "East", "3")])
