@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.rules import AMOUNT_PROBE_LIMIT, CITY_HOP_LIMIT
+from nightledger.operators.sieve import Sieve
 from nightledger.operators.skew import Lookup, Profile
 
 REACH = max(CITY_HOP_LIMIT, AMOUNT_PROBE_LIMIT)
@@ -27,6 +28,7 @@ class ChangedSpans:
             .agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
         )
         self._spans = Lookup.stored(spans, "_client")
+        self._sieve = Sieve(self._spans.rows.select("_client", "_day"), self._spans.max_rows)
         self._profile = Profile(changed, spread_by=["tran_id"])
 
     def days(self) -> list[str | None]:
@@ -34,7 +36,9 @@ class ChangedSpans:
         return [day for (day,) in self._spans.rows.selectExpr("string(_day)").distinct().collect()]
 
     def context(self, rows: DataFrame) -> DataFrame:
-        """The rows to run the rules on."""
+        """The rows to run the rules on. Those of other clients and days aren't shuffled."""
+        if not self._spans.is_small:
+            rows = self._sieve.passing(rows, "client_id", F.to_date("trans_date"))
         return self._near(rows, "trans_date", 2 * REACH, "left_semi")
 
     def affected(self, rows: DataFrame, time: str = "trans_date") -> DataFrame:
@@ -43,7 +47,11 @@ class ChangedSpans:
 
     def unaffected(self, rows: DataFrame, time: str = "trans_date") -> DataFrame:
         """All other rows, including those without a client."""
-        return self._near(rows, time, REACH, "left_anti")
+        if self._spans.is_small:
+            return self._near(rows, time, REACH, "left_anti")
+        key = ("client_id", F.to_date(time))
+        close = self._sieve.passing(rows, *key)
+        return self._sieve.failing(rows, *key).union(self._near(close, time, REACH, "left_anti"))
 
     def _near(self, rows: DataFrame, time: str, margin: timedelta, how: str) -> DataFrame:
         within = F.col(time).between(F.col("_from") - margin, F.col("_to") + margin)

@@ -18,7 +18,7 @@ from nightledger.operators import events, rules
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.resolve import Resolver
 from nightledger.operators.skew import Lookup
-from nightledger.operators.transactions import TIME_ORDER, distinct_transactions, profile_of, with_ids
+from nightledger.operators.transactions import TIME_ORDER, profile_of, with_ids
 from nightledger.plans import loads
 from nightledger.runtime import materialize, run_together
 from nightledger.sources.warehouse import Batch, Days, Warehouse
@@ -53,7 +53,8 @@ def keep_report_current(landed: DataFrame, warehouse: Warehouse, resolver: Resol
 
 
 def _start_report(batch: Batch, resolver: Resolver, business_date: date) -> None:
-    batch.write_by_day(RESOLVED_TABLE, _resolved(batch, batch.read(TRANSACTIONS_TABLE), resolver), "trans_date")
+    facts = batch.read(TRANSACTIONS_TABLE)
+    batch.write_by_day(RESOLVED_TABLE, _resolved(batch, facts, resolver), "trans_date", source=facts)
     resolved = batch.read(RESOLVED_TABLE)
     profile = profile_of(resolved)
     classified = events.classify(resolved, business_date, profile.row_count)
@@ -95,7 +96,7 @@ def _update_report(batch: Batch, changes: DataFrame, resolver: Resolver, busines
 
 def _resolved(batch: Batch, stored: DataFrame, resolver: Resolver) -> DataFrame:
     """The first row of each id, resolved. The id and the number of its ``arrival`` identify it from then on."""
-    resolved = resolver.resolve(distinct_transactions(stored), profile_of(stored))
+    resolved = resolver.resolve_distinct(stored, profile_of(stored))
     return resolved.selectExpr(*_KEPT, f"{batch.number} AS arrival")
 
 
