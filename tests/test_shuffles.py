@@ -7,10 +7,11 @@ from unittest.mock import patch
 import pytest
 
 from nightledger.model import TRANSACTIONS_TABLE
+from nightledger.operators import classic_report
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.skew import Profile
 from nightledger.operators.transactions import distinct_in_place, distinct_transactions
-from nightledger.queries.snapshot import Snapshot
+from nightledger.queries.snapshot import LAST_LOADED, Snapshot
 from tests.comparing import bag
 from tests.snapshots import write_snapshot
 from tests.support import fact, sound_bank
@@ -47,3 +48,21 @@ def test_only_rows_of_changed_clients_and_days_are_joined_with_the_spans(snapsho
     with patch.object(Profile, "join", autospec=True, side_effect=Profile.join) as joining:
         assert (spans.context(rows).count(), spans.unaffected(rows).count()) == (4, 11)
     assert [call.args[1].count() for call in joining.call_args_list] == [4, 4]
+
+
+@pytest.fixture(scope="module")
+def classic_steps(snapshot) -> dict[str, list]:
+    """The classic report's hits, and the rows that went into its window and into the joins among its holders."""
+    with (
+        patch.object(classic_report, "with_offsets", wraps=classic_report.with_offsets) as window,
+        patch.object(classic_report, "join_evenly", wraps=classic_report.join_evenly) as joining,
+    ):
+        hits = classic_report.counted_hits(snapshot.facts, snapshot.histories(), snapshot.blacklist, LAST_LOADED)
+    steps = {"window": window, "holders": joining}
+    return {"hits": [hits]} | {name: [call.args[0] for call in step.call_args_list] for name, step in steps.items()}
+
+
+def test_the_classic_report_counts_repeats_in_the_shuffle_by_card(classic_steps):
+    (joined,) = classic_steps["window"]
+    assert (shuffles(joined, "card_number"), shuffles(joined, "tran_id")) == (1, 0)
+    assert bag(joined.where("tran_id = 'hop'").select("copies")) == bag([(1,), (2,)])
