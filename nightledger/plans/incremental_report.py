@@ -19,7 +19,7 @@ from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.resolve import Resolver
 from nightledger.operators.sieve import join_sparse
 from nightledger.operators.skew import Lookup
-from nightledger.operators.transactions import distinct_transactions, profile_of
+from nightledger.operators.transactions import profile_of
 from nightledger.plans import loads
 from nightledger.runtime import materialize, run_together, union_all
 from nightledger.sources.warehouse import Batch, Warehouse
@@ -28,8 +28,8 @@ RESOLVED_TABLE = "resolved_by_day"
 DOCUMENTS_TABLE = "used_documents"
 
 _FIELDS = ("passport_num", "passport_valid_to", "valid_to")
-# The same as one text, which a join can compare even where a field is null.
-_DOCUMENTS = "to_json(array(passport_num, string(passport_valid_to), string(valid_to))) AS documents"
+# A hash of the same, which is cheap to work out for every stored use. Matches are then compared field by field.
+_DOCUMENTS = f"xxhash64({', '.join(_FIELDS)})"
 
 
 def report_night(
@@ -44,13 +44,13 @@ def report_night(
         is_first_night = not batch.has(RESOLVED_TABLE)
         inserted = loads.merge_transactions(batch, landed)
         arrived = batch.read(TRANSACTIONS_TABLE) if is_first_night else inserted
-        resolved = resolver.resolve(distinct_transactions(arrived) if is_first_night else arrived, profile_of(arrived))
-        new = materialize(resolved.select(*rules.INPUTS, "card_num", "passport_num"))
+        resolve = resolver.resolve_distinct if is_first_night else resolver.resolve
+        new = materialize(resolve(arrived, profile_of(arrived)).select(*rules.INPUTS, "card_num", "passport_num"))
         invalid, spans, _ = run_together(
             batch.spark,
             lambda: _newly_invalid(batch, new, blacklist.where(F.col("batch_dt") <= night), night),
             lambda: None if is_first_night else ChangedSpans(new),
-            lambda: batch.write_by_day(RESOLVED_TABLE, new, "trans_date"),
+            lambda: batch.write_by_day(RESOLVED_TABLE, new, "trans_date", source=new),
         )
         classified = run_together(
             batch.spark,
@@ -75,10 +75,12 @@ def _newly_invalid(batch: Batch, new: DataFrame, entries: DataFrame, night: date
 
 def _uses_of(batch: Batch, invalid: DataFrame) -> DataFrame:
     """The transactions with ``invalid`` documents, and their ``rule``."""
-    per_day = dict(invalid.select(F.explode("days").alias("day")).groupBy("day").count().collect())
-    stored = batch.read(RESOLVED_TABLE, days=list(per_day)).selectExpr("tran_id", "trans_date", "card_num", _DOCUMENTS)
-    listed = Lookup(invalid.selectExpr(_DOCUMENTS, "rule").toDF("_invalid", "rule"), "_invalid", sum(per_day.values()))
-    return join_sparse(stored, "documents", listed, ["tran_id"], "inner")
+    days = [day for (day,) in invalid.select(F.explode("days")).distinct().collect()]
+    stored = batch.read(RESOLVED_TABLE, days=days)
+    uses = stored.selectExpr("tran_id", "trans_date", "card_num", *_FIELDS, f"{_DOCUMENTS} AS documents")
+    listed = invalid.selectExpr(f"{_DOCUMENTS} AS _invalid", "rule", *[f"{name} AS _{name}" for name in _FIELDS])
+    matched = join_sparse(uses, "documents", Lookup(listed, "_invalid", invalid.count()), ["tran_id"], "inner")
+    return matched.where(" AND ".join(f"{name} <=> _{name}" for name in _FIELDS))
 
 
 def _neighboured(batch: Batch, new: DataFrame, spans: ChangedSpans | None) -> DataFrame:

@@ -20,7 +20,7 @@ from nightledger.sources.landing import BLACKLIST_FEED, TERMINAL_FEED, TRANSACTI
 from nightledger.sources.warehouse import Batch, Warehouse
 from tests.comparing import bag, connect
 from tests.snapshots import write_snapshot
-from tests.support import at, days_read, fact, land, names_in, raw, sound_bank
+from tests.support import at, days_read, fact, land, names_in, raw, sound_bank, table
 
 FIRST_NIGHT = ["passport_blacklist_28022024.csv", "terminals_28022024.csv", "transactions_28022024.csv"]
 SECOND_NIGHT = ["terminals_01032024.csv", "transactions_01032024.csv"]
@@ -187,6 +187,20 @@ def test_an_incremental_night_reads_only_the_days_it_touches_and_describes_only_
     assert describing.call_args.args[0].count() == 1
 
 
+def test_uses_of_invalid_documents_are_found_without_formatting_each_stored_row(spark, warehouse, capsys):
+    documents, ended = "passport_num string, passport_valid_to timestamp_ntz, valid_to timestamp_ntz", at("2024-01-01")
+    # A hash skips nulls, so these two sets of documents have the same one.
+    uses = [("a", ended, "ann", None, ended, None), ("b", ended, "bob", None, None, ended)]
+    stored = table(spark, f"tran_id string, trans_date timestamp_ntz, card_num string, {documents}", uses)
+    invalid = table(spark, f"{documents}, days array<string>, rule int", [(None, ended, None, ["2024-01-01"], 1)])
+    batch = warehouse.begin()
+    batch.write_by_day(incremental_report.RESOLVED_TABLE, stored, "trans_date")
+    found = incremental_report._uses_of(batch, invalid)
+    found.explain(extended=True)
+    assert "json" not in capsys.readouterr().out.lower()
+    assert found.select("tran_id", "rule").collect() == [("a", 1)]
+
+
 def test_repeating_an_incremental_night_appends_nothing(spark, awkward_snapshot):
     snapshot = Snapshot(spark, awkward_snapshot)
     landed = snapshot.landed(TRANSACTION_FEED).where("file_dt = '2024-02-27'")
