@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from nightledger.model import TRANSACTIONS_TABLE
+from nightledger.model import CARDS, TRANSACTIONS_TABLE
 from nightledger.operators import classic_report
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.skew import Profile
@@ -66,3 +66,9 @@ def test_the_classic_report_counts_repeats_in_the_shuffle_by_card(classic_steps)
     (joined,) = classic_steps["window"]
     assert (shuffles(joined, "card_number"), shuffles(joined, "tran_id")) == (1, 0)
     assert bag(joined.where("tran_id = 'hop'").select("copies")) == bag([(1,), (2,)])
+
+
+def test_facts_that_are_shuffled_by_card_are_not_also_shuffled_by_id(snapshot):
+    resolved = snapshot.resolved([CARDS])
+    assert (shuffles(resolved, "card_number"), shuffles(resolved, "tran_id")) == (1, 0)
+    assert resolved.count() == len(NAMES) + 1
