@@ -72,3 +72,7 @@ def test_facts_that_are_shuffled_by_card_are_not_also_shuffled_by_id(snapshot):
     resolved = snapshot.resolved([CARDS])
     assert (shuffles(resolved, "card_number"), shuffles(resolved, "tran_id")) == (1, 0)
     assert resolved.count() == len(NAMES) + 1
+
+
+def test_the_search_for_hot_keys_repeats_no_join_among_the_holders(classic_steps):
+    assert [shuffles(holders, "card_account") for holders in classic_steps["holders"]] == [0, 0, 0]
