@@ -76,3 +76,9 @@ def test_facts_that_are_shuffled_by_card_are_not_also_shuffled_by_id(snapshot):
 
 def test_the_search_for_hot_keys_repeats_no_join_among_the_holders(classic_steps):
     assert [shuffles(holders, "card_account") for holders in classic_steps["holders"]] == [0, 0, 0]
+
+
+def test_classic_hits_find_their_holder_without_the_card_number(classic_steps):
+    (hits,) = classic_steps["hits"]
+    assert shuffles(hits, "card_number") == 0
+    assert hits.select("tran_id", "rule", "passport_num").collect() == [(NAMES[0], 3, f"passport-{NAMES[0]}")]
