@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from nightledger.model import CARDS, TRANSACTIONS_TABLE
-from nightledger.operators import classic_report
+from nightledger.operators import classic_report, events
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.skew import Profile
 from nightledger.operators.transactions import distinct_in_place, distinct_transactions
@@ -82,3 +82,9 @@ def test_classic_hits_find_their_holder_without_the_card_number(classic_steps):
     (hits,) = classic_steps["hits"]
     assert shuffles(hits, "card_number") == 0
     assert hits.select("tran_id", "rule", "passport_num").collect() == [(NAMES[0], 3, f"passport-{NAMES[0]}")]
+
+
+def test_the_corrected_report_shuffles_by_card_and_by_client_but_not_by_id(snapshot):
+    hits = events.fraud_hits(snapshot.facts, snapshot.resolver(blacklist=True), LAST_LOADED)
+    assert [shuffles(hits, key) for key in ("card_number", "client_id", "tran_id")] == [1, 1, 0]
+    assert hits.select("tran_id", "rule").collect() == [(NAMES[0], 3)]
