@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from nightledger.model import CARDS, TRANSACTIONS_TABLE
+from nightledger.models import fraud_score
 from nightledger.operators import classic_report, events
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.skew import Profile
@@ -88,3 +89,9 @@ def test_the_corrected_report_shuffles_by_card_and_by_client_but_not_by_id(snaps
     hits = events.fraud_hits(snapshot.facts, snapshot.resolver(blacklist=True), LAST_LOADED)
     assert [shuffles(hits, key) for key in ("card_number", "client_id", "tran_id")] == [1, 1, 0]
     assert hits.select("tran_id", "rule").collect() == [(NAMES[0], 3)]
+
+
+def test_the_signals_of_the_fraud_score_need_no_shuffle_by_id(snapshot):
+    signals = fraud_score.with_signals(snapshot.resolved(blacklist=True), snapshot.profile.row_count)
+    assert [shuffles(signals, key) for key in ("card_number", "client_id", "tran_id")] == [1, 1, 0]
+    assert signals.where("city_hop = 1").select("tran_id").collect() == [(NAMES[0],)]
