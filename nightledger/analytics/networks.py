@@ -61,10 +61,11 @@ def risk_spread(facts: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS degree"), F.expr("kind = 'card' AND bool_or(confirmed) AS is_source"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    node_count, source_count = nodes.agg(F.count("*"), F.count_if("is_source")).first()
+    counts = nodes.selectExpr("count(*)", "count_if(is_source)", "count_if(kind = 'terminal')")
+    node_count, source_count, terminal_count = counts.first()
     base = nodes.where("is_source").select("node", F.lit(1 / max(source_count, 1)).alias("base"))
     edges = _numbered_edges(uses, nodes, node_count)
-    scores = graph.spread_over_two_sides(edges, base, node_count, RISK_DAMPING, RISK_ITERATIONS)
+    scores = graph.spread_over_two_sides(edges, base, node_count, RISK_DAMPING, RISK_ITERATIONS, terminal_count)
     return nodes.join(scores, "node", "left").selectExpr("kind", "node_id", "coalesce(score, 0D) AS score")
 
 

@@ -4,16 +4,21 @@ Iterations are written to the shared folder, so plans stay short and a lost exec
 A node's neighbours are reduced by aggregates and never paired up, and the joins on a hub are salted.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.limits import SEARCH_HOPS
+from nightledger.limits import SEARCH_HOPS, TASK_ROWS
 from nightledger.operators.contraction import shortest_ways
-from nightledger.operators.skew import Lookup, Profile
+from nightledger.operators.skew import Lookup, Profile, salt_of
 from nightledger.runtime import materialize, union_all
 
-# PageRank goes to the far side and back this often within one plan, which shuffles the edges only once.
+# PageRank goes to the far side and back this often within one plan.
 TRIPS_PER_PLAN = 4
+# So many numbered links take about the room of one transaction in a task.
+LINKS_PER_ROW = 4
 
 
 def shared_hubs(memberships: DataFrame) -> DataFrame:
@@ -101,7 +106,7 @@ def _search_by_contraction(memberships: DataFrame, frontier: DataFrame) -> DataF
 
 
 def spread_over_two_sides(
-    edges: DataFrame, base: DataFrame, node_count: int, damping: float, iterations: int
+    edges: DataFrame, base: DataFrame, node_count: int, damping: float, iterations: int, far_count: int | None = None
 ) -> DataFrame:
     """Personalised PageRank on a bipartite graph: the ``score`` of each ``node`` that the sources reach.
 
@@ -109,15 +114,17 @@ def spread_over_two_sides(
     of the sources, which are all on the near side.
 
     Scores change sides in every iteration. So the scores of two consecutive iterations, ``now`` and ``next``,
-    travel together, and each join uses the edges in one direction only.
+    travel together, and each join uses the edges in one direction only. Many edges are shuffled once and then
+    stay in place. If the ``far_count`` nodes of that side can be broadcast, near nodes get their sums where they are.
     """
+    sizes = {"near": node_count - (far_count or 0), "far": far_count or node_count}
     links = Profile.stored(edges, spread_by=["near", "far"])
     restart = base.selectExpr("node", *[f"base * {1 - damping}D AS {name}" for name in ("now", "next")])
     start = ("0D AS now", "base AS next") if iterations % 2 else ("base AS now", f"base * {1 - damping}D AS next")
 
-    def sent(scores: DataFrame, sender: str, receiver: str) -> DataFrame:
+    def sent(scores: DataFrame, along: DataFrame, sender: str, receiver: str) -> DataFrame:
         shares = [f"{damping}D * {name} / {sender}_degree AS {name}" for name in ("now", "next")]
-        reached = links.join(links.table, sender, Lookup(scores, "node", node_count), "inner")
+        reached = links.join(along, sender, Lookup(scores, "node", sizes[sender]), "inner")
         return reached.selectExpr(f"{receiver} AS node", *shares)
 
     def summed(shares: DataFrame) -> DataFrame:
@@ -125,9 +132,26 @@ def spread_over_two_sides(
 
     near = base.selectExpr("node", *start)
     far = near.limit(0)
-    for trips_left in range((iterations + 1) // 2, 0, -1):
-        far = summed(sent(near, "near", "far"))
-        if trips_left % TRIPS_PER_PLAN == 1:
-            far = materialize(far)
-        near = summed(sent(far, "far", "near").union(restart))
-    return near.selectExpr("node", "now AS score").union(far.selectExpr("node", "next"))
+    with ExitStack() as cached:
+        by_near = cached.enter_context(_kept_by(links, "near")) if links.is_large else links.table
+        is_far_shuffled = links.shuffles_for(Lookup(far, "node", sizes["far"]))
+        by_far = cached.enter_context(_kept_by(links, "far")) if is_far_shuffled else by_near
+        for trips_left in range((iterations + 1) // 2, 0, -1):
+            far = summed(sent(near, by_near, "near", "far"))
+            if trips_left % TRIPS_PER_PLAN == 1:
+                far = materialize(far)
+            near = summed(sent(far, by_far, "far", "near").union(restart))
+        return materialize(near.selectExpr("node", "now AS score").union(far.selectExpr("node", "next")))
+
+
+@contextmanager
+def _kept_by(links: Profile, end: str) -> Iterator[DataFrame]:
+    """The links, shuffled by one ``end`` and cached. Each partition sends a sum per receiver, so they are few."""
+    cores = links.table.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, links.row_count // (LINKS_PER_ROW * TASK_ROWS.of(links.table)))
+    kept = links.dealt(links.table, end, partitions).sortWithinPartitions(end, salt_of(end)).persist()
+    try:
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()

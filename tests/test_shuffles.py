@@ -8,14 +8,14 @@ import pytest
 
 from nightledger.model import CARDS, TRANSACTIONS_TABLE
 from nightledger.models import fraud_score
-from nightledger.operators import classic_report, events
+from nightledger.operators import classic_report, events, graph
 from nightledger.operators.changed_spans import ChangedSpans
 from nightledger.operators.skew import Profile
 from nightledger.operators.transactions import distinct_in_place, distinct_transactions
 from nightledger.queries.snapshot import LAST_LOADED, Snapshot
 from tests.comparing import bag
 from tests.snapshots import write_snapshot
-from tests.support import fact, sound_bank
+from tests.support import fact, sound_bank, table
 
 NAMES = [f"client-{number}" for number in range(12)]
 
@@ -95,3 +95,18 @@ def test_the_signals_of_the_fraud_score_need_no_shuffle_by_id(snapshot):
     signals = fraud_score.with_signals(snapshot.resolved(blacklist=True), snapshot.profile.row_count)
     assert [shuffles(signals, key) for key in ("card_number", "client_id", "tran_id")] == [1, 1, 0]
     assert signals.where("city_hop = 1").select("tran_id").collect() == [(NAMES[0],)]
+
+
+def test_scores_spread_over_edges_that_are_shuffled_once_for_each_side(large_plans):
+    star = [(0, far, 20, 1) for far in range(1, 21)]
+    edges = table(large_plans, "near int, far int, near_degree int, far_degree int", star)
+    base, join, cached = table(large_plans, "node int, base double", [(0, 1.0)]), Profile.join, []
+
+    def recording(profile, rows, *arguments):
+        cached.append((rows, rows.is_cached))
+        return join(profile, rows, *arguments)
+
+    with patch.object(Profile, "join", recording):
+        scores = graph.spread_over_two_sides(edges, base, node_count=21, damping=0.5, iterations=2)
+    assert [(was_cached, rows.is_cached) for rows, was_cached in cached] == [(True, False)] * 2
+    assert dict(scores.collect()) == pytest.approx({0: 0.75} | dict.fromkeys(range(1, 21), 0.0125))
