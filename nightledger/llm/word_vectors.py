@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
@@ -55,7 +56,8 @@ class WordVectors:
         def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = defaultdict(int)
             for slab in (slab for batch in batches for slab in batch.to_pylist()):
-                totals[slab["first"]] += np.frombuffer(slab["sums"], slab["type"]).astype(np.int64)
+                sums = np.frombuffer(zstandard.decompress(slab["sums"]), slab["type"])
+                totals[slab["first"]] += sums.astype(np.int64)
             for first, total in totals.items():
                 sums = total.reshape(-1, dimensions)
                 scaled = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1)
@@ -99,12 +101,16 @@ class WordVectors:
 
 
 def _slabs(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The slabs that aren't all zero, each with its ``first`` unit and in the narrowest ``type`` that holds it."""
+    """The slabs that aren't all zero, each with its ``first`` unit and in the narrowest ``type`` that holds it.
+
+    Most sums are near zero. That suits zstandard's entropy coder, which the shuffle's own compression lacks.
+    """
     for first in range(0, len(sums), SLAB_UNITS):
         slab = sums[first : first + SLAB_UNITS]
         if largest := int(np.abs(slab).max()):
             narrow = slab.astype(np.min_scalar_type(-largest - 1))
-            yield pa.record_batch({"first": [first], "type": [narrow.dtype.str], "sums": [narrow.tobytes()]})
+            packed = zstandard.compress(narrow.tobytes(), level=1)
+            yield pa.record_batch({"first": [first], "type": [narrow.dtype.str], "sums": [packed]})
 
 
 def _within_window(units: np.ndarray, bounds: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
