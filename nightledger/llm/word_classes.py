@@ -17,6 +17,7 @@ from nightledger.runtime import materialize
 # Words move without knowing of each other's moves. If all did so in one sweep, they would swap places for ever.
 MOVING_SHARE = 0.6
 WORDS_AT_ONCE = 64
+WORDS_PER_PACK = 512
 
 
 def exchange_classes(bigrams: DataFrame, word_count: int, class_count: int, sweeps: int) -> np.ndarray:
@@ -28,7 +29,8 @@ def exchange_classes(bigrams: DataFrame, word_count: int, class_count: int, swee
     """
     both_sides = f"inline(array((w0, w1, count), (w1 AS w0, w0 + {word_count} AS w1, count))) AS (word, other, count)"
     by_word = bigrams.selectExpr(both_sides).repartition("word").groupBy("word")
-    words = materialize(by_word.agg(F.collect_list("other").alias("others"), F.collect_list("count").alias("counts")))
+    listed = by_word.agg(F.collect_list("other").alias("others"), F.collect_list("count").alias("counts"))
+    words = materialize(listed.mapInArrow(_packed, "pack binary"))
 
     classes = np.minimum(np.arange(word_count), class_count - 2)
     classes[-1] = class_count - 1
@@ -80,9 +82,25 @@ def _gains_across(pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before:
     return gains
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of words as compressed Arrow streams, so that Spark needn't convert each neighbour in every sweep."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        for start in range(0, len(batch), WORDS_PER_PACK):
+            pack = pa.BufferOutputStream()
+            with pa.ipc.new_stream(pack, batch.schema, options=options) as stream:
+                stream.write_batch(batch.slice(start, WORDS_PER_PACK))
+            yield pa.record_batch({"pack": [pack.getvalue().to_pybytes()]})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pack in (pack for batch in batches for pack in batch["pack"]):
+        yield from pa.ipc.open_stream(pack.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
 def _exchanged(words: DataFrame, classes: np.ndarray, pairs: np.ndarray, moving: np.ndarray) -> np.ndarray:
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        movers = (batch.filter(moving[batch["word"].to_numpy()]) for batch in batches)
+        movers = (batch.filter(moving[batch["word"].to_numpy()]) for batch in _unpacked(batches))
         for word, *counts in _profiles(movers, classes, len(pairs)):
             yield pa.record_batch({"word": word.astype(np.int64), "class": best_class(pairs, classes[word], *counts)})
 
@@ -95,7 +113,7 @@ def _exchanged(words: DataFrame, classes: np.ndarray, pairs: np.ndarray, moving:
 def _class_bigrams(words: DataFrame, classes: np.ndarray, class_count: int) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros((class_count, class_count))
-        for word, after, *_ in _profiles(batches, classes, class_count):
+        for word, after, *_ in _profiles(_unpacked(batches), classes, class_count):
             np.add.at(pairs, classes[word], after)
         yield pa.record_batch({"cell": np.flatnonzero(pairs), "count": pairs[pairs > 0]})
 

@@ -1,9 +1,10 @@
 """The compact forms in which tasks pass on their sums and counts."""
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
-from nightledger.llm import word_vectors
+from nightledger.llm import word_classes, word_vectors
 
 
 def test_sparse_vector_sums_take_under_three_bits_each():
@@ -12,3 +13,12 @@ def test_sparse_vector_sums_take_under_three_bits_each():
     (slab,) = (row for batch in word_vectors._slabs(sums) for row in batch.to_pylist())
     assert 8 * len(slab["sums"]) < 3 * sums.size
     assert np.array_equal(np.frombuffer(zstandard.decompress(slab["sums"]), slab["type"]), sums.ravel())
+
+
+def test_neighbour_lists_come_out_of_their_packs_unchanged():
+    words = range(2 * word_classes.WORDS_PER_PACK + 1)
+    others = [list(range(word % 5)) for word in words]
+    batch = pa.record_batch({"word": words, "others": others, "counts": [[1 << 40] * len(some) for some in others]})
+    packs = list(word_classes._packed([batch]))
+    assert len(packs) == 3
+    assert pa.concat_batches(list(word_classes._unpacked(packs))).equals(batch)
