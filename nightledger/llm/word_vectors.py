@@ -92,7 +92,7 @@ class WordVectors:
                 stretch = self.vectors[units[start : start + WORDS_AT_ONCE + 1]]
                 own = stretch[:WORDS_AT_ONCE]
                 total, squares = total + own.sum(axis=0), squares + np.einsum("ij,ij->j", own, own)
-                cosines += np.vdot(stretch[:-1], stretch[1:])
+                cosines += np.einsum("ij,ij->i", stretch[:-1], stretch[1:]).sum()
             if count := len(units):
                 mean = total / count
                 spread = np.sqrt((squares / count - mean**2).clip(0))
