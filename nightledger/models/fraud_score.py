@@ -1,5 +1,6 @@
 """A fraud score learned from the analysts' verdicts, to catch what the four rules miss."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from nightledger.functions.times import DAY, moment
 from nightledger.models import habits
 from nightledger.operators import rules
+from nightledger.operators.resolve import PERSONAL_DETAILS
 from nightledger.operators.skew import Profile
+from nightledger.runtime import materialize
 from nightledger.sources.warehouse import Batch
 
 MODEL_NOTE = "fraud_score_model"
@@ -22,7 +25,14 @@ QUALITY_TABLE = "fraud_score_quality"
 # Further digits would depend on the order in which the cluster happened to add things up.
 SCORE_DIGITS = 6
 
+# The columns of the histories that no signal needs, and that a resolver may leave out.
+UNUSED_COLUMNS = (*PERSONAL_DETAILS, "card_since", "account_num", "terminal_id", "terminal_type")
+
 _OFFSETS = rules.NEIGHBOURS | {"prev_date": ("trans_date", -1), "prev_city": ("terminal_city", -1)}
+# The signals that are numbers. All others are flags, which travel through a shuffle as the bits of one column.
+_MEASURES = ("size", "haste_before", "haste_after")
+# The flags that are settled before the shuffle by client, so that their inputs don't travel.
+_EARLY_FLAGS = ("withdrawal", "deposit", "blacklisted", "passport_expired", "no_contract")
 
 
 def train_and_score(batch: Batch, resolved: DataFrame, first_scored_day: date, row_count: int) -> DataFrame:
@@ -30,8 +40,9 @@ def train_and_score(batch: Batch, resolved: DataFrame, first_scored_day: date, r
 
     The model, the scores and their quality on the held-out labels are written to ``batch``.
     """
-    described = Profile.stored(with_signals(resolved.where("trans_date IS NOT NULL"), row_count), ["tran_id"])
     is_past = F.col("trans_date") < moment(first_scored_day)
+    signals = with_signals(resolved.where("trans_date IS NOT NULL"), row_count)
+    described = _stored(signals, is_modelled=~is_past | F.expr("fraud_label IN (0, 1)"))
     train(batch, described.table.where(is_past), described)
     scores = batch.replace(SCORES_TABLE, score(batch, described.table.where(~is_past), described))
     batch.append(QUALITY_TABLE, quality(scores).withColumn("model", F.lit(batch.notes[MODEL_NOTE])))
@@ -40,8 +51,9 @@ def train_and_score(batch: Batch, resolved: DataFrame, first_scored_day: date, r
 
 def with_signals(resolved: DataFrame, row_count: int) -> DataFrame:
     """Each transaction with the signals that it, its documents and its neighbours give, 0 where unknown."""
-    signals = [F.coalesce(signal.cast("float"), F.lit(0)).alias(name) for name, signal in _signals().items()]
-    return rules.with_neighbours(resolved, _OFFSETS, row_count).select(
+    flagged = resolved.withColumn("_flags", _packed(map(_signals().get, _EARLY_FLAGS)))
+    signals = [_number(signal).alias(name) for name, signal in (_signals() | _unpacked(_EARLY_FLAGS)).items()]
+    return rules.with_neighbours(flagged, _OFFSETS, row_count).select(
         "tran_id", "trans_date", "amt", "client_id", "terminal_city", "fraud_label", *signals
     )
 
@@ -80,10 +92,40 @@ def quality(scores: DataFrame) -> DataFrame:
     return counts.withColumn("auc", F.when(F.expr("frauds > 0 AND cleared > 0"), auc))
 
 
+def _stored(described: DataFrame, is_modelled: Column) -> Profile:
+    """Compute ``described`` once. Rows that the model never sees only add to the habits, and keep no id or signals.
+
+    The ``size`` follows from the amount, so it isn't stored either.
+    """
+    blanked = {name: _number(F.when(is_modelled, F.col(name))) for name in _signals()}
+    blanked["tran_id"] = F.when(is_modelled, F.col("tran_id"))
+    stored = materialize(described.withColumns(blanked).drop("size"), "zstd")
+    return Profile(stored.withColumn("size", _size()), ["tran_id"])
+
+
 def _with_features(batch: Batch, described: DataFrame, profile: Profile) -> DataFrame:
     """Add the model's input: the signals, and how far the transaction is from its client's stored habits."""
-    measured = habits.Habits(batch.read(HABITS_TABLE)).with_surprise(described, profile)
-    return measured.withColumn("features", array_to_vector(F.array(_feature_names())))
+    flags = [name for name in _signals() if name not in _MEASURES]
+    narrow = described.withColumn("_flags", _packed(map(F.col, flags))).drop(*flags, "size")
+    measured = habits.Habits(batch.read(HABITS_TABLE)).with_surprise(narrow, profile)
+    restored = measured.withColumns(_unpacked(flags) | {"size": _size()}).drop("_flags")
+    return restored.withColumn("features", array_to_vector(F.array(_feature_names())))
+
+
+def _packed(flags: Iterable[Column]) -> Column:
+    return sum(F.when(flag.cast("boolean"), 1 << place).otherwise(0) for place, flag in enumerate(flags))
+
+
+def _unpacked(names: Iterable[str]) -> dict[str, Column]:
+    return {name: F.getbit("_flags", F.lit(place)).cast("float") for place, name in enumerate(names)}
+
+
+def _number(signal: Column) -> Column:
+    return F.coalesce(signal.cast("float"), F.lit(0).cast("float"))
+
+
+def _size() -> Column:
+    return _number(_signals()["size"])
 
 
 def _feature_names() -> list[str]:

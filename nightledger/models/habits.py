@@ -7,6 +7,7 @@ transactions, or none, is measured against everybody.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.limits import BROADCAST_ROWS, CLIENT_CITIES
 from nightledger.operators.skew import Lookup, Profile
 
 # The whole bank's habits weigh as much as this many of a client's own transactions.
@@ -23,6 +24,7 @@ _BANDS = range(24 // BAND_HOURS)
 _SIZE = "ln(1 + abs(double(amt)))"
 _BAND = f"int(hour(trans_date) / {BAND_HOURS})"
 _SUMS = ("uses", "sized", "size_sum", "size_squares", *(f"band_{band}" for band in _BANDS))
+_LISTED_VISITS = "aggregate(_stays, 0L, (total, stay) -> total + if(stay.city = terminal_city, stay.uses, 0))"
 
 
 def learn(resolved: DataFrame) -> DataFrame:
@@ -37,7 +39,11 @@ def learn(resolved: DataFrame) -> DataFrame:
 
 
 class Habits:
-    """What ``learn`` found, from its stored ``table``."""
+    """What ``learn`` found, from its stored ``table``.
+
+    If that is too large to broadcast, each client's row lists their cities, so that transactions are shuffled for
+    one join only. Clients with very many cities keep a row for each, and these are usually few enough to broadcast.
+    """
 
     def __init__(self, table: DataFrame):
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _SUMS]
@@ -45,12 +51,18 @@ class Habits:
         self._bank = table.agg(*sums, *sizes).first()
         pairs, cities = self._bank["pairs"], self._bank["cities"] + 1
 
-        clients = table.groupBy(F.expr("client_id AS _client")).agg(*sums)
-        visits = table.groupBy(F.expr("client_id AS _visitor"), F.expr("terminal_city AS _visited"))
-        all_visits = table.groupBy(F.expr("terminal_city AS _city"))
-        self._clients = Lookup(clients, "_client", pairs)
-        self._visits = Lookup(visits.agg(F.sum("uses").alias("visits")), "_visitor", pairs)
+        client, all_visits = F.expr("client_id AS _client"), table.groupBy(F.expr("terminal_city AS _city"))
         self._cities = Lookup(all_visits.agg(F.sum("uses").alias("bank_visits")), "_city", cities)
+        if pairs <= BROADCAST_ROWS.of(table):
+            self._clients = Lookup(table.groupBy(client).agg(*sums), "_client", pairs)
+            self._visits = Lookup(_visits(table), "_visitor", pairs)
+            self._own_visits = F.col("visits")
+        else:
+            marked = Profile(table, ["terminal_city"], pairs).join(table, "client_id", _travellers(table))
+            stays = F.expr("collect_list(if(_traveller IS NULL, struct(terminal_city AS city, uses), NULL)) AS _stays")
+            self._clients = Lookup(marked.groupBy(client).agg(*sums, stays), "_client", pairs)
+            self._visits = Lookup.stored(_visits(marked.where("_traveller IS NOT NULL")), "_visitor")
+            self._own_visits = F.coalesce("visits", F.expr(_LISTED_VISITS))
 
     def with_surprise(self, resolved: DataFrame, profile: Profile) -> DataFrame:
         """Add the ``SURPRISES``, and the logarithm of the length of the client's record as ``experience``.
@@ -91,7 +103,18 @@ class Habits:
 
     def _city(self) -> Column:
         share = (F.coalesce("bank_visits", F.lit(0)) + 1) / (self._bank["uses"] + 1)
-        return F.when(F.isnotnull("terminal_city"), -F.ln(_blend(F.col("visits"), "uses", share)))
+        return F.when(F.isnotnull("terminal_city"), -F.ln(_blend(self._own_visits, "uses", share)))
+
+
+def _visits(table: DataFrame) -> DataFrame:
+    by_pair = table.groupBy(F.expr("client_id AS _visitor"), F.expr("terminal_city AS _visited"))
+    return by_pair.agg(F.sum("uses").alias("visits"))
+
+
+def _travellers(table: DataFrame) -> Lookup:
+    """The clients who have too many cities to list them in one row."""
+    lengths = table.groupBy(F.expr("client_id AS _traveller")).count()
+    return Lookup.stored(lengths.where(F.col("count") > CLIENT_CITIES.of(table)).drop("count"), "_traveller")
 
 
 def _blend(own_sum: Column, own_count: str, bank_mean: Column) -> Column:

@@ -46,7 +46,7 @@ def blacklist_prescreen(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_score_model(spark: SparkSession, folder: str, first_scored_day: date = date(2024, 2, 20)) -> DataFrame:
     """Learn a fraud score from the verdicts on earlier transactions, and score all from a given day on."""
     snapshot = Snapshot(spark, folder)
-    resolved = snapshot.resolved(blacklist=True)
+    resolved = snapshot.resolved(blacklist=True, left_out=fraud_score.UNUSED_COLUMNS)
     with snapshot.empty_warehouse().begin() as batch:
         return fraud_score.train_and_score(batch, resolved, first_scored_day, snapshot.profile.row_count)
 

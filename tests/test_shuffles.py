@@ -2,20 +2,24 @@
 
 import io
 from contextlib import redirect_stdout
+from datetime import date
 from unittest.mock import patch
 
 import pytest
 
+from nightledger.limits import BROADCAST_ROWS, CLIENT_CITIES, TASK_ROWS
 from nightledger.model import CARDS, TRANSACTIONS_TABLE
-from nightledger.models import fraud_score
-from nightledger.operators import classic_report, events, graph
+from nightledger.models import fraud_score, habits
+from nightledger.operators import classic_report, events, graph, resolve
 from nightledger.operators.changed_spans import ChangedSpans
+from nightledger.operators.resolve import PERSONAL_DETAILS
 from nightledger.operators.skew import Profile
 from nightledger.operators.transactions import distinct_in_place, distinct_transactions
 from nightledger.queries.snapshot import LAST_LOADED, Snapshot
+from nightledger.runtime import materialize
 from tests.comparing import bag
 from tests.snapshots import write_snapshot
-from tests.support import fact, sound_bank, table
+from tests.support import at, fact, session_with, sound_bank, table
 
 NAMES = [f"client-{number}" for number in range(12)]
 
@@ -97,6 +101,47 @@ def test_the_signals_of_the_fraud_score_need_no_shuffle_by_id(snapshot):
     assert signals.where("city_hop = 1").select("tran_id").collect() == [(NAMES[0],)]
 
 
+def test_the_search_for_hot_passports_repeats_no_join_and_unwanted_details_are_not_stored(snapshot):
+    with patch.object(resolve, "with_blacklisted", wraps=resolve.with_blacklisted) as looking_up:
+        resolved = snapshot.resolved(blacklist=True, left_out=PERSONAL_DETAILS)
+    holders = looking_up.call_args.args[0]
+    assert shuffles(holders, "_linked") == 0
+    assert set(holders.columns).isdisjoint(PERSONAL_DETAILS)
+    assert bag(resolved) == bag(snapshot.resolved(blacklist=True).drop(*PERSONAL_DETAILS))
+
+
+def test_transactions_are_shuffled_once_for_habits_that_are_too_many_to_broadcast(spark):
+    schema = "tran_id int, client_id string, terminal_city string, amt int, trans_date timestamp_ntz"
+    known = [(name, city) for name in (*NAMES, None) for city in ("North", None)]
+    known += [(NAMES[0], city) for city in ("South", "East", "West")]
+    asked = [*known, (NAMES[0], "Centre"), (NAMES[1], "South"), ("stranger", "North")]
+    rows = [(number, *pair, number, at("2024-02-20 10:00")) for number, pair in enumerate(asked)]
+
+    def surprises(settings):
+        uses = table(session_with(spark, settings), schema, rows)
+        learned, appended = (habits.learn(uses.where(uses.tran_id < count)) for count in (len(known), 3))
+        return habits.Habits(materialize(learned.union(appended))).with_surprise(uses, Profile(uses, ["tran_id"]))
+
+    large = {TASK_ROWS.setting: 10, CLIENT_CITIES.setting: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+    listed, joined = (surprises(large | {BROADCAST_ROWS.setting: limit}) for limit in (8, 0))
+    assert shuffles(listed, "_salt") == 1
+    expected = sorted(surprises({}).collect())
+    for found in (sorted(listed.collect()), sorted(joined.collect())):
+        assert [row[:5] for row in found] == rows
+        assert [row[5:] for row in found] == [pytest.approx(row[5:], rel=1e-12) for row in expected]
+
+
+def test_rows_that_only_add_to_the_habits_are_stored_without_id_and_signals(spark, awkward_snapshot, warehouse):
+    bank, modelled = Snapshot(spark, awkward_snapshot), "trans_date >= '2024-02-20' OR fraud_label IN (0, 1)"
+    resolved = bank.resolved(blacklist=True).where("trans_date IS NOT NULL")
+    with patch.object(fraud_score, "train", wraps=fraud_score.train) as training, warehouse.begin() as batch:
+        fraud_score.train_and_score(batch, resolved, date(2024, 2, 20), bank.profile.row_count)
+    signals = fraud_score.with_signals(resolved, bank.profile.row_count)
+    kept = training.call_args.args[2].table.select(*signals.columns)
+    assert kept.count() == signals.count() > signals.where(modelled).count()
+    assert bag(kept.where("tran_id IS NOT NULL OR haste_before > 0")) == bag(signals.where(modelled))
+
+
 def test_scores_spread_over_edges_that_are_shuffled_once_for_each_side(large_plans):
     star = [(0, far, 20, 1) for far in range(1, 21)]
     edges = table(large_plans, "near int, far int, near_degree int, far_degree int", star)
